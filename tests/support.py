@@ -1,18 +1,25 @@
 """Building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tailgauge.periods import WEEK_START
 from tailgauge.schema import TABLES
+from tailgauge.sources.files import Folder
 
 Rows = list[dict]
 
@@ -81,6 +88,13 @@ def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows_of(result.select(*columns or result.columns))]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result, as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def stored_rows(data_dir: str, table: str) -> Rows:
     """The rows of one of the tables in a folder."""
     return _plain(pq.read_table(f"{data_dir}/{table}.parquet"))
@@ -142,3 +156,27 @@ def assert_same_rows(
     for found, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert list(found) == list(wanted)
         assert all(agree(name, found[name], wanted[name]) for name in found), (found, wanted)
+
+
+def assert_share(hits: int, trials: int, chance: float) -> None:
+    """A count lies within five standard errors of what its chance predicts."""
+    assert abs(hits - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance))
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at_commit(number: int) -> Iterator[None]:
+    """Kill a job just before its ``number``th commit takes effect, with the data already written."""
+    create_text, calls = Folder.create_text, count(1)
+
+    def create_or_stop(folder: Folder, *arguments: str) -> None:
+        if next(calls) >= number:
+            raise Stop("stopped by the test")
+        create_text(folder, *arguments)
+
+    with patch.object(Folder, "create_text", create_or_stop):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped by the test"):
+            yield
