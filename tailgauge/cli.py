@@ -15,6 +15,7 @@ from tailgauge.plans.backfill import DailyReports
 from tailgauge.plans.corrections import HourlyReport, RequestStore
 from tailgauge.plans.ingest import LineStore, quarantine_invalid
 from tailgauge.reports.standard import Report
+from tailgauge.sources.published import current_run
 from tailgauge.sources.replay import FILES_PER_BATCH, watch_folder
 from tailgauge.sources.tables import read_as
 from tailgauge.streaming.feeds import BreachFeed, LineFeed, ProxyOverhead
@@ -87,9 +88,9 @@ def _generate(options: Namespace) -> None:
 
 
 def _validate(options: Namespace) -> None:
-    """Split a request log into the folders "valid" and "quarantine"."""
-    valid = quarantine_invalid(_read(options, "requests"), f"{options.output}/quarantine")
-    valid.write.parquet(f"{options.output}/valid")
+    """Split a request log into the published tables "valid" and "quarantine"."""
+    quarantine_invalid(_read(options, "requests"), options.output, copy_valid=True)
+    print(f"published in {current_run(_spark(), options.output)}")
 
 
 def _ingest(options: Namespace) -> None:

@@ -4,7 +4,9 @@ Everything here counts microseconds since 1970, so results do not depend on the
 zone, as those of ``date_trunc``, ``to_date`` and day-long intervals do.
 """
 
+from collections.abc import Collection
 from datetime import datetime, timedelta, timezone
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ WEEK = timedelta(weeks=1)
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+# A filter for a list of slots tells the scan to skip this many of the widest gaps between them.
+_SKIPPED_GAPS = 8
+
 
 def micros(span: timedelta) -> int:
     """Length of a span in microseconds."""
@@ -62,6 +67,22 @@ def start_of_slot(number: Column, width: timedelta) -> Column:
     return F.timestamp_micros(number.cast("long") * micros(width))
 
 
+def in_slots(instant: str, numbers: Collection[int | None], width: timedelta) -> Column:
+    """Filter for the instants in some numbered slots, where ``None`` stands for a null instant.
+
+    It is also stated as a few ranges of time, so that a scan can skip the files between them.
+    """
+    time, known = F.col(instant), sorted(number for number in numbers if number is not None)
+    gaps = sorted(pairwise(known), key=lambda gap: gap[0] - gap[1])[:_SKIPPED_GAPS]
+    ends = sorted([*known[:1], *known[-1:], *(end for gap in gaps for end in gap)])
+    in_ranges = F.lit(False)
+    for first, last in zip(ends[::2], ends[1::2]):
+        start, stop = (start_of_slot(F.lit(number), width) for number in (first, last + 1))
+        in_ranges |= (time >= start) & (time < stop)
+    listed = in_ranges & slot_number(time, width).isin(known)
+    return listed | time.isNull() if None in numbers else listed
+
+
 def floor_time(instant: Column | str, width: timedelta) -> Column:
     """Start of the slot that holds the instant."""
     since_epoch = F.unix_micros(instant)

@@ -9,7 +9,7 @@ each column of the same kind its own salt.
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from itertools import accumulate
-from math import ceil, factorial, isfinite, tau
+from math import ceil, isfinite, tau
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,11 +79,6 @@ def weighted_choice(
     return choice
 
 
-def unit_poisson(key: Column | str, seed: int, salt: str = "poisson") -> Column:
-    """A Poisson draw with mean 1. Counts above 18 are rarer than a double can express."""
-    return weighted_choice(key, {count: 1 / factorial(count) for count in range(19)}, seed, salt)
-
-
 def uniform_choice(
     key: Column | str, values: Sequence[object], seed: int, salt: str = "uniform_choice"
 ) -> Column:

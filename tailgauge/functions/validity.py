@@ -44,6 +44,12 @@ def is_valid() -> Column:
     return reduce(and_, validity_rules().values())
 
 
+def broken_rules() -> Column:
+    """The names of all rules that the request breaks."""
+    names = [F.when(~holds(rule), name) for name, rule in validity_rules().items()]
+    return F.array_compact(F.array(*names))
+
+
 def is_failure() -> Column:
     """Whether the service flagged the request as failed. A missing flag is no failure."""
     return F.col("is_success").eqNullSafe(False)

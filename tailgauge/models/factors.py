@@ -12,6 +12,9 @@ from tailgauge.operators.lineage import materialize
 
 _FACTORS = ["service", "region", "hour"]
 
+# The regression holds one coefficient per level in memory and sends them to every executor.
+MAX_LEVELS = 2_000_000
+
 
 def latency_factor_effects(requests: DataFrame) -> DataFrame:
     """The effect of each service, region and UTC hour of day on log latency, the others equal.
@@ -35,7 +38,9 @@ def latency_factor_effects(requests: DataFrame) -> DataFrame:
         .agg(*sums("request_count"))
         .withColumn("terms", F.array(F.concat_ws("=", "factor", "factor_value")))
     )
-    terms = sorted(row.terms[0] for row in levels.select("terms").collect())
+    terms = sorted(row.terms[0] for row in levels.select("terms").take(MAX_LEVELS + 1))
+    if len(terms) > MAX_LEVELS:
+        raise ValueError(f"the log names more than {MAX_LEVELS:,} services and regions")
     if not terms:
         return levels.drop("terms").withColumn("effect", F.lit(0.0))
 

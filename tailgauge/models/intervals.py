@@ -1,12 +1,25 @@
 """Confidence intervals that allow for one user's requests being alike."""
 
+from collections.abc import Iterator
+from math import ceil, e, factorial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailgauge.functions.draws import DEFAULT_SEED, unit_poisson
-from tailgauge.functions.measures import percentage, row_count, sums, traffic_counts
+from tailgauge.functions.draws import DEFAULT_SEED
+from tailgauge.functions.measures import percentage, sums, traffic_counts
 from tailgauge.functions.validity import present
-from tailgauge.operators.partitions import spread
+
+_TOTALS = ["request_count", "failed_requests", "latency_ms"]
+
+# The step and the two shift-and-multiply stages of the SplitMix64 generator.
+_STEP = 0x9E3779B97F4A7C15
+_MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
+# Users whose draws are held in memory at one time.
+_CHUNK_USERS = 1024
 
 
 def confidence_intervals(
@@ -19,41 +32,64 @@ def confidence_intervals(
     """Each service's failure rate and mean latency, with intervals from a bootstrap over users.
 
     A resample counts each user a Poisson number of times, drawn from a hash of the user, so the
-    intervals do not depend on how the log is split. Users are reduced to their sums first, and
-    the resamples are added up as they are generated, without ever being stored or shuffled.
+    intervals do not depend on how the log is split. Users are reduced to their sums first. Each
+    task then weighs the users that it holds, whatever their service, and Spark adds up the parts.
     """
     users = (
         requests.where(present("service_name", "user_id"))
         .groupBy("service_name", "user_id")
         .agg(*traffic_counts(), *sums("latency_ms"))
-        .withColumn("user_id", F.xxhash64("user_id"))
+        .select("service_name", F.xxhash64(F.lit(seed), "user_id").alias("key"), *_TOTALS)
+    )
+    parts = users.mapInPandas(
+        lambda batches: _resampled_totals(batches, resamples),
+        "service_name string, user_count long, " + ", ".join(f"{t} array<double>" for t in _TOTALS),
     )
-    is_observed = F.col("resample") == 0
-    draw = unit_poisson(F.col("user_id").bitwiseXOR(F.col("resample")), seed)
-
-    def total(column: str) -> Column:
-        return F.sum(F.col("times") * F.col(column))
-
     outcomes = (
-        spread(users, "user_id")
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("times", F.when(is_observed, 1).otherwise(draw))
+        parts.select("service_name", "user_count", F.posexplode(F.arrays_zip(*_TOTALS)))
+        .select("service_name", "user_count", F.col("pos").alias("resample"), "col.*")
         .groupBy("service_name", "resample")
         .agg(
-            row_count().alias("user_count"),
-            percentage(total("failed_requests"), total("request_count")).alias("rate"),
-            F.try_divide(total("latency_ms"), total("request_count")).alias("latency"),
+            *sums("user_count"),
+            percentage(F.sum("failed_requests"), F.sum("request_count")).alias("rate"),
+            F.try_divide(F.sum("latency_ms"), F.sum("request_count")).alias("latency"),
         )
         .where(F.col("user_count") >= min_users)
     )
 
     def estimate(column: str, name: str, low: str, high: str) -> list[Column]:
-        tails = [(1 - level) / 2, (1 + level) / 2]
-        bounds = F.percentile(F.when(~is_observed, F.col(column)), tails)
-        observed = F.max(F.when(is_observed, F.col(column)))
-        return [observed.alias(name), F.array_min(bounds).alias(low), F.array_max(bounds).alias(high)]
+        value, is_observed = F.col(column), F.col("resample") == 0
+        bounds = F.percentile(F.when(~is_observed, value), [(1 - level) / 2, (1 + level) / 2])
+        return [
+            F.max(F.when(is_observed, value)).alias(name),
+            F.array_min(bounds).alias(low),
+            F.array_max(bounds).alias(high),
+        ]
 
     return outcomes.groupBy("service_name", "user_count").agg(
         *estimate("rate", "failure_rate_pct", "failure_low_pct", "failure_high_pct"),
         *estimate("latency", "mean_latency_ms", "latency_low_ms", "latency_high_ms"),
     )
+
+
+def _resampled_totals(batches: Iterator[pd.DataFrame], resamples: int) -> Iterator[pd.DataFrame]:
+    """Per batch of users and service, each total as observed and then in every resample."""
+    for batch in batches:
+        parts = []
+        for service, users in batch.groupby("service_name"):
+            keys, values = users["key"].to_numpy(), users[_TOTALS].to_numpy(float)
+            chunks = (slice(at, at + _CHUNK_USERS) for at in range(0, len(users), _CHUNK_USERS))
+            drawn = sum(values[chunk].T @ poisson_draws(keys[chunk], resamples) for chunk in chunks)
+            parts.append([service, len(users), *np.column_stack([values.sum(axis=0), drawn])])
+        yield pd.DataFrame(parts, columns=["service_name", "user_count", *_TOTALS])
+
+
+def poisson_draws(keys: np.ndarray, count: int) -> np.ndarray:
+    """For each 64-bit key, ``count`` Poisson draws with mean 1 that depend on the key alone."""
+    bits = keys.view(np.uint64)[:, None] + _STEP * np.arange(ceil(count / 4), dtype=np.uint64)
+    for shift, factor in _MIXING:
+        bits = (bits ^ (bits >> shift)) * factor
+    uniform = (bits ^ (bits >> 31)).astype("<u8").view("<u2")[:, :count]
+    # A draw is the number of steps of the distribution function that 16 random bits have passed.
+    steps = np.rint(np.cumsum([2**16 / e / factorial(k) for k in range(8)])).astype(np.uint16)
+    return sum((uniform >= step).view(np.uint8) for step in steps).astype(float)

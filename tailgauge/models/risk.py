@@ -37,8 +37,9 @@ def fit_failure_risk(requests: DataFrame) -> AdditiveModel:
         .agg(*traffic_counts())
         .withColumn("route", route_of("route"))
     )
-    totals = cells.agg(*sums("request_count", "failed_requests")).fillna(0)
-    [(total, failed)] = totals.collect()
+    counts = sums("request_count", "failed_requests")
+    places = materialize(cells.groupBy("service_name", "route", "region").agg(*counts))
+    [(total, failed)] = places.agg(*counts).fillna(0).collect()
     model = AdditiveModel(log((failed + 1) / (total - failed + 1)))
 
     count = F.sum("request_count")
@@ -47,7 +48,8 @@ def fit_failure_risk(requests: DataFrame) -> AdditiveModel:
         failures = F.sum("failed_requests") + prior * predicted
         successes = count - F.sum("failed_requests") + prior * (1 - predicted)
         effect = F.log(failures / successes) - F.log(predicted / (1 - predicted))
-        model = model.plus(model.score(cells).groupBy(*keys).agg(effect.alias("effect")))
+        scored = model.score(cells if "user_id" in keys else places)
+        model = model.plus(scored.groupBy(*keys).agg(effect.alias("effect")))
     return model
 
 

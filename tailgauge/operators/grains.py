@@ -5,15 +5,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The name of each grain, with the keys that it groups by.
+Grains = Mapping[str, Sequence[str]]
 
-def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
+
+def grain_keys(grains: Grains) -> list[str]:
+    """Every key that some grain groups by, in order of first use."""
+    return list(dict.fromkeys(key for keys in grains.values() for key in keys))
+
+
+def at_grains(rows: DataFrame, grains: Grains) -> DataFrame:
     """Repeat each row once per named ``grain``, with null in the keys that the grain leaves out.
 
     Grouping the result by ``grain`` and all keys gives grouping sets. Unlike those, it can also
     feed windows and multi-step percentiles.
     """
-    keys = {key for grain_keys in grains.values() for key in grain_keys}
-    users = {key: [grain for grain, used in grains.items() if key in used] for key in keys}
+    users = {key: [name for name in grains if key in grains[name]] for key in grain_keys(grains)}
     return rows.withColumn("grain", F.explode(F.lit(list(grains)))).withColumns(
         {key: F.when(F.col("grain").isin(names), F.col(key)) for key, names in users.items()}
     )

@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tailgauge.operators.lineage import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
+# What a row of a broadcast table takes besides its columns, and each column besides its text.
+_ROW_BYTES = 32
+_COLUMN_BYTES = 8
+
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,16 +26,31 @@ def join_groups(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, long texts included, against ``BROADCAST_LIMIT_BYTES``."""
-    [(size,)] = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()
+    fixed = F.lit(_ROW_BYTES + _COLUMN_BYTES * len(table.columns)).cast("long")
+    [(size,)] = table.agg(F.sum(sum(map(_text_bytes, table.schema), fixed))).collect()
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table that is cheap to read for broadcast, if it measures small.
+
+    One over the limit is joined by a shuffle, in which adaptive execution splits hot keys.
+    """
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def as_lookup(table: DataFrame) -> DataFrame:
     """Compute a derived table now, and mark it for broadcast only if it measures small.
 
     Spark cannot tell that an aggregate of a huge log has few rows, and would shuffle the log by
-    its most skewed keys to find out. A table over the limit is joined by a shuffle after all.
-    Being materialised, it then has the plain shape in which adaptive execution splits hot keys.
+    its most skewed keys to find out.
     """
-    stored = materialize(table)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+    return broadcast_if_small(materialize(table))
+
+
+def _text_bytes(field: StructField) -> Column | int:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, AtomicType):
+        return 0
+    return F.zeroifnull(F.octet_length(F.to_json(field.name)))

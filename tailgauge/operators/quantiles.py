@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailgauge.functions.buckets import DEFAULT_RESOLUTION, log_bucket
-from tailgauge.functions.measures import nearest_rank, row_count
+from tailgauge.functions.measures import nearest_rank, row_count, sums
+from tailgauge.operators.grains import Grains, at_grains, grain_keys
 from tailgauge.operators.joins import as_lookup, join_groups
+from tailgauge.operators.lineage import materialize
 from tailgauge.operators.running import running_totals, up_to_row
 
 _BLOCKS_PER_BUCKET = 4096
@@ -35,10 +37,7 @@ def histogram_quantiles(
             "_total": F.sum(count).over(Window.partitionBy(*keys)),
         }
     )
-    picks = [
-        F.min(F.when(F.col("_reached") >= nearest_rank(F.col("_total"), p), F.col(value))).alias(n)
-        for n, p in fractions.items()
-    ]
+    picks = _picks(F.col(value), F.col("_reached"), F.col("_total"), fractions)
     return ranked.groupBy(*keys).agg(F.sum(count).alias(count), *picks, *measures)
 
 
@@ -54,39 +53,76 @@ def exact_quantiles(
     rank. The second keeps only the values in those buckets, typically under one percent of the
     rows per percentile, and counts through them block by block.
     """
-    values = rows.where(F.col(column).isNotNull()).select(
+    values = _bucketed(rows, keys, column)
+    targets = _buckets_holding(_histogram(values, keys), keys, fractions)
+    return _count_through(values, targets, keys, fractions)
+
+
+def exact_quantiles_at_grains(
+    rows: DataFrame, grains: Grains, column: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    """``exact_quantiles`` for each named ``grain``, at the cost of the finest one alone.
+
+    Only the histogram, and the few values that some grain needs, are repeated per grain.
+    """
+    keys = grain_keys(grains)
+    groups, cell = ["grain", *keys], [*keys, "_bucket"]
+    values = _bucketed(rows, keys, column)
+    finest = materialize(_histogram(values, keys)).withColumn("_finest", F.struct(*cell))
+    cells = at_grains(finest, grains)
+    histogram = cells.groupBy("grain", *cell).agg(*sums("_size"))
+    targets = _buckets_holding(histogram, groups, fractions)
+    needed = join_groups(cells, targets, ["grain", *cell], "left_semi").select("_finest.*")
+    candidates = join_groups(values, as_lookup(needed), cell, "left_semi")
+    return _count_through(at_grains(candidates, grains), targets, groups, fractions)
+
+
+def _picks(
+    value: Column, reached: Column, total: Column, fractions: Mapping[str, float]
+) -> list[Column]:
+    """For each percentile, the least value by which its rank has been reached."""
+    return [
+        F.min(F.when(reached >= nearest_rank(total, fraction), value)).alias(name)
+        for name, fraction in fractions.items()
+    ]
+
+
+def _bucketed(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    return rows.where(F.col(column).isNotNull()).select(
         *keys, F.col(column).alias("_value"), log_bucket(column).alias("_bucket")
     )
-    targets = as_lookup(_buckets_holding(values, keys, list(fractions.values())))
-    candidates = (
-        join_groups(values, targets, [*keys, "_bucket"])
-        .groupBy(*targets.columns, "_value")
-        .agg(row_count().alias("copies"))
-    )
-    block = log_bucket("_value", DEFAULT_RESOLUTION * _BLOCKS_PER_BUCKET)
-    counted = running_totals(candidates, [*keys, "_bucket"], ["_value"], block, ["copies"])
-    reached = F.col("_below") + F.col("running_copies")
-    picks = [
-        F.min(F.when(reached >= nearest_rank(F.col("value_count"), p), F.col("_value"))).alias(name)
-        for name, p in fractions.items()
-    ]
-    return counted.groupBy(*keys, "value_count").agg(*picks)
+
+
+def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys, "_bucket").agg(row_count().alias("_size"))
 
 
 def _buckets_holding(
-    values: DataFrame, keys: Sequence[str], fractions: Sequence[float]
+    histogram: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
     """The buckets that hold a wanted rank, with the number of the group's values below each."""
-    buckets = (
-        values.groupBy(*keys, "_bucket")
-        .agg(row_count().alias("_size"))
-        .withColumns(
-            {
-                "_below": F.sum("_size").over(up_to_row(keys, "_bucket")) - F.col("_size"),
-                "value_count": F.sum("_size").over(Window.partitionBy(*keys)),
-            }
-        )
+    buckets = histogram.withColumns(
+        {
+            "_below": F.sum("_size").over(up_to_row(keys, "_bucket")) - F.col("_size"),
+            "value_count": F.sum("_size").over(Window.partitionBy(*keys)),
+        }
     )
-    ranks = F.array(*(nearest_rank(F.col("value_count"), p) for p in fractions))
+    ranks = F.array(*(nearest_rank(F.col("value_count"), p) for p in fractions.values()))
     wanted = F.exists(ranks, lambda rank: (rank - F.col("_below")).between(1, F.col("_size")))
-    return buckets.where(wanted).drop("_size")
+    return as_lookup(buckets.where(wanted).drop("_size"))
+
+
+def _count_through(
+    values: DataFrame, targets: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
+    """Find each wanted rank among the distinct values of its target bucket."""
+    distinct = (
+        join_groups(values, targets, [*keys, "_bucket"])
+        .groupBy(*targets.columns, "_value")
+        .agg(row_count().alias("copies"))
+    )
+    block = log_bucket("_value", DEFAULT_RESOLUTION * _BLOCKS_PER_BUCKET)
+    counted = running_totals(distinct, [*keys, "_bucket"], ["_value"], block, ["copies"])
+    reached = F.col("_below") + F.col("running_copies")
+    picks = _picks(F.col("_value"), reached, F.col("value_count"), fractions)
+    return counted.groupBy(*keys, "value_count").agg(*picks)

@@ -1,18 +1,25 @@
-"""Grouped summaries that mix ordinary aggregates with percentiles."""
+"""Grouped summaries that mix ordinary aggregates with percentiles.
+
+Percentiles come either from sketches, in the same scan as the other measures, or exactly, from
+two more scans. Sketches leave one task per group to merge what all scan tasks made of it, and
+exact percentiles leave nothing to a single task. So unless ``exact`` says otherwise, sketches are
+used for inputs of up to ``SKETCH_INPUT_LIMIT_BYTES`` and exact percentiles beyond.
+"""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailgauge.operators.grains import at_grains, grain_keys
+from tailgauge.operators.lineage import materialize, side_by_side
 from tailgauge.operators.quantiles import exact_quantiles
 
 # A sketched percentile of n values is at most n / SKETCH_ACCURACY ranks off.
 SKETCH_ACCURACY = 10_000
 
-# Every scan task hands each group a sketch of a few hundred kilobytes, and one task merges them.
-# That is quick for a few thousand scan tasks, which is what this much input makes.
+# A sketch takes a few hundred kilobytes, and this much input makes a few thousand per group.
 SKETCH_INPUT_LIMIT_BYTES = 256 * 2**30
 
 
@@ -29,67 +36,109 @@ class Percentile:
         return value if self.decimals is None else F.round(value, self.decimals)
 
 
-Measure = Column | Percentile
+Measures = Mapping[str, Column | Percentile]
+Keys = tuple[str, ...]
 
 
 def summarize(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measures: Mapping[str, Measure],
-    exact: bool | None = None,
+    rows: DataFrame, keys: Sequence[str], measures: Measures, exact: bool | None = None
 ) -> DataFrame:
-    """One row per group with the keys and the named measures, in the order given.
-
-    Percentiles come from one sketch per column, in a single scan, unless ``exact`` is true. Exact
-    percentiles take two more scans, but leave no step to a single task per group. So by default
-    they are used for inputs over ``SKETCH_INPUT_LIMIT_BYTES``, where they are also the faster.
+    """One row per group with the keys and the named measures, in the order given."""
+    percentiles = _percentiles(measures)
+    plain = [measure.alias(name) for name, measure in measures.items() if name not in percentiles]
+    if percentiles and _is_exact(rows, exact):
+        summary = _with_exact_percentiles(rows, keys, plain, percentiles)
+    else:
+        summary = rows.groupBy(*keys).agg(*plain, *_sketched(percentiles))
+    return summary.select(*keys, *measures)
+
+
+def summarize_each(
+    rows: DataFrame, groupings: Mapping[Keys, Measures], exact: bool | None = None
+) -> dict[Keys, DataFrame]:
+    """Compute now one summary per grouping. A name must mean the same measure in all of them.
+
+    With sketches, each grouping is a scan of its own few columns: together they would have so
+    many groups that Spark would sort the rows instead of hashing them. With exact percentiles, all
+    groupings share the same three scans.
     """
-    percentiles = {name: m for name, m in measures.items() if isinstance(m, Percentile)}
-    plain = [m.alias(name) for name, m in measures.items() if name not in percentiles]
-    wanted: dict[str, dict[str, float]] = {}
-    for name, percentile in percentiles.items():
-        wanted.setdefault(percentile.column, {})[name] = percentile.fraction
-
-    if exact is None:
-        exact = not rows.isStreaming and _input_bytes(rows) > SKETCH_INPUT_LIMIT_BYTES
-    aggregate = _with_exact_percentiles if exact and wanted else _with_sketches
-    return (
-        aggregate(rows, keys, plain, wanted)
-        .withColumns({name: p.rounded(F.col(name)) for name, p in percentiles.items()})
-        .select(*keys, *measures)
-    )
+    if _is_exact(rows, exact):
+        return _in_shared_scans(rows, groupings)
 
+    def sketch(keys: Keys) -> DataFrame:
+        return materialize(summarize(rows, keys, groupings[keys], exact=False))
 
-def _with_sketches(
-    rows: DataFrame,
-    keys: Sequence[str],
-    plain: Sequence[Column],
-    wanted: Mapping[str, Mapping[str, float]],
-) -> DataFrame:
-    # Spark evaluates equal aggregates once, so a column's percentiles share one sketch.
-    picks = [
-        F.percentile_approx(column, list(fractions.values()), SKETCH_ACCURACY)[index].alias(name)
-        for column, fractions in wanted.items()
-        for index, name in enumerate(fractions)
-    ]
-    return rows.groupBy(*keys).agg(*plain, *picks)
+    return dict(zip(groupings, side_by_side(rows.sparkSession, sketch, list(groupings))))
+
+
+def _percentiles(measures: Measures) -> dict[str, Percentile]:
+    return {name: measure for name, measure in measures.items() if isinstance(measure, Percentile)}
+
+
+def _is_exact(rows: DataFrame, choice: bool | None) -> bool:
+    if choice is not None or rows.isStreaming:
+        return bool(choice)
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
+    return sum(sizes) > SKETCH_INPUT_LIMIT_BYTES
+
+
+def _sketched(percentiles: Mapping[str, Percentile]) -> list[Column]:
+    def estimate(wanted: Percentile) -> Column:
+        # Spark evaluates equal aggregates once, so a column's percentiles share one sketch.
+        fractions = [p.fraction for p in percentiles.values() if p.column == wanted.column]
+        values = F.percentile_approx(wanted.column, fractions, SKETCH_ACCURACY)
+        return wanted.rounded(values[fractions.index(wanted.fraction)])
+
+    return [estimate(percentile).alias(name) for name, percentile in percentiles.items()]
 
 
 def _with_exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
     plain: Sequence[Column],
-    wanted: Mapping[str, Mapping[str, float]],
+    percentiles: Mapping[str, Percentile],
 ) -> DataFrame:
-    parts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *plain)
-    for column, fractions in wanted.items():
-        picks = exact_quantiles(rows, keys, column, fractions).select(*keys, *fractions)
-        parts = parts.unionByName(picks, allowMissingColumns=True)
+    """Rank all columns in the same two scans, as ``_value``s told apart by their ``_column``."""
+    columns = list(dict.fromkeys(percentile.column for percentile in percentiles.values()))
+    ranked = exact_quantiles(
+        rows.unpivot(list(keys), columns, "_column", "_value"),
+        [*keys, "_column"],
+        "_value",
+        {name: percentile.fraction for name, percentile in percentiles.items()},
+    )
+    picks = [
+        F.when(F.col("_column") == percentile.column, percentile.rounded(F.col(name))).alias(name)
+        for name, percentile in percentiles.items()
+    ]
+    parts = (
+        rows.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_rows"), *plain)
+        .unionByName(ranked.select(*keys, *picks), allowMissingColumns=True)
+    )
     figures = [name for name in parts.columns if name not in keys]
     return parts.groupBy(*keys).agg(*(F.first(name, True).alias(name) for name in figures))
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """Size of the tables that the rows are read from, as Spark knows it before running."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+def _in_shared_scans(rows: DataFrame, groupings: Mapping[Keys, Measures]) -> dict[Keys, DataFrame]:
+    grains = {str(index): keys for index, keys in enumerate(groupings)}
+    measures = {name: m for wanted in groupings.values() for name, m in wanted.items()}
+    repeated, all_keys = at_grains(rows, grains), ["grain", *grain_keys(grains)]
+    # A column is ranked only at the grains that report one of its percentiles.
+    for name, percentile in _percentiles(measures).items():
+        ranking = [
+            grain
+            for grain, keys in grains.items()
+            if any(p.column == percentile.column for p in _percentiles(groupings[keys]).values())
+        ]
+        measures[name] = replace(percentile, column=f"_ranked_{percentile.column}")
+        value = F.when(F.col("grain").isin(ranking), F.col(percentile.column))
+        repeated = repeated.withColumn(measures[name].column, value)
+    together = materialize(summarize(repeated, all_keys, measures, exact=True))
+    if together.isEmpty():
+        # A grouping without keys has a row even then.
+        return summarize_each(rows.limit(0), groupings, exact=False)
+    return {
+        keys: together.where(F.col("grain") == grain).select(*keys, *groupings[keys])
+        for grain, keys in grains.items()
+    }

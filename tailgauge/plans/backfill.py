@@ -5,11 +5,11 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.functions.clock import DAY, at, slot_number, start_of_slot, utc_day
+from tailgauge.functions.clock import DAY, at, in_slots, utc_day
 from tailgauge.functions.measures import failure_count, row_count
 from tailgauge.functions.validity import is_valid, present
 from tailgauge.operators.summary import Percentile, summarize
-from tailgauge.sources.stored import StoredTable, day_partition
+from tailgauge.sources.stored import StoredTable
 
 _SCHEMA = (
     "utc_day date, service_name string, request_count long, failed_requests long, "
@@ -29,14 +29,15 @@ def daily_report(requests: DataFrame) -> DataFrame:
         "p99_latency_ms": Percentile("latency_ms", 0.99),
         "mean_relevance": F.avg("relevance_score"),
     }
-    return summarize(requests.withColumn("utc_day", utc_day()), ["utc_day", "service_name"], measures)
+    dated = requests.withColumn("utc_day", utc_day())
+    return summarize(dated, ["utc_day", "service_name"], measures)
 
 
 class DailyReports:
     """The daily report, stored with one folder per day. A day is complete once it is committed."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = StoredTable(spark, location, _SCHEMA, F.col("utc_day").cast("string"))
+        self.table = StoredTable(spark, location, _SCHEMA, F.col("utc_day"))
 
     def complete_days(self) -> list[str]:
         """The days that have a report, as ISO dates."""
@@ -70,22 +71,19 @@ class DailyReports:
             rows = rows.where(timestamp < at(datetime.combine(last_day, time()) + DAY))
             complete = {day for day in complete if day <= last_day.isoformat()}
 
-        days = rows.select(slot_number(timestamp, DAY).alias("number")).distinct()
-        names = day_partition(start_of_slot(F.col("number"), DAY))
-        numbers = dict(days.select(names, "number").collect())
-        pending = sorted((day for day in numbers if rebuild or day not in complete), key=numbers.get)
+        numbers = _day_numbers(rows)
+        pending = [day for day in numbers if rebuild or day not in complete]
         for offset in range(0, len(pending), days_per_commit):
-            part = pending[offset : offset + days_per_commit]
-            self.table.commit(daily_report(_on_days(rows, [numbers[day] for day in part])), part)
+            days = pending[offset : offset + days_per_commit]
+            on_days = in_slots("timestamp", [numbers[day] for day in days], DAY)
+            self.table.commit(daily_report(rows.where(on_days)), replacing=days)
         if rebuild and (emptied := complete - set(numbers)):
-            self.table.commit(self.table.read([]), emptied)
+            self.table.commit(self.table.read([]), replacing=emptied)
         return pending
 
 
-def _on_days(requests: DataFrame, numbers: list[int]) -> DataFrame:
-    """The requests of some numbered days. The outer bounds are stated so that they reach the scan."""
-    start, stop = (start_of_slot(F.lit(n), DAY) for n in (min(numbers), max(numbers) + 1))
-    timestamp = F.col("timestamp")
-    return requests.where(
-        (timestamp >= start) & (timestamp < stop) & slot_number(timestamp, DAY).isin(numbers)
-    )
+def _day_numbers(requests: DataFrame) -> dict[str, int]:
+    """The ISO dates on which there are requests, in order, each with its number since 1970."""
+    days = requests.select(utc_day().alias("day")).distinct()
+    numbered = days.select(F.col("day").cast("string"), F.unix_date("day")).collect()
+    return dict(sorted(numbered, key=lambda day: day[1]))

@@ -1,18 +1,17 @@
 """A stored request log that takes corrections, and an hourly report that follows it."""
 
-import json
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.functions.clock import HOUR, slot_number, start_of_slot, utc_hour
+from tailgauge.functions.clock import HOUR, in_slots, slot_number, start_of_slot, utc_day, utc_hour
 from tailgauge.functions.validity import holds, is_valid, present
-from tailgauge.operators.joins import as_lookup, join_groups
+from tailgauge.operators.joins import broadcast_if_small, join_groups
 from tailgauge.operators.lineage import materialize
 from tailgauge.reports.standard import HOURLY_METRICS, HOURLY_METRICS_SCHEMA, measure
 from tailgauge.schema import REQUEST, REQUEST_COLUMNS
-from tailgauge.sources.stored import KeyedTable, StoredTable, day_partition
+from tailgauge.sources.stored import KeyedTable, StoredTable
 
 
 class RequestStore:
@@ -20,50 +19,76 @@ class RequestStore:
 
     A row remembers the ``change_id`` that wrote it, and a withdrawal leaves a hidden marker row.
     So changes may come in any order and any number of times.
+
+    The original log is either copied into the table by ``create``, or named as ``over`` and left
+    where it lies. The table then holds only the corrected rows, which hide the original ones on
+    reading. That makes changes much cheaper, at the price of a join in every read.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, over: DataFrame | None = None):
         schema = f"{REQUEST.toDDL()}, change_id long, is_deleted boolean"
-        self.table = StoredTable(spark, location, schema, day_partition())
+        self.table = StoredTable(spark, location, schema, utc_day())
+        self._beneath = over
 
     def create(self, requests: DataFrame) -> None:
         """Store the original log, unless that has been done."""
+        if self._beneath is not None:
+            raise ValueError("this store lies over its original log and needs no copy of it")
         if not self.table.version():
-            originals = {"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
-            self.table.commit(requests.withColumns(originals))
+            self.table.commit(_as_originals(requests))
+
+    def read(self) -> DataFrame:
+        """The log as it stands."""
+        return _visible(self._rows())
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The log as it stands, or some of its days."""
-        return self.table.read(days).where(~F.col("is_deleted")).select(*REQUEST_COLUMNS)
+    def changed_since(self, version: int) -> tuple[set[int | None], DataFrame]:
+        """The numbers of the hours that gained or lost a row after a version, and their rows now."""
+        notes = [self.table.note(later + 1) for later in range(version, self.table.version())]
+        hours, days = ({item for note in notes for item in note[key]} for key in ("hours", "days"))
+        return hours, _visible(self._rows(days)).where(in_slots("timestamp", hours, HOUR))
 
     def apply(self, changes: DataFrame) -> None:
         """Let each request's newest change replace or withdraw all its stored rows, in one commit.
 
-        A withdrawal does not say when its request was made, so three columns of the log are
-        searched for the ids. Only the days that gain or lose a row are then rewritten, and the
-        commit notes their ``hours`` for the reports that follow the log.
+        A withdrawal does not say when its request was made, so the ids are sought in all days,
+        though in few columns. Only the days that gain or lose a row are then rewritten.
         """
-        newest = as_lookup(_newest_rows(changes))
-        stored = self.table.read().select("request_id", "change_id", utc_hour().alias("hour"))
+        newest = materialize(_newest_rows(changes))
+        offered = broadcast_if_small(newest.select("request_id", F.col("change_id").alias("offer")))
         matches = materialize(
-            stored.join(newest.select("request_id", F.col("change_id").alias("new")), "request_id")
-            .groupBy("request_id", "hour")
-            .agg(holds(F.max("change_id") >= F.max("new")).alias("is_stale"))
+            self._rows()
+            .join(offered, "request_id")
+            .groupBy("request_id", utc_hour().alias("timestamp"), "is_deleted")
+            .agg(holds(F.max("change_id") >= F.max("offer")).alias("is_stale"))
         )
-        fresh = as_lookup(newest.join(matches.where("is_stale"), "request_id", "left_anti"))
-        touched = (
-            matches.where("NOT is_stale")
-            .select("hour")
-            .union(fresh.select(utc_hour()))
-            .select(slot_number("hour", HOUR), day_partition("hour"))
-            .distinct()
-            .collect()
-        )
-        if not touched:
+        arriving = materialize(newest.join(matches.where("is_stale"), "request_id", "left_anti"))
+        moving = arriving.unionByName(matches.where("NOT is_stale"), allowMissingColumns=True)
+        days = self.table.partitions_of(moving)
+        if not days:
             return
-        hours, days = [hour for hour, _ in touched], sorted({day for _, day in touched})
-        kept = self.table.read(days).join(fresh.select("request_id"), "request_id", "left_anti")
-        self.table.commit(kept.unionByName(fresh), days, note={"hours": hours, "days": days})
+        hours = moving.where("NOT is_deleted").select(slot_number("timestamp", HOUR)).distinct()
+        note = {"hours": [hour for (hour,) in hours.collect()], "days": days}
+        kept = _without_ids(self.table.read(days), arriving)
+        self.table.commit(kept.unionByName(arriving), replacing=days, note=note)
+
+    def _rows(self, days: Collection[str] | None = None) -> DataFrame:
+        """The rows in force, markers included: all of them, or at least those of some days."""
+        stored = self.table.read(days)
+        if self._beneath is None:
+            return stored
+        return stored.unionByName(_as_originals(_without_ids(self._beneath, self.table.read())))
+
+
+def _as_originals(requests: DataFrame) -> DataFrame:
+    return requests.withColumns({"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)})
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT is_deleted").select(*REQUEST_COLUMNS)
+
+
+def _without_ids(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(others.select("request_id")), "request_id", "left_anti")
 
 
 def _newest_rows(changes: DataFrame) -> DataFrame:
@@ -97,21 +122,17 @@ class HourlyReport:
 
     def refresh(self) -> None:
         """Build the report, or bring it up to date with the log."""
-        shown, current = self.table.note().get("log_version", 0), self._log.table.version()
+        shown, current = self.table.note().get("log_version"), self._log.table.version()
         if shown == current:
             return
-        rows = self._changed_hours(shown, current) if shown else _hourly(self._log.read())
+        rows = _hourly(self._log.read()) if shown is None else self._changed_hours(shown)
         self.table.upsert(rows, F.col("request_count").isNull(), note={"log_version": current})
 
-    def _changed_hours(self, shown: int, current: int) -> DataFrame:
+    def _changed_hours(self, shown: int) -> DataFrame:
         """A row for each hour touched since a version, without figures if it is now empty."""
-        notes = [self._log.table.note(version) for version in range(shown + 1, current + 1)]
-        numbers = {number for note in notes for number in note["hours"]}
-        listed = F.from_json(F.lit(json.dumps(list(numbers))), "array<long>")
-        hours = self._spark.range(1).select(F.explode(listed).alias("number"))
-        hours = hours.select(start_of_slot(F.col("number"), HOUR).alias("hour"))
-        days = self._log.read({day for note in notes for day in note["days"]})
-        requests = join_groups(days.withColumn("hour", utc_hour()), hours, ["hour"], "left_semi")
+        numbers, requests = self._log.changed_since(shown)
+        listed = self._spark.range(1).select(F.explode(F.lit(list(numbers))).alias("number"))
+        hours = listed.select(start_of_slot(F.col("number"), HOUR).alias("hour"))
         return join_groups(hours, _hourly(requests), ["hour"], "left")
 
 

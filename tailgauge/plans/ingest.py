@@ -6,21 +6,28 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.operators.joins import as_lookup, join_groups
+from tailgauge.functions.clock import utc_day
+from tailgauge.functions.validity import broken_rules
+from tailgauge.operators.joins import broadcast_if_small, join_groups
 from tailgauge.operators.lineage import cached
 from tailgauge.quality.validation import split_by_validity
 from tailgauge.schema import REQUEST, REQUEST_COLUMNS
-from tailgauge.sources.json_lines import LOADED, parse_lines
-from tailgauge.sources.stored import StoredTable, day_partition, partition_names
+from tailgauge.sources.json_lines import INVALID, LOADED, MALFORMED, parse_lines
+from tailgauge.sources.published import publish
+from tailgauge.sources.stored import StoredTable
 
-_QUARANTINE = "quarantine"
+QUARANTINE = "quarantine"
+VALID = "valid"
 
 
-def quarantine_invalid(requests: DataFrame, location: str) -> DataFrame:
-    """Write the unfit requests to a new location with their ``broken_rules``; return the rest."""
+def quarantine_invalid(requests: DataFrame, output: str, copy_valid: bool = False) -> DataFrame:
+    """Publish the unfit requests with their ``broken_rules``, and return the rest.
+
+    The rest is the input behind a filter, and is written as well only with ``copy_valid``.
+    """
     valid, rejected = split_by_validity(requests)
-    rejected.write.parquet(location)
-    return valid
+    tables = {QUARANTINE: rejected} | ({VALID: valid} if copy_valid else {})
+    return publish(requests.sparkSession, output, tables).get(VALID, valid)
 
 
 class LineStore:
@@ -32,32 +39,41 @@ class LineStore:
 
     def __init__(self, spark: SparkSession, location: str):
         schema = f"line_id long, outcome string, {REQUEST.toDDL()}, payload string"
-        partition = F.when(F.col("outcome") == LOADED, day_partition()).otherwise(_QUARANTINE)
-        self.table = StoredTable(spark, location, schema, partition)
+        day = F.when(F.col("outcome") == LOADED, utc_day().cast("string"))
+        self.table = StoredTable(spark, location, schema, day.otherwise(QUARANTINE))
 
     def load(self, lines: DataFrame) -> None:
         """Store each line whose ``line_id`` is not stored yet, so a rerun adds no rows."""
         if self.table.version():
             [(first, last)] = lines.agg(F.min("line_id"), F.max("line_id")).collect()
             known = self.table.read().where(F.col("line_id").between(first, last))
-            lines = lines.join(as_lookup(known.select("line_id")), "line_id", "left_anti")
+            lines = lines.join(broadcast_if_small(known.select("line_id")), "line_id", "left_anti")
         self.table.commit(_parsed(lines))
 
     def load_distinct(self, lines: DataFrame, note: Mapping[str, Any] | None = None) -> None:
-        """Store each record that is not stored yet under any ``line_id``, and all bad lines.
-
-        Equal records have equal timestamps, so only the days that the lines name are searched.
-        """
+        """Store each record that is not stored yet under any ``line_id``, and all bad lines."""
         with cached(_parsed(lines)) as parsed:
             is_loaded = F.col("outcome") == LOADED
-            stored = self.table.read(partition_names(parsed.where(is_loaded), day_partition()))
             records = (
                 parsed.where(is_loaded)
-                .groupBy("outcome", *REQUEST_COLUMNS, "payload")
-                .agg(F.min("line_id").alias("line_id"))
+                .groupBy(*REQUEST_COLUMNS)
+                .agg(F.min("line_id").alias("line_id"), F.lit(LOADED).alias("outcome"))
             )
-            unseen = join_groups(records, stored, REQUEST_COLUMNS, "left_anti")
-            self.table.commit(unseen.unionByName(parsed.where(~is_loaded)), note=note)
+            if self.table.version():
+                stored = self._lookalikes(parsed.where(is_loaded))
+                records = join_groups(records, stored, REQUEST_COLUMNS, "left_anti")
+            rows = parsed.where(~is_loaded).unionByName(records, allowMissingColumns=True)
+            self.table.commit(rows, note=note)
+
+    def _lookalikes(self, records: DataFrame) -> DataFrame:
+        """The stored records that may equal one of the given: those with its day and its hash.
+
+        For a batch of ordinary size this is a scan of a few days, with no shuffle.
+        """
+        fingerprint = F.xxhash64(*REQUEST_COLUMNS)
+        sought = broadcast_if_small(records.select(fingerprint.alias("sought")))
+        days = self.table.read(self.table.partitions_of(records))
+        return days.join(sought, fingerprint == F.col("sought"), "left_semi")
 
     def outcomes(self) -> DataFrame:
         """Every stored line with its outcome and whatever could be read of its request."""
@@ -65,12 +81,15 @@ class LineStore:
 
     def requests(self) -> DataFrame:
         """The loaded requests."""
-        days = [name for name in self.table.partitions() if name != _QUARANTINE]
+        days = [name for name in self.table.partitions() if name != QUARANTINE]
         return self.table.read(days).select(*REQUEST_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        """The malformed and invalid lines, as they were received."""
-        return self.table.read([_QUARANTINE]).select("line_id", "payload", "outcome")
+        """The malformed and invalid lines as they were received, each with the ``reason``."""
+        reason = F.when(F.col("outcome") == INVALID, F.array_join(broken_rules(), ","))
+        return self.table.read([QUARANTINE]).select(
+            "line_id", "payload", "outcome", reason.otherwise(MALFORMED).alias("reason")
+        )
 
 
 def _parsed(lines: DataFrame) -> DataFrame:

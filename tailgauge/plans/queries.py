@@ -28,8 +28,8 @@ def load_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that are fit for reporting, after the others have been quarantined."""
-    quarantine = f"{scratch_folder(spark, 'validation')}/quarantine"
-    return ingest.quarantine_invalid(read_requests(spark, data_dir), quarantine)
+    output = scratch_folder(spark, "validation")
+    return ingest.quarantine_invalid(read_requests(spark, data_dir), output)
 
 
 def ingest_request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +49,9 @@ def merge_request_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly report after it has followed two instalments of changes."""
-    log = corrections.RequestStore(spark, scratch_folder(spark, "log"))
+    requests = read_requests(spark, data_dir)
+    log = corrections.RequestStore(spark, scratch_folder(spark, "corrections"), over=requests)
     report = corrections.HourlyReport(spark, scratch_folder(spark, "hourly"), log)
-    log.create(read_requests(spark, data_dir))
     report.refresh()
     for changes in instalments(read_table(spark, data_dir, "request_changes"), "changed_at", 2):
         log.apply(changes)

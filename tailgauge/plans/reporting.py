@@ -1,28 +1,15 @@
-"""The reporting run, on a real log or on a stand-in one.
+"""The reporting run, on a real log or on a stand-in one. A rerun replaces all reports at once."""
 
-Each run writes plain Parquet to a folder of its own::
-
-    <output>/run-000002/overall_latency/
-    <output>/run-000002/...
-    <output>/run-000002/dashboard/
-    <output>/run-000002/_PUBLISHED
-
-The newest published run is the output. So a rerun replaces all reports at one instant, and one
-that fails leaves the earlier reports in force.
-"""
-
-import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tailgauge.functions.draws import DEFAULT_SEED
 from tailgauge.functions.validity import is_valid
-from tailgauge.operators.lineage import side_by_side
 from tailgauge.periods import WEEK_END
 from tailgauge.reports.bundle import BUNDLE, build_reports, dashboard_extract
 from tailgauge.reports.standard import Report
-from tailgauge.sources.files import Folder
+from tailgauge.sources.published import current_run, publish
 from tailgauge.synthetic.traffic import TrafficPlan, generate_requests
 
 DASHBOARD = "dashboard"
@@ -30,27 +17,16 @@ DASHBOARD = "dashboard"
 DEFAULT_RECORDS = 1_000_000
 MIN_RECORDS = 1_000
 
-_PUBLISHED = "_PUBLISHED"
-_RUN = re.compile(r"run-(\d+)")
-
 
 def publish_reports(
     requests: DataFrame, output: str, exact: bool | None = None
 ) -> dict[Report, DataFrame]:
     """Validate a log, then publish its valid count, the seven reports and the dashboard extract."""
-    spark = requests.sparkSession
     reports = build_reports(requests.where(is_valid()), exact=exact)
     tables = {report.name: rows for report, rows in reports.items()}
     tables[DASHBOARD] = dashboard_extract(reports)
-
-    folder = Folder(spark, output)
-    run = _run_name(max(_run_numbers(folder), default=0) + 1)
-    side_by_side(spark, lambda n: tables[n].write.parquet(folder.path(f"{run}/{n}")), list(tables))
-    folder.create_text(f"{run}/{_PUBLISHED}")
-    return {
-        report: spark.read.schema(rows.schema).parquet(folder.path(f"{run}/{report.name}"))
-        for report, rows in reports.items()
-    }
+    written = publish(requests.sparkSession, output, tables)
+    return {report: written[report.name] for report in reports}
 
 
 def run_load_test(
@@ -66,25 +42,8 @@ def run_load_test(
     return publish_reports(generate_requests(plan, records, end, seed=seed), output)
 
 
-def current_run(spark: SparkSession, output: str) -> str:
-    """The folder of the reports that are in force."""
-    folder = Folder(spark, output)
-    for number in sorted(_run_numbers(folder), reverse=True):
-        if folder.has(f"{_run_name(number)}/{_PUBLISHED}"):
-            return folder.path(_run_name(number))
-    raise FileNotFoundError(f"no reports have been published in {output}")
-
-
 def read_published(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     """The reports in force, each in its row order, and the dashboard extract, by name."""
     run = current_run(spark, output)
     tables = {r.name: r.arrange(spark.read.parquet(f"{run}/{r.name}")) for r in BUNDLE}
     return tables | {DASHBOARD: spark.read.parquet(f"{run}/{DASHBOARD}")}
-
-
-def _run_name(number: int) -> str:
-    return f"run-{number:06d}"
-
-
-def _run_numbers(folder: Folder) -> list[int]:
-    return [int(match[1]) for name in folder.names() if (match := _RUN.fullmatch(name))]

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailgauge.functions.clock import utc_day
 from tailgauge.reports import rollups
-from tailgauge.sources.stored import StoredTable, day_partition
+from tailgauge.sources.stored import StoredTable
 
 
 class SummaryStore:
@@ -26,7 +27,8 @@ class SummaryStore:
         """Store summaries of further requests, unless a delivery of that name is in already."""
         deliveries = self.table.note().get("deliveries", [])
         if delivery not in deliveries:
-            self.table.commit(self._condense(requests), note={"deliveries": [*deliveries, delivery]})
+            note = {"deliveries": [*deliveries, delivery]}
+            self.table.commit(self._condense(requests), note=note)
 
     def report(self, days: list[str] | None = None) -> DataFrame:
         """Figures at every grain, for all days or the given ones, from the summaries alone."""
@@ -36,12 +38,12 @@ class SummaryStore:
 def user_summaries(spark: SparkSession, location: str) -> SummaryStore:
     """A store of one sketch of the distinct users per service and day."""
     schema = "service_name string, utc_day date, request_count long, users binary"
-    table = StoredTable(spark, location, schema, F.col("utc_day").cast("string"))
+    table = StoredTable(spark, location, schema, F.col("utc_day"))
     return SummaryStore(table, rollups.daily_user_sketches, rollups.roll_up_users)
 
 
 def latency_summaries(spark: SparkSession, location: str) -> SummaryStore:
     """A store of one latency histogram per service and hour. Give it valid requests."""
     schema = "service_name string, hour timestamp, histogram map<long, long>"
-    table = StoredTable(spark, location, schema, day_partition("hour"))
+    table = StoredTable(spark, location, schema, utc_day("hour"))
     return SummaryStore(table, rollups.hourly_latency_histograms, rollups.roll_up_latency)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailgauge.functions.measures import row_count
-from tailgauge.functions.validity import holds, is_valid, status_is_success, validity_rules
+from tailgauge.functions.validity import broken_rules, holds, is_valid, status_is_success
 
 
 def split_by_validity(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -12,10 +12,7 @@ def split_by_validity(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Together the two frames are exactly the input, repeats included.
     """
-    broken = [F.when(~holds(rule), name) for name, rule in validity_rules().items()]
-    quarantined = requests.where(~holds(is_valid())).withColumn(
-        "broken_rules", F.array_compact(F.array(*broken))
-    )
+    quarantined = requests.where(~holds(is_valid())).withColumn("broken_rules", broken_rules())
     return requests.where(is_valid()), quarantined
 
 

@@ -25,6 +25,7 @@ _PLACE = ["service_name", "route", "region"]
 _DIMENSIONS = [*_PLACE, "user_id"]
 _SPIKE = ["symptom", "started_at", "ended_at"]
 _COUNTS = ["request_count", "bad_requests", "expected_bad"]
+_WATCHED = {"service": ["service_name"], "region": ["region"], "both": ["service_name", "region"]}
 
 # A place's usual rate leans on its service's rate as if on this many further requests.
 _PRIOR_REQUESTS = 100
@@ -59,19 +60,19 @@ def root_causes(
     ``explained_share`` is the cause's part of the excess that all the spike's causes account for.
     """
     rows = _with_symptoms(requests.where(present("timestamp")))
-    hourly = materialize(_count_symptoms(rows, ["hour"]))
+    hourly = materialize(_hourly_counts(rows))
     usual_rates = as_lookup(_usual_rates(hourly))
     spike_hours = as_lookup(_spike_hours(_with_expectation(hourly, usual_rates), sensitivity))
 
-    cells = _count_symptoms(rows.join(spike_hours, "hour", "left_semi"), ["hour", "user_id"])
+    cells = _spike_cells(rows, spike_hours, sensitivity)
     unexplained = materialize(
-        _with_expectation(cells.join(spike_hours, ["symptom", "hour"]), usual_rates)
-        .groupBy(*_SPIKE, "spike_excess", *_DIMENSIONS)
+        _with_expectation(cells, usual_rates)
+        .groupBy(*_SPIKE, "spike_excess", *_DIMENSIONS, "is_suspect")
         .agg(*sums(*_COUNTS))
     )
     causes = []
     for place in range(1, causes_per_spike + 1):
-        best = as_lookup(_best_cause(unexplained, sensitivity))
+        best = materialize(_best_cause(unexplained, sensitivity))
         causes.append(best.withColumn("place", F.lit(place)))
         unexplained = _outside(unexplained, best)
 
@@ -96,13 +97,42 @@ def _with_symptoms(requests: DataFrame) -> DataFrame:
     )
 
 
-def _count_symptoms(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Requests and bad requests per symptom, place and further keys. Routes may come repeatedly."""
+def _hourly_counts(rows: DataFrame) -> DataFrame:
+    """Requests and bad requests per symptom, place and hour."""
     return (
-        rows.groupBy("service_name", "region", *keys, path_of("endpoint").alias("path"))
+        rows.groupBy("service_name", "region", "hour", path_of("endpoint").alias("path"))
         .agg(row_count().alias("request_count"), *(F.count_if(s).alias(s) for s in _SYMPTOMS))
+        .groupBy("service_name", "region", "hour", route_of("path").alias("route"))
+        .agg(*sums("request_count", *_SYMPTOMS))
+        .unpivot([*_PLACE, "hour", "request_count"], _SYMPTOMS, "symptom", "bad_requests")
+    )
+
+
+def _spike_cells(rows: DataFrame, spike_hours: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """Requests and bad requests per spike, place and user. Routes may come repeatedly.
+
+    Only a user with enough bad requests to be a cause ``is_suspect``. All others are pooled, so
+    the search does not grow with the number of users.
+    """
+    spike = [*_SPIKE, "spike_excess"]
+    details = ["service_name", "endpoint", "region", "user_id", "hour"]
+    in_spikes = rows.unpivot(details, _SYMPTOMS, "symptom", "is_bad").join(
+        spike_hours, ["symptom", "hour"]
+    )
+    suspects = (
+        in_spikes.where("is_bad")
+        .groupBy(*spike, "user_id")
+        .count()
+        .where(F.col("count") >= sensitivity.min_share * F.col("spike_excess"))
+        .select(*_SPIKE, "user_id", F.lit(True).alias("is_suspect"))
+    )
+    return (
+        join_groups(in_spikes, as_lookup(suspects), [*_SPIKE, "user_id"], "left")
+        .withColumn("user_id", F.when(F.col("is_suspect"), F.col("user_id")))
+        .withColumn("path", path_of("endpoint"))
+        .groupBy(*spike, "service_name", "path", "region", "user_id", "is_suspect")
+        .agg(row_count().alias("request_count"), F.count_if("is_bad").alias("bad_requests"))
         .withColumn("route", route_of("path"))
-        .unpivot([*_PLACE, *keys, "request_count"], _SYMPTOMS, "symptom", "bad_requests")
     )
 
 
@@ -144,9 +174,8 @@ def _standing_out(counts: DataFrame, sensitivity: Sensitivity) -> DataFrame:
 
 def _spike_hours(hourly: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """The hours that belong to a spike, with its bounds and the excess of its widest slices."""
-    watched = {"service": ["service_name"], "region": ["region"], "both": ["service_name", "region"]}
     slices = (
-        at_grains(hourly, watched)
+        at_grains(hourly, _WATCHED)
         .groupBy("symptom", "hour", "grain", "service_name", "region")
         .agg(*sums(*_COUNTS))
     )
@@ -174,6 +203,7 @@ def _best_cause(cells: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     }
     slices = (
         at_grains(cells, grains)
+        .where(F.col("is_suspect") | ~F.col("grain").contains("user_id"))
         .groupBy(*_SPIKE, "spike_excess", F.col("grain").alias("dimensions"), *_DIMENSIONS)
         .agg(*sums(*_COUNTS))
         .where(_excess() >= sensitivity.min_share * F.col("spike_excess"))

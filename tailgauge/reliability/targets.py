@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tailgauge.functions.clock import HOUR, slot_number, utc_day, utc_hour, utc_week
 from tailgauge.functions.measures import failure_pct, row_count, traffic_counts
 from tailgauge.functions.validity import present
+from tailgauge.operators.joins import as_lookup
 from tailgauge.operators.running import up_to_row
 
 _LIMITS = ("p99_limit_ms", "max_failure_pct")
@@ -31,7 +32,8 @@ def with_target(requests: DataFrame, targets: DataFrame) -> DataFrame:
         F.col("timestamp") >= F.col("valid_from"),
         F.col("valid_until").isNull() | (F.col("timestamp") < F.col("valid_until")),
     ]
-    return requests.join(periods, in_force, "left").select(*requests.columns, "target_id", *_LIMITS)
+    joined = requests.join(as_lookup(periods), in_force, "left")
+    return joined.select(*requests.columns, "target_id", *_LIMITS)
 
 
 def _over_limit() -> Column:

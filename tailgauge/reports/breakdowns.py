@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailgauge.functions.clock import MINUTE, hour_of_day, micros
-from tailgauge.functions.measures import failure_count, row_count, sums, traffic_counts
+from tailgauge.functions.clock import DAY, HOUR, MINUTE, floor_div, slot_number
+from tailgauge.functions.measures import sums, traffic_counts
+from tailgauge.functions.validity import present
 from tailgauge.operators.grains import at_grains
-from tailgauge.operators.summary import Percentile, summarize
+from tailgauge.operators.joins import join_groups
+from tailgauge.operators.quantiles import exact_quantiles_at_grains
 
 _CUBE_GRAINS = {
     "service_region": ["service_name", "region"],
@@ -14,44 +16,59 @@ _CUBE_GRAINS = {
     "region": ["region"],
     "total": [],
 }
+_CUBE_PERCENTILES = {"p95_latency_ms": 0.95, "p99_latency_ms": 0.99}
 
 
-def service_region_cube(requests: DataFrame, exact: bool | None = None) -> DataFrame:
+def service_region_cube(requests: DataFrame) -> DataFrame:
     """Unrounded figures for every service in every region, with subtotals and a grand total.
 
-    ``grain`` tells a subtotal from a group whose name is null.
+    ``grain`` tells a subtotal from a group whose name is null. Percentiles are exact, which is
+    also cheaper here than feeding every request to four sketches.
     """
-    measures = {
-        "request_count": row_count(),
-        "failed_requests": failure_count(),
-        "mean_latency_ms": F.avg("latency_ms"),
-        "p95_latency_ms": Percentile("latency_ms", 0.95),
-        "p99_latency_ms": Percentile("latency_ms", 0.99),
-        "mean_relevance": F.avg("relevance_score"),
-    }
-    keys = ["grain", "service_name", "region"]
-    return summarize(at_grains(requests, _CUBE_GRAINS), keys, measures, exact)
+    keys, count = ["grain", "service_name", "region"], F.col("request_count")
+    pairs = requests.groupBy("service_name", "region").agg(
+        *traffic_counts(), *sums("latency_ms", "relevance_score")
+    )
+    totals = (
+        at_grains(pairs, _CUBE_GRAINS)
+        .groupBy(*keys)
+        .agg(*sums("request_count", "failed_requests", "latency_ms", "relevance_score"))
+    )
+    tails = exact_quantiles_at_grains(requests, _CUBE_GRAINS, "latency_ms", _CUBE_PERCENTILES)
+    return join_groups(totals, tails, keys).select(
+        *keys,
+        "request_count",
+        "failed_requests",
+        (F.col("latency_ms") / count).alias("mean_latency_ms"),
+        *_CUBE_PERCENTILES,
+        (F.col("relevance_score") / count).alias("mean_relevance"),
+    )
 
 
 def local_hour_profile(requests: DataFrame, regions: DataFrame) -> DataFrame:
     """Each region's load, failures and latency by hour of its own local day.
 
     A region without a ``utc_offset_minutes`` in ``regions`` is shown on the UTC clock, with
-    ``offset_known`` false.
+    ``offset_known`` false. The log is summed by minute of the day before it meets the offsets.
     """
-    offset = F.col("utc_offset_minutes")
-    offset_micros = F.coalesce(offset, F.lit(0)).cast("long") * micros(MINUTE)
-    local_time = F.timestamp_micros(F.unix_micros("timestamp") + offset_micros)
+    offset, minutes_per_day = F.col("utc_offset_minutes"), F.lit(DAY // MINUTE)
+    utc_minute = F.pmod(slot_number("timestamp", MINUTE), minutes_per_day)
+    local_minute = F.pmod(F.col("utc_minute") + F.zeroifnull(offset), minutes_per_day)
     region_total = F.sum("request_count").over(Window.partitionBy("region"))
     return (
-        requests.where(F.col("timestamp").isNotNull())
+        requests.where(present("timestamp"))
+        .groupBy("region", utc_minute.alias("utc_minute"))
+        .agg(*traffic_counts(), *sums("latency_ms"))
         .join(regions, "region", "left")
         .groupBy(
             "region",
-            hour_of_day(local_time).alias("local_hour"),
+            floor_div(local_minute, HOUR // MINUTE).cast("int").alias("local_hour"),
             offset.isNotNull().alias("offset_known"),
         )
-        .agg(*traffic_counts(), F.avg("latency_ms").alias("mean_latency_ms"))
+        .agg(
+            *sums("request_count", "failed_requests"),
+            (F.sum("latency_ms") / F.sum("request_count")).alias("mean_latency_ms"),
+        )
         .withColumn("traffic_share", F.col("request_count") / region_total)
     )
 

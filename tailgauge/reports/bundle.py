@@ -1,15 +1,17 @@
 """Several reports over the same requests, and their forms for a dashboard."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailgauge.operators.lineage import materialize, side_by_side
+from tailgauge.functions.clock import utc_hour
 from tailgauge.operators.ranking import top_rows
+from tailgauge.operators.summary import Keys, Measures, summarize_each
 from tailgauge.reports import standard
-from tailgauge.reports.standard import COUNT_COLUMNS, MEASURES, Report, measure
+from tailgauge.reports.standard import COUNT_COLUMNS, MEASURES, Report, named_measures
 
 BUNDLE = (
     standard.VALID_RECORD_COUNT,
@@ -30,16 +32,13 @@ def build_reports(
 ) -> dict[Report, DataFrame]:
     """Compute reports now. Those with the same keys share one aggregation.
 
-    The log is neither cached nor shuffled: each aggregation reads just its own few columns, and
-    only its result is kept.
+    The log is neither cached nor shuffled: scans read just the few columns that they need, and
+    only the results are kept.
     """
-
-    def summary_by(keys: tuple[str, ...]) -> DataFrame:
-        names = dict.fromkeys(name for r in reports if r.keys == keys for name in r.measures)
-        return materialize(measure(requests, keys, list(names), exact))
-
-    groupings = list(dict.fromkeys(report.keys for report in reports))
-    summaries = dict(zip(groupings, side_by_side(requests.sparkSession, summary_by, groupings)))
+    groupings: dict[Keys, Measures] = defaultdict(dict)
+    for report in reports:
+        groupings[report.keys] |= named_measures(report.measures)
+    summaries = summarize_each(requests.withColumn("hour", utc_hour()), groupings, exact)
     return {report: report.arrange(summaries[report.keys]) for report in reports}
 
 

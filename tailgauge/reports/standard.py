@@ -4,7 +4,7 @@ Latencies and percentages are rounded half-up to 2 decimals and relevance to 4.
 observed values, never interpolated. A null key forms a group of its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from tailgauge.functions.measures import (
     row_count,
 )
 from tailgauge.operators.ranking import top_rows
-from tailgauge.operators.summary import Percentile, summarize
+from tailgauge.operators.summary import Measures, Percentile, summarize
 
 
 def _status_class_count(hundred: int) -> Column:
@@ -57,13 +57,18 @@ MEASURES = {
 }
 
 
+def named_measures(names: Iterable[str]) -> Measures:
+    """Some of the ``MEASURES``, ready for aggregation."""
+    return {name: MEASURES[name]() for name in names}
+
+
 def measure(
     requests: DataFrame, keys: Sequence[str], names: Sequence[str], exact: bool | None = None
 ) -> DataFrame:
     """The named ``MEASURES`` per group. Keys are columns, or ``hour`` for the UTC clock hour."""
     if "hour" in keys:
         requests = requests.withColumn("hour", utc_hour())
-    return summarize(requests, keys, {name: MEASURES[name]() for name in names}, exact)
+    return summarize(requests, keys, named_measures(names), exact)
 
 
 @dataclass(frozen=True)

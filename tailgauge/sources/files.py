@@ -1,11 +1,14 @@
 """Small marker files on whichever file system Spark writes to."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from tailgauge.operators.lineage import checkpoint_folder
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 class Folder:
     """A folder on any Hadoop-compatible file system. It need not exist yet."""
@@ -25,12 +28,12 @@ class Folder:
         """Whether an entry exists."""
         return self._files.exists(self._to_path(self.path(name)))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """Sorted names of the entries in the folder, or in one below it."""
-        if not self.has(subfolder):
-            return []
-        entries = self._files.listStatus(self._to_path(self.path(subfolder)))
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+    def glob(self, pattern: str) -> list[str]:
+        """Sorted names, relative to the folder, of the entries that match a pattern."""
+        root = _GLOB_CHARACTER.sub(r"\\\g<0>", self.location)
+        found = self._files.globStatus(self._to_path(f"{root}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
     def read_text(self, name: str) -> str:
         """Content of a small text file."""

@@ -6,8 +6,9 @@ loses data if it stops midway. So every write goes to folders of its own::
     <location>/part=2025-02-03/write=<id>/*.parquet
     <location>/_commits/00000007.json
 
-and takes effect when a commit file names them. An unfinished write is never read, and nothing is
-ever deleted. A table has one writer at a time.
+and takes effect when a commit file names them. An unfinished write is never read. Nothing is ever
+deleted: a retention rule may remove whatever ``live_folders`` no longer names. A table has one
+writer at a time.
 """
 
 import json
@@ -19,22 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tailgauge.functions.clock import utc_day
 from tailgauge.sources.files import Folder
 
-UNDATED = "undated"
-
-_COMMITS = "_commits"
-
-
-def day_partition(instant: Column | str = "timestamp") -> Column:
-    """Partition name for a table laid out by UTC day. Rows without a time are ``undated``."""
-    return F.coalesce(utc_day(instant).cast("string"), F.lit(UNDATED))
-
-
-def partition_names(rows: DataFrame, partition: Column) -> list[str]:
-    """The distinct partitions that rows fall into: as many as there are days, not rows."""
-    return sorted(row[0] for row in rows.select(partition).distinct().collect())
+# The name that Spark gives the partition of null, as for rows without a time in a table of days.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredTable:
@@ -51,11 +40,18 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, location)
         self._partition = F.lit("all") if partition is None else partition
+        self._version = 0
 
     def version(self) -> int:
         """Number of commits so far."""
-        commits = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
-        return int(commits[-1].removesuffix(".json")) if commits else 0
+        # A stream makes too many commits to list, so the newest is sought in doubling steps.
+        step = 1
+        while step:
+            if self._folder.has(_commit_file(self._version + step)):
+                self._version, step = self._version + step, step * 2
+            else:
+                step //= 2
+        return self._version
 
     def note(self, version: int | None = None) -> dict[str, Any]:
         """What the writer recorded with a commit, by default with the newest."""
@@ -65,6 +61,12 @@ class StoredTable:
         """Names of the partitions that hold committed rows."""
         return sorted(self._commit()["writes"])
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """Names of the partitions that some rows would fall into."""
+        values = rows.select(self._partition.alias("part")).distinct()
+        names = values.select(F.col("part").cast("string")).fillna(NULL_PARTITION)
+        return sorted(name for (name,) in names.collect())
+
     def live_folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The Parquet folders that make up the table, or some of its partitions, right now."""
         writes = self._commit()["writes"]
@@ -101,9 +103,8 @@ class StoredTable:
         writes = self._commit(version)["writes"]
         for name in replacing:
             writes.pop(name, None)
-        for entry in self._folder.names():
-            if entry.startswith("part=") and self._folder.has(f"{entry}/write={write_id}"):
-                writes.setdefault(entry.removeprefix("part="), []).append(write_id)
+        for written in self._folder.glob(f"part=*/write={write_id}"):
+            writes.setdefault(written.split("/")[0].removeprefix("part="), []).append(write_id)
         content = json.dumps({"writes": writes, "note": dict(note or {})})
         self._folder.create_text(_commit_file(version + 1), content)
 
@@ -115,7 +116,7 @@ class StoredTable:
 
 
 def _commit_file(version: int) -> str:
-    return f"{_COMMITS}/{version:08d}.json"
+    return f"_commits/{version:08d}.json"
 
 
 class KeyedTable:

@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tailgauge.functions.clock import MINUTE, micros, micros_between, shifted, slot_number
+from tailgauge.functions.clock import MINUTE, micros, micros_between, shifted, slot_number, utc_day
 from tailgauge.functions.validity import has_usable_latency, is_valid, present
+from tailgauge.operators.joins import broadcast_if_small
 from tailgauge.operators.lineage import cached
 from tailgauge.plans.ingest import LineStore
 from tailgauge.reliability.targets import latency_breaches
 from tailgauge.sources.mapping import proxy_mapping, proxy_start
-from tailgauge.sources.stored import StoredTable, day_partition, partition_names
+from tailgauge.sources.stored import StoredTable
 from tailgauge.streaming.live import LiveTable, batch_note, lacks_batch
 
+# Joining on a slot of time as well keeps a much-used id from meeting all its other uses.
+_MATCH = ["request_id", "slot"]
+
 
 class LineFeed(LiveTable):
     """Raw JSON lines loaded as they arrive. A redelivered record is stored once, however late.
@@ -62,7 +66,7 @@ class BreachFeed(LiveTable):
 
 
 class ProxyOverhead(LiveTable):
-    """Each proxy entry paired with its request, and the time that the call spent outside the service.
+    """Each proxy entry paired with its request, and the time that it spent outside the service.
 
     The two match if they have the same id and began at most ``tolerance`` apart. Either may
     arrive any time after the other, so a stream-stream join would keep both logs in its state for
@@ -82,7 +86,7 @@ class ProxyOverhead(LiveTable):
             f"{location}/calls",
             "entry_id long, request_id string, timestamp timestamp, latency_ms double, "
             "service_name string",
-            day_partition(),
+            utc_day(),
         )
         self._tolerance = tolerance
 
@@ -105,39 +109,42 @@ class ProxyOverhead(LiveTable):
         # Pairs come first: until they are committed, the stored calls are those of earlier batches.
         with cached(batch) as new:
             if lacks_batch(self.pairs, batch_id):
-                reach = new.select(F.explode(F.array(*self._reach())).alias("timestamp"))
-                earlier = self.calls.read(partition_names(reach, day_partition()))
-                pairs = self._match(new, earlier.unionByName(new)).union(self._match(earlier, new))
-                self.pairs.commit(pairs, note=batch_note(batch_id))
+                self.pairs.commit(self._new_pairs(new), note=batch_note(batch_id))
             if lacks_batch(self.calls, batch_id):
                 self.calls.commit(new, note=batch_note(batch_id))
 
+    def _new_pairs(self, new: DataFrame) -> DataFrame:
+        """The pairs of which a side is new. Stored calls are shuffled only for a very large batch."""
+        reach = new.select(F.explode(F.array(*self._reach())).alias("timestamp"))
+        earlier = self.calls.read(self.calls.partitions_of(reach))
+        new_entries, new_requests = self._entries(new), self._requests(new)
+        all_requests = self._requests(earlier).unionByName(new_requests)
+        candidates = all_requests.join(broadcast_if_small(new_entries), _MATCH).unionByName(
+            self._entries(earlier).join(broadcast_if_small(new_requests), _MATCH)
+        )
+        is_close = F.abs(micros_between("started_at", "timestamp")) <= micros(self._tolerance)
+        overhead = F.col("duration_ms") - F.col("latency_ms")
+        return candidates.where(is_close).withColumn("overhead_ms", overhead)
+
     def _reach(self) -> list[Column]:
         return [shifted("timestamp", -self._tolerance), shifted("timestamp", self._tolerance)]
 
-    def _match(self, with_entries: DataFrame, with_requests: DataFrame) -> DataFrame:
-        """Pair the entries among some calls with the requests among others.
+    def _slot(self, instant: Column | str) -> Column:
+        return slot_number(instant, 2 * self._tolerance)
 
-        Joining on a slot of time as well as the id keeps a much-used id from being compared with
-        all its other uses.
-        """
-        width = 2 * self._tolerance
-        entries = with_entries.where(present("entry_id")).select(
+    def _entries(self, calls: DataFrame) -> DataFrame:
+        """The proxy's calls, each under the two slots in which its request may have begun."""
+        return calls.where(present("entry_id")).select(
             "entry_id",
             "request_id",
             F.col("timestamp").alias("started_at"),
             F.col("latency_ms").alias("duration_ms"),
-            F.explode(F.array(*(slot_number(end, width) for end in self._reach()))).alias("slot"),
-        )
-        requests = with_requests.where(~present("entry_id")).drop("entry_id")
-        overhead = F.col("duration_ms") - F.col("latency_ms")
-        return (
-            requests.withColumn("slot", slot_number("timestamp", width))
-            .join(entries, ["request_id", "slot"])
-            .where(F.abs(micros_between("started_at", "timestamp")) <= micros(self._tolerance))
-            .withColumn("overhead_ms", overhead)
-            .select(*self.pairs.schema.names)
+            F.explode(F.array(*map(self._slot, self._reach()))).alias("slot"),
         )
 
+    def _requests(self, calls: DataFrame) -> DataFrame:
+        logged = calls.where(~present("entry_id")).drop("entry_id")
+        return logged.withColumn("slot", self._slot("timestamp"))
+
     def read(self) -> DataFrame:
         return self.pairs.read()

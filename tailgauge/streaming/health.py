@@ -1,14 +1,14 @@
 """A live status for every endpoint."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tailgauge.functions.measures import row_count, sums
 from tailgauge.functions.validity import holds, is_failure, present
-from tailgauge.operators.joins import join_groups
+from tailgauge.operators.joins import broadcast_if_small
 from tailgauge.operators.lineage import cached
-from tailgauge.sources.stored import KeyedTable
+from tailgauge.sources.stored import KeyedTable, StoredTable
 from tailgauge.streaming.live import LiveTable, batch_note, lacks_batch
 
 _ENDPOINT = ["service_name", "endpoint"]
@@ -31,11 +31,10 @@ class EndpointHealth(LiveTable):
             "last_success_at timestamp, failures_since long, failing_since timestamp",
             _ENDPOINT,
         )
-        self.open_failures = KeyedTable(
+        self.open_failures = StoredTable(
             spark,
             f"{location}/open_failures",
             "service_name string, endpoint string, failed_at timestamp, failures long",
-            [*_ENDPOINT, "failed_at"],
         )
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
@@ -44,59 +43,48 @@ class EndpointHealth(LiveTable):
         return needed.writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        # The status is committed first. Should the batch then come again, the open failures take
-        # only the last success from it, which counting the batch twice does not alter.
-        is_cleared = holds(F.col("failed_at") <= F.col("last_success_at"))
-        with cached(_arrivals(batch)) as arrivals, cached(self._merged(arrivals)) as merged:
-            if lacks_batch(self.status, batch_id):
-                self.status.upsert(_status(merged, ~is_cleared), note=batch_note(batch_id))
+        # The status is committed last, so until then the totals can be worked out again.
+        if not lacks_batch(self.status, batch_id):
+            return
+        with cached(self._new_totals(batch)) as totals:
             if lacks_batch(self.open_failures, batch_id):
-                failures = merged.where(present("failed_at"))
-                self.open_failures.upsert(failures, is_cleared, batch_note(batch_id))
-
-    def _merged(self, arrivals: DataFrame) -> DataFrame:
-        """The new totals of the endpoints in a batch, beside each of their failing instants."""
-        touched = arrivals.select(*_ENDPOINT).distinct()
-
-        def with_stored(table: KeyedTable) -> DataFrame:
-            stored = table.read().join(touched, _ENDPOINT, "left_semi")
-            return arrivals.unionByName(stored, allowMissingColumns=True)
-
-        totals = (
-            with_stored(self.status)
-            .groupBy(*_ENDPOINT)
-            .agg(
-                *sums("request_count"),
-                F.max("last_seen_at").alias("last_seen_at"),
-                F.max("last_success_at").alias("last_success_at"),
-            )
+                still_open, earlier = self._still_open(batch, totals), self.open_failures.partitions()
+                self.open_failures.commit(still_open, earlier, batch_note(batch_id))
+            self.status.upsert(self._with_open_failures(totals), note=batch_note(batch_id))
+
+    def _new_totals(self, batch: DataFrame) -> DataFrame:
+        """The count and latest times of each endpoint in a batch, earlier batches included."""
+        timestamp = F.col("timestamp")
+        arrivals = batch.groupBy(*_ENDPOINT).agg(
+            row_count().alias("arrived"),
+            F.max(timestamp).alias("seen_at"),
+            F.max(F.when(F.col("is_success"), timestamp)).alias("success_at"),
         )
-        failures = (
-            with_stored(self.open_failures)
-            .where(present("failed_at"))
+        return arrivals.join(self.status.read(), _ENDPOINT, "left").select(
+            *_ENDPOINT,
+            (F.col("arrived") + F.zeroifnull("request_count")).alias("request_count"),
+            F.greatest("seen_at", "last_seen_at").alias("last_seen_at"),
+            F.greatest("success_at", "last_success_at").alias("last_success_at"),
+        )
+
+    def _still_open(self, batch: DataFrame, totals: DataFrame) -> DataFrame:
+        """The stored and the new failures that no success has followed."""
+        successes = broadcast_if_small(totals.select(*_ENDPOINT, "last_success_at"))
+        return (
+            batch.where(is_failure())
+            .select(*_ENDPOINT, F.col("timestamp").alias("failed_at"), F.lit(1).alias("failures"))
+            .unionByName(self.open_failures.read())
+            .join(successes, _ENDPOINT, "left")
+            .where(~holds(F.col("failed_at") <= F.col("last_success_at")))
             .groupBy(*_ENDPOINT, "failed_at")
             .agg(*sums("failures"))
-            .unionByName(touched, allowMissingColumns=True)
         )
-        return join_groups(failures, totals, _ENDPOINT)
+
+    def _with_open_failures(self, totals: DataFrame) -> DataFrame:
+        failing = self.open_failures.read().groupBy(*_ENDPOINT).agg(
+            F.sum("failures").alias("failures_since"), F.min("failed_at").alias("failing_since")
+        )
+        return totals.join(failing, _ENDPOINT, "left").fillna({"failures_since": 0})
 
     def read(self) -> DataFrame:
         return self.status.read()
-
-
-def _arrivals(requests: DataFrame) -> DataFrame:
-    """A batch summed per endpoint, with one further row for each instant at which it failed."""
-    timestamp = F.col("timestamp")
-    return requests.groupBy(*_ENDPOINT, F.when(is_failure(), timestamp).alias("failed_at")).agg(
-        row_count().alias("request_count"),
-        row_count().alias("failures"),
-        F.max(timestamp).alias("last_seen_at"),
-        F.max(F.when(F.col("is_success"), timestamp)).alias("last_success_at"),
-    )
-
-
-def _status(merged: DataFrame, is_open: Column) -> DataFrame:
-    return merged.groupBy(*_ENDPOINT, "request_count", "last_seen_at", "last_success_at").agg(
-        F.zeroifnull(F.sum(F.when(is_open, F.col("failures")))).alias("failures_since"),
-        F.min(F.when(is_open, F.col("failed_at"))).alias("failing_since"),
-    )

@@ -1,7 +1,7 @@
 """Seeded draws whose choices or parameters come from a catalogue table.
 
-Catalogues are hand-kept lists that do not grow with the log. They are joined, not collected, so
-Spark broadcasts one if its size allows and shuffles otherwise.
+Catalogues are hand-kept lists that do not grow with the log. They are joined, not collected, and
+broadcast only if they measure small.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tailgauge.functions import draws
 from tailgauge.functions.validity import is_finite
+from tailgauge.operators.joins import as_lookup, broadcast_if_small
 from tailgauge.operators.running import up_to_row
 
 # What a service is given if the catalogues have no endpoints, or no usable profile, for it.
@@ -60,7 +61,7 @@ def draw_from(
     ]
     return (
         rows.withColumn("_chance", chance)
-        .join(stretches, matches, "left")
+        .join(as_lookup(stretches), matches, "left")
         .withColumn(name, F.col("_choice"))
         .drop("_chance", *stretches.columns)
     )
@@ -94,7 +95,7 @@ def draw_latency(rows: DataFrame, profiles: DataFrame, key: str, seed: int, name
     )
     latency = draws.lognormal(key, F.col("mu"), F.col("sigma"), seed, "latency")
     return (
-        rows.join(usable, "service_name", "left")
+        rows.join(broadcast_if_small(usable), "service_name", "left")
         .select(*rows.columns, "mu", "sigma")
         .fillna({"mu": DEFAULT_LATENCY_MU, "sigma": DEFAULT_LATENCY_SIGMA})
         .withColumn(name, draws.to_decimals(latency, 2))

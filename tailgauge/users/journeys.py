@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tailgauge.functions.clock import MINUTE, shifted, slot_number
 from tailgauge.functions.measures import sums, traffic_counts
 from tailgauge.functions.validity import present
+from tailgauge.operators.joins import as_lookup
 from tailgauge.operators.runs import label_runs
 
 _CALL = ["user_id", "service_name", "endpoint"]
@@ -56,31 +57,37 @@ def retry_chains(requests: DataFrame, max_wait: timedelta = MINUTE) -> DataFrame
     neighbouring block, at most two per block, are then brought together per user and endpoint.
     """
     width, block = _WAITS_PER_BLOCK * max_wait, F.col("block")
-    instants = _attempts_per_instant(requests).withColumn("block", slot_number("started_at", width))
+    instants = _attempts_per_instant(requests, max_wait)
     is_first = F.row_number().over(Window.partitionBy(*_CALL, "block").orderBy("started_at")) == 1
     open_before = is_first & (slot_number(shifted("started_at", -max_wait), width) < block)
     open_after = ~F.col("recovered") & (slot_number(shifted("ended_at", max_wait), width) > block)
     pieces = (
-        _link_within_blocks(instants, max_wait)
+        _link_within_blocks(instants.withColumn("block", slot_number("ended_at", width)), max_wait)
         .withColumn("block", F.when(~open_before & ~open_after, block))
         .where(block.isNull() | (F.col("attempts") > 1))
     )
     return _link_within_blocks(pieces, max_wait).where(F.col("attempts") > 1).drop("block")
 
 
-def _attempts_per_instant(requests: DataFrame) -> DataFrame:
+def _attempts_per_instant(requests: DataFrame, max_wait: timedelta) -> DataFrame:
     """One piece of chain per instant: its distinct failures, and the success that ends them.
 
-    Further successes at that instant would stand alone, so successes need no deduplication.
+    Further successes at that instant would stand alone, so successes need no deduplication. So
+    would those that no failure closely precedes, which are most rows and are left out early.
     """
     rows = requests.where(present(*_CALL, "timestamp")).select(
         *_CALL, "timestamp", "is_success", "request_id"
     )
+    slot = slot_number("timestamp", max_wait)
+    here, next_door = F.xxhash64(*_CALL, slot), F.xxhash64(*_CALL, slot + 1)
+    failures = rows.where(~F.col("is_success"))
+    aftermath = failures.select(F.explode(F.array(here, next_door)).alias("near")).distinct()
+    successes = rows.where("is_success").drop("request_id")
+    retries = successes.join(as_lookup(aftermath), here == F.col("near"), "left_semi")
     recovered = F.bool_or("is_success")
     return (
-        rows.where(~F.col("is_success"))
-        .distinct()
-        .unionByName(rows.where("is_success"))
+        failures.distinct()
+        .unionByName(retries, allowMissingColumns=True)
         .groupBy(*_CALL, F.col("timestamp").alias("started_at"))
         .agg(
             (F.count_if(~F.col("is_success")) + recovered.cast("long")).alias("attempts"),

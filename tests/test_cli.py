@@ -10,6 +10,7 @@ from tailgauge.cli import main
 from tailgauge.plans.corrections import HourlyReport, RequestStore
 from tailgauge.plans.ingest import LineStore
 from tailgauge.plans.reporting import read_published
+from tailgauge.sources.published import current_run
 from tailgauge.streaming.metrics import LiveHourlyMetrics
 from tests.support import request, stored_rows, tuples_of, valid_rows, write_file
 
@@ -59,7 +60,8 @@ def test_generate_writes_a_log(spark, run):
 
 
 def test_validate_loses_no_row(spark, small_tables, run):
-    output = run("validate --requests {data}/requests.parquet")
+    run("validate --requests {data}/requests.parquet")
+    output = current_run(spark, run("validate --requests {data}/requests.parquet"))
 
     counts = [spark.read.parquet(f"{output}/{name}").count() for name in ("valid", "quarantine")]
     assert sum(counts) == len(stored_rows(small_tables, "requests")) and all(counts)

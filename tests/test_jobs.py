@@ -15,6 +15,8 @@ from tailgauge.plans.backfill import DailyReports
 from tailgauge.plans.corrections import HourlyReport, RequestStore
 from tailgauge.plans.ingest import LineStore, quarantine_invalid
 from tailgauge.reports.bundle import BUNDLE
+from tailgauge.sources.published import current_run
+from tailgauge.sources.stored import NULL_PARTITION
 from tailgauge.sources.tables import read_requests, read_table, read_valid_requests
 from tailgauge.synthetic.traffic import TrafficPlan
 from tests.support import (
@@ -45,7 +47,7 @@ def change(change_id: int, is_deleted: bool = False, **row) -> dict:
 def test_published_files_hold_each_report_in_order(spark, small_tables, tmp_path):
     reporting.publish_reports(read_requests(spark, small_tables), str(tmp_path))
 
-    run = Path(reporting.current_run(spark, str(tmp_path)))
+    run = Path(current_run(spark, str(tmp_path)))
     for report in BUNDLE:
         files = sorted((run / report.name).glob("*.parquet"))
         written = [row for file in files for row in tuples_of(spark.read.parquet(str(file)))]
@@ -97,17 +99,34 @@ def test_quarantine_names_every_broken_rule(spark, tmp_path):
         request(request_id="all", latency_ms=None, relevance_score=1.1, status_code=None),
     ]
 
-    valid = quarantine_invalid(frame(spark, requests), str(tmp_path / "q"))
+    valid = quarantine_invalid(frame(spark, requests), str(tmp_path))
 
+    quarantine = spark.read.parquet(f"{current_run(spark, str(tmp_path))}/quarantine")
     assert tuples_of(valid, "request_id") == [("fine",)]
-    assert dict(tuples_of(spark.read.parquet(str(tmp_path / "q")), "request_id", "broken_rules")) == {
+    assert dict(tuples_of(quarantine, "request_id", "broken_rules")) == {
         "one": ["bad_latency"],
         "all": ["bad_latency", "bad_relevance", "missing_status"],
     }
 
 
-def test_stopped_overlapping_and_repeated_loads_store_each_line_once(spark, awkward_tables, tmp_path):
-    lines, store = read_table(spark, awkward_tables, "request_lines"), LineStore(spark, str(tmp_path))
+def test_quarantined_lines_say_why(spark, tmp_path):
+    # Made-up payloads, the first cut off on purpose.
+    payloads = ['{"latency_ms": 1', '{"latency_ms": 1}', '{"relevance_score": 1, "status_code": 200}']
+    lines = [{"line_id": index, "payload": payload} for index, payload in enumerate(payloads)]
+    store = LineStore(spark, str(tmp_path))
+
+    store.load(frame(spark, lines, "request_lines"))
+
+    assert dict(tuples_of(store.quarantine(), "line_id", "reason")) == {
+        0: "malformed",
+        1: "bad_relevance,missing_status",
+        2: "bad_latency",
+    }
+
+
+def test_stopped_overlapping_and_repeated_loads_store_lines_once(spark, awkward_tables, tmp_path):
+    lines = read_table(spark, awkward_tables, "request_lines")
+    store = LineStore(spark, str(tmp_path))
 
     store.load(lines.where("line_id < 500"))
     with stopped_at_commit(1):
@@ -120,21 +139,32 @@ def test_stopped_overlapping_and_repeated_loads_store_each_line_once(spark, awkw
     rejected = [row for row in expected if row["outcome"] != "loaded"]
     assert_same_rows(rows_of(store.outcomes()), expected)
     assert store.requests().count() == len(expected) - len(rejected)
-    assert sorted(tuples_of(store.quarantine())) == sorted(
+    assert sorted(tuples_of(store.quarantine(), "line_id", "payload", "outcome")) == sorted(
         (row["line_id"], payloads[row["line_id"]], row["outcome"]) for row in rejected
     )
-    assert {"2025-02-06", "undated", "quarantine"} <= set(store.table.partitions())
+    assert {"2025-02-06", NULL_PARTITION, "quarantine"} <= set(store.table.partitions())
+
 
+def open_log(spark, location: Path, requests, copied: bool) -> RequestStore:
+    log = RequestStore(spark, str(location), over=None if copied else requests)
+    if copied:
+        log.create(requests)
+    return log
 
-def test_corrections_may_come_in_any_order_twice_and_across_stops(spark, awkward_tables, tmp_path):
+
+@pytest.mark.parametrize("copied", [True, False])
+def test_corrections_may_come_in_any_order_twice_and_across_stops(
+    spark, awkward_tables, tmp_path, copied
+):
     changes = stored_rows(awkward_tables, "request_changes")
     Random(4).shuffle(changes)
     first, second, third = (frame(spark, changes[n::3], "request_changes") for n in range(3))
-    log = RequestStore(spark, str(tmp_path / "log"))
+    requests = read_requests(spark, awkward_tables)
+    log = open_log(spark, tmp_path / "log", requests, copied)
     report = HourlyReport(spark, str(tmp_path / "report"), log)
 
     def run(*instalments):
-        log.create(read_requests(spark, awkward_tables))
+        open_log(spark, tmp_path / "log", requests, copied)
         for instalment in instalments:
             log.apply(instalment)
             report.refresh()
@@ -148,17 +178,20 @@ def test_corrections_may_come_in_any_order_twice_and_across_stops(spark, awkward
     run(second, first)
 
     assert log.table.version() == version
-    assert_same_rows(rows_of(log.read()), defined_rows(awkward_tables, queries.merge_request_changes))
+    assert_same_rows(
+        rows_of(log.read()), defined_rows(awkward_tables, queries.merge_request_changes)
+    )
     assert_same_rows(
         rows_of(report.read()), defined_rows(awkward_tables, queries.hourly_metrics_refresh)
     )
 
 
-def test_corrections_rewrite_only_what_they_touch(spark, tmp_path):
+@pytest.mark.parametrize("copied", [True, False])
+def test_corrections_rewrite_only_what_they_touch(spark, tmp_path, copied):
     hours = {"moved": 1, "withdrawn": 2, "same-day": 3, "other-day": 100}
-    log = RequestStore(spark, str(tmp_path / "log"))
+    requests = [request(request_id=name, timestamp=after(hours=h)) for name, h in hours.items()]
+    log = open_log(spark, tmp_path / "log", frame(spark, requests), copied)
     report = HourlyReport(spark, str(tmp_path / "report"), log)
-    log.create(frame(spark, [request(request_id=k, timestamp=after(hours=h)) for k, h in hours.items()]))
     report.refresh()
     other_day = log.table.live_folders(["2025-02-07"])
     report_files = set((tmp_path / "report").rglob("*.parquet"))
@@ -176,6 +209,17 @@ def test_corrections_rewrite_only_what_they_touch(spark, tmp_path):
     assert log.table.live_folders(["2025-02-07"]) == other_day
 
 
+def test_withdrawing_an_unknown_request_leaves_the_report_as_it_is(spark, tmp_path):
+    log = RequestStore(spark, str(tmp_path / "log"), over=frame(spark, [request()]))
+    report = HourlyReport(spark, str(tmp_path / "report"), log)
+    report.refresh()
+
+    log.apply(frame(spark, [change(1, True, request_id="unknown")], "request_changes"))
+    report.refresh()
+
+    assert tuples_of(report.read(), "hour", "request_count") == [(after(), 1)]
+
+
 def test_backfill_resumes_after_a_stop(spark, small_tables, tmp_path):
     requests, reports = read_requests(spark, small_tables), DailyReports(spark, str(tmp_path))
 
