@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailgauge.catalog import named_queries
 from tailgauge.functions.draws import DEFAULT_SEED
+from tailgauge.functions.validity import is_valid
 from tailgauge.periods import WEEK_END
 from tailgauge.plans import reporting
 from tailgauge.plans.backfill import DailyReports
 from tailgauge.plans.corrections import HourlyReport, RequestStore
 from tailgauge.plans.ingest import LineStore, quarantine_invalid
+from tailgauge.plans.summaries import latency_summaries, user_summaries
 from tailgauge.reports.standard import Report
 from tailgauge.sources.published import current_run
 from tailgauge.sources.replay import FILES_PER_BATCH, watch_folder
@@ -117,6 +119,14 @@ def _backfill(options: Namespace) -> None:
     print(f"days built: {', '.join(built) or 'none'}")
 
 
+def _summarize(options: Namespace) -> None:
+    """Add a delivery of requests to the stored summaries of users and latency."""
+    requests, delivery = _read(options, "requests"), options.delivery or options.requests
+    user_summaries(_spark(), f"{options.output}/users").add(requests, delivery)
+    valid = requests.where(is_valid())
+    latency_summaries(_spark(), f"{options.output}/latency").add(valid, delivery)
+
+
 def _stream(options: Namespace) -> None:
     """Keep a live table up to date with the Parquet files that arrive in folders."""
     kind, streamed, fixed = _LIVE_TABLES[options.table]
@@ -190,6 +200,9 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--last-day", type=date.fromisoformat)
     backfill.add_argument("--rebuild", action="store_true", help="redo complete days as well")
 
+    summarize = add_job("summarize", _summarize, "requests")
+    summarize.add_argument("--delivery", help="name that is added only once; by default the path")
+
     stream = add_job("stream", _stream)
     stream.add_argument("table", choices=_LIVE_TABLES)
     for table in ("requests", "request_lines", "proxy_log", "service_targets"):

@@ -1,5 +1,7 @@
 """Order-preserving buckets for long-tailed numbers."""
 
+from math import inf
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,12 +9,20 @@ from pyspark.sql import functions as F
 # value in it. A millisecond to a minute takes 705 buckets; all doubles take fewer than 94,000.
 DEFAULT_RESOLUTION = 64
 
+_LINEAR_BELOW = 1e-9
+
 
 def log_bucket(value: Column | str, resolution: int = DEFAULT_RESOLUTION) -> Column:
     """Bucket of a value on a logarithmic scale; null, which sorts first, for 0 and below."""
     return F.floor(F.log(value) * resolution)
 
 
+def signed_bucket(value: Column | str, resolution: int = DEFAULT_RESOLUTION) -> Column:
+    """Bucket of any double, in Spark's order: logarithmic on either side of a linear middle."""
+    position = F.signum(value) * F.log(F.abs(value) / _LINEAR_BELOW + 1)
+    return F.floor(F.nanvl(position, F.lit(inf)) * resolution)
+
+
 def bucket_centre(bucket: Column, resolution: int = DEFAULT_RESOLUTION) -> Column:
     """The value that stands for a logarithmic bucket: the geometric mean of its edges."""
     return F.exp((bucket + 0.5) / resolution)

@@ -2,13 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailgauge.functions.buckets import doubling_bucket
-from tailgauge.functions.clock import utc_hour
+from tailgauge.functions.clock import utc_day, utc_hour
 from tailgauge.functions.measures import row_count, traffic_counts
-from tailgauge.functions.validity import present
+from tailgauge.functions.validity import is_failure, present
 from tailgauge.operators.grains import at_grains
 from tailgauge.operators.joins import as_lookup, join_groups
 from tailgauge.operators.quantiles import exact_quantiles
@@ -63,3 +63,27 @@ def quality_by_band(requests: DataFrame, bands: int = 10) -> DataFrame:
             F.avg("relevance_score").alias("mean_relevance"),
         )
     )
+
+
+def apdex(requests: DataFrame, satisfying_ms: float = 100) -> DataFrame:
+    """Each service's Apdex score per UTC day, from 0 if it satisfied nobody to 1.
+
+    A request satisfies within ``satisfying_ms``, and is tolerated, for half the credit, within four
+    times that. A failure does neither, however fast.
+    """
+
+    def served_within(limit_ms: float) -> Column:
+        return F.count_if(~is_failure() & (F.col("latency_ms") <= limit_ms))
+
+    satisfied = served_within(satisfying_ms)
+    tolerated = served_within(4 * satisfying_ms) - satisfied
+    return (
+        requests.where(present("timestamp"))
+        .groupBy("service_name", utc_day().alias("utc_day"))
+        .agg(
+            row_count().alias("request_count"),
+            satisfied.alias("satisfied_requests"),
+            tolerated.alias("tolerated_requests"),
+            ((satisfied + tolerated / 2) / row_count()).alias("apdex"),
+        )
+    )

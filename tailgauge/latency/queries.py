@@ -45,3 +45,8 @@ def hourly_latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance between each service's latency distributions before and after a change."""
     return shifts.distribution_shift(read_valid_requests(spark, data_dir), CHANGE_MOMENT)
+
+
+def apdex_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's daily Apdex score, with 100 ms as the latency that satisfies."""
+    return distribution.apdex(read_valid_requests(spark, data_dir))

@@ -5,18 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailgauge.functions.buckets import log_bucket
 from tailgauge.functions.clock import at, utc_hour
 from tailgauge.functions.validity import holds, present
+from tailgauge.operators.distance import distribution_gaps
 from tailgauge.operators.quantiles import exact_quantiles
-from tailgauge.operators.running import running_totals
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _DEVIATION_PER_SPREAD = 1.4826
 
-# Latencies within a tenth of a percent of one another are sorted by the same task.
-_BLOCK_RESOLUTION = 1024
-
 
 def hourly_anomalies(
     requests: DataFrame, min_requests: int = 5, threshold: float = 3.5
@@ -55,22 +51,8 @@ def distribution_shift(requests: DataFrame, moment: datetime) -> DataFrame:
     ``slower_gap`` and ``faster_gap`` are the exact one-sided Kolmogorov-Smirnov distances between
     the requests before the moment and those from it on. Services need requests on both sides.
     """
-    is_before = F.col("timestamp") < at(moment)
-    frequencies = (
-        requests.where(present("service_name", "timestamp"))
-        .groupBy("service_name", "latency_ms")
-        .agg(F.count_if(is_before).alias("before"), F.count_if(~is_before).alias("after"))
-    )
-    block = log_bucket("latency_ms", _BLOCK_RESOLUTION)
-    before, after = (F.try_divide(f"running_{p}", f"total_{p}") for p in ("before", "after"))
-    return (
-        running_totals(frequencies, ["service_name"], ["latency_ms"], block, ["before", "after"])
-        .groupBy("service_name")
-        .agg(
-            F.sum("before").alias("requests_before"),
-            F.sum("after").alias("requests_after"),
-            F.max(before - after).alias("slower_gap"),
-            F.max(after - before).alias("faster_gap"),
-        )
-        .where((F.col("requests_before") > 0) & (F.col("requests_after") > 0))
+    dated = requests.where(present("service_name", "timestamp"))
+    gaps = distribution_gaps(dated, ["service_name"], "latency_ms", F.col("timestamp") < at(moment))
+    return gaps.where(present("higher_gap")).toDF(
+        "service_name", "requests_before", "requests_after", "slower_gap", "faster_gap"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tailgauge.functions.buckets import log_bucket
 from tailgauge.functions.measures import row_count, sums
 from tailgauge.functions.validity import present
-from tailgauge.operators.joins import as_lookup
+from tailgauge.operators.joins import as_lookup, join_groups
 from tailgauge.operators.lineage import materialize
 from tailgauge.operators.partitions import spread
 
@@ -59,7 +59,7 @@ def fit_latency_mixture(requests: DataFrame, min_distinct: int = 100) -> DataFra
     schema = ", ".join(["service_name string", *(f"{name} double" for name in _PARAMETERS)])
     fits = spread(histograms, "service_name").groupBy("service_name").applyInPandas(fit, schema)
     return (
-        latencies.join(as_lookup(fits), "service_name")
+        join_groups(latencies, as_lookup(fits), ["service_name"])
         .groupBy("service_name")
         .agg(
             F.sum(copies).alias("record_count"),

@@ -30,8 +30,8 @@ def fit_service_profiles(requests: DataFrame) -> DataFrame:
         )
     )
     weight = F.col("record_count") / services.agg(F.sum("record_count")).scalar()
-    return services.select(
-        "service_name", "record_count", weight.alias("traffic_weight"), "latency_mu", "latency_sigma"
+    return services.withColumn("traffic_weight", weight).select(
+        "service_name", "record_count", "traffic_weight", "latency_mu", "latency_sigma"
     )
 
 
@@ -61,7 +61,8 @@ def clipped_baseline(requests: DataFrame, deviations: float = 3, max_passes: int
 
     reach = deviations * _LIMIT_SLACK * F.col("deviation")
     remains = x.between(F.col("least"), F.col("greatest")) & (F.abs(x - mean) <= reach)
-    has_outlier = (reach > 0) & (F.greatest(mean - F.col("least"), F.col("greatest") - mean) > reach)
+    farthest = F.greatest(mean - F.col("least"), F.col("greatest") - mean)
+    has_outlier = (reach > 0) & (farthest > reach)
     # Moments are taken about the previous mean, which keeps the subtraction below accurate.
     drift, square = (F.sum(copies * (x - mean) ** power) / F.sum(copies) for power in (1, 2))
     deviation = F.sqrt(F.greatest(square - drift * drift, F.lit(0.0)))

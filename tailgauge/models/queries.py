@@ -85,7 +85,9 @@ def latency_quantile_model(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, later = _split_for_training(read_valid_requests(spark, data_dir))
     model = thresholds.fit_latency_quantile(earlier, recent_from=TRAINING_END - DAY)
     scored = thresholds.with_latency_threshold(later, model, "predicted_p95_ms")
-    return scored.select("request_id", "timestamp", "service_name", "latency_ms", "predicted_p95_ms")
+    return scored.select(
+        "request_id", "timestamp", "service_name", "latency_ms", "predicted_p95_ms"
+    )
 
 
 def _split_for_training(requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -50,8 +50,8 @@ def learn_templates(requests: DataFrame, variety: Variety = Variety()) -> DataFr
     )
     services = paths.groupBy("service_name").agg(F.sum("request_count").alias("service_requests"))
     paths = paths.join(as_lookup(services), "service_name")
-    drafts = _generalise(paths, F.size(_segments(F.col("path"))), variety)
-    return _generalise(materialize(drafts), F.col("route_template"), variety).drop("service_requests")
+    drafts = materialize(_generalise(paths, F.size(_segments(F.col("path"))), variety))
+    return _generalise(drafts, F.col("route_template"), variety).drop("service_requests")
 
 
 def template_report(requests: DataFrame, variety: Variety = Variety()) -> DataFrame:

@@ -18,7 +18,11 @@ _COLUMN_BYTES = 8
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on grouping keys, where null is a key like any other. The left side's keys are kept."""
+    """Join on grouping keys, where null is a key like any other. The left side's keys are kept.
+
+    This is also the join to use before grouping by a key that may be hot. A plain join would share
+    its partitions with that grouping, which forbids adaptive execution to split them.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailgauge.functions.buckets import DEFAULT_RESOLUTION, log_bucket
+from tailgauge.functions.buckets import DEFAULT_RESOLUTION, signed_bucket
 from tailgauge.functions.measures import nearest_rank, row_count, sums
 from tailgauge.operators.grains import Grains, at_grains, grain_keys
 from tailgauge.operators.joins import as_lookup, join_groups
@@ -89,7 +89,7 @@ def _picks(
 
 def _bucketed(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).select(
-        *keys, F.col(column).alias("_value"), log_bucket(column).alias("_bucket")
+        *keys, F.col(column).alias("_value"), signed_bucket(column).alias("_bucket")
     )
 
 
@@ -121,7 +121,7 @@ def _count_through(
         .groupBy(*targets.columns, "_value")
         .agg(row_count().alias("copies"))
     )
-    block = log_bucket("_value", DEFAULT_RESOLUTION * _BLOCKS_PER_BUCKET)
+    block = signed_bucket("_value", DEFAULT_RESOLUTION * _BLOCKS_PER_BUCKET)
     counted = running_totals(distinct, [*keys, "_bucket"], ["_value"], block, ["copies"])
     reached = F.col("_below") + F.col("running_copies")
     picks = _picks(F.col("_value"), reached, F.col("value_count"), fractions)

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailgauge.functions.clock import HOUR, in_slots, slot_number, start_of_slot, utc_day, utc_hour
@@ -42,7 +42,7 @@ class RequestStore:
         return _visible(self._rows())
 
     def changed_since(self, version: int) -> tuple[set[int | None], DataFrame]:
-        """The numbers of the hours that gained or lost a row after a version, and their rows now."""
+        """The numbered hours that gained or lost a row after a version, and their rows now."""
         notes = [self.table.note(later + 1) for later in range(version, self.table.version())]
         hours, days = ({item for note in notes for item in note[key]} for key in ("hours", "days"))
         return hours, _visible(self._rows(days)).where(in_slots("timestamp", hours, HOUR))
@@ -54,13 +54,7 @@ class RequestStore:
         though in few columns. Only the days that gain or lose a row are then rewritten.
         """
         newest = materialize(_newest_rows(changes))
-        offered = broadcast_if_small(newest.select("request_id", F.col("change_id").alias("offer")))
-        matches = materialize(
-            self._rows()
-            .join(offered, "request_id")
-            .groupBy("request_id", utc_hour().alias("timestamp"), "is_deleted")
-            .agg(holds(F.max("change_id") >= F.max("offer")).alias("is_stale"))
-        )
+        matches = materialize(self._matches(newest))
         arriving = materialize(newest.join(matches.where("is_stale"), "request_id", "left_anti"))
         moving = arriving.unionByName(matches.where("NOT is_stale"), allowMissingColumns=True)
         days = self.table.partitions_of(moving)
@@ -71,6 +65,21 @@ class RequestStore:
         kept = _without_ids(self.table.read(days), arriving)
         self.table.commit(kept.unionByName(arriving), replacing=days, note=note)
 
+    def _matches(self, changes: DataFrame) -> DataFrame:
+        """The hours in which the changed requests lie now, and whether the change ``is_stale``."""
+        rows = self.table.read()
+        if self._beneath is not None:
+            rows = rows.unionByName(_as_originals(self._beneath))
+        offers = changes.select("request_id", F.col("change_id").alias("offer"))
+        return (
+            join_groups(rows, broadcast_if_small(offers), ["request_id"])
+            .select("request_id", utc_hour().alias("timestamp"), "is_deleted", "change_id", "offer")
+            .distinct()
+            .withColumn("in_force", F.max("change_id").over(Window.partitionBy("request_id")))
+            .where(F.col("change_id").eqNullSafe(F.col("in_force")))
+            .withColumn("is_stale", holds(F.col("change_id") >= F.col("offer")))
+        )
+
     def _rows(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows in force, markers included: all of them, or at least those of some days."""
         stored = self.table.read(days)

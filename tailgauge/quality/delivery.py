@@ -1,4 +1,4 @@
-"""Whether the log arrives in time, and whether all of it arrives."""
+"""Whether the log arrives in time, in the agreed format, and in full."""
 
 from datetime import timedelta
 
@@ -9,7 +9,7 @@ from tailgauge.functions.clock import HOUR, SECOND, micros, micros_between, utc_
 from tailgauge.functions.measures import row_count
 from tailgauge.functions.text import log_field
 from tailgauge.operators.summary import Percentile, summarize
-from tailgauge.sources.json_lines import parse_lines
+from tailgauge.sources.json_lines import MALFORMED, PAYLOAD_KEYS, parse_lines
 
 
 def arrival_lag(
@@ -37,6 +37,29 @@ def arrival_lag(
     return summarize(lags, ["collector", "utc_day"], measures, exact)
 
 
+def payload_key_profile(lines: DataFrame) -> DataFrame:
+    """Every top-level key of the well-formed payloads, and when it was first and last received.
+
+    A key that is not ``is_read``, or has only just appeared, shows that a sender changed its
+    format. ``unusable_lines`` counts the values of a read key that were null or unreadable.
+    """
+    key = F.col("payload_key")
+    unusable = F.array(*(F.when(F.col(name).isNull(), name) for name in PAYLOAD_KEYS))
+    return (
+        parse_lines(lines)
+        .where(F.col("outcome") != MALFORMED)
+        .withColumn("payload_key", F.explode(F.array_distinct(F.json_object_keys("payload"))))
+        .groupBy(key)
+        .agg(
+            key.isin(PAYLOAD_KEYS).alias("is_read"),
+            row_count().alias("line_count"),
+            F.count_if(F.array_contains(unusable, key)).alias("unusable_lines"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+    )
+
+
 def reconcile(proxy_requests: DataFrame, requests: DataFrame) -> DataFrame:
     """Say of every call that the proxy saw whether the request log has it, with the same status.
 

@@ -45,3 +45,8 @@ def proxy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late log lines arrive, per collector and day."""
     return delivery.arrival_lag(read_table(spark, data_dir, "request_lines"))
+
+
+def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that raw lines carry, to spot senders that changed their format."""
+    return delivery.payload_key_profile(read_table(spark, data_dir, "request_lines"))

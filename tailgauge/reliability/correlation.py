@@ -67,7 +67,8 @@ def _compare_tiles(services: pd.DataFrame, min_hours: int) -> pd.DataFrame:
         shared = ~np.isnan(rates[partners] + rates[index])
         enough = shared.sum(axis=1) >= max(min_hours, 1)
         partners, shared = partners[enough], shared[enough]
-        correlations = _pearson(np.broadcast_to(rates[index], shared.shape), rates[partners], shared)
+        own = np.broadcast_to(rates[index], shared.shape)
+        correlations = _pearson(own, rates[partners], shared)
         found += zip([names[index]] * len(partners), names[partners], shared.sum(1), correlations)
     return pd.DataFrame(found, columns=["service_a", "service_b", "shared_hours", "correlation"])
 

@@ -17,7 +17,7 @@ from tailgauge.functions.clock import (
     shifted,
     slot_number,
 )
-from tailgauge.functions.measures import traffic_counts
+from tailgauge.functions.measures import percentage, row_count, traffic_counts
 from tailgauge.functions.validity import is_failure, present
 from tailgauge.operators.joins import as_lookup
 from tailgauge.operators.runs import label_runs
@@ -64,6 +64,39 @@ def failure_episodes(
     )
 
 
+def availability(
+    requests: DataFrame,
+    slot: timedelta = QUARTER_HOUR,
+    min_failures: int = 3,
+    min_share: float = 0.25,
+) -> DataFrame:
+    """Each service's share of time without heavy failure, and how often and how long it was down.
+
+    Only slots with traffic count as observed. An outage is one of the ``failure_episodes``.
+    """
+    slots = (
+        requests.where(present("service_name", "timestamp"))
+        .groupBy("service_name", floor_time("timestamp", slot).alias("slot_start"))
+        .agg(*traffic_counts())
+        .withColumn("is_down", fails_heavily(max(min_failures, 1), min_share))
+    )
+    runs = (
+        label_runs(slots, ["service_name", "is_down"], "slot_start", "slot_start", slot)
+        .groupBy("service_name", "is_down", "run_start")
+        .agg((row_count() * (slot / MINUTE)).alias("minutes"))
+    )
+    outage = F.when(F.col("is_down"), F.col("minutes"))
+    up_minutes = F.sum("minutes") - F.zeroifnull(F.sum(outage))
+    return runs.groupBy("service_name").agg(
+        F.sum("minutes").alias("observed_minutes"),
+        percentage(up_minutes, F.sum("minutes")).alias("availability_pct"),
+        F.count(outage).alias("outages"),
+        F.max(outage).alias("longest_outage_minutes"),
+        F.avg(outage).alias("mean_minutes_to_recover"),
+        F.try_divide(up_minutes, F.count(outage)).alias("mean_minutes_between_outages"),
+    )
+
+
 def silent_periods(
     requests: DataFrame,
     services: DataFrame,

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tailgauge.periods import BASELINE_END, CHANGE_MOMENT, WEEK_END, WEEK_START
-from tailgauge.reliability import changes, correlation, incidents, outages, root_causes, targets
+from tailgauge.reliability import (
+    capacity,
+    changes,
+    correlation,
+    incidents,
+    outages,
+    root_causes,
+    targets,
+)
 from tailgauge.sources.tables import read_requests, read_table, read_valid_requests
 
 
@@ -53,3 +61,24 @@ def relevance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_failure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation between the hourly failure rates of services."""
     return correlation.failure_correlation(read_valid_requests(spark, data_dir))
+
+
+def service_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's availability, with its mean times to recover and between outages."""
+    return outages.availability(read_valid_requests(spark, data_dir))
+
+
+def burn_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of hours in which a service burnt its error budget at twice the allowed rate."""
+    history = read_table(spark, data_dir, "service_targets")
+    return targets.burn_rate_alerts(read_valid_requests(spark, data_dir), history)
+
+
+def latency_under_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slower each service gets when its traffic doubles."""
+    return capacity.latency_under_load(read_valid_requests(spark, data_dir))
+
+
+def region_failover_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each service and region, how far its loss would overload the other regions."""
+    return capacity.failover_headroom(read_requests(spark, data_dir))

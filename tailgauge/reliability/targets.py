@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tailgauge.functions.clock import HOUR, slot_number, utc_day, utc_hour, utc_week
-from tailgauge.functions.measures import failure_pct, row_count, traffic_counts
+from tailgauge.functions.clock import HOUR, shifted, slot_number, utc_day, utc_hour, utc_week
+from tailgauge.functions.measures import failure_pct, row_count, sums, traffic_counts
 from tailgauge.functions.validity import present
 from tailgauge.operators.joins import as_lookup
 from tailgauge.operators.running import up_to_row
+from tailgauge.operators.runs import label_runs
 
 _LIMITS = ("p99_limit_ms", "max_failure_pct")
 
@@ -20,7 +21,7 @@ def with_target(requests: DataFrame, targets: DataFrame) -> DataFrame:
     at most one row, so the log is joined but never ranked. A NaN limit counts as none.
     """
     history = Window.partitionBy("service_name").orderBy("valid_from", "target_id")
-    periods = targets.select(
+    periods = targets.where(present("service_name")).select(
         F.col("service_name").alias("target_service"),
         "valid_from",
         F.lead("valid_from").over(history).alias("valid_until"),
@@ -28,7 +29,8 @@ def with_target(requests: DataFrame, targets: DataFrame) -> DataFrame:
         *(F.when(~F.isnan(limit), F.col(limit)).alias(limit) for limit in _LIMITS),
     )
     in_force = [
-        F.col("service_name") == F.col("target_service"),
+        # Null-safe, as in ``join_groups``, so that a hot service's partition may be split.
+        F.col("service_name").eqNullSafe(F.col("target_service")),
         F.col("timestamp") >= F.col("valid_from"),
         F.col("valid_until").isNull() | (F.col("timestamp") < F.col("valid_until")),
     ]
@@ -92,3 +94,24 @@ def error_budget_burn(requests: DataFrame, targets: DataFrame) -> DataFrame:
         .withColumn("burn_week", burn(up_to_row(["service_name", utc_week("hour")], "hour")))
         .drop("failed_requests", "budget")
     )
+
+
+def burn_rate_alerts(requests: DataFrame, targets: DataFrame, min_burn: float = 2) -> DataFrame:
+    """The runs of hours in which a service would have paged someone for burning its budget.
+
+    Both the hour and its trailing six hours must burn at ``min_burn`` or more. The long span keeps
+    a brief spike from paging, and the short one ends the alert soon after the failures do.
+    """
+    # Rounded, so that a burn of exactly the limit counts however the budget was added up.
+    is_burning = F.round(F.least("burn_1h", "burn_6h"), 9) >= min_burn
+    hours = error_budget_burn(requests, targets).where(is_burning)
+    return (
+        label_runs(hours, ["service_name"], "hour", "hour", HOUR)
+        .groupBy("service_name", F.col("run_start").alias("started_at"))
+        .agg(
+            shifted(F.max("hour"), HOUR).alias("ended_at"),
+            *sums("request_count"),
+            F.max("burn_1h").alias("peak_burn_1h"),
+            F.max("burn_6h").alias("peak_burn_6h"),
+        )
+    )

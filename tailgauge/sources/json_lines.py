@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tailgauge.functions.text import finite_number, iso_instant, whole_number
 from tailgauge.functions.validity import is_valid, status_is_success
+from tailgauge.operators.lineage import computed_once
 from tailgauge.schema import REQUEST_COLUMNS
 
 LOADED = "loaded"
@@ -17,10 +18,10 @@ _READERS = {
     "status_code": whole_number,
     "relevance_score": finite_number,
 }
-_KEYS = [name for name in REQUEST_COLUMNS if name != "is_success"]
+PAYLOAD_KEYS = [name for name in REQUEST_COLUMNS if name != "is_success"]
 
 # Every value is first read as text, so that an unreadable one spoils no other column.
-_RECORD = ", ".join(f"`{key}` string" for key in [*_KEYS, "_seal"])
+_RECORD = ", ".join(f"`{key}` string" for key in [*PAYLOAD_KEYS, "_seal"])
 _ENVELOPE = f"records array<struct<{_RECORD}>>, _error string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -36,10 +37,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     request is unfit for reporting, and otherwise ``loaded``. Numbers may be quoted. A missing,
     unreadable or non-finite value gives null. The success flag is derived from the status.
     """
-    enveloped = _computed_once(lines, {"_envelope": _read_envelope(F.col("payload"))})
-    record = _computed_once(enveloped, {"_record": _only_record(F.col("_envelope"))})
-    texts = {key: F.col("_record")[key] for key in _KEYS}
-    typed = _computed_once(record, texts | {k: read(texts[k]) for k, read in _READERS.items()})
+    enveloped = computed_once(lines, {"_envelope": _read_envelope(F.col("payload"))})
+    record = computed_once(enveloped, {"_record": _only_record(F.col("_envelope"))})
+    texts = {key: F.col("_record")[key] for key in PAYLOAD_KEYS}
+    typed = computed_once(record, texts | {k: read(texts[k]) for k, read in _READERS.items()})
     outcome = F.when(F.col("_record").isNull(), MALFORMED).when(is_valid(), LOADED)
     return typed.withColumns(
         {
@@ -67,9 +68,3 @@ def _only_record(envelope: Column) -> Column:
     records = envelope["records"]
     is_whole = envelope["_error"].isNull() & (F.get(records, 1)["_seal"] == _seal())
     return F.when(is_whole, F.get(records, 0))
-
-
-def _computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns through a generator, which keeps later filters from repeating them."""
-    fields = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))

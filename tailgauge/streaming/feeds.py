@@ -114,7 +114,7 @@ class ProxyOverhead(LiveTable):
                 self.calls.commit(new, note=batch_note(batch_id))
 
     def _new_pairs(self, new: DataFrame) -> DataFrame:
-        """The pairs of which a side is new. Stored calls are shuffled only for a very large batch."""
+        """The pairs with a new side. Stored calls are shuffled only for a very large batch."""
         reach = new.select(F.explode(F.array(*self._reach())).alias("timestamp"))
         earlier = self.calls.read(self.calls.partitions_of(reach))
         new_entries, new_requests = self._entries(new), self._requests(new)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tailgauge.functions.measures import row_count, sums
 from tailgauge.functions.validity import holds, is_failure, present
-from tailgauge.operators.joins import broadcast_if_small
+from tailgauge.operators.joins import broadcast_if_small, join_groups
 from tailgauge.operators.lineage import cached
 from tailgauge.sources.stored import KeyedTable, StoredTable
 from tailgauge.streaming.live import LiveTable, batch_note, lacks_batch
@@ -48,8 +48,11 @@ class EndpointHealth(LiveTable):
             return
         with cached(self._new_totals(batch)) as totals:
             if lacks_batch(self.open_failures, batch_id):
-                still_open, earlier = self._still_open(batch, totals), self.open_failures.partitions()
-                self.open_failures.commit(still_open, earlier, batch_note(batch_id))
+                self.open_failures.commit(
+                    self._still_open(batch, totals),
+                    replacing=self.open_failures.partitions(),
+                    note=batch_note(batch_id),
+                )
             self.status.upsert(self._with_open_failures(totals), note=batch_note(batch_id))
 
     def _new_totals(self, batch: DataFrame) -> DataFrame:
@@ -70,11 +73,11 @@ class EndpointHealth(LiveTable):
     def _still_open(self, batch: DataFrame, totals: DataFrame) -> DataFrame:
         """The stored and the new failures that no success has followed."""
         successes = broadcast_if_small(totals.select(*_ENDPOINT, "last_success_at"))
+        new = batch.where(is_failure()).select(
+            *_ENDPOINT, F.col("timestamp").alias("failed_at"), F.lit(1).alias("failures")
+        )
         return (
-            batch.where(is_failure())
-            .select(*_ENDPOINT, F.col("timestamp").alias("failed_at"), F.lit(1).alias("failures"))
-            .unionByName(self.open_failures.read())
-            .join(successes, _ENDPOINT, "left")
+            join_groups(new.unionByName(self.open_failures.read()), successes, _ENDPOINT, "left")
             .where(~holds(F.col("failed_at") <= F.col("last_success_at")))
             .groupBy(*_ENDPOINT, "failed_at")
             .agg(*sums("failures"))

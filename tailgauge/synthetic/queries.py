@@ -7,8 +7,8 @@ from tailgauge.functions.clock import WEEK
 from tailgauge.functions.draws import DEFAULT_SEED
 from tailgauge.functions.validity import present
 from tailgauge.periods import WEEK_END
-from tailgauge.sources.tables import read_requests, read_table
-from tailgauge.synthetic import catalogues, traffic
+from tailgauge.sources.tables import read_requests, read_table, read_valid_requests
+from tailgauge.synthetic import catalogues, fidelity, traffic
 
 
 def synthetic_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +66,9 @@ def row_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible UUID for each raw log line."""
     lines = read_table(spark, data_dir, "request_lines")
     return lines.select("line_id", draws.uuid("line_id", DEFAULT_SEED).alias("row_uuid"))
+
+
+def load_test_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each service's stand-in traffic resembles its real traffic."""
+    real = read_valid_requests(spark, data_dir)
+    return fidelity.compare_logs(real, synthetic_table(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tailgauge.functions import draws
 from tailgauge.functions.clock import WEEK
 from tailgauge.functions.validity import is_valid, present, status_is_success
+from tailgauge.operators.lineage import computed_once
 from tailgauge.schema import REQUEST_COLUMNS
 from tailgauge.sources.tables import read_table
 from tailgauge.synthetic.catalogues import draw_endpoint, draw_latency, draw_region, draw_service
@@ -71,17 +72,20 @@ def generate_requests(
     rows = draw_endpoint(rows, plan.endpoints, "id", seed, "endpoint")
     rows = draw_latency(rows, plan.profiles, "id", seed, "latency_ms")
     rows = draw_region(rows, plan.regions, "id", seed, "region")
+    validated = {
+        "latency_ms": F.col("latency_ms"),
+        "status_code": stand_in_status("id", seed),
+        "relevance_score": stand_in_relevance("id", seed),
+    }
+    others = {
+        "request_id": draws.uuid("id", seed),
+        "timestamp": draws.second_before("id", end, span, seed),
+        "is_success": status_is_success(F.col("status_code")),
+        "user_id": draws.stand_in_id("id", "user_", seed, users),
+    }
     return (
-        rows.withColumns(
-            {
-                "request_id": draws.uuid("id", seed),
-                "timestamp": draws.second_before("id", end, span, seed),
-                "status_code": stand_in_status("id", seed),
-                "relevance_score": stand_in_relevance("id", seed),
-                "user_id": draws.stand_in_id("id", "user_", seed, users),
-            }
-        )
-        .withColumn("is_success", status_is_success(F.col("status_code")))
+        computed_once(rows, validated)
         .where(is_valid() & present("service_name", "region"))
+        .withColumns(others)
         .select(*REQUEST_COLUMNS)
     )

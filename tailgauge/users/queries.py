@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tailgauge.sources.tables import read_requests, read_valid_requests
-from tailgauge.users import journeys, load
+from tailgauge.users import flow, journeys, load
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +29,13 @@ def heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of users that each service's failures hit per day."""
     return load.failure_impact(read_valid_requests(spark, data_dir))
+
+
+def service_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which service callers turn to next, after a failure and otherwise."""
+    return flow.service_flow(read_valid_requests(spark, data_dir))
+
+
+def failure_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits each service's failures cut short."""
+    return flow.failure_abandonment(read_valid_requests(spark, data_dir))

@@ -58,7 +58,10 @@ def awkward_rows(seed: int) -> dict[str, Rows]:
         "request_lines": _lines(random, requests),
         "request_changes": _changes(random, requests),
         "proxy_log": _proxy_entries(random, requests),
-        **{name: [dict(zip(TABLES[name].names, r)) for r in rs] for name, rs in _CATALOGUES.items()},
+        **{
+            name: [dict(zip(TABLES[name].names, row)) for row in rows]
+            for name, rows in _CATALOGUES.items()
+        },
     }
 
 
@@ -175,7 +178,8 @@ def _changes(random: Random, requests: Rows) -> Rows:
 def _proxy_entries(random: Random, requests: Rows) -> Rows:
     def spelt(value: object) -> str | None:
         text = "-" if value is None else str(value)
-        return random.choice([text] * 12 + [f" {text} ", text.upper(), f"{text}\n", "", "0,5", None])
+        oddly = [f" {text} ", text.upper(), f"{text}\n", "", "0,5", None]
+        return random.choice([text] * 12 + oddly)
 
     entries = []
     for entry_id, request in enumerate(random.choices(requests, k=500)):

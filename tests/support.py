@@ -169,7 +169,7 @@ class Stop(Exception):
 
 @contextmanager
 def stopped_at_commit(number: int) -> Iterator[None]:
-    """Kill a job just before its ``number``th commit takes effect, with the data already written."""
+    """Kill a job just before its ``number``th commit takes effect, the data being written."""
     create_text, calls = Folder.create_text, count(1)
 
     def create_or_stop(folder: Folder, *arguments: str) -> None:

@@ -10,6 +10,7 @@ from tailgauge.cli import main
 from tailgauge.plans.corrections import HourlyReport, RequestStore
 from tailgauge.plans.ingest import LineStore
 from tailgauge.plans.reporting import read_published
+from tailgauge.plans.summaries import latency_summaries
 from tailgauge.sources.published import current_run
 from tailgauge.streaming.metrics import LiveHourlyMetrics
 from tests.support import request, stored_rows, tuples_of, valid_rows, write_file
@@ -91,6 +92,15 @@ def test_backfill_takes_a_range_of_days(run, capsys):
     assert capsys.readouterr().out == "days built: 2025-02-04, 2025-02-05\n"
 
 
+def test_summarize_adds_a_delivery_once(spark, small_tables, run):
+    run("summarize --requests {data}/requests.parquet")
+    output = run("summarize --requests {data}/requests.parquet")
+
+    total = latency_summaries(spark, f"{output}/latency").report().where("grain = 'total'")
+    dated = [row for row in valid_rows(small_tables) if row["timestamp"]]
+    assert tuples_of(total, "record_count") == [(len(dated),)]
+
+
 def test_stream_catches_up_with_a_folder(spark, run, tmp_path):
     write_file(tmp_path / "landing" / "first.parquet", [request()] * 3)
 

@@ -1,21 +1,21 @@
 """Column functions at the edges of their domains."""
 
 from datetime import date, datetime, timezone
-from math import nextafter
+from math import inf, nan, nextafter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tailgauge.functions import clock, text
-from tailgauge.functions.buckets import doubling_bucket
+from tailgauge.functions.buckets import doubling_bucket, signed_bucket
 from tailgauge.functions.measures import nearest_rank
 from tests.support import after, tuples_of
 
 
 def assert_maps(spark, function, input_type: str, cases: dict) -> None:
     values = spark.createDataFrame([(value,) for value in cases], f"value {input_type}")
-    results = [result for (result,) in tuples_of(values.select(function(F.col("value")).alias("r")))]
-    assert dict(zip(cases, results)) == cases
+    results = tuples_of(values.select(function(F.col("value")).alias("result")))
+    assert {case: result for case, (result,) in zip(cases, results)} == cases
 
 
 def test_numbers_must_be_spelt_plainly_and_be_finite(spark):
@@ -70,7 +70,9 @@ def test_doubling_buckets_change_exactly_at_powers_of_two(spark):
 
 
 def test_ranks_are_free_of_floating_point_error(spark):
-    assert_maps(spark, lambda n: nearest_rank(n, 0.07), "long", {100: 7, 101: 8, 10**15: 7 * 10**13})
+    ranks = {100: 7, 101: 8, 10**15: 7 * 10**13}
+
+    assert_maps(spark, lambda count: nearest_rank(count, 0.07), "long", ranks)
     with pytest.raises(ValueError):
         nearest_rank(F.lit(1), 0)
 
@@ -83,3 +85,23 @@ def test_days_are_utc_days_even_before_1970(spark):
     }
 
     assert_maps(spark, clock.utc_day, "timestamp", days)
+
+
+@pytest.mark.parametrize("hours", [[], [None], [-1], [3, 4, 5, 40, None], range(-45, 45, 3)])
+def test_a_filter_for_slots_keeps_exactly_those_slots(spark, hours):
+    half_hours = F.when(F.col("id") < 100, F.col("id") * 1800)
+    instants = spark.range(-100, 102).select(F.timestamp_seconds(half_hours).alias("timestamp"))
+
+    kept = instants.where(clock.in_slots("timestamp", hours, clock.HOUR))
+
+    counts = kept.groupBy(clock.slot_number("timestamp", clock.HOUR).alias("hour")).count()
+    assert dict(tuples_of(counts)) == dict.fromkeys(hours, 2)
+
+
+def test_signed_buckets_keep_the_order_of_all_doubles(spark):
+    values = [-inf, -1e200, -3600.0, -1.0, -1e-6, 0.0, 1e-6, 1.0, 1.02, 1e200, inf, nan]
+    rows = spark.createDataFrame([(value,) for value in values], "value double")
+
+    *buckets, last = tuples_of(rows.select(signed_bucket("value").alias("bucket")))
+
+    assert buckets == sorted(set(buckets)) and last == buckets[-1]

@@ -111,7 +111,7 @@ def test_quarantine_names_every_broken_rule(spark, tmp_path):
 
 def test_quarantined_lines_say_why(spark, tmp_path):
     # Made-up payloads, the first cut off on purpose.
-    payloads = ['{"latency_ms": 1', '{"latency_ms": 1}', '{"relevance_score": 1, "status_code": 200}']
+    payloads = ['{"latency_ms":1', '{"latency_ms":1}', '{"relevance_score":1,"status_code":200}']
     lines = [{"line_id": index, "payload": payload} for index, payload in enumerate(payloads)]
     store = LineStore(spark, str(tmp_path))
 

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from tailgauge.functions.clock import DAY, at
 from tailgauge.models import profiles, queries, relevance, risk, segments
 from tailgauge.models.additive import AdditiveModel
+from tailgauge.models.intervals import poisson_draws
 from tailgauge.models.mixture import MIN_SIGMA
 from tailgauge.periods import FORECAST_START, TRAINING_END
 from tailgauge.sources.tables import read_valid_requests
 from tests.support import (
     after,
     assert_same_rows,
+    assert_share,
     frame,
     grouped,
     request,
@@ -122,7 +124,8 @@ def segment_by_hand(series: pd.Series) -> list[pd.Series]:
 
 def test_change_points_match_trying_every_cut(spark, tables):
     rows = pd.DataFrame(valid_rows(tables))
-    hourly = np.log(rows.latency_ms).groupby([rows.service_name, rows.timestamp.dt.floor("h")]).mean()
+    hours = rows.timestamp.dt.floor("h")
+    hourly = np.log(rows.latency_ms).groupby([rows.service_name, hours]).mean()
     expected = [
         {
             "service_name": name,
@@ -218,6 +221,17 @@ def test_intervals_agree_with_a_far_larger_bootstrap(spark, medium_tables):
             assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]
 
 
+def test_resampling_weights_are_independent_poisson_draws():
+    keys = np.random.default_rng(7).integers(-(2**63), 2**63, 5000)
+
+    weights = poisson_draws(keys, 50)
+
+    for times in range(6):
+        assert_share((weights == times).sum(), weights.size, exp(-1 - lgamma(times + 1)))
+    assert np.abs(np.corrcoef(weights.T) - np.eye(50)).max() < 5 / len(keys) ** 0.5
+    assert (poisson_draws(keys[::-3], 50) == weights[::-3]).all()
+
+
 def test_intervals_do_not_depend_on_the_order_of_the_log(spark, medium_tables, tmp_path):
     backwards = write_tables(tmp_path, requests=stored_rows(medium_tables, "requests")[::-1])
 
@@ -250,7 +264,9 @@ def test_users_who_are_all_alike_form_one_segment(spark):
     assert tuples_of(segments.segment_users(frame(spark, requests)), "segment") == [(0,)] * 5
 
 
-@pytest.mark.parametrize("size, auc, gain", [("medium_tables", 0.6, 0.0), ("large_tables", 0.65, 0.04)])
+@pytest.mark.parametrize(
+    "size, auc, gain", [("medium_tables", 0.6, 0.0), ("large_tables", 0.65, 0.04)]
+)
 def test_risk_ranks_and_predicts_later_failures(spark, request, size, auc, gain):
     data_dir = request.getfixturevalue(size)
     rows = pd.DataFrame(valid_rows(data_dir)).dropna(subset=["is_success", "timestamp"])

@@ -6,7 +6,7 @@ import pytest
 
 from tailgauge.catalog import named_queries, sql_definition
 from tailgauge.operators import joins
-from tests.support import assert_same_rows, plan_of, rows_of, sql_rows
+from tests.support import after, assert_same_rows, plan_of, request, rows_of, sql_rows, write_file
 
 QUERIES = named_queries()
 
@@ -14,7 +14,8 @@ QUERIES = named_queries()
 def test_filters_and_columns_reach_the_scan(spark, small_tables):
     plan = plan_of(QUERIES["per_service_latency"](spark, small_tables))
 
-    [schema], [filters] = re.findall("ReadSchema: (.*)", plan), re.findall("PushedFilters: (.*)", plan)
+    [schema] = re.findall("ReadSchema: (.*)", plan)
+    [filters] = re.findall("PushedFilters: (.*)", plan)
     read = re.findall(r"(\w+):", schema)
     assert read == ["service_name", "latency_ms", "status_code", "relevance_score"]
     assert "GreaterThan(latency_ms,0.0)" in filters and "IsNotNull(status_code)" in filters
@@ -52,7 +53,15 @@ def test_lines_are_parsed_once(spark, small_tables):
 
 
 @pytest.mark.parametrize(
-    "name", ["tail_latency_sources", "slowest_requests", "failure_episodes", "merge_request_changes"]
+    "name",
+    [
+        "tail_latency_sources",
+        "slowest_requests",
+        "failure_episodes",
+        "merge_request_changes",
+        "retry_chains",
+        "service_region_cube",
+    ],
 )
 def test_results_hold_when_nothing_may_be_broadcast(spark, awkward_tables, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
@@ -63,3 +72,21 @@ def test_results_hold_when_nothing_may_be_broadcast(spark, awkward_tables, monke
 
     assert "Broadcast" not in plan_of(result)
     assert_same_rows(rows_of(result), sql_rows(awkward_tables, sql_definition(QUERIES[name])))
+
+
+def test_a_hot_service_is_split_when_its_targets_cannot_be_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    target = {"target_id": 1, "service_name": "maps", "valid_from": after(), "p99_limit_ms": 1.0}
+    write_file(tmp_path / "service_targets.parquet", [target], "service_targets")
+    for part in range(4):
+        requests = [request(latency_ms=number + 1.0) for number in range(2000)]
+        write_file(tmp_path / "requests.parquet" / f"{part}.parquet", requests)
+
+    result = QUERIES["sla_compliance"](session, str(tmp_path))
+
+    assert [row["slow_requests"] for row in rows_of(result)] == [4 * 1999]
+    assert "skew=true" in plan_of(result)

@@ -53,7 +53,7 @@ def test_a_line_is_malformed_exactly_when_it_is_not_one_json_object(spark):
 
 
 def test_values_are_read_by_exact_top_level_key_and_spoil_nothing_else(spark):
-    odd = '{"Region": "x", "is_success": false, "status_code": 200, "latency_ms": [1], "endpoint": ""}'
+    odd = '{"Region":"x", "is_success":false, "status_code":200, "latency_ms":[1], "endpoint":""}'
 
     whole, partial = parse(spark, [LINE, odd])
 

@@ -120,7 +120,8 @@ def test_side_tables_hold_the_bad_and_the_late_lines(spark, awkward_tables, tmp_
 
 
 def test_an_alert_is_withdrawn_when_late_successes_disprove_it(spark, tmp_path):
-    landing, alerts = Landing(spark, tmp_path, "requests"), FailureAlerts(spark, str(tmp_path / "a"))
+    landing = Landing(spark, tmp_path, "requests")
+    alerts = FailureAlerts(spark, str(tmp_path / "a"))
 
     standing = []
     for rows in ([failure()] * 3 + [request()] * 12, [request()], [failure()]):
@@ -131,7 +132,8 @@ def test_an_alert_is_withdrawn_when_late_successes_disprove_it(spark, tmp_path):
 
 
 def test_a_late_success_clears_only_the_failures_up_to_its_own_time(spark, tmp_path):
-    landing, health = Landing(spark, tmp_path, "requests"), EndpointHealth(spark, str(tmp_path / "h"))
+    landing = Landing(spark, tmp_path, "requests")
+    health = EndpointHealth(spark, str(tmp_path / "h"))
 
     landing.deliver([failure(timestamp=after(seconds=second)) for second in (1, 2, 3, 3, 4)])
     health.catch_up(*landing.streams())

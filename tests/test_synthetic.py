@@ -7,7 +7,6 @@ from math import sqrt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tailgauge.functions import draws
 from tailgauge.functions.clock import HOUR
@@ -21,6 +20,7 @@ from tests.support import (
     rows_of,
     stored_rows,
     tuples_of,
+    valid_rows,
     write_tables,
 )
 
@@ -71,7 +71,9 @@ def test_categories_follow_their_weights(log):
     assert_distribution((row["service_name"] for row in log), {"maps": 5, "mail": 3, "pay": 2})
     assert_distribution((row["status_code"] for row in log), STATUS_PERCENTAGES)
     assert_distribution((row["region"] for row in log), Counter(["north", "south", "east", "west"]))
-    assert_distribution((row["endpoint"] for row in services["maps"]), {"/a": 1, "/A/{id}/b/{id}": 1})
+    assert_distribution(
+        (row["endpoint"] for row in services["maps"]), {"/a": 1, "/A/{id}/b/{id}": 1}
+    )
     assert_distribution((row["endpoint"] for row in services["pay"]), {"/unknown": 1})
     assert_distribution((row["timestamp"].hour for row in log), Counter(range(24)))
     assert_distribution((row["timestamp"].weekday() for row in log), Counter(range(7)))
@@ -140,7 +142,7 @@ def test_every_user_and_line_gets_an_id_of_its_own(spark, awkward_tables):
 def test_choices_from_lists(spark):
     drawn = spark.range(RECORDS).select(
         draws.uniform_choice("id", ["a", "b", "c"], seed=1).alias("even"),
-        draws.weighted_choice("id", {"no": 0, "a": 3, "b": 1, "never": 0}, seed=1).alias("weighted"),
+        draws.weighted_choice("id", {"no": 0, "a": 3, "b": 1, "never": 0}, seed=1).alias("biased"),
     )
     even, weighted = zip(*tuples_of(drawn))
 
@@ -148,3 +150,22 @@ def test_choices_from_lists(spark):
     assert_distribution(weighted, {"a": 3, "b": 1})
     with pytest.raises(ValueError):
         draws.weighted_choice("id", {"a": -1, "b": 2}, seed=1)
+
+
+def test_fidelity_matches_comparing_the_sorted_latencies(spark, awkward_tables):
+    logs = [valid_rows(awkward_tables), rows_of(queries.synthetic_table(spark, awkward_tables))]
+
+    found = tuples_of(queries.load_test_fidelity(spark, awkward_tables))
+
+    assert {row[0] for row in found} == {row["service_name"] for log in logs for row in log}
+    for service, *figures in found:
+        samples = [
+            sorted(row["latency_ms"] for row in log if row["service_name"] == service)
+            for log in logs
+        ]
+        expected = [len(sample) / len(log) for sample, log in zip(samples, logs)] + [None, None]
+        if all(samples):
+            points = np.concatenate(samples)
+            real, stand_in = (np.searchsorted(s, points, "right") / len(s) for s in samples)
+            expected[2:] = max(real - stand_in), max(stand_in - real)
+        assert figures == pytest.approx(expected)
