@@ -4,6 +4,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +61,12 @@ def _read(options: Namespace, table: str) -> DataFrame:
     return read_as(_spark(), getattr(options, table), table)
 
 
+def _plan(options: Namespace) -> TrafficPlan:
+    if options.catalogues:
+        return TrafficPlan.read(_spark(), options.catalogues)
+    return TrafficPlan.generic(_spark())
+
+
 def _show_dashboard(reports: dict[Report, DataFrame]) -> None:
     for report, rows in reports.items():
         print(report.name)
@@ -76,7 +83,7 @@ def _load_test(options: Namespace) -> None:
     """Publish the standard reports on a stand-in log."""
     if options.records < reporting.MIN_RECORDS:
         raise UsageError(f"a load test needs at least {reporting.MIN_RECORDS:,} records")
-    plan = TrafficPlan.read(_spark(), options.catalogues)
+    plan = _plan(options)
     _show_dashboard(
         reporting.run_load_test(plan, options.output, options.records, options.seed, options.end)
     )
@@ -84,7 +91,7 @@ def _load_test(options: Namespace) -> None:
 
 def _generate(options: Namespace) -> None:
     """Write a stand-in request log."""
-    plan, span = TrafficPlan.read(_spark(), options.catalogues), timedelta(hours=options.hours)
+    plan, span = _plan(options), timedelta(hours=options.hours)
     requests = generate_requests(plan, options.records, options.end, span, options.seed)
     requests.write.parquet(options.output)
 
@@ -145,7 +152,9 @@ def _query(options: Namespace) -> None:
     query = named_queries().get(options.name)
     if query is None:
         raise UsageError(f'there is no query "{options.name}"; see the command "list"')
-    result = query(_spark(), options.data)
+    if options.moment and "moment" not in signature(query).parameters:
+        raise UsageError(f"{options.name} takes no --moment")
+    result = query(_spark(), options.data, *([options.moment] if options.moment else []))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -180,10 +189,10 @@ def _parser() -> ArgumentParser:
 
     def add_seeded_job(name: str, command: Callable[[Namespace], None]) -> ArgumentParser:
         sub = add_job(name, command)
-        sub.add_argument("--catalogues", required=True, metavar="DIR", help="folder of tables")
+        sub.add_argument("--catalogues", metavar="DIR", help="tables of the traffic to imitate")
         sub.add_argument("--records", type=int, default=reporting.DEFAULT_RECORDS)
         sub.add_argument("--seed", type=int, default=DEFAULT_SEED)
-        sub.add_argument("--end", type=datetime.fromisoformat, default=WEEK_END)
+        sub.add_argument("--end", type=datetime.fromisoformat, default=WEEK_END, metavar="TIME")
         return sub
 
     report = add_job("report", _report, "requests")
@@ -214,6 +223,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name")
     query.add_argument("--data", required=True, metavar="DIR", help="folder of tables")
     query.add_argument("--output", metavar="PATH", help="write Parquet here instead of printing")
+    query.add_argument("--moment", type=datetime.fromisoformat, help="for queries that take one")
     query.add_argument("--rows", type=int, default=20, help="rows to print")
     add("list", _list)
     return parser

@@ -1,5 +1,7 @@
 """Latency queries over a folder of tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tailgauge.latency import concurrency, distribution, shifts, tail
@@ -42,9 +44,11 @@ def hourly_latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.hourly_anomalies(read_valid_requests(spark, data_dir))
 
 
-def latency_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance between each service's latency distributions before and after a change."""
-    return shifts.distribution_shift(read_valid_requests(spark, data_dir), CHANGE_MOMENT)
+def latency_distribution_shift(
+    spark: SparkSession, data_dir: str, moment: datetime = CHANGE_MOMENT
+) -> DataFrame:
+    """Distance between each service's latency distributions before and after a moment."""
+    return shifts.distribution_shift(read_valid_requests(spark, data_dir), moment)
 
 
 def apdex_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Fitted models over a folder of tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +64,11 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_users(read_valid_requests(spark, data_dir))
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A day's forecast and actual hourly volume for every service in every region."""
-    return forecast.forecast_traffic(read_requests(spark, data_dir), FORECAST_START)
+def traffic_forecast(
+    spark: SparkSession, data_dir: str, moment: datetime = FORECAST_START
+) -> DataFrame:
+    """Forecast and actual hourly volume per service and region, for the day from a moment."""
+    return forecast.forecast_traffic(read_requests(spark, data_dir), moment)
 
 
 def route_template_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,24 +76,28 @@ def route_template_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates.template_report(read_valid_requests(spark, data_dir))
 
 
-def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The later requests, each with its risk of failure as learnt from the earlier ones."""
-    earlier, later = _split_for_training(read_valid_requests(spark, data_dir))
+def failure_risk_model(
+    spark: SparkSession, data_dir: str, moment: datetime = TRAINING_END
+) -> DataFrame:
+    """The requests from a moment on, each with its risk of failure as learnt from earlier ones."""
+    earlier, later = _split_at(read_valid_requests(spark, data_dir), moment)
     model = risk.fit_failure_risk(earlier)
     scored = risk.with_failure_risk(later.where(present("is_success")), model)
     return scored.select("request_id", "timestamp", "service_name", "is_success", "failure_risk")
 
 
-def latency_quantile_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The later requests, each with the P95 latency that the earlier ones lead one to expect."""
-    earlier, later = _split_for_training(read_valid_requests(spark, data_dir))
-    model = thresholds.fit_latency_quantile(earlier, recent_from=TRAINING_END - DAY)
+def latency_quantile_model(
+    spark: SparkSession, data_dir: str, moment: datetime = TRAINING_END
+) -> DataFrame:
+    """The requests from a moment on, each with the P95 latency that earlier ones predict."""
+    earlier, later = _split_at(read_valid_requests(spark, data_dir), moment)
+    model = thresholds.fit_latency_quantile(earlier, recent_from=moment - DAY)
     scored = thresholds.with_latency_threshold(later, model, "predicted_p95_ms")
     return scored.select(
         "request_id", "timestamp", "service_name", "latency_ms", "predicted_p95_ms"
     )
 
 
-def _split_for_training(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_earlier = F.col("timestamp") < at(TRAINING_END)
+def _split_at(requests: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    is_earlier = F.col("timestamp") < at(moment)
     return requests.where(is_earlier), requests.where(~is_earlier)

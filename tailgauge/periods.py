@@ -1,8 +1,4 @@
-"""The moments that the named queries are asked about.
-
-They describe one week of operation. The functions behind the queries take such moments as
-arguments, so any other period can be examined through them.
-"""
+"""The moments that the named queries are asked about, unless they are given a ``moment``."""
 
 from datetime import datetime, timezone
 

@@ -1,8 +1,11 @@
 """Reliability queries over a folder of tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tailgauge.periods import BASELINE_END, CHANGE_MOMENT, WEEK_END, WEEK_START
+from tailgauge.functions.clock import WEEK
+from tailgauge.periods import BASELINE_END, CHANGE_MOMENT, WEEK_END
 from tailgauge.reliability import (
     capacity,
     changes,
@@ -32,10 +35,10 @@ def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.failure_episodes(read_valid_requests(spark, data_dir))
 
 
-def silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of over 30 minutes in which a catalogued service logged nothing."""
+def silent_periods(spark: SparkSession, data_dir: str, moment: datetime = WEEK_END) -> DataFrame:
+    """Each catalogued service's silences of over 30 minutes in the week before a moment."""
     services = read_table(spark, data_dir, "service_profiles")
-    return outages.silent_periods(read_requests(spark, data_dir), services, WEEK_START, WEEK_END)
+    return outages.silent_periods(read_requests(spark, data_dir), services, moment - WEEK, moment)
 
 
 def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +51,18 @@ def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return root_causes.root_causes(read_valid_requests(spark, data_dir))
 
 
-def failure_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A change in the failure rate, split into shifted traffic and groups failing more."""
-    return changes.failure_change_breakdown(read_valid_requests(spark, data_dir), CHANGE_MOMENT)
+def failure_change_breakdown(
+    spark: SparkSession, data_dir: str, moment: datetime = CHANGE_MOMENT
+) -> DataFrame:
+    """The failure rate's change at a moment, split into shifted traffic and worse groups."""
+    return changes.failure_change_breakdown(read_valid_requests(spark, data_dir), moment)
 
 
-def relevance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each service's daily relevance scores have drifted from a baseline period."""
-    return changes.relevance_drift(read_valid_requests(spark, data_dir), BASELINE_END)
+def relevance_drift(
+    spark: SparkSession, data_dir: str, moment: datetime = BASELINE_END
+) -> DataFrame:
+    """How far each service's daily relevance scores have drifted from those before a moment."""
+    return changes.relevance_drift(read_valid_requests(spark, data_dir), moment)
 
 
 def service_failure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ from tailgauge.sources.tables import read_table, table_path
 
 FILES_PER_BATCH = 10_000
 
+# A file is read by one task, so a large batch is made of several.
+_ROWS_PER_FILE = 100_000
+
 
 def watch_folder(
     spark: SparkSession, location: str, table: str, files_per_batch: int = FILES_PER_BATCH
@@ -31,7 +34,8 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     files = len(rows.inputFiles())
     if files < max(batches, 2):
         location = f"{scratch_folder(spark, 'replay')}/{table}"
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(location)
+        rows_per_file = min(ceil(rows.count() / batches), _ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
         files = len(spark.read.schema(rows.schema).parquet(location).inputFiles())
     return watch_folder(spark, location, table, min(max(files // batches, 1), FILES_PER_BATCH))
 

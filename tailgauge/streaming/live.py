@@ -1,12 +1,16 @@
 """What all live tables have in common: a location, a checkpoint, and batches applied once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tailgauge.sources.stored import KeyedTable, StoredTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class LiveTable(ABC):
     """A result that follows one or more streams.
@@ -15,6 +19,9 @@ class LiveTable(ABC):
     on where it stopped, without losing or doubling rows.
     """
 
+    # Set by jobs whose state has few keys. Every partition of it writes files in every batch.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location)
@@ -30,12 +37,9 @@ class LiveTable(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, as in "1 minute"; without that, stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.writer(*streams)
-            .option("checkpointLocation", f"{self.location}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.writer(*streams).trigger(**trigger)
+        with _shuffle_partitions_at_most(streams[0].sparkSession, self.state_partitions):
+            return writer.start(checkpointLocation=f"{self.location}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that the streams hold by now, and return the result."""
@@ -43,6 +47,20 @@ class LiveTable(ABC):
         return self.read()
 
 
+@contextmanager
+def _shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """Lower the setting while a stream starts, which is when the stream takes its own copy."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    if limit is None or int(usual) <= limit:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def batch_note(batch_id: int) -> dict[str, int]:
     """The note with which a batch is committed to a table."""
     return {"batch_id": batch_id}

@@ -21,6 +21,8 @@ from tailgauge.streaming.live import LiveTable, batch_note, lacks_batch
 class LiveHourlyMetrics(LiveTable):
     """The hourly report on a stream of requests. A late row updates its own hour."""
 
+    state_partitions = 16
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.report = KeyedTable(spark, f"{location}/report", HOURLY_METRICS_SCHEMA, ["hour"])
@@ -44,6 +46,8 @@ class FailureAlerts(LiveTable):
     An alert is raised and updated as rows arrive, and withdrawn if later rows disprove it.
     """
 
+    state_partitions = 16
+
     def __init__(
         self,
         spark: SparkSession,

@@ -1,5 +1,7 @@
 """Seeded columns and stand-in logs over a folder of tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tailgauge.functions import draws
@@ -11,10 +13,10 @@ from tailgauge.sources.tables import read_requests, read_table, read_valid_reque
 from tailgauge.synthetic import catalogues, fidelity, traffic
 
 
-def synthetic_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in log as large as the real one, drawn from the catalogues."""
+def synthetic_table(spark: SparkSession, data_dir: str, moment: datetime = WEEK_END) -> DataFrame:
+    """A stand-in log of the week before a moment, as large as the real one."""
     plan = traffic.TrafficPlan.read(spark, data_dir)
-    return traffic.generate_requests(plan, read_requests(spark, data_dir).count(), WEEK_END)
+    return traffic.generate_requests(plan, read_requests(spark, data_dir).count(), moment)
 
 
 def weighted_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +52,9 @@ def beta_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, data_dir).select("request_id", score.alias("drawn_score"))
 
 
-def timestamp_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in time for each request, spread evenly over the week."""
-    moment = draws.second_before("request_id", WEEK_END, WEEK, DEFAULT_SEED)
+def timestamp_spread(spark: SparkSession, data_dir: str, moment: datetime = WEEK_END) -> DataFrame:
+    """A stand-in time for each request, spread evenly over the week before a moment."""
+    moment = draws.second_before("request_id", moment, WEEK, DEFAULT_SEED)
     return read_requests(spark, data_dir).select("request_id", moment.alias("drawn_at"))
 
 

@@ -13,7 +13,13 @@ from tailgauge.functions.validity import is_valid, present, status_is_success
 from tailgauge.operators.lineage import computed_once
 from tailgauge.schema import REQUEST_COLUMNS
 from tailgauge.sources.tables import read_table
-from tailgauge.synthetic.catalogues import draw_endpoint, draw_latency, draw_region, draw_service
+from tailgauge.synthetic.catalogues import (
+    DEFAULT_LATENCY_SIGMA,
+    draw_endpoint,
+    draw_latency,
+    draw_region,
+    draw_service,
+)
 
 # Percentage of stand-in requests that get each HTTP status.
 STATUS_PERCENTAGES = {200: 90, 201: 3, 400: 2, 404: 1.5, 500: 1.5, 502: 1, 503: 1}
@@ -38,6 +44,25 @@ class TrafficPlan:
         names = ("service_profiles", "service_endpoints", "deploy_regions")
         return cls(*(read_table(spark, data_dir, name) for name in names))
 
+    @classmethod
+    def generic(
+        cls, spark: SparkSession, services: int = 10, endpoints: int = 3, regions: int = 5
+    ) -> "TrafficPlan":
+        """A plan for when there are no catalogues: numbered services, each rarer and slower."""
+        number = F.col("id")
+        profiles = spark.range(1, services + 1).select(
+            F.format_string("service-%02d", number).alias("service_name"),
+            (1 / number).alias("traffic_weight"),
+            F.log(15 * number).alias("latency_mu"),
+            F.lit(DEFAULT_LATENCY_SIGMA).alias("latency_sigma"),
+        )
+        paths = F.lit([f"/call-{index + 1}" for index in range(endpoints)])
+        return cls(
+            profiles,
+            profiles.select("service_name", F.explode(paths).alias("endpoint")),
+            spark.range(regions).select(F.format_string("region-%d", number + 1).alias("region")),
+        )
+
 
 def stand_in_status(key: str, seed: int) -> Column:
     """An HTTP status that is a failure 7 times in 100."""

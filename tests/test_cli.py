@@ -60,6 +60,13 @@ def test_generate_writes_a_log(spark, run):
     assert [f"{time:%F %H}" for (time,) in times] == ["2030-01-01 00"] * 50
 
 
+def test_generate_needs_no_catalogues(spark, run):
+    log = spark.read.parquet(run("generate --records 20000"))
+
+    assert log.count() == 20_000
+    assert log.select("service_name", "endpoint", "region").distinct().count() == 10 * 3 * 5
+
+
 def test_validate_loses_no_row(spark, small_tables, run):
     run("validate --requests {data}/requests.parquet")
     output = current_run(spark, run("validate --requests {data}/requests.parquet"))
@@ -114,3 +121,10 @@ def test_named_queries_can_be_listed_and_run(spark, run, capsys):
     assert "quality_audit" in capsys.readouterr().out
     assert spark.read.parquet(run("query quality_audit --data {data}")).count() == 10
     assert main(["query", "nonsense", "--data", "."]) == 1
+
+
+def test_a_query_can_be_asked_about_another_moment(spark, run):
+    output = run("query timestamp_spread --data {data} --moment 2031-06-15")
+
+    assert {time.year for (time,) in tuples_of(spark.read.parquet(output), "drawn_at")} == {2031}
+    assert main(["query", "quality_audit", "--data", ".", "--moment", "2031-06-15"]) == 1

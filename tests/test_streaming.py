@@ -119,6 +119,19 @@ def test_side_tables_hold_the_bad_and_the_late_lines(spark, awkward_tables, tmp_
     )
 
 
+def test_small_state_takes_few_partitions_and_leaves_the_session_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    landing = Landing(session, tmp_path, "requests")
+    landing.deliver([request()])
+
+    job = LiveHourlyMetrics(session, str(tmp_path / "live")).start(*landing.streams())
+    job.awaitTermination()
+
+    assert job.lastProgress.stateOperators[0].numShufflePartitions == 16
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_an_alert_is_withdrawn_when_late_successes_disprove_it(spark, tmp_path):
     landing = Landing(spark, tmp_path, "requests")
     alerts = FailureAlerts(spark, str(tmp_path / "a"))
