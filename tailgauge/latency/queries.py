@@ -54,3 +54,8 @@ def latency_distribution_shift(
 def apdex_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's daily Apdex score, with 100 ms as the latency that satisfies."""
     return distribution.apdex(read_valid_requests(spark, data_dir))
+
+
+def timeout_ceilings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeouts that each service runs into, found from where its failures pile up."""
+    return tail.timeout_ceilings(read_valid_requests(spark, data_dir))

@@ -1,12 +1,12 @@
 """The slowest requests, and where they come from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailgauge.functions.buckets import log_bucket
+from tailgauge.functions.buckets import doubling_bucket, log_bucket
 from tailgauge.functions.clock import utc_day
 from tailgauge.functions.measures import row_count
-from tailgauge.functions.validity import present
+from tailgauge.functions.validity import is_failure, present
 from tailgauge.operators.joins import as_lookup, join_groups
 from tailgauge.operators.lineage import materialize
 from tailgauge.operators.quantiles import exact_quantiles
@@ -55,3 +55,31 @@ def tail_sources(requests: DataFrame) -> DataFrame:
         .withColumns({"tail_share": tail_share, "lift": tail_share / traffic_share})
         .drop("service_tail", "value_count")
     )
+
+
+def timeout_ceilings(requests: DataFrame, min_failures: int = 3) -> DataFrame:
+    """The exact latencies at which a service's failures pile up, which betray its timeouts.
+
+    Measured times rarely repeat. A ceiling is a latency with at least ``min_failures`` that holds
+    most of the service's failures between two successive powers of two.
+    """
+    all_failures = F.sum("nearby").over(Window.partitionBy("service_name"))
+    timeouts = F.col("commonest.count")
+    return (
+        requests.where(is_failure())
+        .groupBy("service_name", "latency_ms")
+        .count()
+        .groupBy("service_name", doubling_bucket(F.col("latency_ms")))
+        .agg(
+            F.sum("count").alias("nearby"),
+            F.max(F.struct("count", "latency_ms")).alias("commonest"),
+        )
+        .withColumn("share_of_failures", timeouts / all_failures)
+        .where((timeouts >= min_failures) & (2 * timeouts > F.col("nearby")))
+        .select(
+            "service_name",
+            F.col("commonest.latency_ms").alias("ceiling_ms"),
+            timeouts.alias("timed_out_requests"),
+            "share_of_failures",
+        )
+    )

@@ -1,4 +1,4 @@
-"""Runs of time spans that follow one another closely: sessions, episodes and retry chains."""
+"""Runs of time spans that follow one another closely, and the gaps between instants."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailgauge.functions.clock import micros, micros_between
+from tailgauge.functions.clock import SECOND, floor_div, micros, micros_between, slot_number
 
 
 def label_runs(
@@ -34,3 +34,22 @@ def label_runs(
         spans.withColumn("run_start", F.when(continues, None).otherwise(F.col(start)))
         .withColumn("run_start", F.max("run_start").over(timeline))
     )
+
+
+def find_gaps(
+    rows: DataFrame, keys: Sequence[str], instant: str, longer_than: timedelta
+) -> DataFrame:
+    """Each group's long gaps between successive instants: ``gap_from``, ``gap_until``, ``seconds``.
+
+    A gap longer than a slot cannot lie inside one, so only the first and last instant of each
+    slot are compared.
+    """
+    timeline = Window.partitionBy(*keys).orderBy("gap_until")
+    length = micros_between("gap_from", "gap_until")
+    return (
+        rows.groupBy(*keys, slot_number(instant, longer_than))
+        .agg(F.min(instant).alias("gap_until"), F.max(instant).alias("last_at"))
+        .select(*keys, F.lag("last_at").over(timeline).alias("gap_from"), "gap_until")
+        .where(length > micros(longer_than))
+        .withColumn("seconds", floor_div(length, micros(SECOND)))
+    )

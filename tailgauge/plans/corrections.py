@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailgauge.functions.clock import HOUR, in_slots, slot_number, start_of_slot, utc_day, utc_hour
-from tailgauge.functions.validity import holds, is_valid, present
+from tailgauge.functions.validity import holds, is_valid
 from tailgauge.operators.joins import broadcast_if_small, join_groups
 from tailgauge.operators.lineage import materialize
+from tailgauge.quality.restatement import newest_changes
 from tailgauge.reports.standard import HOURLY_METRICS, HOURLY_METRICS_SCHEMA, measure
 from tailgauge.schema import REQUEST, REQUEST_COLUMNS
 from tailgauge.sources.stored import KeyedTable, StoredTable
@@ -103,14 +104,8 @@ def _without_ids(rows: DataFrame, others: DataFrame) -> DataFrame:
 def _newest_rows(changes: DataFrame) -> DataFrame:
     """Each request's newest change as a stored row. A withdrawal is filed under its own day."""
     filed_at = F.when(F.col("is_deleted"), F.col("changed_at")).otherwise(F.col("timestamp"))
-    row = F.struct(*REQUEST_COLUMNS, "change_id", "is_deleted")
-    return (
-        changes.where(present("request_id"))
-        .withColumn("timestamp", filed_at)
-        .groupBy("request_id")
-        .agg(F.max_by(row, "change_id").alias("row"))
-        .select("row.*")
-    )
+    filed = newest_changes(changes).withColumn("timestamp", filed_at)
+    return filed.select(*REQUEST_COLUMNS, "change_id", "is_deleted")
 
 
 class HourlyReport:

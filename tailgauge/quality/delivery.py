@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tailgauge.functions.clock import HOUR, SECOND, micros, micros_between, utc_day
 from tailgauge.functions.measures import row_count
 from tailgauge.functions.text import log_field
+from tailgauge.operators.runs import find_gaps
 from tailgauge.operators.summary import Percentile, summarize
 from tailgauge.sources.json_lines import MALFORMED, PAYLOAD_KEYS, parse_lines
 
@@ -37,6 +38,12 @@ def arrival_lag(
     return summarize(lags, ["collector", "utc_day"], measures, exact)
 
 
+def collector_stalls(lines: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
+    """The stretches in which a collector took no line, during which reports were incomplete."""
+    gaps = find_gaps(lines, ["collector"], "received_at", longer_than)
+    return gaps.toDF("collector", "stalled_from", "stalled_until", "stalled_seconds")
+
+
 def payload_key_profile(lines: DataFrame) -> DataFrame:
     """Every top-level key of the well-formed payloads, and when it was first and last received.
 

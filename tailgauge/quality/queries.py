@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailgauge.quality import audit, delivery, validation
+from tailgauge.quality import audit, delivery, names, restatement, validation
 from tailgauge.sources.mapping import proxy_mapping, to_request_log
 from tailgauge.sources.tables import read_requests, read_table
 
@@ -50,3 +50,31 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that raw lines carry, to spot senders that changed their format."""
     return delivery.payload_key_profile(read_table(spark, data_dir, "request_lines"))
+
+
+def collector_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of over an hour in which a collector took no line."""
+    return delivery.collector_stalls(read_table(spark, data_dir, "request_lines"))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's days before and after the pending changes, where these touch them."""
+    changes = read_table(spark, data_dir, "request_changes")
+    return restatement.correction_impact(read_requests(spark, data_dir), changes)
+
+
+def unlisted_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged services and regions that no catalogue lists, and what they were meant to be."""
+    return names.unlisted_names(read_requests(spark, data_dir), _catalogues(spark, data_dir))
+
+
+def repair_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request, with misspelt services and regions put right."""
+    return names.repair_names(read_requests(spark, data_dir), _catalogues(spark, data_dir))
+
+
+def _catalogues(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
+        "service_name": read_table(spark, data_dir, "service_profiles"),
+        "region": read_table(spark, data_dir, "deploy_regions"),
+    }

@@ -5,22 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailgauge.functions.clock import (
-    MINUTE,
-    QUARTER_HOUR,
-    SECOND,
-    at,
-    floor_div,
-    floor_time,
-    micros,
-    micros_between,
-    shifted,
-    slot_number,
-)
+from tailgauge.functions.clock import MINUTE, QUARTER_HOUR, at, floor_time, shifted
 from tailgauge.functions.measures import percentage, row_count, traffic_counts
 from tailgauge.functions.validity import is_failure, present
 from tailgauge.operators.joins import as_lookup
-from tailgauge.operators.runs import label_runs
+from tailgauge.operators.runs import find_gaps, label_runs
 
 
 def fails_heavily(min_failures: int, min_share: float) -> Column:
@@ -104,29 +93,15 @@ def silent_periods(
     end: datetime,
     longer_than: timedelta = 30 * MINUTE,
 ) -> DataFrame:
-    """The gaps between ``start`` and ``end`` in which one of the listed services logged nothing.
-
-    A gap longer than a slot cannot lie inside one, so only the first and last instant of each
-    slot are compared.
-    """
+    """The gaps between ``start`` and ``end`` in which one of the listed services logged nothing."""
     listed = services.select("service_name")
-    activity = (
+    instants = (
         requests.where(F.col("timestamp").between(at(start), at(end)))
-        .groupBy("service_name", slot_number("timestamp", longer_than).alias("slot"))
-        .agg(F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"))
-        .join(listed, "service_name", "left_semi")
-        .drop("slot")
+        .select("service_name", "timestamp")
+        .union(listed.withColumn("timestamp", F.explode(F.array(at(start), at(end)))))
     )
-    period_ends = listed.withColumn("first_at", F.explode(F.array(at(start), at(end))))
-    timeline = Window.partitionBy("service_name").orderBy("first_at", "last_at")
-    gap = micros_between("silent_from", "silent_until")
     return (
-        activity.unionByName(period_ends.withColumn("last_at", F.col("first_at")))
-        .select(
-            "service_name",
-            F.lag("last_at").over(timeline).alias("silent_from"),
-            F.col("first_at").alias("silent_until"),
-        )
-        .where(gap > micros(longer_than))
-        .withColumn("silent_seconds", floor_div(gap, micros(SECOND)))
+        find_gaps(instants, ["service_name"], "timestamp", longer_than)
+        .join(listed.distinct(), "service_name")
+        .toDF("service_name", "silent_from", "silent_until", "silent_seconds")
     )

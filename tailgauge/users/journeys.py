@@ -57,12 +57,14 @@ def retry_chains(requests: DataFrame, max_wait: timedelta = MINUTE) -> DataFrame
     neighbouring block, at most two per block, are then brought together per user and endpoint.
     """
     width, block = _WAITS_PER_BLOCK * max_wait, F.col("block")
-    instants = _attempts_per_instant(requests, max_wait)
+    instants = _attempts_per_instant(requests, max_wait).withColumn(
+        "block", slot_number("started_at", width)
+    )
     is_first = F.row_number().over(Window.partitionBy(*_CALL, "block").orderBy("started_at")) == 1
     open_before = is_first & (slot_number(shifted("started_at", -max_wait), width) < block)
     open_after = ~F.col("recovered") & (slot_number(shifted("ended_at", max_wait), width) > block)
     pieces = (
-        _link_within_blocks(instants.withColumn("block", slot_number("ended_at", width)), max_wait)
+        _link_within_blocks(instants, max_wait)
         .withColumn("block", F.when(~open_before & ~open_after, block))
         .where(block.isNull() | (F.col("attempts") > 1))
     )
@@ -72,8 +74,8 @@ def retry_chains(requests: DataFrame, max_wait: timedelta = MINUTE) -> DataFrame
 def _attempts_per_instant(requests: DataFrame, max_wait: timedelta) -> DataFrame:
     """One piece of chain per instant: its distinct failures, and the success that ends them.
 
-    Further successes at that instant would stand alone, so successes need no deduplication. So
-    would those that no failure closely precedes, which are most rows and are left out early.
+    Further successes at that instant would stand alone, so successes need no deduplication. Most
+    have no failure in their own slot of time or the one before, and are left out from the start.
     """
     rows = requests.where(present(*_CALL, "timestamp")).select(
         *_CALL, "timestamp", "is_success", "request_id"

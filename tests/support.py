@@ -158,6 +158,21 @@ def assert_same_rows(
         assert all(agree(name, found[name], wanted[name]) for name in found), (found, wanted)
 
 
+def assert_same_table(
+    actual: pa.Table, expected: pa.Table, loose: Sequence[str] = (), tolerance: float = 0.0
+) -> None:
+    """The same columns, types and rows. Identical rows are struck off first, which is quicker."""
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    with duckdb.connect() as database:
+        database.register("actual", actual).register("expected", expected)
+        unmatched = [
+            _plain(database.sql(f"FROM {one} EXCEPT ALL FROM {other}").to_arrow_table())
+            for one, other in (("actual", "expected"), ("expected", "actual"))
+        ]
+    assert_same_rows(*unmatched, loose, tolerance)
+
+
 def assert_share(hits: int, trials: int, chance: float) -> None:
     """A count lies within five standard errors of what its chance predicts."""
     assert abs(hits - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance))

@@ -3,7 +3,7 @@
 import pytest
 
 from tailgauge.catalog import ESTIMATES, named_queries, sql_definition
-from tests.support import assert_same_rows, rows_of, sql_rows, sql_table
+from tests.support import assert_same_table, sql_table
 
 QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if sql_definition(query)]
@@ -24,21 +24,20 @@ def test_query_matches_its_definition(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     result, statement = QUERIES[name](spark, data_dir), sql_definition(QUERIES[name])
 
-    assert_same_rows(
-        rows_of(result),
-        sql_rows(data_dir, statement),
+    assert_same_table(
+        result.toArrow(),
+        sql_table(data_dir, statement),
         ESTIMATES.get(name, ()),
         TOLERANCES.get(name, 0.0),
     )
-    assert result.limit(0).toArrow().schema.types == sql_table(data_dir, statement).schema.types
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name not in ESTIMATES])
 def test_exact_query_matches_its_definition_on_a_large_log(spark, large_tables, name):
     query = QUERIES[name]
 
-    assert_same_rows(
-        rows_of(query(spark, large_tables)), sql_rows(large_tables, sql_definition(query))
+    assert_same_table(
+        query(spark, large_tables).toArrow(), sql_table(large_tables, sql_definition(query))
     )
 
 
