@@ -116,7 +116,7 @@ def _count_through(
     values: DataFrame, targets: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
     """Find each wanted rank among the distinct values of its target bucket."""
-    distinct = (
+    distinct = materialize(
         join_groups(values, targets, [*keys, "_bucket"])
         .groupBy(*targets.columns, "_value")
         .agg(row_count().alias("copies"))

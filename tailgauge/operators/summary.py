@@ -1,9 +1,13 @@
 """Grouped summaries that mix ordinary aggregates with percentiles.
 
-Percentiles come either from sketches, in the same scan as the other measures, or exactly, from
-two more scans. Sketches leave one task per group to merge what all scan tasks made of it, and
-exact percentiles leave nothing to a single task. So unless ``exact`` says otherwise, sketches are
-used for inputs of up to ``SKETCH_INPUT_LIMIT_BYTES`` and exact percentiles beyond.
+Spark's ``percentile_approx`` needs no scan of its own, but its sketches grow with every merge, so
+that the one task which merges a group's takes minutes for a few hundred of them. Hence:
+
+- An input of up to ``SKETCH_INPUT_LIMIT_BYTES`` is sketched, by a bounded number of tasks.
+- A larger one gets exact percentiles, which take two more scans but leave nothing to one task.
+- A stream can be neither bounded nor read again. It gets KLL sketches, whose size is fixed.
+
+``exact`` overrides the choice between the first two.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,8 +23,12 @@ from tailgauge.operators.quantiles import exact_quantiles
 # A sketched percentile of n values is at most n / SKETCH_ACCURACY ranks off.
 SKETCH_ACCURACY = 10_000
 
-# A sketch takes a few hundred kilobytes, and this much input makes a few thousand per group.
-SKETCH_INPUT_LIMIT_BYTES = 256 * 2**30
+SKETCH_INPUT_LIMIT_BYTES = 4 * 2**30
+_SKETCH_TASKS = 16
+
+# A KLL sketch of this size is exact for as many values. Beyond that its error is random, with
+# n / SKETCH_ACCURACY ranks lying many standard deviations out.
+_KLL_SIZE = 5 * SKETCH_ACCURACY
 
 
 @dataclass(frozen=True)
@@ -35,6 +43,12 @@ class Percentile:
         """The value as it is to be reported."""
         return value if self.decimals is None else F.round(value, self.decimals)
 
+    def from_kll(self) -> Column:
+        """An aggregate whose state stays the same size however often it is merged."""
+        sketch = F.kll_sketch_agg_double(F.col(self.column).cast("double"), _KLL_SIZE)
+        value = F.kll_sketch_get_quantile_double(sketch, F.lit(self.fraction))
+        return F.when(F.count(self.column) > 0, self.rounded(value))
+
 
 Measures = Mapping[str, Column | Percentile]
 Keys = tuple[str, ...]
@@ -46,10 +60,15 @@ def summarize(
     """One row per group with the keys and the named measures, in the order given."""
     percentiles = _percentiles(measures)
     plain = [measure.alias(name) for name, measure in measures.items() if name not in percentiles]
-    if percentiles and _is_exact(rows, exact):
+    if not percentiles:
+        summary = rows.groupBy(*keys).agg(*plain)
+    elif rows.isStreaming:
+        running = [percentile.from_kll().alias(name) for name, percentile in percentiles.items()]
+        summary = rows.groupBy(*keys).agg(*plain, *running)
+    elif goes_exact(rows, exact):
         summary = _with_exact_percentiles(rows, keys, plain, percentiles)
     else:
-        summary = rows.groupBy(*keys).agg(*plain, *_sketched(percentiles))
+        summary = rows.coalesce(_SKETCH_TASKS).groupBy(*keys).agg(*plain, *_sketched(percentiles))
     return summary.select(*keys, *measures)
 
 
@@ -62,7 +81,7 @@ def summarize_each(
     many groups that Spark would sort the rows instead of hashing them. With exact percentiles, all
     groupings share the same three scans.
     """
-    if _is_exact(rows, exact):
+    if goes_exact(rows, exact):
         return _in_shared_scans(rows, groupings)
 
     def sketch(keys: Keys) -> DataFrame:
@@ -71,18 +90,19 @@ def summarize_each(
     return dict(zip(groupings, side_by_side(rows.sparkSession, sketch, list(groupings))))
 
 
-def _percentiles(measures: Measures) -> dict[str, Percentile]:
-    return {name: measure for name, measure in measures.items() if isinstance(measure, Percentile)}
-
-
-def _is_exact(rows: DataFrame, choice: bool | None) -> bool:
-    if choice is not None or rows.isStreaming:
-        return bool(choice)
+def goes_exact(rows: DataFrame, choice: bool | None) -> bool:
+    """The caller's choice, or else whether the tables that the rows come from are large."""
+    if choice is not None:
+        return choice
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
     return sum(sizes) > SKETCH_INPUT_LIMIT_BYTES
 
 
+def _percentiles(measures: Measures) -> dict[str, Percentile]:
+    return {name: measure for name, measure in measures.items() if isinstance(measure, Percentile)}
+
+
 def _sketched(percentiles: Mapping[str, Percentile]) -> list[Column]:
     def estimate(wanted: Percentile) -> Column:
         # Spark evaluates equal aggregates once, so a column's percentiles share one sketch.

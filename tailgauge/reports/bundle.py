@@ -4,11 +4,10 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailgauge.functions.clock import utc_hour
-from tailgauge.operators.ranking import top_rows
 from tailgauge.operators.summary import Keys, Measures, summarize_each
 from tailgauge.reports import standard
 from tailgauge.reports.standard import COUNT_COLUMNS, MEASURES, Report, named_measures
@@ -24,7 +23,7 @@ BUNDLE = (
     standard.REGION_METRICS,
 )
 
-_LEADING_COLUMNS = ("report", "place", "service_name", "endpoint", "region", "hour", "row_count")
+_LEADING_COLUMNS = ("report", "service_name", "endpoint", "region", "hour", "row_count")
 
 
 def build_reports(
@@ -61,11 +60,9 @@ def stack_reports(reports: Mapping[Report, DataFrame]) -> DataFrame:
 
 def dashboard_extract(reports: Mapping[Report, DataFrame]) -> DataFrame:
     """The first rows of each report in one small table, numbered in ``place``."""
-    return stack_reports(
-        {
-            report: top_rows(rows, report.order(), report.dashboard_rows)
-            if report.keys
-            else rows.withColumn("place", F.lit(1))
-            for report, rows in reports.items()
-        }
+    firsts = stack_reports(
+        {r: r.arrange(rows).limit(r.dashboard_rows) for r, rows in reports.items()}
     )
+    order = [key for report in reports for key in report.order(F.col("report") == report.name)]
+    place = F.row_number().over(Window.partitionBy("report").orderBy("report", *order))
+    return firsts.select("report", place.alias("place"), *firsts.drop("report").columns)

@@ -81,10 +81,17 @@ class Report:
     worst_first: str | None = None
     dashboard_rows: int = 20
 
-    def order(self) -> list[Column]:
-        """Row order: by the ``worst_first`` measure if any, then by the keys with nulls first."""
-        leading = [F.desc(self.worst_first)] if self.worst_first else []
-        return [*leading, *(F.asc(key) for key in self.keys)]
+    def order(self, among: Column | None = None) -> list[Column]:
+        """Row order: by the ``worst_first`` measure if any, then by the keys with nulls first.
+
+        In a table that holds other reports too, ``among`` says which rows it applies to.
+        """
+
+        def column(name: str) -> Column:
+            return F.col(name) if among is None else F.when(among, F.col(name))
+
+        leading = [column(self.worst_first).desc()] if self.worst_first else []
+        return [*leading, *(column(key).asc() for key in self.keys)]
 
     def arrange(self, summary: DataFrame) -> DataFrame:
         """The report's columns and order, from a summary that may hold further measures."""

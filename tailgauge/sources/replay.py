@@ -41,9 +41,9 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
 
 
 def instalments(rows: DataFrame, instant: str, count: int) -> list[DataFrame]:
-    """Cut rows into ``count`` successive parts of like size, by a time that is never null."""
+    """Cut rows into ``count`` successive spans of equal length, by a time that is never null."""
     moment = F.unix_micros(instant)
-    fractions = [index / count for index in range(count)]
-    starts = rows.agg(F.percentile_approx(moment, fractions, 100)).collect()[0][0] or []
-    from_start = [F.lit(True), *(moment >= start for start in starts[1:]), F.lit(False)]
+    [(first, last)] = rows.agg(F.min(moment), F.max(moment)).fillna(0).collect()
+    cuts = [first + (last - first) * index // count for index in range(1, count)]
+    from_start = [F.lit(True), *(moment > cut for cut in cuts), F.lit(False)]
     return [rows.where(this & ~following) for this, following in pairwise(from_start)]

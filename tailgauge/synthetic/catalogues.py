@@ -6,12 +6,11 @@ Spark broadcasts one if its size allows and shuffles otherwise.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailgauge.functions import draws
 from tailgauge.functions.validity import is_finite
-from tailgauge.operators.running import up_to_row
 
 # What a service is given if the catalogues have no endpoints, or no usable profile, for it.
 UNKNOWN_ENDPOINT = "/unknown"
@@ -38,17 +37,9 @@ def draw_from(
     Each value owns a stretch of [0, 1) and is listed under the ``slots`` that the stretch
     overlaps, which turns the search for a stretch into a join on equal slots.
     """
-    size = F.lit(1.0) if weight is None else F.col(weight)
-    end = F.col("_reached") / F.max("_reached").over(Window.partitionBy(*within))
-    start = F.lag("_end", default=0.0).over(Window.partitionBy(*within).orderBy("_choice"))
     overlapped = F.sequence(F.floor(F.col("_start") * slots), F.floor(F.col("_end") * slots))
     stretches = (
-        catalogue.where((size > 0) & is_finite(size))
-        .groupBy(*within, F.col(value).alias("_choice"))
-        .agg(F.max(size).alias("_size"))
-        .withColumn("_reached", F.sum("_size").over(up_to_row(within, "_choice")))
-        .withColumn("_end", end)
-        .withColumn("_start", start)
+        _stretches(catalogue, value, weight, within)
         .withColumn("_slot", F.explode(overlapped))
         .withColumnsRenamed({key: f"_of_{key}" for key in within})
     )
@@ -66,6 +57,32 @@ def draw_from(
     )
 
 
+def _stretches(
+    catalogue: DataFrame, value: str, weight: str | None, within: Sequence[str]
+) -> DataFrame:
+    """Each ``_choice`` with the ``_start`` and ``_end`` of its stretch, in sorted order."""
+    size = F.lit(1.0) if weight is None else F.col(weight)
+    entries = F.sort_array(F.collect_set(F.struct(F.col(value).alias("value"), size.alias("size"))))
+    edges = F.aggregate(
+        "entries.size",
+        F.array(F.lit(0.0)),
+        lambda edges, size: F.array_append(edges, F.element_at(edges, -1) + size),
+    )
+
+    def edge(index: Column) -> Column:
+        return F.col("edges")[index] / F.element_at("edges", -1)
+
+    return (
+        catalogue.where((size > 0) & is_finite(size))
+        .groupBy(*within)
+        .agg(entries.alias("entries"))
+        .withColumn("edges", edges)
+        .select(*within, "edges", F.posexplode("entries.value").alias("index", "_choice"))
+        .withColumns({"_start": edge(F.col("index")), "_end": edge(F.col("index") + 1)})
+        .drop("edges", "index")
+    )
+
+
 def draw_service(rows: DataFrame, profiles: DataFrame, key: str, seed: int, name: str) -> DataFrame:
     """Add a catalogued service, in proportion to its ``traffic_weight``."""
     chance = draws.uniform(key, seed, "service")

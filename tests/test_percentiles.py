@@ -1,5 +1,6 @@
 """Percentiles and other estimates, held against sorting and counting in Python."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from fractions import Fraction
@@ -70,6 +71,27 @@ def test_sketches_stay_within_one_rank_in_ten_thousand(spark, large_tables, part
             assert first - slack <= rank(p, len(values)) <= last + slack
 
 
+def test_sketches_for_streams_stay_small_and_accurate_through_many_merges(spark):
+    count = 4_000_000
+    shuffled = spark.range(count, numPartitions=100).select(
+        (F.col("id") * 2_654_435_761 % count + 1).alias("rank")
+    )
+    fractions = [share / 100 for share in range(5, 100, 5)]
+
+    [found] = shuffled.agg(*(Percentile("rank", p).from_kll() for p in fractions)).collect()
+
+    assert list(found) == pytest.approx([rank(p, count) for p in fractions], abs=count / 10_000)
+
+
+def test_only_a_few_tasks_sketch_an_input_of_many_partitions(spark):
+    rows = spark.range(1000, numPartitions=500)
+
+    sketched = summarize(rows, [], {"median": Percentile("id", 0.5)})
+
+    assert re.search(r"Coalesce\n.*\nArguments: 16\n", plan_of(sketched))
+    assert tuples_of(sketched) == [(499,)]
+
+
 def test_large_inputs_are_summarised_without_sketches(spark, small_tables, monkeypatch):
     requests = read_valid_requests(spark, small_tables)
     measures = {"p95": Percentile("latency_ms", 0.95), "rows": F.count("*")}
@@ -83,6 +105,16 @@ def test_large_inputs_are_summarised_without_sketches(spark, small_tables, monke
     assert_same_rows(rows_of(counted), rows_of(sketched))
 
 
+@pytest.mark.parametrize("name", ["arrival_lag", "daily_report_backfill", "hourly_metrics_refresh"])
+def test_queries_hold_on_the_path_that_large_inputs_take(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(summary, "SKETCH_INPUT_LIMIT_BYTES", 0)
+    query = named_queries()[name]
+
+    assert_same_rows(
+        rows_of(query(spark, awkward_tables)), sql_rows(awkward_tables, sql_definition(query))
+    )
+
+
 @pytest.mark.parametrize(
     "name, tolerance",
     [

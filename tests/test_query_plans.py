@@ -48,6 +48,13 @@ def test_query_takes_one_scan_and_no_python(spark, small_tables, name, shuffles)
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+def test_a_stand_in_log_is_made_without_shuffling_its_rows(spark, small_tables):
+    plan = plan_of(QUERIES["synthetic_table"](spark, small_tables))
+
+    assert len(re.findall(r"\) BroadcastHashJoin\n", plan)) == 4
+    assert not re.search("SortMergeJoin|Window", plan)
+
+
 def test_lines_are_parsed_once(spark, small_tables):
     assert plan_of(QUERIES["arrival_lag"](spark, small_tables)).count("from_json") == 1
 
