@@ -55,9 +55,17 @@ Keys = tuple[str, ...]
 
 
 def summarize(
-    rows: DataFrame, keys: Sequence[str], measures: Measures, exact: bool | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Measures,
+    exact: bool | None = None,
+    costly: bool = False,
 ) -> DataFrame:
-    """One row per group with the keys and the named measures, in the order given."""
+    """One row per group with the keys and the named measures, in the order given.
+
+    Rows that are ``costly`` to compute, as after a parse or a join, are stored if they have to be
+    read more than once.
+    """
     percentiles = _percentiles(measures)
     plain = [measure.alias(name) for name, measure in measures.items() if name not in percentiles]
     if not percentiles:
@@ -65,8 +73,9 @@ def summarize(
     elif rows.isStreaming:
         running = [percentile.from_kll().alias(name) for name, percentile in percentiles.items()]
         summary = rows.groupBy(*keys).agg(*plain, *running)
-    elif goes_exact(rows, exact):
-        summary = _with_exact_percentiles(rows, keys, plain, percentiles)
+    elif _goes_exact(rows, exact):
+        source = materialize(rows) if costly else rows
+        summary = _with_exact_percentiles(source, keys, plain, percentiles)
     else:
         summary = rows.coalesce(_SKETCH_TASKS).groupBy(*keys).agg(*plain, *_sketched(percentiles))
     return summary.select(*keys, *measures)
@@ -81,7 +90,7 @@ def summarize_each(
     many groups that Spark would sort the rows instead of hashing them. With exact percentiles, all
     groupings share the same three scans.
     """
-    if goes_exact(rows, exact):
+    if _goes_exact(rows, exact):
         return _in_shared_scans(rows, groupings)
 
     def sketch(keys: Keys) -> DataFrame:
@@ -90,7 +99,7 @@ def summarize_each(
     return dict(zip(groupings, side_by_side(rows.sparkSession, sketch, list(groupings))))
 
 
-def goes_exact(rows: DataFrame, choice: bool | None) -> bool:
+def _goes_exact(rows: DataFrame, choice: bool | None) -> bool:
     """The caller's choice, or else whether the tables that the rows come from are large."""
     if choice is not None:
         return choice

@@ -9,8 +9,9 @@ from tailgauge.functions.clock import HOUR, in_slots, slot_number, start_of_slot
 from tailgauge.functions.validity import holds, is_valid
 from tailgauge.operators.joins import broadcast_if_small, join_groups
 from tailgauge.operators.lineage import materialize
+from tailgauge.operators.summary import summarize
 from tailgauge.quality.restatement import newest_changes
-from tailgauge.reports.standard import HOURLY_METRICS, HOURLY_METRICS_SCHEMA, measure
+from tailgauge.reports.standard import HOURLY_METRICS, HOURLY_METRICS_SCHEMA, named_measures
 from tailgauge.schema import REQUEST, REQUEST_COLUMNS
 from tailgauge.sources.stored import KeyedTable, StoredTable
 
@@ -29,11 +30,11 @@ class RequestStore:
     def __init__(self, spark: SparkSession, location: str, over: DataFrame | None = None):
         schema = f"{REQUEST.toDDL()}, change_id long, is_deleted boolean"
         self.table = StoredTable(spark, location, schema, utc_day())
-        self._beneath = over
+        self.beneath = over
 
     def create(self, requests: DataFrame) -> None:
         """Store the original log, unless that has been done."""
-        if self._beneath is not None:
+        if self.beneath is not None:
             raise ValueError("this store lies over its original log and needs no copy of it")
         if not self.table.version():
             self.table.commit(_as_originals(requests))
@@ -69,8 +70,8 @@ class RequestStore:
     def _matches(self, changes: DataFrame) -> DataFrame:
         """The hours in which the changed requests lie now, and whether the change ``is_stale``."""
         rows = self.table.read()
-        if self._beneath is not None:
-            rows = rows.unionByName(_as_originals(self._beneath))
+        if self.beneath is not None:
+            rows = rows.unionByName(_as_originals(self.beneath))
         offers = changes.select("request_id", F.col("change_id").alias("offer"))
         return (
             join_groups(rows, broadcast_if_small(offers), ["request_id"])
@@ -84,9 +85,9 @@ class RequestStore:
     def _rows(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows in force, markers included: all of them, or at least those of some days."""
         stored = self.table.read(days)
-        if self._beneath is None:
+        if self.beneath is None:
             return stored
-        return stored.unionByName(_as_originals(_without_ids(self._beneath, self.table.read())))
+        return stored.unionByName(_as_originals(_without_ids(self.beneath, self.table.read())))
 
 
 def _as_originals(requests: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ class HourlyReport:
         shown, current = self.table.note().get("log_version"), self._log.table.version()
         if shown == current:
             return
-        rows = _hourly(self._log.read()) if shown is None else self._changed_hours(shown)
+        rows = self._hourly(self._log.read()) if shown is None else self._changed_hours(shown)
         self.table.upsert(rows, F.col("request_count").isNull(), note={"log_version": current})
 
     def _changed_hours(self, shown: int) -> DataFrame:
@@ -137,8 +138,11 @@ class HourlyReport:
         numbers, requests = self._log.changed_since(shown)
         listed = self._spark.range(1).select(F.explode(F.lit(list(numbers))).alias("number"))
         hours = listed.select(start_of_slot(F.col("number"), HOUR).alias("hour"))
-        return join_groups(hours, _hourly(requests), ["hour"], "left")
+        return join_groups(hours, self._hourly(requests), ["hour"], "left")
 
-
-def _hourly(requests: DataFrame) -> DataFrame:
-    return measure(requests.where(is_valid()), HOURLY_METRICS.keys, HOURLY_METRICS.measures)
+    def _hourly(self, requests: DataFrame) -> DataFrame:
+        rows = requests.where(is_valid()).select(
+            utc_hour().alias("hour"), "latency_ms", "is_success", "relevance_score"
+        )
+        measures = named_measures(HOURLY_METRICS.measures)
+        return summarize(rows, HOURLY_METRICS.keys, measures, costly=self._log.beneath is not None)

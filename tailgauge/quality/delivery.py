@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tailgauge.functions.clock import HOUR, SECOND, micros, micros_between, utc_day
 from tailgauge.functions.measures import row_count
 from tailgauge.functions.text import log_field
-from tailgauge.operators.lineage import materialize
 from tailgauge.operators.runs import find_gaps
-from tailgauge.operators.summary import Percentile, goes_exact, summarize
+from tailgauge.operators.summary import Percentile, summarize
 from tailgauge.sources.json_lines import MALFORMED, PAYLOAD_KEYS, parse_lines
 
 
@@ -36,10 +35,7 @@ def arrival_lag(
         "p99_lag_s": Percentile("lag", 0.99),
         "max_lag_s": F.max("lag"),
     }
-    if exact := goes_exact(lags, exact):
-        # Exact percentiles read their input three times, which must not mean three parses.
-        lags = materialize(lags)
-    return summarize(lags, ["collector", "utc_day"], measures, exact)
+    return summarize(lags, ["collector", "utc_day"], measures, exact, costly=True)
 
 
 def collector_stalls(lines: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
