@@ -9,9 +9,6 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_rows
 from tests.support import write_tables
 
-# Test queries are over long before the optimising compiler would pay for itself.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,7 +19,6 @@ def spark():
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
