@@ -57,18 +57,19 @@ def forget_last_batch(location):
 
 
 @pytest.mark.parametrize(
-    "kind, query, tables, commits_per_batch",
+    "kind, query, tables, stopping_commit",
     [
         (LineFeed, queries.stream_ingest_lines, ["request_lines"], 1),
         (LiveHourlyMetrics, queries.stream_hourly_metrics, ["requests"], 1),
         (FailureAlerts, queries.stream_failure_alerts, ["requests"], 1),
         (ClosedHours, queries.stream_closed_hours, ["request_lines"], 2),
+        (EndpointHealth, queries.stream_endpoint_health, ["requests"], 1),
         (EndpointHealth, queries.stream_endpoint_health, ["requests"], 2),
         (ProxyOverhead, queries.stream_proxy_overhead, ["proxy_log", "requests"], 2),
     ],
 )
 def test_stops_neither_lose_nor_double_rows(
-    spark, awkward_tables, tmp_path, kind, query, tables, commits_per_batch
+    spark, awkward_tables, tmp_path, kind, query, tables, stopping_commit
 ):
     landing, location = Landing(spark, tmp_path, *tables), tmp_path / "live"
     first, second, third = shuffled_thirds(awkward_tables, tables)
@@ -79,7 +80,7 @@ def test_stops_neither_lose_nor_double_rows(
     landing.deliver(*first)
     restart()
     landing.deliver(*second)
-    with stopped_at_commit(commits_per_batch):
+    with stopped_at_commit(stopping_commit):
         restart()
     restart()
     forget_last_batch(location)
