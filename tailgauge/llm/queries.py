@@ -6,16 +6,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailgauge.llm import mixing, pieces
-from tailgauge.llm.columns import or_empty, word_count
+from tailgauge.llm.columns import in_fold, or_empty, word_count
+from tailgauge.llm.jaccard_join import similarity_classes
+from tailgauge.llm.language_model import score_texts
 from tailgauge.llm.licenses import scan_licenses
+from tailgauge.llm.neighbours import nearest_neighbours
 from tailgauge.llm.secrets import BASE_RULES, scan_secrets
 from tailgauge.llm.token_counts import count_tokens
+from tailgauge.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tailgauge.sources.tables import table_path
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = (1, 2, 3)
+TOXIC_FROM = 0.7
+QUERY_EVERY = 100
+
+# The documents that each model is not to learn from: the number of folds, and which of them.
+LANGUAGE_MODEL_HOLDOUT = (7, 2)
+TOXICITY_HOLDOUT = (3, 1)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -52,6 +62,44 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity under a model of six sevenths of the corpus."""
+    docs = read_corpus_table(spark, data_dir)
+    return score_texts(docs, trains=~in_fold("doc_id", *LANGUAGE_MODEL_HOLDOUT))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for every hundredth of them."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of two thirds of the labelled documents; the others are left for measuring it."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    training = labels.where(~in_fold("doc_id", *TOXICITY_HOLDOUT))
+    return fit_toxicity(read_corpus_table(spark, data_dir), training)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with its nearest labelled example."""
+    scored = score_toxicity(read_corpus_table(spark, data_dir), toxicity_model(spark, data_dir))
+    nearest = F.get("evidence", 0)
+    return scored.select(
+        "doc_id",
+        in_fold("doc_id", *TOXICITY_HOLDOUT).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        nearest["doc_id"].alias("nearest_example"),
+        nearest["cosine"].alias("nearest_cosine"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and its number of links."""
+    return similarity_classes(read_corpus_table(spark, data_dir))
+
+
 def mixing_rates(docs: DataFrame) -> DataFrame:
     """The rates at which the sources keep the corpus's size under ``SOURCE_WEIGHTS``."""
     return mixing.source_rates(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS))
