@@ -40,10 +40,11 @@ class BlockMaxIndex:
 
     def __init__(self, vectors: SparseRows, n_terms: int, block_size: int = 32):
         owners = owners_of(vectors.offsets)
-        # Vectors with the same leading term share blocks, which keeps the bounds tight.
-        leading = np.full(len(vectors.offsets) - 1, n_terms)
-        np.minimum.at(leading, owners, vectors.terms)
-        block_of = np.argsort(np.argsort(leading, kind="stable")) // block_size
+        # Vectors with the same heaviest term, weighted alike, share blocks, which tightens the bounds.
+        leading, weight = np.zeros((2, len(vectors.offsets) - 1))
+        heaviest = np.lexsort((vectors.values, owners))[np.unique(vectors.offsets)[1:] - 1]
+        leading[owners[heaviest]], weight[owners[heaviest]] = (p[heaviest] for p in vectors[1:])
+        block_of = np.argsort(np.lexsort((weight, leading))) // block_size
         self._n_blocks = len(leading) // block_size + 1
 
         keys = vectors.terms.astype(np.int64) * self._n_blocks + block_of[owners]

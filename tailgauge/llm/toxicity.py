@@ -2,8 +2,10 @@
 
 A text is a TF-IDF vector over the words and word stems that tell the labels apart, as chosen by
 chi-squared (Yang and Pedersen, ICML 1997); over all words, two insults would drown in the topic of
-a long text. Its nearest examples by exact cosine vote with the square of that cosine, and a logistic
-curve fitted by cross-validation turns the vote into a probability.
+a long text. The rest of the text is one more component, which it shares with no other. So one
+telling word in a long text resembles little, and several in a short one resemble much. The nearest
+examples by exact cosine vote with that cosine as their weight, and a logistic curve fitted by
+cross-validation turns the vote into a probability.
 
 The model is fitted on a bounded sample and travels with the tasks, so scoring shuffles nothing.
 """
@@ -11,6 +13,7 @@ The model is fitted on a bounded sample and travels with the tasks, so scoring s
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +40,15 @@ _FOLDS = 5
 # A telling term is in this many examples, and this many times as common under one label as under
 # the other. Its chi-squared must be this far above 2 ln n, as n examples offer ever more flukes.
 _MIN_EXAMPLES = 3
-_MIN_RATIO = 30.0
+_MIN_RATIO = 15.0
 _CHI_SQUARED_MARGIN = 3.84
 
 # Terms that get this close are kept at hand, since they may pass on part of the examples.
 _SHORTLIST_SLACK = 0.5
 
+# What stands in for the IDF of the rest of a text, whose count is the number of words.
+_REST_IDF = 4.0
+
 # Every vote includes the examples' overall toxic share with this weight, so that a few far
 # neighbours decide little.
 _PRIOR_WEIGHT = 1.0
@@ -53,10 +59,21 @@ _VERDICT = (
 )
 
 
+class TermCounts(NamedTuple):
+    """How often each text has each term of a vocabulary, and how many words it has in all."""
+
+    rows: SparseRows
+    words: np.ndarray
+
+    def take(self, numbers: np.ndarray) -> "TermCounts":
+        """These texts alone."""
+        return TermCounts(self.rows.take(numbers), self.words[numbers])
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    neighbours: int = 15,
+    neighbours: int = 25,
     max_examples: int = 30_000,
     max_terms: int = 20_000,
     max_postings: int = 3_000_000,
@@ -82,24 +99,9 @@ def fit_toxicity(
         .agg(F.min("doc_id").cast("long").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
     vocabulary = _shortlist(examples, max_terms, max_postings)
-
-    def vectorise(texts: pa.Array) -> pa.Array:
-        rows = count_terms(texts, vocabulary)[1]
-        lists = [_lists(rows.offsets, part.astype(np.int32)) for part in (rows.terms, rows.values)]
-        return pa.StructArray.from_arrays(lists, ["terms", "counts"])
-
-    vector = map_texts("text", lambda: vectorise, "terms array<int>, counts array<int>")
-    table = with_fields(examples, vector).drop("text").toArrow().sort_by("doc_id")
-    terms, counts = (table[name].combine_chunks() for name in ("terms", "counts"))
-    rows = SparseRows(
-        offsets_of(terms.value_lengths().to_numpy()),
-        terms.flatten().to_numpy(),
-        counts.flatten().to_numpy(),
-    )
-    toxic = table["toxic"].to_numpy()
-    curve = _fit_curve(_votes_out_of_fold(rows, toxic, len(vocabulary), neighbours), toxic)
-    jury = Jury(rows, toxic, len(vocabulary), neighbours)
-    return ToxicityModel(vocabulary, table["doc_id"].to_numpy(), jury, curve)
+    doc_ids, toxic, counts = _collect_counts(examples, vocabulary)
+    curve = _fit_curve(_votes_out_of_fold(counts, toxic, len(vocabulary), neighbours), toxic)
+    return ToxicityModel(vocabulary, doc_ids, Jury(counts, toxic, len(vocabulary), neighbours), curve)
 
 
 def score_toxicity(docs: DataFrame, model: "ToxicityModel", text: str = "text") -> DataFrame:
@@ -153,23 +155,24 @@ class ToxicityModel:
 class Jury:
     """Labelled examples, indexed by the terms that tell their labels apart."""
 
-    def __init__(self, counts: SparseRows, toxic: np.ndarray, n_terms: int, neighbours: int):
+    def __init__(self, counts: TermCounts, toxic: np.ndarray, n_terms: int, neighbours: int):
         self.toxic, self._neighbours = toxic, neighbours
         self._prior = (toxic.sum() + 1) / (len(toxic) + 2)
-        holders = np.bincount(counts.terms, minlength=n_terms)
-        in_toxic = np.bincount(counts.terms, toxic[owners_of(counts.offsets)], n_terms)
+        holders = np.bincount(counts.rows.terms, minlength=n_terms)
+        in_toxic = np.bincount(counts.rows.terms, toxic[owners_of(counts.rows.offsets)], n_terms)
         table = (in_toxic, holders - in_toxic, float(toxic.sum()), float((~toxic).sum()))
         self._idf = _is_telling(*table) * (1 + np.log((1 + len(toxic)) / (1 + holders)))
         self._index = BlockMaxIndex(self.vectors(counts), n_terms)
 
-    def vectors(self, counts: SparseRows) -> SparseRows:
-        """Unit vectors of ``(1 + ln count) * idf`` over the telling terms."""
-        weights = (1 + np.log(counts.values)) * self._idf[counts.terms]
+    def vectors(self, counts: TermCounts) -> SparseRows:
+        """The telling components of unit vectors of ``(1 + ln count) * idf``."""
+        offsets, terms, values = counts.rows
+        weights = (1 + np.log(values)) * self._idf[terms]
         kept = weights > 0
-        offsets, weights = offsets_of(kept)[counts.offsets], weights[kept]
-        owners = owners_of(offsets)
-        lengths = np.sqrt(np.bincount(owners, weights**2))
-        return SparseRows(offsets, counts.terms[kept], weights / lengths[owners])
+        offsets, weights = offsets_of(kept)[offsets], weights[kept]
+        owners, rest = owners_of(offsets), (1 + np.log1p(counts.words)) * _REST_IDF
+        lengths = np.sqrt(np.bincount(owners, weights**2, len(rest)) + rest**2)
+        return SparseRows(offsets, terms[kept], weights / lengths[owners])
 
     def vote(self, vectors: SparseRows) -> tuple[np.ndarray, SparseRows]:
         """Each vector's weighted share of toxic votes, and its voters with their cosines."""
@@ -180,13 +183,13 @@ class Jury:
             sizes[row] = len(found[-1][0])
         voters, cosines = map(np.concatenate, zip(*found))
         offsets = offsets_of(sizes)
-        against = np.bincount(owners_of(offsets), cosines**2 * self.toxic[voters], len(sizes))
-        cast = np.bincount(owners_of(offsets), cosines**2, len(sizes))
+        against = np.bincount(owners_of(offsets), cosines * self.toxic[voters], len(sizes))
+        cast = np.bincount(owners_of(offsets), cosines, len(sizes))
         shares = (against + _PRIOR_WEIGHT * self._prior) / (cast + _PRIOR_WEIGHT)
         return shares, SparseRows(offsets, voters, cosines)
 
 
-def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, SparseRows]:
+def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, TermCounts]:
     """A vocabulary, by default of all terms in the texts, and how often each text has its terms.
 
     Terms are lower-case runs of letters and digits, and their first letters followed by a hyphen.
@@ -211,7 +214,8 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa
     found = numbers[ranges(offsets_of(per_word)[codes], per_word[codes])]
     pairs, counts = np.unique(np.repeat(owners, per_word[codes]) << 32 | found, return_counts=True)
     offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-    return vocabulary, SparseRows(offsets, pairs & (2**32 - 1), counts)
+    rows = SparseRows(offsets, pairs & (2**32 - 1), counts)
+    return vocabulary, TermCounts(rows, np.diff(words.offsets))
 
 
 def _shortlist(examples: DataFrame, max_terms: int, max_postings: int) -> pa.Array:
@@ -219,7 +223,7 @@ def _shortlist(examples: DataFrame, max_terms: int, max_postings: int) -> pa.Arr
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            terms, counts = count_terms(part["text"])
+            terms, (counts, _) = count_terms(part["text"])
             toxic = part["toxic"].to_numpy(zero_copy_only=False)[owners_of(counts.offsets)]
             holders = [np.bincount(counts.terms, side).astype(float) for side in (toxic, ~toxic)]
             yield pa.record_batch([terms, *holders], ["term", "toxic", "clean"])
@@ -239,6 +243,24 @@ def _shortlist(examples: DataFrame, max_terms: int, max_postings: int) -> pa.Arr
     return shortlist["term"].combine_chunks().filter(postings <= max_postings)
 
 
+def _collect_counts(
+    examples: DataFrame, vocabulary: pa.Array
+) -> tuple[np.ndarray, np.ndarray, TermCounts]:
+    """The examples' ids, labels and counts of the shortlisted terms, in order of id."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        _, (rows, words) = count_terms(texts, vocabulary)
+        columns = [_lists(rows.offsets, rows.terms), _lists(rows.offsets, rows.values), words]
+        return pa.StructArray.from_arrays(columns, ["terms", "counts", "words"])
+
+    counted = map_texts("text", lambda: count, "terms array<long>, counts array<long>, words long")
+    table = with_fields(examples, counted).drop("text").toArrow().sort_by("doc_id")
+    offsets = offsets_of(pc.list_value_length(table["terms"]).to_numpy())
+    terms, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
+    doc_ids, toxic, words = (table[name].to_numpy() for name in ("doc_id", "toxic", "words"))
+    return doc_ids, toxic, TermCounts(SparseRows(offsets, terms, counts), words)
+
+
 def _chi_squared(in_toxic, in_clean, n_toxic: float, n_clean: float):
     """Chi-squared with Yates's correction, for columns or arrays of the examples with a term."""
     holders, total = in_toxic + in_clean, n_toxic + n_clean
@@ -257,10 +279,10 @@ def _is_telling(in_toxic, in_clean, n_toxic: float, n_clean: float, slack: float
 
 
 def _votes_out_of_fold(
-    counts: SparseRows, toxic: np.ndarray, n_terms: int, neighbours: int
+    counts: TermCounts, toxic: np.ndarray, n_terms: int, neighbours: int
 ) -> np.ndarray:
     """Each example's vote from a jury that has not seen it, not even to choose its terms."""
-    votes, folds = np.zeros(len(toxic)), np.arange(len(toxic)) % _FOLDS
+    votes, folds = np.zeros(len(toxic)), np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) % _FOLDS
     for fold in range(_FOLDS):
         seen, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
         jury = Jury(counts.take(seen), toxic[seen], n_terms, neighbours)
