@@ -80,8 +80,8 @@ def likeness(tree: Column, other: Column) -> Column:
     return F.when(tree["root"] == other["root"], 1.0).otherwise(shared)
 
 
-def edits(tree: Column, new_tree: Column) -> Column:
-    """Where two texts differ: an array of ``start``, ``end``, ``new_start`` and ``new_end``.
+def locate_edits(rows: DataFrame, tree: str, new_tree: str) -> DataFrame:
+    """Add ``edits``: the ``start``, ``end``, ``new_start`` and ``new_end`` of each difference.
 
     Only sections whose digests differ are opened. The spans cover whole paragraphs, in code points
     of the texts with a line break appended; putting each new span in place of the old one turns
@@ -94,7 +94,9 @@ def edits(tree: Column, new_tree: Column) -> Column:
         return pa.array([list(_edits(*pair)) if all(pair) else None for pair in pairs], kind)
 
     fields = ", ".join(f"{name}: bigint" for name in _EDIT_FIELDS)
-    return F.arrow_udf(locate, f"array<struct<{fields}>>")(tree, new_tree)
+    edits = F.arrow_udf(locate, f"array<struct<{fields}>>")(tree, new_tree)
+    # Spark cannot hand Python an expression with lambdas, so the trees are computed beforehand.
+    return with_fields(rows, F.struct(tree, new_tree)).withColumn("edits", edits)
 
 
 def _digest(level: str, content: Column) -> Column:

@@ -71,7 +71,7 @@ SENTENCES = (
     ("GNU-SEE", f"see the {_GNU} for more details"),
     ("GNU-COPY", f"you should have received a copy of the {_GNU}"),
     ("MPL-NOTICE:$1", rf"{_UNDER}mpl (\d\.\d)"),
-    ("MIT-NOTICE", f"{_UNDER}(?:mit|expat)(?: license| copyright|$)"),
+    ("MIT-NOTICE", f"{_UNDER}(?:mit|expat)(?: license|$)|spdx license identifier mit(?! 0)"),
     ("MIT-TITLE", "^(?:the )?mit license(?: mit)?$"),
     ("MIT-GRANT", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("MIT-CONDITION", "copyright notice and this permission notice shall be included in all copies"),

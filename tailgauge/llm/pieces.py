@@ -33,6 +33,9 @@ from tailgauge.llm.columns import with_fields
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+# A byte that no character has. It keeps the bytes on either side of a control piece apart.
+_BREAK = 0xFF
 _NO_PIECE = -1
 _NO_MERGE = float("-inf")
 _REMEMBERED_PAIRS = 2**18
@@ -108,12 +111,13 @@ class PieceModel:
         surfaces = [b"" if source.is_control(i) else self.pieces[i].encode() for i in ids]
         surfaces[self.unknown_id] = source.decode([self.unknown_id]).encode()
         for byte, piece in enumerate(self.byte_ids):
-            surfaces[piece] = bytes([byte])
+            surfaces[piece] = _REPLACEMENT.encode() if byte == _BREAK else bytes([byte])
         opening = list(surfaces)
         for piece, i in self.ids.items():
             opening[i] = piece.removeprefix(self.prefix).encode()
-        self._surfaces = pa.array(surfaces + opening, pa.large_binary())
+        self._surfaces = pa.array([*surfaces, *opening, bytes([_BREAK])], pa.large_binary())
         self._is_visible = np.array([bool(surface) for surface in surfaces])
+        self._is_byte = np.isin(ids, self.byte_ids)
 
     def merge(self, text: str) -> list[str]:
         """A short text's pieces by definition: the best-scored pair merges first, leftmost first."""
@@ -134,16 +138,18 @@ class PieceModel:
         offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
         ids = rows.flatten().fill_null(self.unknown_id).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.pieces)), ids, self.unknown_id)
-        visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
+        is_visible = self._is_visible[ids]
+        visible = np.append(np.flatnonzero(is_visible), len(ids))
         first = visible[np.searchsorted(visible, offsets[:-1])]
+        controls = np.flatnonzero(~is_visible[:-1])
+        ids[controls[self._is_byte[ids[controls + 1]]]] = len(self._surfaces) - 1
         ids[first[first < offsets[1:]]] += len(self.pieces)
         data, ends = raw_bytes(self._surfaces.take(ids))
         encoded = cut_bytes(data, ends[offsets], pa.large_binary())
         try:
             return encoded.cast(pa.string())
         except pa.ArrowInvalid:
-            texts = (text.decode(errors="surrogateescape") for text in encoded.to_pylist())
-            return pa.array([_STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", text) for text in texts])
+            return pa.array([_decode_leniently(text) for text in encoded.to_pylist()])
 
     def _require_support(self, source: SentencePieceProcessor) -> None:
         if source.normalize(_PROBE).replace(_SPACE_MARK, " ") != self.prefix + _PROBE:
@@ -158,6 +164,11 @@ class PieceModel:
             raise ValueError("only merge-type (BPE) models are supported")
 
 
+def _decode_leniently(encoded: bytes) -> str:
+    parts = (part.decode(errors="surrogateescape") for part in encoded.split(bytes([_BREAK])))
+    return _STRAY_BYTE.sub(_REPLACEMENT, "".join(parts))
+
+
 class Encoder:
     """One task's encoder, with its automaton and what it remembers of words and pairs."""
 
