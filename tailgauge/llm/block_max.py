@@ -40,7 +40,7 @@ class BlockMaxIndex:
 
     def __init__(self, vectors: SparseRows, n_terms: int, block_size: int = 32):
         owners = owners_of(vectors.offsets)
-        # Vectors with the same heaviest term, weighted alike, share blocks, which tightens the bounds.
+        # Vectors whose heaviest terms agree share blocks, which tightens the bounds.
         leading, weight = np.zeros((2, len(vectors.offsets) - 1))
         heaviest = np.lexsort((vectors.values, owners))[np.unique(vectors.offsets)[1:] - 1]
         leading[owners[heaviest]], weight[owners[heaviest]] = (p[heaviest] for p in vectors[1:])
@@ -57,7 +57,9 @@ class BlockMaxIndex:
         self._blocks = keys % self._n_blocks
         self._term_offsets = np.searchsorted(keys // self._n_blocks, np.arange(n_terms + 1))
 
-    def search(self, terms: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, terms: np.ndarray, values: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and cosines of the k nearest vectors that share a term; ties by number."""
         counts = self._term_offsets[terms + 1] - self._term_offsets[terms]
         entries, factors = ranges(self._term_offsets[terms], counts), np.repeat(values, counts)

@@ -44,7 +44,7 @@ def merkle_tree(text: Column | str) -> Column:
     )
     sections = F.transform(
         bind(leaves, _grouped),
-        lambda group: F.struct(_parent("section", group).alias("digest"), group.alias("paragraphs")),
+        lambda run: F.struct(_parent("section", run).alias("digest"), run.alias("paragraphs")),
     )
     return bind(
         sections, lambda all_: F.struct(_parent("text", all_).alias("root"), all_.alias("sections"))

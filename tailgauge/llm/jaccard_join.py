@@ -61,15 +61,17 @@ class JoinSettings:
     seed: int = 0
 
     def __post_init__(self):
-        if not (0.1 <= self.threshold <= 1 and 0 < self.recall <= 0.99999 and self.shingle_words > 0):
-            raise ValueError("need 0.1 <= threshold <= 1, 0 < recall <= 0.99999 and shingle_words > 0")
+        if not 0.1 <= self.threshold <= 1 or not 0 < self.recall <= 0.99999:
+            raise ValueError("threshold must lie in [0.1, 1], and recall in (0, 0.99999]")
+        if self.shingle_words < 1:
+            raise ValueError("a shingle needs at least one word")
 
     def branch_chances(self) -> list[float]:
-        """The chance of each way to split a bucket. A pair at the threshold goes on in one, on average."""
+        """The chance of each way to split a bucket. Pairs at the threshold expect to pass one."""
         return [min(1.0, 1 / self.threshold - way) for way in range(math.ceil(1 / self.threshold))]
 
     def runs(self) -> int:
-        """The fewest runs that reach the recall, from the survival odds of the branching process."""
+        """The fewest runs that reach the recall, by the odds that a pair's paths survive."""
         agreement, survival = np.arange(SAMPLES + 1) / SAMPLES, 1.0
         for _ in range(_MAX_DEPTH):
             survival = 1 - math.prod(1 - p * agreement * survival for p in self.branch_chances())
@@ -110,14 +112,17 @@ def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings())
     lookup = as_lookup(grouped.select(F.struct("row", "class", "leads").alias(name)).distinct())
     judged = docs.join(lookup, _row_key() == verdict["row"], "left")
     # A leading row may itself be repeated.
-    leaders = judged.where(verdict["leads"]).withColumn(name, verdict["class"]).dropDuplicates([name])
+    leaders = judged.where(verdict["leads"]).withColumn(name, verdict["class"])
+    leaders = leaders.dropDuplicates([name])
     return judged.where(verdict.isNull()).drop(name).union(leaders.drop(name))
 
 
 def _row_key() -> Column:
     """Tells rows apart even under repeated ids, and sorts by id with nulls last."""
     return F.struct(
-        F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
+        F.col("doc_id").isNull().alias("is_unnamed"),
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
     )
 
 
@@ -127,7 +132,8 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         lambda: partial(_sketch, settings),
         "digest binary, n_shingles long, samples array<int>, sketch binary",
     )
-    rows = materialize(with_fields(docs.select(_row_key().alias("row"), "text"), sketch).drop("text"))
+    keyed = docs.select(_row_key().alias("row"), "text")
+    rows = materialize(with_fields(keyed, sketch).drop("text"))
     shared = (F.first(name).alias(name) for name in ("n_shingles", "samples", "sketch"))
     sets = materialize(
         rows.groupBy("digest")
@@ -156,7 +162,7 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _final_buckets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The sets of every bucket in which a path ends, with its ``size`` in sets and in ``shingles``."""
+    """The sets of every bucket in which a path ends, with its ``size`` and its ``shingles``."""
     sets = sets.select("set_id", "n_shingles", "samples")
     roots = [
         F.struct(F.xxhash64(F.lit(settings.seed), F.lit(run)), F.lit(math.inf))
@@ -230,7 +236,7 @@ def _texts_of(suspects: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFram
 
 
 def _connect(links: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each set with its ``n_links`` and ``class``. Only the anchors enter the search for components."""
+    """Each set with its ``n_links`` and ``class``. Components are sought among anchors only."""
     linked = materialize(
         links.groupBy("set_id").agg(
             F.sum("links").alias("links"),
@@ -253,7 +259,7 @@ def _connect(links: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _by_tile(seats: DataFrame, search, result_schema) -> DataFrame:
-    """Apply a function to batches of whole tiles. Most tiles are too small for a call of their own."""
+    """Apply a function to batches of whole tiles, as most are too small for a call each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
@@ -265,7 +271,8 @@ def _by_tile(seats: DataFrame, search, result_schema) -> DataFrame:
                 yield search(batch[: last.start])
         yield from map(search, pending)
 
-    return spread(seats, "tile").sortWithinPartitions("tile", "set_id").mapInArrow(run, result_schema)
+    in_order = spread(seats, "tile").sortWithinPartitions("tile", "set_id")
+    return in_order.mapInArrow(run, result_schema)
 
 
 def _sketch(settings: JoinSettings, texts: pa.Array) -> pa.Array:
@@ -280,7 +287,9 @@ def _sketch(settings: JoinSettings, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-def _open_pairs(seats: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+def _open_pairs(
+    seats: pa.RecordBatch,
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """Per tile: its rows, its left and right sets, and which of their pairs meet here first."""
     is_left, is_right, earlier = (
         seats[name].to_numpy(zero_copy_only=False) for name in ("is_left", "is_right", "earlier")

@@ -50,7 +50,8 @@ def score_texts(docs: DataFrame, trains: Column, model: PitmanYor = PitmanYor())
     ids may be null or repeated. With nothing to learn from, all tokens are the unknown word and the
     scores are 0. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = docs.select("doc_id", trains.eqNullSafe(True).alias("trains"), readable("text").alias("text"))
+    trains = trains.eqNullSafe(True).alias("trains")
+    rows = docs.select("doc_id", trains, readable("text").alias("text"))
     rows = rows.withColumn("key", F.xxhash64("doc_id", "trains", "text").bitwiseOR(-(2**63)))
     layout = _lay_out(rows)
 

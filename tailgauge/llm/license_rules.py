@@ -74,10 +74,10 @@ SENTENCES = (
     ("MIT-NOTICE", f"{_UNDER}(?:mit|expat)(?: license|$)|spdx license identifier mit(?! 0)"),
     ("MIT-TITLE", "^(?:the )?mit license(?: mit)?$"),
     ("MIT-GRANT", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("MIT-CONDITION", "copyright notice and this permission notice shall be included in all copies"),
+    ("MIT-CONDITION", "notice and this permission notice shall be included in all copies"),
     ("MIT-AS-IS", "the software is provided as is without warranty of any kind"),
     ("ISC-NOTICE", f"{_UNDER}isc"),
-    ("ISC-GRANT", "permission to use copy modify and(?: or)? distribute this software for any purpose"),
+    ("ISC-GRANT", "permission to use copy modify and(?: or)? distribute this software for any"),
     ("ISC-AS-IS", "the software is provided as is and the authors? disclaims? all warranties"),
     ("BSD-NOTICE:$1$2", f"{_UNDER}(?:bsd ([234]) clause|([234]) clause bsd)"),
     ("BSD-GRANT", "redistribution and use in source and binary forms with or without modification"),
@@ -91,7 +91,7 @@ SENTENCES = (
     ("CC0-NOTICE", f"{_UNDER}cc0"),
     ("UNLICENSE-NOTICE", f"{_UNDER}unlicense"),
     ("UNLICENSE-GRANT", "this is free and unencumbered software"),
-    ("PUBLIC-DOMAIN", f"{_AFFIRMED}(?:released into|dedicated to|placed in|is in) the public domain"),
+    ("PUBLIC-DOMAIN", f"{_AFFIRMED}(?:released into|dedicated to|placed in) the public domain"),
 )
 
 # Each licence with the identifiers that must follow one another. An earlier rule uses its

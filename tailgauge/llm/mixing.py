@@ -21,9 +21,8 @@ _DRAW_BITS = 53
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the sources by code point, null last, take the weights in turn."""
     ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    numbered = materialize(
-        ordered.withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
-    )
+    places = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    numbered = materialize(ordered.withColumns(places))
     parts = numbered.groupBy("part").agg(F.count("*").alias("rows"), F.min("row").alias("first"))
     earlier = F.sum("rows").over(Window.orderBy("part")) - F.col("rows")
     shifts = parts.select("part", (earlier - F.col("first")).alias("shift"))
@@ -66,7 +65,8 @@ def _words_per_weight(sources: DataFrame, budget_share: float) -> float:
         is_full = F.col("weight") * level >= F.col("ceiling")
         settled = F.zeroifnull(F.sum(F.when(is_full, F.col("ceiling"))))
         rest = F.sum("source_size") * float(budget_share) - settled
-        raised = sources.agg(F.try_divide(rest, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        [raised] = sources.agg(F.try_divide(rest, open_weight)).first()
         if raised is None or raised <= level:
             return level
         level = raised
@@ -93,7 +93,8 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 def _with_draw(docs: DataFrame, rates: DataFrame, seed: int) -> tuple[DataFrame, str]:
     name = spare_name(docs, "draw")
     plan = F.col(name)
-    lookup = as_lookup(rates.select(F.struct("source", "source_size", "target", "rate").alias(name)))
+    packed = F.struct("source", "source_size", "target", "rate")
+    lookup = as_lookup(rates.select(packed.alias(name)))
     joined = docs.join(lookup, F.col("source").eqNullSafe(plan["source"]), "left")
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
     rate = F.zeroifnull(plan["rate"])

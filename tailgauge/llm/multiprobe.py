@@ -17,7 +17,7 @@ _LARGEST_SLOT = 2.0**62
 
 @dataclass(frozen=True)
 class Hashing:
-    """``tables`` tables, keyed by ``projections`` slots of a ``width``; ``probes`` buckets in all."""
+    """So many ``tables``, keyed by ``projections`` slots of a ``width``; ``probes`` in all."""
 
     width: float
     projections: int
@@ -34,7 +34,7 @@ class Hasher:
         self._shape = (hashing.tables, hashing.projections)
         self._directions = random.standard_normal((dimension, np.prod(self._shape))) / hashing.width
         self._shifts = random.random(self._shape)
-        # A key is a random linear form of the slots, so a step to the next slot adds one multiplier.
+        # A key is a random linear form of the slots, so a step to the next adds one multiplier.
         self._multipliers = random.integers(2**63, size=self._shape) | 1
         self._salts = random.integers(2**63, size=hashing.tables)
         self._perturbations = perturbation_sets(hashing.projections, OFFERS_PER_TABLE)

@@ -82,8 +82,7 @@ def _tune(
     trial = materialize(queries.orderBy(F.xxhash64("vec_id")).limit(sample))
     asked = F.broadcast(trial.toDF("query_id", "query"))
     truth = _search(vectors, trial, k, None).join(asked, "query_id")
-    pairs = vectors.join(F.broadcast(truth), "vec_id").select("query_id", "query", "vector", "score")
-    pairs = pairs.toArrow().to_pandas()
+    pairs = vectors.join(F.broadcast(truth), "vec_id").toArrow().to_pandas()
     cases = [(g["query"].iloc[0], np.stack(g["vector"])) for _, g in pairs.groupby("query_id")]
     distances = pairs["score"][pairs["score"].between(0, math.inf, "neither")]
 

@@ -120,7 +120,7 @@ class PieceModel:
         self._is_byte = np.isin(ids, self.byte_ids)
 
     def merge(self, text: str) -> list[str]:
-        """A short text's pieces by definition: the best-scored pair merges first, leftmost first."""
+        """A short text's pieces by definition: the leftmost best-scored pair merges first."""
         symbols, score = list(text), self.scores.get
         gains = [score(left + right, _NO_MERGE) for left, right in pairwise(symbols)]
         while gains and (best := max(gains)) > _NO_MERGE:
@@ -158,7 +158,7 @@ class PieceModel:
             raise ValueError("only models that fall back on bytes are supported")
         for piece, i in self.ids.items():
             if source.is_unused(i) or " " in piece.lstrip(" ") or not self.ids.keys() >= set(piece):
-                raise ValueError(f"piece {piece!r} is unused, spans words or has unknown characters")
+                raise ValueError(f"piece {piece!r} is unused, spans words or has unknown letters")
         probe = "".join(list(self.ids)[:: len(self.ids) // 100 + 1])
         if source.encode(probe) != [self.ids.get(p) for p in self.merge(self.prefix + probe)]:
             raise ValueError("only merge-type (BPE) models are supported")
@@ -217,7 +217,7 @@ class Encoder:
         return array("i", ids).tobytes()
 
     def _backtrack(self, longest: list[int]) -> list[int]:
-        """The one row of compatible pieces, given the longest match at each place and an end mark."""
+        """The one row of compatible pieces, from each place's longest match and an end mark."""
         lengths, shorter, may_follow = self._lengths, self._shorter, self._may_follow
         size = len(longest) - 1
         failed = bytearray(size // 8 + 1)

@@ -106,7 +106,8 @@ def deal(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     A bigram's home is the shard of its context, or, if the context is busy, one of its own. A busy
     bigram is scored in a shard chosen by the document, and only its count goes home.
     """
-    for docs in (batch[rows] for batch in batches for rows in slices(batch["text"], 2 * SLICE_BYTES)):
+    limit = 2 * SLICE_BYTES
+    for docs in (batch[rows] for batch in batches for rows in slices(batch["text"], limit)):
         bigrams = Bigrams(docs["text"])
         keys = docs["key"].to_numpy()[bigrams.texts]
         trains = docs["trains"].to_numpy(zero_copy_only=False)[bigrams.texts]
@@ -114,7 +115,8 @@ def deal(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         homes = layout.shard_of(np.where(is_split, bigrams.hashes, bigrams.context_hashes))
         is_away = layout.is_busy(bigrams.hashes)
         counted = np.flatnonzero(is_away & trains)
-        _, firsts, counts = np.unique(bigrams.hashes[counted], return_index=True, return_counts=True)
+        busy = bigrams.hashes[counted]
+        _, firsts, counts = np.unique(busy, return_index=True, return_counts=True)
         counted = counted[firsts]
 
         shards = np.concatenate([np.where(is_away, layout.shard_of(keys), homes), homes[counted]])
@@ -178,7 +180,9 @@ class Shard:
             [
                 join(_WORD, words, ""),
                 join(_CONTEXT, contexts.take(self._busy_contexts), ""),
-                join(_BIGRAM, contexts.take(self._contexts[busy]), words.take(self._words[busy]), " "),
+                join(
+                    _BIGRAM, contexts.take(self._contexts[busy]), words.take(self._words[busy]), " "
+                ),
             ]
         )
         self._poolers = self._layout.shard_of(hash_strings(self._keys))
@@ -191,7 +195,8 @@ class Shard:
 
     def reseat(self, replies: pa.Table, exchange: int) -> pa.Table:
         """Sample the seating anew, with the parent and the other shards as last heard of."""
-        model, random = self._model, np.random.default_rng([self._model.seed, exchange, self._number])
+        model = self._model
+        random = np.random.default_rng([model.seed, exchange, self._number])
         dishes = Dishes(self._customers[self._movable], model.discount)
         open_contexts, places = np.unique(self._contexts[self._movable], return_inverse=True)
         seating = []
@@ -216,7 +221,8 @@ class Shard:
             probability += self._model.predict(customers, tables, *totals, parent[self._words])
 
         def by_run(values: np.ndarray, kind: type) -> np.ndarray:
-            return np.add.reduceat(values[self._cells], offsets_of(self._run_lengths)[:-1], dtype=kind)
+            starts = offsets_of(self._run_lengths)[:-1]
+            return np.add.reduceat(values[self._cells], starts, dtype=kind)
 
         sums = {
             "key": self._run_keys,
@@ -253,14 +259,14 @@ class Shard:
         )
 
     def _pooled(self, replies: pa.Table) -> np.ndarray:
-        """For each shared key: all customers, each chain's tables, and each chain's parent tables."""
+        """For each shared key: all customers, each chain's tables, and those in the parent."""
         counts = unpack_numbers(replies.sort_by("sender")["counts"], 1 + 2 * self._model.chains)
         for row in _undo_differences(counts):
             row[self._mailing_order] = row.copy()
         return counts
 
     def _chains(self, replies: pa.Table, pooled: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per chain: this shard's seating, the parent's probabilities, tables by cell and context."""
+        """Per chain: the seating here, the parent's probabilities, tables by cell and context."""
         chains, words = self._model.chains, slice(self._n_words)
         *totals, n_known = replies["totals"][0].as_py()
         seatings = unpack_numbers(replies["seating"].drop_null(), chains)

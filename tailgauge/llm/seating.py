@@ -46,7 +46,7 @@ class Dishes:
         return tables
 
     def _further_tables(self, rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Tables beyond the first. Their sizes have the generating function ``1 - (1 - z) ** d``."""
+        """Tables beyond the first, whose sizes are generated by ``1 - (1 - z) ** d``."""
         d, others = self._discount, self._customers[self._crowded] - 1
         low, high = np.full(len(rates), -60.0), np.full(len(rates), 60.0)
         for _ in range(_BISECTIONS):

@@ -89,7 +89,7 @@ class MergeVocabulary:
         return [pre_token for pre_token, _ in self._pre_tokenizer.pre_tokenize_str(text)]
 
     def _symbols(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All sequences of symbols, each closed by a gap that merges with nothing; their lengths."""
+        """All sequences of symbols, each closed by a gap that never merges, and their lengths."""
         lengths = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
         letters = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), "<u4")
         ends = np.cumsum(lengths)

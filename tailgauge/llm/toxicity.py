@@ -101,7 +101,8 @@ def fit_toxicity(
     vocabulary = _shortlist(examples, max_terms, max_postings)
     doc_ids, toxic, counts = _collect_counts(examples, vocabulary)
     curve = _fit_curve(_votes_out_of_fold(counts, toxic, len(vocabulary), neighbours), toxic)
-    return ToxicityModel(vocabulary, doc_ids, Jury(counts, toxic, len(vocabulary), neighbours), curve)
+    jury = Jury(counts, toxic, len(vocabulary), neighbours)
+    return ToxicityModel(vocabulary, doc_ids, jury, curve)
 
 
 def score_toxicity(docs: DataFrame, model: "ToxicityModel", text: str = "text") -> DataFrame:
@@ -125,12 +126,13 @@ def drop_toxic(
     name = spare_name(docs, "verdict")
     verdict = F.col(name)
     judged = with_fields(docs, F.struct(map_texts(text, lambda: model.judge, _VERDICT).alias(name)))
-    return judged.where((verdict["score"] < threshold) | (F.size(verdict["evidence"]) == 0)).drop(name)
+    is_cleared = (verdict["score"] < threshold) | (F.size(verdict["evidence"]) == 0)
+    return judged.where(is_cleared).drop(name)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The shortlisted terms, the examples with their ids, and the curve from vote to probability."""
+    """The shortlisted terms, the examples with their ids, and the curve from vote to score."""
 
     vocabulary: pa.Array
     doc_ids: np.ndarray

@@ -28,10 +28,11 @@ ODD_TEXTS = [
     "One  ONE\tone\n\n\none ",
     "  leading and trailing   ",
     "a" * 1001 + " " * 37 + "b",
-    "İstanbul ΟΔΥΣΣΕΥΣ Straße ǅ ﬁ é ́x",
-    "語言模型 без пробелов nbsp   x  y\x85 z\x1c w ▁ ▁mark",
-    "😀 👩‍👩‍👧 \U0010ffff \x00 nul �",
-    "it's I'LL 12345 3.14 a-b_c!!! <|endoftext|>x  <|startoftext|> <|ENDOFTEXT|> <s></s><unk><0x41>",
+    "İstanbul ΟΔΥΣΣΕΥΣ Straße ǅ ﬁ e\u0301 \u0301x",
+    "語言模型 без пробелов\u00a0nbsp \u00a0 x\u2003 y\x85 z\x1c w ▁ ▁mark",
+    "😀 👩\u200d👩\u200d👧 \U0010ffff \x00 nul �",
+    "it's I'LL 12345 3.14 a-b_c!!!",
+    "<|endoftext|>x  <|startoftext|> <|ENDOFTEXT|> <s></s><unk><0x41>",
     "line\r\nbreaks;\r\n\r\n{\r",
 ]
 

@@ -56,7 +56,8 @@ def test_edits_turn_one_text_into_the_other_and_likeness_counts_what_stays(spark
         assert near == pytest.approx(2 * shared / (len(old) + len(new)))
         assert bool(changes) == (old != new)
         for edit in reversed(changes):
-            old = old[: edit["start"]] + new[edit["new_start"] : edit["new_end"]] + old[edit["end"] :]
+            start, end, new_start, new_end = edit.values()
+            old = old[:start] + new[new_start:new_end] + old[end:]
         assert old == new
 
 
@@ -76,7 +77,8 @@ def test_null_trees_compare_to_null(spark):
     tree = merkle_tree(F.lit("a"))
     trees = spark.range(1).select(tree.alias("old"), F.when(F.col("id") > 0, tree).alias("new"))
 
-    result = locate_edits(trees, "old", "new").withColumn("near", likeness(F.col("old"), F.col("new")))
+    result = locate_edits(trees, "old", "new")
+    result = result.withColumn("near", likeness(F.col("old"), F.col("new")))
 
     assert tuples_of(result, "near", "edits") == [(None, None)]
 

@@ -77,7 +77,8 @@ def test_pairs_right_at_the_threshold_are_linked_and_those_just_below_are_not(sp
 def test_other_thresholds_and_very_long_texts(spark):
     random = Random(3)
     long = prose(random, 100_000)
-    texts = [*variants(random, 30, 60, 12), long, f"{long} more", f"{long} {prose(random, 150_000)}"]
+    longer = f"{long} {prose(random, 150_000)}"
+    texts = [*variants(random, 30, 60, 12), long, f"{long} more", longer]
 
     found = similarity_classes(numbered(spark, texts), JoinSettings(threshold=0.5, shingle_words=2))
 
@@ -91,7 +92,8 @@ def test_samples_agree_as_often_as_sets_overlap_and_recall_sets_the_runs():
 
     assert_share(agreeing.sum(), 200 * SAMPLES, 0.8)
     assert agreeing.sum(axis=1).var() == pytest.approx(SAMPLES * 0.8 * 0.2, rel=0.35)
-    assert JoinSettings(threshold=1).runs() == 1 < JoinSettings(recall=0.9).runs() < JoinSettings().runs()
+    assert JoinSettings(threshold=1).runs() == 1
+    assert 1 < JoinSettings(recall=0.9).runs() < JoinSettings().runs()
 
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):

@@ -18,7 +18,15 @@ from tailgauge.llm.packing import unpack_numbers
 from tailgauge.llm.queries import language_model_scores
 from tailgauge.llm.restaurants import Layout, PitmanYor
 from tailgauge.llm.seating import Dishes
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, stored_texts, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    numbered,
+    prose,
+    stored_texts,
+    with_clashes,
+)
 from tests.support import assert_same_rows, rows_of, tuples_of
 
 
@@ -28,7 +36,8 @@ def tokens_of(text: str | None) -> list[bytes]:
 
 def counted_by_hand(rows: list[tuple]) -> list[dict]:
     """The exact columns, for rows of id, text and whether it is held out."""
-    counts = Counter(token for _, text, held_out in rows if not held_out for token in tokens_of(text))
+    training = (text for _, text, held_out in rows if not held_out)
+    counts = Counter(token for text in training for token in tokens_of(text))
     whole = counts.total() + len(counts) + 1
     return [
         {
@@ -76,7 +85,8 @@ def test_tables_are_drawn_from_their_conditional_distribution(customers, rate):
 def test_counts_are_exact_for_odd_repeated_and_very_long_texts(spark):
     random = Random(2)
     rows = [(n % 5, text, n % 5 == 0) for n, text in enumerate([*ODD_TEXTS] * 2)]
-    rows += [(None, "One two", True), (9, "ba be " * 50_000, False), *[(7, "same row", False)] * 300]
+    rows += [(None, "One two", True), (9, "ba be " * 50_000, False)]
+    rows += [(7, "same row", False)] * 300
     rows += [(n, prose(random, 200), n % 5 == 0) for n in range(10, 200)]
     docs = with_clashes(documents(spark, [row[:2] for row in rows]), "key", "trains", "score")
 
@@ -128,11 +138,13 @@ def test_averaged_chains_approach_the_posterior_found_by_enumeration(spark):
             after_start.append(model.predict(1, 1, 1, 1, word))
             after_a.append(model.predict(6, below, 7, below + 1, word))
             ending.append(model.predict(1, 1, 7, below + 1, end))
-    first, again, last = (log10(np.average(p, weights=weights)) for p in (after_start, after_a, ending))
+    factors = (after_start, after_a, ending)
+    first, again, last = (log10(np.average(chances, weights=weights)) for chances in factors)
 
     scored = score_texts(numbered(spark, ["a " * 7, "a", "a a"]), F.col("doc_id") == 0, model)
 
-    assert by_id(scored, "score")[1:] == pytest.approx([first + last, first + again + last], abs=0.03)
+    expected = [first + last, first + again + last]
+    assert by_id(scored, "score")[1:] == pytest.approx(expected, abs=0.03)
 
 
 def test_a_text_that_fills_the_corpus_is_spread_evenly_over_the_shards():

@@ -35,8 +35,8 @@ BSD_OPENING = """/* Copyright 1999 Example University
 """
 BSD_SOURCE = " * 1. Redistributions of source code must retain the above copyright\n *    notice.\n"
 BSD_BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
-BSD_NAME = " * 3. Its name may not be used to endorse or promote products derived from this software.\n"
-BSD_CLOSING = ' * THIS SOFTWARE IS PROVIDED BY THE AUTHORS "AS IS" AND ANY EXPRESS WARRANTIES END. */'
+BSD_NAME = " * 3. No name may be used to endorse or promote products derived from this software.\n"
+BSD_CLOSING = ' * THIS SOFTWARE IS PROVIDED BY US "AS IS" AND ANY EXPRESS WARRANTIES END. */'
 
 APACHE = """# Licensed under the Apache License, Version 2.0 (the "License");
 # you may not use this file except in compliance with the License.
@@ -53,7 +53,10 @@ CASES = {
     MIT.format(""): (["MIT"], "permissive"),
     MIT.format("\nThe Software shall be used on Sundays only.\n"): ([], None),
     BSD_OPENING + BSD_SOURCE + BSD_BINARY + BSD_CLOSING: (["BSD-2-Clause"], "permissive"),
-    BSD_OPENING + BSD_SOURCE + BSD_BINARY + BSD_NAME + BSD_CLOSING: (["BSD-3-Clause"], "permissive"),
+    BSD_OPENING + BSD_SOURCE + BSD_BINARY + BSD_NAME + BSD_CLOSING: (
+        ["BSD-3-Clause"],
+        "permissive",
+    ),
     BSD_OPENING + BSD_BINARY + BSD_SOURCE + BSD_CLOSING: (
         ["LicenseRef-All-Rights-Reserved"],
         "reserved",
@@ -102,7 +105,7 @@ def test_callers_can_bring_their_own_rules(spark):
     docs = numbered(spark, ["Share it. Then share alike.", "Share alike. Share it."])
     sentences = [("IT", "share it"), ("ALIKE", "sa")]
 
-    found = scan_licenses(docs, keywords=["share"], sentences=sentences, rules=[("Own", "IT ALIKE")])
+    found = scan_licenses(docs, "text", ["share"], sentences, rules=[("Own", "IT ALIKE")])
 
     assert by_id(found, "licenses") == [["Own"], []]
 
@@ -119,7 +122,7 @@ def test_odd_rows_have_no_licence_and_other_columns_stay(spark):
     assert scan_licenses(docs.limit(0)).isEmpty()
 
 
-def test_every_licence_line_of_the_corpus_is_found_without_python_or_a_shuffle(spark, medium_tables):
+def test_every_licence_line_is_found_without_python_or_a_shuffle(spark, medium_tables):
     lines = {
         "Released under the MIT License.": "MIT",
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
@@ -131,6 +134,7 @@ def test_every_licence_line_of_the_corpus_is_found_without_python_or_a_shuffle(s
     result = license_scan(spark, medium_tables)
 
     assert [set(names.split(",")) - {""} for names in by_id(result, "licenses")] == [
-        {name for line, name in lines.items() if line in text} for text in stored_texts(medium_tables)
+        {name for line, name in lines.items() if line in text}
+        for text in stored_texts(medium_tables)
     ]
     assert not re.search("Python|Arrow|Exchange", plan_of(result))

@@ -14,7 +14,7 @@ from tests.support import assert_share, grouped, rows_of, tuples_of
 def test_weights_cycle_by_code_point_with_null_last_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    names = sorted([*(f"s{n}" for n in range(200)), "", "Z", "é", "￿", "😀"]) + [None]
+    names = sorted([*(f"s{n}" for n in range(200)), "", "Z", "é", "\uffff", "😀"]) + [None]
     docs = documents(session, [(1, "a", name) for name in reversed(names)] * 2)
 
     weights = dict(tuples_of(mixing.cycling_weights(docs, [1, 2, 3])))
@@ -55,7 +55,8 @@ def test_copies_are_the_whole_rate_plus_a_fair_draw_that_reruns_repeat(spark, mo
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     mixed = Counter(tuples_of(mixing.mix(docs.repartition(5), rates), "doc_id"))
 
-    copies = {name: Counter(r["copies"] for r in rows) for name, rows in grouped(drawn, "source").items()}
+    sources = grouped(drawn, "source")
+    copies = {name: Counter(row["copies"] for row in rows) for name, rows in sources.items()}
     assert set(copies["big"]) == {0, 1} and set(copies["small"]) == {2, 3}
     assert_share(copies["big"][1], 6000, 4 / 9)
     assert_share(copies["small"][3], 2000, 2 / 3)

@@ -78,7 +78,8 @@ def test_odd_vectors_ties_and_tables_with_fewer_than_k(spark):
 
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"))
 
-    assert sorted(tuples_of(found)) == [(0, 1, 5, 0), (0, 2, 2, 2), (0, 3, 3, 2), (0, 4, 9, 999_999)]
+    nearest = [(1, 5, 0), (2, 2, 2), (3, 3, 2), (4, 9, 999_999)]
+    assert sorted(tuples_of(found)) == [(0, *row) for row in nearest]
     assert nearest_neighbours(vectors.limit(0), vectors.limit(0)).isEmpty()
 
 

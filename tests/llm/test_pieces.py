@@ -14,7 +14,8 @@ from tailgauge.llm.queries import PIECE_MODEL, piece_round_trip, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, stored_texts, with_clashes
 from tests.support import tuples_of
 
-FRAGMENTS = [" ", " " * 7, "▁", "\n", "\r", "the", "ing", "a", "=", "--", "語", "😀", " "]
+FRAGMENTS = [" ", " " * 7, "▁", "\n", "\r", "the", "ing", "a", "=", "--", "語", "😀", "\u00a0"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=5)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -38,14 +39,14 @@ def encoder(model):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=5)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_any_texts_are_encoded_as_the_library_encodes_them(encoder, library, texts):
     assert encoder(pa.array(texts)).to_pylist() == [library.encode(text) for text in texts]
 
 
 def test_runs_whose_pieces_tie_and_random_rows_of_pieces(encoder, model, library):
     random = Random(1)
-    texts = [letter * size + tail for letter in " =a." for size in range(70) for tail in ("", "the")]
+    texts = [sign * size + tail for sign in " =a." for size in range(70) for tail in ("", "the")]
     texts += ["".join(random.choices(model.pieces, k=8)) for _ in range(3000)]
 
     assert encoder(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
@@ -90,7 +91,8 @@ def test_the_corpus_has_the_library_s_checksums(spark, small_tables, library):
 
 
 def test_rows_and_other_columns_stay(spark, path):
-    docs = with_clashes(documents(spark, [(1, "a"), (1, "a"), (None, None)]), "token_ids", "Decoded")
+    rows = [(1, "a"), (1, "a"), (None, None)]
+    docs = with_clashes(documents(spark, rows), "token_ids", "Decoded")
 
     result = pieces.round_trip(docs, path)
 

@@ -26,7 +26,7 @@ def test_planted_cases_are_handled_and_clean_documents_stay(spark, tmp_path):
     toxic = {n: int(n % 4 == 0) for n in range(100, 400)}
     rows = [(n, prose(random, 50) + " zorgwit" * label, "bulk") for n, label in toxic.items()]
     essay = prose(random, 200)
-    planted = [essay, essay, f"{essay} Thanks.", "What a zorgwit!", "My password=hunter2222 is safe"]
+    planted = [essay, essay, f"{essay} Thanks.", "A zorgwit!", "My password=hunter2222 is safe"]
     rows += [(n, text, "rare") for n, text in enumerate(planted)]
 
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, toxic))
@@ -52,7 +52,8 @@ def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, tmp_path):
 
     assert tuples_of(docs.where("doc_id = 1"), "n_chars") == [(len(f"{long} [SECRET]"),)]
     distinct = {tuple((text or "").split()) for _, text, _ in rows}
-    assert corpus_pipeline.tokenize(spark, docs, data_dir).where("n_tokens > 0").count() == len(distinct)
+    encoded = corpus_pipeline.tokenize(spark, docs, data_dir)
+    assert encoded.where("n_tokens > 0").count() == len(distinct)
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):

@@ -23,7 +23,7 @@ from tests.llm.corpus import (
 )
 from tests.support import tuples_of
 
-FRAGMENTS = [" ", "  ", "\n", " ", "　", "a", "aa", "'s", "1", "Σ", "́", "<|endoftext|>"]
+FRAGMENTS = [*" \n\u00a0\u3000a1Σ\u0301", "  ", "aa", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[COUNTING_TOKENIZER, "byte_bpe_50k.json"])

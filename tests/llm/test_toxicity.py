@@ -78,7 +78,8 @@ def test_insults_at_the_end_of_a_very_long_text_are_shown_with_their_examples(sp
 
     [row] = rows_of(scored)
     assert row["score"] > 0.9 and "zorgwit-" in row["terms"]
-    assert [(e["doc_id"], e["toxic"]) for e in row["evidence"]] == [(15 * n, True) for n in range(20)]
+    voters = [(example["doc_id"], example["toxic"]) for example in row["evidence"]]
+    assert voters == [(15 * n, True) for n in range(20)]
     assert "Exchange" not in plan_of(scored)
 
 
