@@ -99,6 +99,11 @@ def utc_day(instant: Column | str = "timestamp") -> Column:
     return F.date_from_unix_date(slot_number(instant, DAY).cast("int"))
 
 
+def hour_label(instant: Column | str = "timestamp") -> Column:
+    """The instant's UTC date and hour as a name for a folder, such as ``2025-02-03T05``."""
+    return F.concat(utc_day(instant).cast("string"), F.format_string("T%02d", hour_of_day(instant)))
+
+
 def utc_week(instant: Column | str = "timestamp") -> Column:
     """Number of the instant's week, with weeks starting on Monday 00:00 UTC."""
     return slot_number(shifted(instant, EPOCH.weekday() * DAY), WEEK)

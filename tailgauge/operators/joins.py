@@ -1,12 +1,14 @@
 """Joins of a large table with figures that were derived from it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tailgauge.operators.lineage import materialize
+from tailgauge.operators.lineage import cached, materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
@@ -52,6 +54,34 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(table))
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join on an id that may be null. ``table`` must be cheap to read, as it is measured."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left")
+    return _shuffled_look_up(rows, table, key)
+
+
+@contextmanager
+def looked_up_once(rows: DataFrame, table: DataFrame, key: str) -> Iterator[DataFrame]:
+    """``look_up`` for a block that reads the result several times, with one shuffle at most.
+
+    After a shuffle, what fits in memory is kept there and the rest is joined again from the shuffle
+    files, so the rows are never written a second time.
+    """
+    if fits_broadcast(table):
+        yield rows.join(F.broadcast(table), key, "left")
+    else:
+        with cached(_shuffled_look_up(rows, table, key), StorageLevel.MEMORY_ONLY) as joined:
+            yield joined
+
+
+def _shuffled_look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Rows without an id match nothing. They are dealt out by content, so that they do not meet."""
+    lane = F.when(F.col(key).isNull(), F.hash(*rows.columns)).otherwise(F.hash(key))
+    laned = table.withColumn("_lane", F.hash(key))
+    return rows.withColumn("_lane", lane).join(laned, [key, "_lane"], "left").drop("_lane")
+
+
 def _text_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, StringType | BinaryType):
         return F.zeroifnull(F.octet_length(field.name))

@@ -66,15 +66,34 @@ def exact_quantiles_at_grains(
     Only the histogram, and the few values that some grain needs, are repeated per grain.
     """
     keys = grain_keys(grains)
-    groups, cell = ["grain", *keys], [*keys, "_bucket"]
     values = _bucketed(rows, keys, column)
-    finest = materialize(_histogram(values, keys)).withColumn("_finest", F.struct(*cell))
-    cells = at_grains(finest, grains)
-    histogram = cells.groupBy("grain", *cell).agg(*sums("_size"))
-    targets = _buckets_holding(histogram, groups, fractions)
-    needed = join_groups(cells, targets, ["grain", *cell], "left_semi").select("_finest.*")
-    candidates = join_groups(values, as_lookup(needed), cell, "left_semi")
-    return _count_through(at_grains(candidates, grains), targets, groups, fractions)
+    return quantiles_from_counts(values, materialize(_histogram(values, keys)), grains, fractions)
+
+
+def quantiles_from_counts(
+    values: DataFrame,
+    finest: DataFrame,
+    grains: Grains,
+    fractions: Mapping[str, float],
+    only: Column | None = None,
+) -> DataFrame:
+    """The second scan of ``exact_quantiles_at_grains``, for callers who made the first themselves.
+
+    ``values`` has all keys, ``_value`` and its signed ``_bucket``; ``finest`` has the ``_size`` of
+    each such bucket. ``only`` can limit the work to some grains and keys.
+    """
+    keys = grain_keys(grains)
+    groups, cell = ["grain", *keys], [*keys, "_bucket"]
+    cells = at_grains(finest.withColumn("_finest", F.struct(*cell)), grains)
+    cells = cells if only is None else cells.where(only)
+    if len(grains) == 1:
+        targets = _buckets_holding(cells.drop("_finest"), groups, fractions)
+    else:
+        histogram = cells.groupBy("grain", *cell).agg(*sums("_size"))
+        targets = _buckets_holding(histogram, groups, fractions)
+        needed = join_groups(cells, targets, ["grain", *cell], "left_semi").select("_finest.*")
+        values = join_groups(values, as_lookup(needed), cell, "left_semi")
+    return _count_through(at_grains(values, grains), targets, groups, fractions)
 
 
 def _picks(

@@ -1,34 +1,26 @@
-"""Grouped summaries that mix ordinary aggregates with percentiles.
+"""Grouped summaries that mix ordinary aggregates with exact percentiles.
 
-Spark's ``percentile_approx`` needs no scan of its own, but its sketches grow with every merge, so
-that the one task which merges a group's takes minutes for a few hundred of them. Hence:
-
-- An input of up to ``SKETCH_INPUT_LIMIT_BYTES`` is sketched, by a bounded number of tasks.
-- A larger one gets exact percentiles, which take two more scans but leave nothing to one task.
-- A stream can be neither bounded nor read again. It gets KLL sketches, whose size is fixed.
-
-``exact`` overrides the choice between the first two.
+The method is the same at every size and takes at most two scans, however many groupings there are.
+The first sums the rows into cells, by all keys and by logarithmic bucket of each ranked column. The
+ordinary measures and the histograms of every grouping are rolled up from those cells. The second
+reads only the values in the buckets that hold a wanted rank.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailgauge.operators.grains import at_grains, grain_keys
-from tailgauge.operators.lineage import materialize, side_by_side
-from tailgauge.operators.quantiles import exact_quantiles
-
-# A sketched percentile of n values is at most n / SKETCH_ACCURACY ranks off.
-SKETCH_ACCURACY = 10_000
+from tailgauge.functions.buckets import signed_bucket
+from tailgauge.operators.grains import Grains, at_grains, grain_keys
+from tailgauge.operators.lineage import materialize
+from tailgauge.operators.mergeable import Mergeable, Part, merged, of_rows
+from tailgauge.operators.quantiles import quantiles_from_counts
 
-SKETCH_INPUT_LIMIT_BYTES = 4 * 2**30
-_SKETCH_TASKS = 16
-
-# A KLL sketch of this size is exact for as many values. Beyond that its error is random, with
-# n / SKETCH_ACCURACY ranks lying many standard deviations out.
-_KLL_SIZE = 5 * SKETCH_ACCURACY
+# A KLL sketch of this size is exact for as many values. Beyond that its error is random, with one
+# rank in 10,000 lying many standard deviations out.
+_KLL_SIZE = 50_000
 
 
 @dataclass(frozen=True)
@@ -43,131 +35,137 @@ class Percentile:
         """The value as it is to be reported."""
         return value if self.decimals is None else F.round(value, self.decimals)
 
-    def from_kll(self) -> Column:
-        """An aggregate whose state stays the same size however often it is merged."""
+    def sketched(self) -> Mergeable:
+        """An estimate of fixed size, for streams, whose rows cannot be read a second time."""
+        name = f"_sketch_{self.column}"
         sketch = F.kll_sketch_agg_double(F.col(self.column).cast("double"), _KLL_SIZE)
-        value = F.kll_sketch_get_quantile_double(sketch, F.lit(self.fraction))
-        return F.when(F.count(self.column) > 0, self.rounded(value))
+        part = Part(sketch, lambda sketches: F.kll_merge_agg_double(sketches, _KLL_SIZE))
+        value = self.rounded(F.kll_sketch_get_quantile_double(name, F.lit(self.fraction)))
+        return Mergeable({name: part}, F.when(F.kll_sketch_get_n_double(name) > 0, value))
 
 
-Measures = Mapping[str, Column | Percentile]
+Measures = Mapping[str, Mergeable | Percentile]
 Keys = tuple[str, ...]
 
 
-def summarize(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measures: Measures,
-    exact: bool | None = None,
-    costly: bool = False,
-) -> DataFrame:
-    """One row per group with the keys and the named measures, in the order given.
+def summarize(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """One row per group with the keys and the named measures, in the order given."""
+    if _percentiles(measures):
+        return _together(rows, {tuple(keys): measures}).select(*keys, *measures)
+    return rows.groupBy(*keys).agg(*of_rows(parts_of(measures))).select(*keys, *values_of(measures))
 
-    Rows that are ``costly`` to compute, as after a parse or a join, are stored if they have to be
-    read more than once.
-    """
-    percentiles = _percentiles(measures)
-    plain = [measure.alias(name) for name, measure in measures.items() if name not in percentiles]
-    if not percentiles:
-        summary = rows.groupBy(*keys).agg(*plain)
-    elif rows.isStreaming:
-        running = [percentile.from_kll().alias(name) for name, percentile in percentiles.items()]
-        summary = rows.groupBy(*keys).agg(*plain, *running)
-    elif _goes_exact(rows, exact):
-        source = materialize(rows) if costly else rows
-        summary = _with_exact_percentiles(source, keys, plain, percentiles)
-    else:
-        summary = rows.coalesce(_SKETCH_TASKS).groupBy(*keys).agg(*plain, *_sketched(percentiles))
-    return summary.select(*keys, *measures)
-
-
-def summarize_each(
-    rows: DataFrame, groupings: Mapping[Keys, Measures], exact: bool | None = None
-) -> dict[Keys, DataFrame]:
-    """Compute now one summary per grouping. A name must mean the same measure in all of them.
-
-    With sketches, each grouping is a scan of its own few columns: together they would have so
-    many groups that Spark would sort the rows instead of hashing them. With exact percentiles, all
-    groupings share the same three scans.
-    """
-    if _goes_exact(rows, exact):
-        return _in_shared_scans(rows, groupings)
 
-    def sketch(keys: Keys) -> DataFrame:
-        return materialize(summarize(rows, keys, groupings[keys], exact=False))
+def summarize_each(rows: DataFrame, groupings: Mapping[Keys, Measures]) -> dict[Keys, DataFrame]:
+    """Compute now one summary per grouping. A name must mean the same measure in all of them."""
+    together = materialize(_together(rows, groupings))
+    return {
+        keys: together.where(F.col("grain") == _grain(keys)).select(*keys, *measures)
+        for keys, measures in groupings.items()
+    }
+
 
-    return dict(zip(groupings, side_by_side(rows.sparkSession, sketch, list(groupings))))
+def parts_of(measures: Measures) -> dict[str, Part]:
+    """The parts of all measures but the percentiles."""
+    plain = (measure for measure in measures.values() if isinstance(measure, Mergeable))
+    return {name: part for measure in plain for name, part in measure.parts.items()}
 
 
-def _goes_exact(rows: DataFrame, choice: bool | None) -> bool:
-    """The caller's choice, or else whether the tables that the rows come from are large."""
-    if choice is not None:
-        return choice
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
-    return sum(sizes) > SKETCH_INPUT_LIMIT_BYTES
+def values_of(measures: Measures) -> list[Column]:
+    """All measures but the percentiles, from the columns that hold their parts."""
+    return [m.value.alias(name) for name, m in measures.items() if isinstance(m, Mergeable)]
 
 
 def _percentiles(measures: Measures) -> dict[str, Percentile]:
     return {name: measure for name, measure in measures.items() if isinstance(measure, Percentile)}
 
 
-def _sketched(percentiles: Mapping[str, Percentile]) -> list[Column]:
-    def estimate(wanted: Percentile) -> Column:
-        # Spark evaluates equal aggregates once, so a column's percentiles share one sketch.
-        fractions = [p.fraction for p in percentiles.values() if p.column == wanted.column]
-        values = F.percentile_approx(wanted.column, fractions, SKETCH_ACCURACY)
-        return wanted.rounded(values[fractions.index(wanted.fraction)])
-
-    return [estimate(percentile).alias(name) for name, percentile in percentiles.items()]
-
-
-def _with_exact_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    plain: Sequence[Column],
-    percentiles: Mapping[str, Percentile],
-) -> DataFrame:
-    """Rank all columns in the same two scans, as ``_value``s told apart by their ``_column``."""
-    columns = list(dict.fromkeys(percentile.column for percentile in percentiles.values()))
-    ranked = exact_quantiles(
-        rows.unpivot(list(keys), columns, "_column", "_value"),
-        [*keys, "_column"],
-        "_value",
-        {name: percentile.fraction for name, percentile in percentiles.items()},
+def _ranked_columns(measures: Measures) -> list[str]:
+    return list(dict.fromkeys(percentile.column for percentile in _percentiles(measures).values()))
+
+
+def _grain(keys: Keys) -> str:
+    return f"({','.join(keys)})"
+
+
+def _together(rows: DataFrame, groupings: Mapping[Keys, Measures]) -> DataFrame:
+    """All groupings in one table, told apart by ``grain``."""
+    measures = {name: m for wanted in groupings.values() for name, m in wanted.items()}
+    parts, percentiles = parts_of(measures), _percentiles(measures)
+    # Keys are blanked where a grain leaves them out, so they are copies: a measure may read one.
+    grains = {_grain(keys): [f"_key_{key}" for key in keys] for keys in groupings}
+    keys = {key: key.removeprefix("_key_") for key in grain_keys(grains)}
+    ranking = {_grain(by): _ranked_columns(wanted) for by, wanted in groupings.items()}
+    layers, sources = _plan_layers(grains, ranking)
+
+    values = _in_layers(rows.withColumns({k: F.col(v) for k, v in keys.items()}), layers, measures)
+    parts["_size"] = Part(F.count(F.lit(1)))
+    cells = materialize(values.groupBy("_layer", *keys, "_bucket").agg(*of_rows(parts)))
+    pieces = at_grains(cells, grains).where(_draws_on(sources, layers))
+    if () in groupings:
+        # A grouping without keys has its row even if there are no cells.
+        blank = rows.sparkSession.range(1, numPartitions=1).select(F.lit(_grain(())).alias("grain"))
+        pieces = pieces.unionByName(blank, allowMissingColumns=True)
+    if percentiles:
+        ranked_grains = {grain: ["_layer", *own] for grain, own in grains.items() if ranking[grain]}
+        cell = [*grain_keys(ranked_grains), "_bucket"]
+        ranked = quantiles_from_counts(
+            values.select(*cell, "_value"),
+            cells.where(F.col("_bucket").isNotNull()).select(*cell, "_size"),
+            ranked_grains,
+            {name: percentile.fraction for name, percentile in percentiles.items()},
+            _draws_on(ranking, layers),
+        )
+        picks = {
+            name: F.when(F.col("_layer") == list(layers).index(p.column), p.rounded(F.col(name)))
+            for name, p in percentiles.items()
+        }
+        pieces = pieces.unionByName(ranked.withColumns(picks), allowMissingColumns=True)
+    return (
+        pieces.groupBy("grain", *keys)
+        .agg(*merged(parts), *(F.max(name).alias(name) for name in percentiles))
+        .select("grain", *keys, *percentiles, *values_of(measures))
+        .withColumnsRenamed(keys)
     )
-    picks = [
-        F.when(F.col("_column") == percentile.column, percentile.rounded(F.col(name))).alias(name)
-        for name, percentile in percentiles.items()
-    ]
-    parts = (
-        rows.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"), *plain)
-        .unionByName(ranked.select(*keys, *picks), allowMissingColumns=True)
+
+
+def _plan_layers(grains: Grains, ranking: Grains) -> tuple[Grains, Grains]:
+    """The layers of cells with their keys, and the layer from which each grain is rolled up.
+
+    Each ranked column has a layer, with the keys of all grains that rank it. A grain that fits none
+    of these has a layer of its own.
+    """
+    columns = dict.fromkeys(column for ranked in ranking.values() for column in ranked)
+    layers = {c: grain_keys({g: grains[g] for g in grains if c in ranking[g]}) for c in columns}
+    sources = {}
+    for grain, keys in sorted(grains.items(), key=lambda item: -len(item[1])):
+        fitting = [layer for layer, held in layers.items() if set(keys) <= set(held)]
+        source = min(fitting, key=lambda layer: len(layers[layer]), default=grain)
+        layers.setdefault(source, keys)
+        sources[grain] = [source]
+    return layers, sources
+
+
+def _in_layers(rows: DataFrame, layers: Grains, measures: Measures) -> DataFrame:
+    """Each row once per numbered ``_layer``, with the ``_value`` ranked there and its bucket."""
+    layer = F.col("_layer")
+    value = F.lit(None).cast("double")
+    for column in _ranked_columns(measures):
+        value = F.when(layer == list(layers).index(column), F.col(column)).otherwise(value)
+    blanked = {}
+    for key in grain_keys(layers):
+        users = [number for number, held in enumerate(layers.values()) if key in held]
+        blanked[key] = F.when(layer.isin(users), F.col(key))
+    return (
+        rows.withColumn("_layer", F.explode(F.lit(list(range(len(layers))))))
+        .withColumns(blanked | {"_value": value})
+        .withColumn("_bucket", signed_bucket("_value"))
     )
-    figures = [name for name in parts.columns if name not in keys]
-    return parts.groupBy(*keys).agg(*(F.first(name, True).alias(name) for name in figures))
 
 
-def _in_shared_scans(rows: DataFrame, groupings: Mapping[Keys, Measures]) -> dict[Keys, DataFrame]:
-    grains = {str(index): keys for index, keys in enumerate(groupings)}
-    measures = {name: m for wanted in groupings.values() for name, m in wanted.items()}
-    repeated, all_keys = at_grains(rows, grains), ["grain", *grain_keys(grains)]
-    # A column is ranked only at the grains that report one of its percentiles.
-    for name, percentile in _percentiles(measures).items():
-        ranking = [
-            grain
-            for grain, keys in grains.items()
-            if any(p.column == percentile.column for p in _percentiles(groupings[keys]).values())
-        ]
-        measures[name] = replace(percentile, column=f"_ranked_{percentile.column}")
-        value = F.when(F.col("grain").isin(ranking), F.col(percentile.column))
-        repeated = repeated.withColumn(measures[name].column, value)
-    together = materialize(summarize(repeated, all_keys, measures, exact=True))
-    if together.isEmpty():
-        # A grouping without keys has a row even then.
-        return summarize_each(rows.limit(0), groupings, exact=False)
-    return {
-        keys: together.where(F.col("grain") == grain).select(*keys, *groupings[keys])
-        for grain, keys in grains.items()
-    }
+def _draws_on(chosen: Grains, layers: Grains) -> Column:
+    """Whether a row's layer is one of those chosen for its grain."""
+    wanted = F.lit(False)
+    for number, layer in enumerate(layers):
+        users = [grain for grain, names in chosen.items() if layer in names]
+        wanted |= (F.col("_layer") == number) & F.col("grain").isin(users)
+    return wanted

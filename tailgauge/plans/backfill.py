@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailgauge.functions.clock import DAY, at, in_slots, utc_day
-from tailgauge.functions.measures import failure_count, row_count
-from tailgauge.functions.validity import is_valid, present
+from tailgauge.functions.validity import is_failure, is_valid, present
+from tailgauge.operators.mergeable import count, mean
 from tailgauge.operators.summary import Percentile, summarize
 from tailgauge.sources.stored import StoredTable
 
@@ -21,13 +21,13 @@ _SCHEMA = (
 def daily_report(requests: DataFrame) -> DataFrame:
     """Unrounded volume, failures, latency and relevance per UTC day and service."""
     measures = {
-        "request_count": row_count(),
-        "failed_requests": failure_count(),
-        "mean_latency_ms": F.avg("latency_ms"),
+        "request_count": count(),
+        "failed_requests": count("failures", is_failure()),
+        "mean_latency_ms": mean("latency_ms"),
         "p50_latency_ms": Percentile("latency_ms", 0.5),
         "p95_latency_ms": Percentile("latency_ms", 0.95),
         "p99_latency_ms": Percentile("latency_ms", 0.99),
-        "mean_relevance": F.avg("relevance_score"),
+        "mean_relevance": mean("relevance_score"),
     }
     dated = requests.withColumn("utc_day", utc_day())
     return summarize(dated, ["utc_day", "service_name"], measures)

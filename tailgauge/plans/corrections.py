@@ -1,26 +1,38 @@
 """A stored request log that takes corrections, and an hourly report that follows it."""
 
-from collections.abc import Collection
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.functions.clock import HOUR, in_slots, slot_number, start_of_slot, utc_day, utc_hour
-from tailgauge.functions.validity import holds, is_valid
-from tailgauge.operators.joins import broadcast_if_small, join_groups
+from tailgauge.functions.clock import (
+    DAY,
+    HOUR,
+    in_slots,
+    slot_number,
+    start_of_slot,
+    utc_day,
+    utc_hour,
+)
+from tailgauge.functions.validity import holds, is_valid, present
+from tailgauge.operators.joins import join_groups, look_up, looked_up_once
 from tailgauge.operators.lineage import materialize
-from tailgauge.operators.summary import summarize
 from tailgauge.quality.restatement import newest_changes
-from tailgauge.reports.standard import HOURLY_METRICS, HOURLY_METRICS_SCHEMA, named_measures
+from tailgauge.reports.standard import HOURLY_METRICS, HOURLY_METRICS_SCHEMA, measure
 from tailgauge.schema import REQUEST, REQUEST_COLUMNS
 from tailgauge.sources.stored import KeyedTable, StoredTable
 
+_REPORTED = ["timestamp", "latency_ms", "is_success", "relevance_score"]
+
 
 class RequestStore:
     """The request log as a table laid out by UTC day, open to late rows and corrections.
 
     A row remembers the ``change_id`` that wrote it, and a withdrawal leaves a hidden marker row.
-    So changes may come in any order and any number of times.
+    So changes may come in any order and any number of times. ``changed_in`` is the version of the
+    table in which the request was first changed.
 
     The original log is either copied into the table by ``create``, or named as ``over`` and left
     where it lies. The table then holds only the corrected rows, which hide the original ones on
@@ -28,7 +40,7 @@ class RequestStore:
     """
 
     def __init__(self, spark: SparkSession, location: str, over: DataFrame | None = None):
-        schema = f"{REQUEST.toDDL()}, change_id long, is_deleted boolean"
+        schema = f"{REQUEST.toDDL()}, change_id long, is_deleted boolean, changed_in long"
         self.table = StoredTable(spark, location, schema, utc_day())
         self.beneath = over
 
@@ -41,65 +53,99 @@ class RequestStore:
 
     def read(self) -> DataFrame:
         """The log as it stands."""
-        return _visible(self._rows())
+        stored = _visible(self.table.read())
+        if self.beneath is None:
+            return stored
+        originals = look_up(self.beneath, self._changed_ids(), "request_id")
+        return stored.union(originals.where(~present("changed_in")).select(*REQUEST_COLUMNS))
 
-    def changed_since(self, version: int) -> tuple[set[int | None], DataFrame]:
-        """The numbered hours that gained or lost a row after a version, and their rows now."""
-        notes = [self.table.note(later + 1) for later in range(version, self.table.version())]
+    @contextmanager
+    def valid_since(
+        self, version: int | None, columns: list[str]
+    ) -> Iterator[tuple[set[int | None], DataFrame]]:
+        """The numbered hours that gained or lost a row after a version, and their valid rows now.
+
+        Without a version, no hours are listed and all valid rows come. They may be read repeatedly
+        within the block. A log beneath the table is shuffled once at most, in these columns only.
+        """
+        versions = () if version is None else range(version, self.table.version())
+        notes = [self.table.note(earlier + 1) for earlier in versions]
         hours, days = ({item for note in notes for item in note[key]} for key in ("hours", "days"))
-        return hours, _visible(self._rows(days)).where(in_slots("timestamp", hours, HOUR))
+        stored = _visible(self.table.read(None if version is None else days))
+        rows = stored.where(is_valid()).select(*columns)
+        with self._valid_originals(columns) as originals:
+            rows = rows.union(originals.where(~present("changed_in")).select(*columns))
+            if version is not None:
+                hours |= _slots(originals.where(F.col("changed_in") > version), HOUR)
+                rows = rows.where(in_slots("timestamp", hours, HOUR))
+            yield hours, rows
 
     def apply(self, changes: DataFrame) -> None:
         """Let each request's newest change replace or withdraw all its stored rows, in one commit.
 
-        A withdrawal does not say when its request was made, so the ids are sought in all days,
-        though in few columns. Only the days that gain or lose a row are then rewritten.
+        A withdrawal does not say when its request was made, so the ids are sought in all stored
+        days. That one join gives both the days that gain or lose a row, which alone are rewritten,
+        and the rows that stay in them. A log beneath the table is not read.
         """
         newest = materialize(_newest_rows(changes))
-        matches = materialize(self._matches(newest))
-        arriving = materialize(newest.join(matches.where("is_stale"), "request_id", "left_anti"))
-        moving = arriving.unionByName(matches.where("NOT is_stale"), allowMissingColumns=True)
-        days = self.table.partitions_of(moving)
-        if not days:
-            return
-        hours = moving.where("NOT is_deleted").select(slot_number("timestamp", HOUR)).distinct()
-        note = {"hours": [hour for (hour,) in hours.collect()], "days": days}
-        kept = _without_ids(self.table.read(days), arriving)
-        self.table.commit(kept.unionByName(arriving), replacing=days, note=note)
-
-    def _matches(self, changes: DataFrame) -> DataFrame:
-        """The hours in which the changed requests lie now, and whether the change ``is_stale``."""
-        rows = self.table.read()
-        if self.beneath is not None:
-            rows = rows.unionByName(_as_originals(self.beneath))
-        offers = changes.select("request_id", F.col("change_id").alias("offer"))
-        return (
-            join_groups(rows, broadcast_if_small(offers), ["request_id"])
-            .select("request_id", utc_hour().alias("timestamp"), "is_deleted", "change_id", "offer")
-            .distinct()
-            .withColumn("in_force", F.max("change_id").over(Window.partitionBy("request_id")))
-            .where(F.col("change_id").eqNullSafe(F.col("in_force")))
-            .withColumn("is_stale", holds(F.col("change_id") >= F.col("offer")))
-        )
-
-    def _rows(self, days: Collection[str] | None = None) -> DataFrame:
-        """The rows in force, markers included: all of them, or at least those of some days."""
-        stored = self.table.read(days)
+        offers = newest.select("request_id", F.col("change_id").alias("offer"))
+        gives_way = present("offer") & ~holds(F.col("change_id") >= F.col("offer"))
+        with looked_up_once(self.table.read(), offers, "request_id") as stored:
+            stored = stored.withColumn("gives_way", gives_way)
+            matches = materialize(
+                stored.where(present("offer"))
+                .withColumn("timestamp", utc_hour())
+                .select("request_id", "timestamp", "is_deleted", "changed_in", "gives_way")
+                .distinct()
+            )
+            arriving = materialize(_not_stale(newest, matches, self.table.version() + 1))
+            moving = arriving.unionByName(matches.where("gives_way"), allowMissingColumns=True)
+            days = self.table.partitions_of(moving)
+            if not days:
+                return
+            note = {"hours": list(_slots(moving.where("NOT is_deleted"), HOUR)), "days": days}
+            kept = stored.where(~gives_way & in_slots("timestamp", _slots(moving, DAY), DAY))
+            rows = kept.select(*arriving.columns).union(arriving)
+            self.table.commit(rows, replacing=days, note=note)
+
+    def _changed_ids(self) -> DataFrame:
+        return self.table.read().select("request_id", "changed_in")
+
+    @contextmanager
+    def _valid_originals(self, columns: list[str]) -> Iterator[DataFrame]:
+        """The valid rows beneath the table, if any, with ``changed_in`` where they are hidden."""
         if self.beneath is None:
-            return stored
-        return stored.unionByName(_as_originals(_without_ids(self.beneath, self.table.read())))
+            yield self.table.read([])
+        elif not self.table.version():
+            yield _as_originals(self.beneath.where(is_valid()))
+        else:
+            narrow = self.beneath.where(is_valid()).select("request_id", *columns)
+            with looked_up_once(narrow, self._changed_ids(), "request_id") as originals:
+                yield originals
 
 
 def _as_originals(requests: DataFrame) -> DataFrame:
-    return requests.withColumns({"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)})
+    never = F.lit(None).cast("long")
+    return requests.withColumns(
+        {"change_id": never, "is_deleted": F.lit(False), "changed_in": never}
+    )
 
 
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.where("NOT is_deleted").select(*REQUEST_COLUMNS)
 
 
-def _without_ids(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(others.select("request_id")), "request_id", "left_anti")
+def _slots(rows: DataFrame, width: timedelta) -> set[int | None]:
+    return {slot for (slot,) in rows.select(slot_number("timestamp", width)).distinct().collect()}
+
+
+def _not_stale(newest: DataFrame, matches: DataFrame, version: int) -> DataFrame:
+    """The changes that no stored row outranks, as rows of the table."""
+    earlier = matches.groupBy("request_id").agg(
+        F.bool_and("gives_way").alias("is_due"), F.min("changed_in").alias("changed_in")
+    )
+    joined = newest.join(earlier, "request_id", "left")
+    return joined.fillna({"is_due": True, "changed_in": version}).where("is_due").drop("is_due")
 
 
 def _newest_rows(changes: DataFrame) -> DataFrame:
@@ -130,19 +176,13 @@ class HourlyReport:
         shown, current = self.table.note().get("log_version"), self._log.table.version()
         if shown == current:
             return
-        rows = self._hourly(self._log.read()) if shown is None else self._changed_hours(shown)
-        self.table.upsert(rows, F.col("request_count").isNull(), note={"log_version": current})
-
-    def _changed_hours(self, shown: int) -> DataFrame:
-        """A row for each hour touched since a version, without figures if it is now empty."""
-        numbers, requests = self._log.changed_since(shown)
+        with self._log.valid_since(shown, _REPORTED) as (touched, requests):
+            rows = measure(requests, HOURLY_METRICS.keys, HOURLY_METRICS.measures)
+            if shown is not None:
+                rows = join_groups(self._listed(touched), rows, ["hour"], "left")
+            self.table.upsert(rows, F.col("request_count").isNull(), note={"log_version": current})
+
+    def _listed(self, numbers: set[int | None]) -> DataFrame:
+        """A row for each touched hour, so that one which is now empty can be removed."""
         listed = self._spark.range(1).select(F.explode(F.lit(list(numbers))).alias("number"))
-        hours = listed.select(start_of_slot(F.col("number"), HOUR).alias("hour"))
-        return join_groups(hours, self._hourly(requests), ["hour"], "left")
-
-    def _hourly(self, requests: DataFrame) -> DataFrame:
-        rows = requests.where(is_valid()).select(
-            utc_hour().alias("hour"), "latency_ms", "is_success", "relevance_score"
-        )
-        measures = named_measures(HOURLY_METRICS.measures)
-        return summarize(rows, HOURLY_METRICS.keys, measures, costly=self._log.beneath is not None)
+        return listed.select(start_of_slot(F.col("number"), HOUR).alias("hour"))

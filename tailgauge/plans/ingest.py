@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailgauge.functions.clock import utc_day
+from tailgauge.functions.clock import hour_label, utc_day
 from tailgauge.functions.validity import broken_rules
 from tailgauge.operators.joins import broadcast_if_small, join_groups
 from tailgauge.operators.lineage import cached
@@ -34,13 +34,15 @@ class LineStore:
     """Raw JSON lines loaded into a request table laid out by UTC day, beside a quarantine.
 
     The quarantine is one more partition of the same table. So a load parses its lines once,
-    writes once, and cannot store the good lines without the bad.
+    writes once, and cannot store the good lines without the bad. A store that takes many small
+    deliveries should be laid out ``by_hour``, as each is compared with the partitions it falls in.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, by_hour: bool = False):
         schema = f"line_id long, outcome string, {REQUEST.toDDL()}, payload string"
-        day = F.when(F.col("outcome") == LOADED, utc_day().cast("string"))
-        self.table = StoredTable(spark, location, schema, day.otherwise(QUARANTINE))
+        period = hour_label() if by_hour else utc_day().cast("string")
+        partition = F.when(F.col("outcome") == LOADED, period).otherwise(QUARANTINE)
+        self.table = StoredTable(spark, location, schema, partition, ["timestamp"] * by_hour)
 
     def load(self, lines: DataFrame) -> None:
         """Store each line whose ``line_id`` is not stored yet, so a rerun adds no rows."""
@@ -66,14 +68,14 @@ class LineStore:
             self.table.commit(rows, note=note)
 
     def _lookalikes(self, records: DataFrame) -> DataFrame:
-        """The stored records that may equal one of the given: those with its day and its hash.
+        """The stored records that may equal one of the given: those with its period and hash.
 
-        For a batch of ordinary size this is a scan of a few days, with no shuffle.
+        For a batch of ordinary size this is a scan of a few partitions, with no shuffle.
         """
         fingerprint = F.xxhash64(*REQUEST_COLUMNS)
         sought = broadcast_if_small(records.select(fingerprint.alias("sought")))
-        days = self.table.read(self.table.partitions_of(records))
-        return days.join(sought, fingerprint == F.col("sought"), "left_semi")
+        nearby = self.table.read(self.table.partitions_of(records))
+        return nearby.join(sought, fingerprint == F.col("sought"), "left_semi")
 
     def outcomes(self) -> DataFrame:
         """Every stored line with its outcome and whatever could be read of its request."""

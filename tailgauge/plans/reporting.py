@@ -18,11 +18,9 @@ DEFAULT_RECORDS = 1_000_000
 MIN_RECORDS = 1_000
 
 
-def publish_reports(
-    requests: DataFrame, output: str, exact: bool | None = None
-) -> dict[Report, DataFrame]:
+def publish_reports(requests: DataFrame, output: str) -> dict[Report, DataFrame]:
     """Validate a log, then publish its valid count, the seven reports and the dashboard extract."""
-    reports = build_reports(requests.where(is_valid()), exact=exact)
+    reports = build_reports(requests.where(is_valid()))
     tables = {report.name: rows for report, rows in reports.items()}
     tables[DASHBOARD] = dashboard_extract(reports)
     written = publish(requests.sparkSession, output, tables)

@@ -5,21 +5,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailgauge.functions.clock import HOUR, SECOND, micros, micros_between, utc_day
+from tailgauge.functions.clock import HOUR, SECOND, micros, micros_between, slot_number, utc_day
 from tailgauge.functions.measures import row_count
 from tailgauge.functions.text import log_field
+from tailgauge.operators.lineage import materialize
+from tailgauge.operators.mergeable import count, maximum, value_count
 from tailgauge.operators.runs import find_gaps
 from tailgauge.operators.summary import Percentile, summarize
 from tailgauge.sources.json_lines import MALFORMED, PAYLOAD_KEYS, parse_lines
 
 
-def arrival_lag(
-    lines: DataFrame, late_after: timedelta = HOUR, exact: bool | None = None
-) -> DataFrame:
+def arrival_lag(lines: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
     """How long lines take from request to receipt, per collector and day of receipt.
 
     Lags are in seconds, and negative where a service's clock runs ahead. Lines without a readable
-    time count in ``line_count`` only.
+    time count in ``line_count`` only. Parsing is costly, so the lags are stored for both scans.
     """
     lags = parse_lines(lines).select(
         "collector",
@@ -27,20 +27,32 @@ def arrival_lag(
         (micros_between("timestamp", "received_at") / micros(SECOND)).alias("lag"),
     )
     measures = {
-        "line_count": row_count(),
-        "timed_lines": F.count("lag"),
-        "early_lines": F.count_if(F.col("lag") < 0),
-        "late_lines": F.count_if(F.col("lag") > late_after.total_seconds()),
+        "line_count": count(),
+        "timed_lines": value_count("lag"),
+        "early_lines": count("early", F.col("lag") < 0),
+        "late_lines": count("late", F.col("lag") > late_after.total_seconds()),
         "p50_lag_s": Percentile("lag", 0.5),
         "p99_lag_s": Percentile("lag", 0.99),
-        "max_lag_s": F.max("lag"),
+        "max_lag_s": maximum("lag"),
     }
-    return summarize(lags, ["collector", "utc_day"], measures, exact, costly=True)
+    return summarize(materialize(lags), ["collector", "utc_day"], measures)
 
 
 def collector_stalls(lines: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
-    """The stretches in which a collector took no line, during which reports were incomplete."""
-    gaps = find_gaps(lines, ["collector"], "received_at", longer_than)
+    """The stretches in which a collector took no line, during which reports were incomplete.
+
+    Every collector is expected from the first receipt of any to the last. So one that starts late
+    or never returns has a stall that reaches to that end of the table.
+    """
+    edges = materialize(
+        lines.groupBy("collector", slot_number("received_at", longer_than))
+        .agg(F.array(F.min("received_at"), F.max("received_at")).alias("edges"))
+        .select("collector", F.explode("edges").alias("received_at"))
+    )
+    ends = edges.agg(F.array(F.min("received_at"), F.max("received_at"))).scalar()
+    bounds = edges.select("collector").distinct().withColumn("ends", ends)
+    instants = edges.union(bounds.select("collector", F.explode("ends")))
+    gaps = find_gaps(instants, ["collector"], "received_at", longer_than)
     return gaps.toDF("collector", "stalled_from", "stalled_until", "stalled_seconds")
 
 

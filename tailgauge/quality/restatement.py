@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tailgauge.functions.clock import utc_day
 from tailgauge.functions.measures import percentage
 from tailgauge.functions.validity import is_failure, is_valid, present
-from tailgauge.operators.joins import broadcast_if_small
+from tailgauge.operators.joins import look_up
 from tailgauge.operators.lineage import materialize
 
 
@@ -27,8 +27,8 @@ def correction_impact(requests: DataFrame, changes: DataFrame) -> DataFrame:
     only, which is why a change can also move a request into the reports or out of them.
     """
     newest = materialize(newest_changes(changes))
-    replaced = broadcast_if_small(newest.select("request_id", F.lit(False).alias("is_after")))
-    logged = requests.join(replaced, "request_id", "left").withColumn("is_before", F.lit(True))
+    replaced = newest.select("request_id", F.lit(False).alias("is_after"))
+    logged = look_up(requests, replaced, "request_id").withColumn("is_before", F.lit(True))
     rows = logged.unionByName(newest.where("NOT is_deleted"), allowMissingColumns=True)
     before, after = F.col("is_before"), F.col("is_after")
 

@@ -27,17 +27,17 @@ _LEADING_COLUMNS = ("report", "service_name", "endpoint", "region", "hour", "row
 
 
 def build_reports(
-    requests: DataFrame, reports: Sequence[Report] = BUNDLE, exact: bool | None = None
+    requests: DataFrame, reports: Sequence[Report] = BUNDLE
 ) -> dict[Report, DataFrame]:
-    """Compute reports now. Those with the same keys share one aggregation.
+    """Compute reports now, all from the same two scans.
 
-    The log is neither cached nor shuffled: scans read just the few columns that they need, and
-    only the results are kept.
+    The log is neither cached nor shuffled: the scans read just the few columns that are needed, and
+    only sums are kept.
     """
     groupings: dict[Keys, Measures] = defaultdict(dict)
     for report in reports:
         groupings[report.keys] |= named_measures(report.measures)
-    summaries = summarize_each(requests.withColumn("hour", utc_hour()), groupings, exact)
+    summaries = summarize_each(requests.withColumn("hour", utc_hour()), groupings)
     return {report: report.arrange(summaries[report.keys]) for report in reports}
 
 

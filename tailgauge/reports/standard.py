@@ -1,7 +1,7 @@
 """The standard reports: a few measures, defined once, crossed with a few groupings.
 
 Latencies and percentages are rounded half-up to 2 decimals and relevance to 4. Percentiles are
-observed values, never interpolated. A null key forms a group of its own.
+exact: observed values, never interpolated. A null key forms a group of its own.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,19 +11,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailgauge.functions.clock import utc_hour
-from tailgauge.functions.measures import (
-    failure_count,
-    failure_pct,
-    percentage,
-    round_half_up,
-    row_count,
+from tailgauge.functions.measures import percentage, round_half_up
+from tailgauge.functions.validity import is_failure
+from tailgauge.operators.mergeable import (
+    Mergeable,
+    count,
+    maximum,
+    mean,
+    minimum,
+    standard_deviation,
 )
 from tailgauge.operators.ranking import top_rows
 from tailgauge.operators.summary import Measures, Percentile, summarize
 
 
-def _status_class_count(hundred: int) -> Column:
-    return F.count_if(F.col("status_code").between(hundred, hundred + 99))
+def _failure_count() -> Mergeable:
+    return count("failures", is_failure())
+
+
+def _status_class_count(hundred: int) -> Mergeable:
+    return count(f"status_{hundred}", F.col("status_code").between(hundred, hundred + 99))
+
+
+def _percentage_of_rows(part: Mergeable) -> Mergeable:
+    return part.then(percentage, count()).then(F.round, 2)
 
 
 # The names under which the reports give their number of requests.
@@ -36,24 +47,24 @@ COUNT_COLUMNS = (
 )
 
 MEASURES = {
-    **dict.fromkeys(COUNT_COLUMNS, row_count),
-    "failed_requests": failure_count,
-    "failure_rate_pct": lambda: F.round(failure_pct(), 2),
+    **dict.fromkeys(COUNT_COLUMNS, count),
+    "failed_requests": _failure_count,
+    "failure_rate_pct": lambda: _percentage_of_rows(_failure_count()),
     "client_errors": lambda: _status_class_count(400),
     "server_errors": lambda: _status_class_count(500),
-    "client_error_pct": lambda: F.round(percentage(_status_class_count(400), row_count()), 2),
-    "server_error_pct": lambda: F.round(percentage(_status_class_count(500), row_count()), 2),
-    "mean_latency_ms": lambda: round_half_up(F.avg("latency_ms"), 2),
+    "client_error_pct": lambda: _percentage_of_rows(_status_class_count(400)),
+    "server_error_pct": lambda: _percentage_of_rows(_status_class_count(500)),
+    "mean_latency_ms": lambda: mean("latency_ms").then(round_half_up, 2),
     "p50_latency_ms": lambda: Percentile("latency_ms", 0.5, decimals=2),
     "p95_latency_ms": lambda: Percentile("latency_ms", 0.95, decimals=2),
     "p99_latency_ms": lambda: Percentile("latency_ms", 0.99, decimals=2),
-    "min_latency_ms": lambda: F.round(F.min("latency_ms"), 2),
-    "max_latency_ms": lambda: F.round(F.max("latency_ms"), 2),
-    "mean_relevance": lambda: round_half_up(F.avg("relevance_score"), 4),
+    "min_latency_ms": lambda: minimum("latency_ms").then(F.round, 2),
+    "max_latency_ms": lambda: maximum("latency_ms").then(F.round, 2),
+    "mean_relevance": lambda: mean("relevance_score").then(round_half_up, 4),
     "median_relevance": lambda: Percentile("relevance_score", 0.5, decimals=4),
-    "stddev_relevance": lambda: round_half_up(F.stddev_samp("relevance_score"), 4),
-    "min_relevance": lambda: F.round(F.min("relevance_score"), 4),
-    "max_relevance": lambda: F.round(F.max("relevance_score"), 4),
+    "stddev_relevance": lambda: standard_deviation("relevance_score").then(round_half_up, 4),
+    "min_relevance": lambda: minimum("relevance_score").then(F.round, 4),
+    "max_relevance": lambda: maximum("relevance_score").then(F.round, 4),
 }
 
 
@@ -62,13 +73,11 @@ def named_measures(names: Iterable[str]) -> Measures:
     return {name: MEASURES[name]() for name in names}
 
 
-def measure(
-    requests: DataFrame, keys: Sequence[str], names: Sequence[str], exact: bool | None = None
-) -> DataFrame:
+def measure(requests: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """The named ``MEASURES`` per group. Keys are columns, or ``hour`` for the UTC clock hour."""
     if "hour" in keys:
         requests = requests.withColumn("hour", utc_hour())
-    return summarize(requests, keys, named_measures(names), exact)
+    return summarize(requests, keys, named_measures(names))
 
 
 @dataclass(frozen=True)
@@ -98,9 +107,9 @@ class Report:
         rows = summary.select(*self.keys, *self.measures)
         return rows.orderBy(*self.order()) if self.keys else rows
 
-    def of(self, requests: DataFrame, exact: bool | None = None) -> DataFrame:
+    def of(self, requests: DataFrame) -> DataFrame:
         """The whole report on some requests."""
-        return self.arrange(measure(requests, self.keys, self.measures, exact))
+        return self.arrange(measure(requests, self.keys, self.measures))
 
     def leaders(self, requests: DataFrame, limit: int) -> DataFrame:
         """The report's first rows, numbered in ``place``."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tailgauge.schema import TABLES
 from tailgauge.sources.files import scratch_folder
-from tailgauge.sources.tables import read_table, table_path
+from tailgauge.sources.tables import read_as, read_table, table_path
 
 FILES_PER_BATCH = 10_000
 
@@ -24,19 +24,20 @@ def watch_folder(
     return reader.parquet(location)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """Stream every row of a recorded table, in at least ``batches`` batches if it has the rows.
+def replay_table(
+    spark: SparkSession, data_dir: str, table: str, *, copy: bool, batches: int = 3
+) -> DataFrame:
+    """Stream every row of a recorded table, in ``batches`` batches or more if it has the files.
 
-    Files are the unit of a batch. A table with enough of them is streamed where it lies; only
-    one with fewer is first copied into smaller files.
+    Files are the unit of a batch. With ``copy``, the rows are first written to enough small files
+    in a scratch folder; without, the table is streamed where it lies.
     """
     rows, location = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(rows.inputFiles())
-    if files < max(batches, 2):
+    if copy:
         location = f"{scratch_folder(spark, 'replay')}/{table}"
         rows_per_file = min(ceil(rows.count() / batches), _ROWS_PER_FILE)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
-        files = len(spark.read.schema(rows.schema).parquet(location).inputFiles())
+    files = len(read_as(spark, location, table).inputFiles())
     return watch_folder(spark, location, table, min(max(files // batches, 1), FILES_PER_BATCH))
 
 

@@ -27,7 +27,10 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredTable:
-    """A partitioned Parquet table whose every change is all or nothing."""
+    """A partitioned Parquet table whose every change is all or nothing.
+
+    With ``sorted_by``, a write is gathered into few files per partition, sorted by those columns.
+    """
 
     def __init__(
         self,
@@ -35,11 +38,13 @@ class StoredTable:
         location: str,
         schema: StructType | str,
         partition: Column | None = None,
+        sorted_by: Sequence[str] = (),
     ):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark = spark
         self._folder = Folder(spark, location)
         self._partition = F.lit("all") if partition is None else partition
+        self._sorted_by = sorted_by
         self._version = 0
 
     def version(self) -> int:
@@ -94,12 +99,11 @@ class StoredTable:
         ``note`` is saved with the commit, so a job can tell after a restart how far it had come.
         """
         version, write_id = self.version(), uuid4().hex
-        (
-            rows.select(*self.schema.names, self._partition.alias("part"))
-            .withColumn("write", F.lit(write_id))
-            .write.partitionBy("part", "write")
-            .parquet(self._folder.location, mode="append")
-        )
+        rows = rows.select(*self.schema.names, self._partition.alias("part"))
+        if self._sorted_by:
+            rows = rows.hint("rebalance", "part").sortWithinPartitions("part", *self._sorted_by)
+        writer = rows.withColumn("write", F.lit(write_id)).write.partitionBy("part", "write")
+        writer.parquet(self._folder.location, mode="append")
         writes = self._commit(version)["writes"]
         for name in replacing:
             writes.pop(name, None)

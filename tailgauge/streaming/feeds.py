@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tailgauge.functions.clock import MINUTE, micros, micros_between, shifted, slot_number, utc_day
+from tailgauge.functions.clock import (
+    MINUTE,
+    hour_label,
+    micros,
+    micros_between,
+    shifted,
+    slot_number,
+)
 from tailgauge.functions.validity import has_usable_latency, is_valid, present
 from tailgauge.operators.joins import broadcast_if_small
 from tailgauge.operators.lineage import cached
@@ -14,7 +21,7 @@ from tailgauge.plans.ingest import LineStore
 from tailgauge.reliability.targets import latency_breaches
 from tailgauge.sources.mapping import proxy_mapping, proxy_start
 from tailgauge.sources.stored import StoredTable
-from tailgauge.streaming.live import LiveTable, batch_note, lacks_batch
+from tailgauge.streaming.live import Batch, LiveTable
 
 # Joining on a slot of time as well keeps a much-used id from meeting all its other uses.
 _MATCH = ["request_id", "slot"]
@@ -28,14 +35,14 @@ class LineFeed(LiveTable):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.store = LineStore(spark, f"{location}/lines")
+        self.store = LineStore(spark, f"{location}/lines", by_hour=True)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self._store)
+        return self.each_batch(lines, self._store)
 
-    def _store(self, lines: DataFrame, batch_id: int) -> None:
-        if lacks_batch(self.store.table, batch_id):
-            self.store.load_distinct(lines, batch_note(batch_id))
+    def _store(self, lines: DataFrame, batch: Batch) -> None:
+        if batch.is_due(self.store.table):
+            self.store.load_distinct(lines, batch.note())
 
     def read(self) -> DataFrame:
         return self.store.requests()
@@ -70,7 +77,7 @@ class ProxyOverhead(LiveTable):
 
     The two match if they have the same id and began at most ``tolerance`` apart. Either may
     arrive any time after the other, so a stream-stream join would keep both logs in its state for
-    ever. Here they go to a table laid out by day, of which a batch reads only the days it needs.
+    ever. Here they go to a table laid out by hour, of which a batch reads only the hours it needs.
     """
 
     def __init__(self, spark: SparkSession, location: str, tolerance: timedelta = MINUTE):
@@ -86,7 +93,8 @@ class ProxyOverhead(LiveTable):
             f"{location}/calls",
             "entry_id long, request_id string, timestamp timestamp, latency_ms double, "
             "service_name string",
-            utc_day(),
+            hour_label(),
+            sorted_by=["timestamp"],
         )
         self._tolerance = tolerance
 
@@ -103,15 +111,15 @@ class ProxyOverhead(LiveTable):
         )
         calls = entries.unionByName(logged, allowMissingColumns=True)
         usable = calls.where(present("request_id", "timestamp", "latency_ms"))
-        return usable.writeStream.foreachBatch(self._store)
+        return self.each_batch(usable, self._store)
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
+    def _store(self, calls: DataFrame, batch: Batch) -> None:
         # Pairs come first: until they are committed, the stored calls are those of earlier batches.
-        with cached(batch) as new:
-            if lacks_batch(self.pairs, batch_id):
-                self.pairs.commit(self._new_pairs(new), note=batch_note(batch_id))
-            if lacks_batch(self.calls, batch_id):
-                self.calls.commit(new, note=batch_note(batch_id))
+        with cached(calls) as new:
+            if batch.is_due(self.pairs):
+                self.pairs.commit(self._new_pairs(new), note=batch.note())
+            if batch.is_due(self.calls):
+                self.calls.commit(new, note=batch.note())
 
     def _new_pairs(self, new: DataFrame) -> DataFrame:
         """The pairs with a new side. Stored calls are shuffled only for a very large batch."""

@@ -8,8 +8,8 @@ from tailgauge.functions.measures import row_count, sums
 from tailgauge.functions.validity import holds, is_failure, present
 from tailgauge.operators.joins import broadcast_if_small, join_groups
 from tailgauge.operators.lineage import cached
-from tailgauge.sources.stored import KeyedTable, StoredTable
-from tailgauge.streaming.live import LiveTable, batch_note, lacks_batch
+from tailgauge.sources.stored import StoredTable
+from tailgauge.streaming.live import Batch, LiveTable
 
 _ENDPOINT = ["service_name", "endpoint"]
 
@@ -20,42 +20,51 @@ class EndpointHealth(LiveTable):
     A late success clears only the failures up to its own time, so the times of the uncleared ones
     must be remembered. An endpoint that is down can pile up any number of them. They are
     therefore rows of the table ``open_failures``, counted per instant, and not one key's state.
+
+    Both tables are divided into ``buckets`` by a hash of the endpoint, and a batch reads and
+    rewrites only those of its own endpoints. The number is fixed by a location's first batch.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = 16):
         super().__init__(spark, location)
-        self.status = KeyedTable(
+        self._buckets = buckets
+        bucket = F.pmod(F.xxhash64(*_ENDPOINT), buckets)
+        self.status = StoredTable(
             spark,
             f"{location}/status",
             "service_name string, endpoint string, request_count long, last_seen_at timestamp, "
             "last_success_at timestamp, failures_since long, failing_since timestamp",
-            _ENDPOINT,
+            bucket,
+            sorted_by=_ENDPOINT,
         )
         self.open_failures = StoredTable(
             spark,
             f"{location}/open_failures",
             "service_name string, endpoint string, failed_at timestamp, failures long",
+            bucket,
+            sorted_by=_ENDPOINT,
         )
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
+        if (stored := self.status.note().get("buckets", self._buckets)) != self._buckets:
+            raise ValueError(f"{self.location} has {stored} buckets, not {self._buckets}")
         calls = requests.where(present(*_ENDPOINT, "timestamp"))
         needed = calls.select(*_ENDPOINT, "timestamp", "is_success")
-        return needed.writeStream.foreachBatch(self._store)
+        return self.each_batch(needed, self._store)
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
+    def _store(self, calls: DataFrame, batch: Batch) -> None:
         # The status is committed last, so until then the totals can be worked out again.
-        if not lacks_batch(self.status, batch_id):
+        if not batch.is_due(self.status):
             return
-        with cached(self._new_totals(batch)) as totals:
-            if lacks_batch(self.open_failures, batch_id):
-                self.open_failures.commit(
-                    self._still_open(batch, totals),
-                    replacing=self.open_failures.partitions(),
-                    note=batch_note(batch_id),
-                )
-            self.status.upsert(self._with_open_failures(totals), note=batch_note(batch_id))
+        touched, note = self.status.partitions_of(calls), batch.note() | {"buckets": self._buckets}
+        with cached(self._new_totals(calls, touched)) as totals:
+            if batch.is_due(self.open_failures):
+                self.open_failures.commit(self._still_open(calls, totals, touched), touched, note)
+            others = self.status.read(touched).join(totals, _ENDPOINT, "left_anti")
+            rows = others.unionByName(self._with_open_failures(totals, touched))
+            self.status.commit(rows, touched, note)
 
-    def _new_totals(self, batch: DataFrame) -> DataFrame:
+    def _new_totals(self, batch: DataFrame, touched: list[str]) -> DataFrame:
         """The count and latest times of each endpoint in a batch, earlier batches included."""
         timestamp = F.col("timestamp")
         arrivals = batch.groupBy(*_ENDPOINT).agg(
@@ -63,28 +72,29 @@ class EndpointHealth(LiveTable):
             F.max(timestamp).alias("seen_at"),
             F.max(F.when(F.col("is_success"), timestamp)).alias("success_at"),
         )
-        return arrivals.join(self.status.read(), _ENDPOINT, "left").select(
+        return arrivals.join(self.status.read(touched), _ENDPOINT, "left").select(
             *_ENDPOINT,
             (F.col("arrived") + F.zeroifnull("request_count")).alias("request_count"),
             F.greatest("seen_at", "last_seen_at").alias("last_seen_at"),
             F.greatest("success_at", "last_success_at").alias("last_success_at"),
         )
 
-    def _still_open(self, batch: DataFrame, totals: DataFrame) -> DataFrame:
+    def _still_open(self, batch: DataFrame, totals: DataFrame, touched: list[str]) -> DataFrame:
         """The stored and the new failures that no success has followed."""
         successes = broadcast_if_small(totals.select(*_ENDPOINT, "last_success_at"))
         new = batch.where(is_failure()).select(
             *_ENDPOINT, F.col("timestamp").alias("failed_at"), F.lit(1).alias("failures")
         )
+        failures = new.unionByName(self.open_failures.read(touched))
         return (
-            join_groups(new.unionByName(self.open_failures.read()), successes, _ENDPOINT, "left")
+            join_groups(failures, successes, _ENDPOINT, "left")
             .where(~holds(F.col("failed_at") <= F.col("last_success_at")))
             .groupBy(*_ENDPOINT, "failed_at")
             .agg(*sums("failures"))
         )
 
-    def _with_open_failures(self, totals: DataFrame) -> DataFrame:
-        failing = self.open_failures.read().groupBy(*_ENDPOINT).agg(
+    def _with_open_failures(self, totals: DataFrame, touched: list[str]) -> DataFrame:
+        failing = self.open_failures.read(touched).groupBy(*_ENDPOINT).agg(
             F.sum("failures").alias("failures_since"), F.min("failed_at").alias("failing_since")
         )
         return totals.join(failing, _ENDPOINT, "left").fillna({"failures_since": 0})

@@ -1,27 +1,62 @@
 """What all live tables have in common: a location, a checkpoint, and batches applied once."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tailgauge.sources.files import Folder
 from tailgauge.sources.stored import KeyedTable, StoredTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STREAM_DESCRIPTION = "checkpoint/metadata"
+
+
+class ForeignCheckpointError(RuntimeError):
+    """A stream would number its batches afresh on tables that another stream has filled."""
+
+    def __init__(self, location: str):
+        super().__init__(
+            f"the tables in {location} were written under another checkpoint; "
+            "restore that checkpoint, or start in a new location"
+        )
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One numbered batch of the stream that keeps a location."""
+
+    location: str
+    stream_id: str
+    number: int
+
+    def note(self) -> dict[str, str | int]:
+        """The note with which the batch is committed to a table."""
+        return {"stream_id": self.stream_id, "batch_id": self.number}
+
+    def claim(self, table: StoredTable | KeyedTable) -> None:
+        """Refuse a table whose batches came from another stream."""
+        if table.note().get("stream_id", self.stream_id) != self.stream_id:
+            raise ForeignCheckpointError(self.location)
+
+    def is_due(self, table: StoredTable | KeyedTable) -> bool:
+        """Whether a table still lacks the batch. After a stop, Spark delivers the last again."""
+        self.claim(table)
+        return table.note().get("batch_id", -1) < self.number
 
 
 class LiveTable(ABC):
     """A result that follows one or more streams.
 
     Its tables and its checkpoint lie under one location. Started again on that location, it goes
-    on where it stopped, without losing or doubling rows.
+    on where it stopped, without losing or doubling rows. If the checkpoint is gone or has been
+    swapped, it refuses to go on.
     """
 
-    # Set by jobs whose state has few keys. Every partition of it writes files in every batch.
-    state_partitions: int | None = None
-
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location)
@@ -34,12 +69,32 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as it stands. It may be read while the job runs."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often, as in "1 minute"; without that, stop when caught up."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch ``every`` so often, as in "1 minute"; without that, stop when caught up.
+
+        Every partition of a job's state writes files in every batch, so a job with few keys may
+        want fewer ``state_partitions`` than the session has. Only a first start can choose them.
+        """
+        folder = Folder(self.spark, self.location)
+        if not folder.has(_STREAM_DESCRIPTION) and folder.glob("*/_{commits,spark_metadata}"):
+            raise ForeignCheckpointError(self.location)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).trigger(**trigger)
-        with _shuffle_partitions_at_most(streams[0].sparkSession, self.state_partitions):
-            return writer.start(checkpointLocation=f"{self.location}/checkpoint")
+        with _shuffle_partitions(streams[0].sparkSession, state_partitions):
+            return writer.start(checkpointLocation=folder.path("checkpoint"))
+
+    def each_batch(
+        self, rows: DataFrame, store: Callable[[DataFrame, Batch], None]
+    ) -> DataStreamWriter:
+        """A job that hands the rows of each batch to ``store``."""
+
+        def run(batch_rows: DataFrame, number: int) -> None:
+            description = Folder(self.spark, self.location).read_text(_STREAM_DESCRIPTION)
+            store(batch_rows, Batch(self.location, json.loads(description)["id"], number))
+
+        return rows.writeStream.foreachBatch(run)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that the streams hold by now, and return the result."""
@@ -48,24 +103,14 @@ class LiveTable(ABC):
 
 
 @contextmanager
-def _shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """Lower the setting while a stream starts, which is when the stream takes its own copy."""
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    if limit is None or int(usual) <= limit:
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Hold the setting while a stream starts, which is when the stream takes its own copy."""
+    if count is None:
         yield
         return
-    spark.conf.set(_SHUFFLE_PARTITIONS, limit)
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
     try:
         yield
     finally:
         spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
-
-def batch_note(batch_id: int) -> dict[str, int]:
-    """The note with which a batch is committed to a table."""
-    return {"batch_id": batch_id}
-
-
-def lacks_batch(table: StoredTable | KeyedTable, batch_id: int) -> bool:
-    """Whether a batch is still to be applied. After a stop, Spark delivers the last one again."""
-    return table.note().get("batch_id", -1) < batch_id

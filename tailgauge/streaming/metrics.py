@@ -6,35 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tailgauge.functions.clock import HOUR, micros, micros_between, utc_hour
+from tailgauge.functions.clock import HOUR, micros, micros_between, utc_day, utc_hour
 from tailgauge.functions.measures import sums, traffic_counts
 from tailgauge.functions.validity import is_failure, is_valid, present
 from tailgauge.operators.lineage import cached
+from tailgauge.operators.mergeable import merged, of_rows
+from tailgauge.operators.summary import Percentile, parts_of, values_of
 from tailgauge.reliability.outages import fails_heavily
-from tailgauge.reports.standard import HOURLY_METRICS, HOURLY_METRICS_SCHEMA, measure
-from tailgauge.schema import REQUEST_LINE
+from tailgauge.reports.standard import HOURLY_METRICS, named_measures
+from tailgauge.schema import REQUEST, REQUEST_LINE
 from tailgauge.sources.json_lines import parse_lines
 from tailgauge.sources.stored import KeyedTable, StoredTable
-from tailgauge.streaming.live import LiveTable, batch_note, lacks_batch
+from tailgauge.streaming.live import Batch, LiveTable
 
 
 class LiveHourlyMetrics(LiveTable):
-    """The hourly report on a stream of requests. A late row updates its own hour."""
+    """The hourly report on a stream of requests. A late row updates its own hour.
 
-    state_partitions = 16
+    Beside its figures, each stored hour keeps the sums and the latency sketch that later batches
+    are merged into. Live traffic falls in one hour, so the scan tasks' sketches are merged in two
+    steps: first in up to ``lanes`` tasks, and then in one.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, lanes: int = 100):
         super().__init__(spark, location)
-        self.report = KeyedTable(spark, f"{location}/report", HOURLY_METRICS_SCHEMA, ["hour"])
+        self._lanes = lanes
+        self._measures = {
+            name: measure.sketched() if isinstance(measure, Percentile) else measure
+            for name, measure in named_measures(HOURLY_METRICS.measures).items()
+        }
+        schema = self._by_hour(self._by_lane(spark.createDataFrame([], REQUEST))).schema
+        self.report = StoredTable(spark, f"{location}/report", schema, utc_day("hour"))
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
         usable = requests.where(is_valid() & present("timestamp"))
-        hours = measure(usable, HOURLY_METRICS.keys, HOURLY_METRICS.measures)
-        return hours.writeStream.outputMode("update").foreachBatch(self._store)
+        needed = usable.select("timestamp", "latency_ms", "is_success", "relevance_score")
+        return self.each_batch(needed, self._store)
+
+    def _store(self, requests: DataFrame, batch: Batch) -> None:
+        if batch.is_due(self.report):
+            with cached(self._by_lane(requests)) as new:
+                days = self.report.partitions_of(new)
+                hours = self._by_hour(new.union(self.report.read(days).select(*new.columns)))
+                self.report.commit(hours, replacing=days, note=batch.note())
 
-    def _store(self, changed_hours: DataFrame, batch_id: int) -> None:
-        # The rows are running totals, so a batch that comes twice does no harm.
-        self.report.upsert(changed_hours, note=batch_note(batch_id))
+    def _by_lane(self, requests: DataFrame) -> DataFrame:
+        lane = F.spark_partition_id() % self._lanes
+        placed = requests.withColumns({"hour": utc_hour(), "lane": lane})
+        return placed.groupBy("hour", "lane").agg(*of_rows(parts_of(self._measures))).drop("lane")
+
+    def _by_hour(self, pieces: DataFrame) -> DataFrame:
+        hours = pieces.groupBy("hour").agg(*merged(parts_of(self._measures)))
+        return hours.select("*", *values_of(self._measures))
 
     def read(self) -> DataFrame:
         return HOURLY_METRICS.arrange(self.report.read())
@@ -46,8 +69,6 @@ class FailureAlerts(LiveTable):
     An alert is raised and updated as rows arrive, and withdrawn if later rows disprove it.
     """
 
-    state_partitions = 16
-
     def __init__(
         self,
         spark: SparkSession,
@@ -75,12 +96,15 @@ class FailureAlerts(LiveTable):
             .agg(*traffic_counts())
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
-        return windows.writeStream.outputMode("update").foreachBatch(self._store)
+        return self.each_batch(windows, self._store).outputMode("update")
 
-    def _store(self, changed_windows: DataFrame, batch_id: int) -> None:
+    def _store(self, changed_windows: DataFrame, batch: Batch) -> None:
+        # Even a batch that is stored already must be read through, for Spark to save its state.
+        # Its rows are running totals, so storing them again does no harm.
+        batch.claim(self.alerts)
         # Failures only add up, so a window with too few has never had an alert to withdraw.
         candidates = changed_windows.where(F.col("failed_requests") >= self._min_failures)
-        self.alerts.upsert(candidates, remove_if=~self._is_alert, note=batch_note(batch_id))
+        self.alerts.upsert(candidates, remove_if=~self._is_alert, note=batch.note())
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -112,14 +136,14 @@ class ClosedHours(LiveTable):
             .withColumn("payload", F.when(F.col("is_late"), F.col("payload")))
             .select(*REQUEST_LINE.names, "hour", "is_late", "is_success")
         )
-        return judged.writeStream.foreachBatch(self._store)
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as lines:
-            if lacks_batch(self.late_lines, batch_id):
-                self.late_lines.commit(lines.where("is_late"), note=batch_note(batch_id))
-            if lacks_batch(self.counts, batch_id):
-                self.counts.upsert(self._new_totals(lines), note=batch_note(batch_id))
+        return self.each_batch(judged, self._store)
+
+    def _store(self, judged: DataFrame, batch: Batch) -> None:
+        with cached(judged) as lines:
+            if batch.is_due(self.late_lines):
+                self.late_lines.commit(lines.where("is_late"), note=batch.note())
+            if batch.is_due(self.counts):
+                self.counts.upsert(self._new_totals(lines), note=batch.note())
 
     def _new_totals(self, lines: DataFrame) -> DataFrame:
         is_late = F.col("is_late")

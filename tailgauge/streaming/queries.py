@@ -1,6 +1,7 @@
 """The live tables after a folder of recorded tables has been streamed through them.
 
-Each works in a new scratch folder, and returns its table once it has caught up.
+Each works in a new scratch folder, and returns its table once it has caught up. A recording may be
+a single file, so it is copied into smaller ones to make several batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,46 +14,50 @@ from tailgauge.streaming.health import EndpointHealth
 from tailgauge.streaming.metrics import ClosedHours, FailureAlerts, LiveHourlyMetrics
 
 
+def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return replay_table(spark, data_dir, table, copy=True)
+
+
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid requests among streamed JSON lines, with redelivered records stored once."""
     feed = LineFeed(spark, scratch_folder(spark, "line-feed"))
-    return feed.catch_up(replay_table(spark, data_dir, "request_lines"))
+    return feed.catch_up(_replay(spark, data_dir, "request_lines"))
 
 
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly volume, latency, failures and relevance, kept live."""
     metrics = LiveHourlyMetrics(spark, scratch_folder(spark, "live-hours"))
-    return metrics.catch_up(replay_table(spark, data_dir, "requests"))
+    return metrics.catch_up(_replay(spark, data_dir, "requests"))
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts for services whose failure rate over a sliding hour is high."""
     alerts = FailureAlerts(spark, scratch_folder(spark, "alerts"))
-    return alerts.catch_up(replay_table(spark, data_dir, "requests"))
+    return alerts.catch_up(_replay(spark, data_dir, "requests"))
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts that become final two hours after the hour, and the lines that came later."""
     hours = ClosedHours(spark, scratch_folder(spark, "closed-hours"))
-    return hours.catch_up(replay_table(spark, data_dir, "request_lines"))
+    return hours.catch_up(_replay(spark, data_dir, "request_lines"))
 
 
 def stream_endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each endpoint was last seen and last worked, and how often it has failed since."""
     health = EndpointHealth(spark, scratch_folder(spark, "health"))
-    return health.catch_up(replay_table(spark, data_dir, "requests"))
+    return health.catch_up(_replay(spark, data_dir, "requests"))
 
 
 def stream_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed request that exceeded its service's latency limit."""
     targets = read_table(spark, data_dir, "service_targets")
     feed = BreachFeed(spark, scratch_folder(spark, "breaches"), targets)
-    return feed.catch_up(replay_table(spark, data_dir, "requests"))
+    return feed.catch_up(_replay(spark, data_dir, "requests"))
 
 
 def stream_proxy_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that each call spent outside its service, from the two live logs."""
     overhead = ProxyOverhead(spark, scratch_folder(spark, "overhead"))
     return overhead.catch_up(
-        replay_table(spark, data_dir, "proxy_log"), replay_table(spark, data_dir, "requests")
+        _replay(spark, data_dir, "proxy_log"), _replay(spark, data_dir, "requests")
     )

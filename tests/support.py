@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from io import StringIO
 from itertools import count
@@ -95,6 +96,33 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@dataclass
+class Work:
+    """The rows that a block's jobs read from files or caches, and wrote to shuffles."""
+
+    read: int = 0
+    shuffled: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """Count the work of all Spark stages that run within a block."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+
+    def newest_stage() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first = newest_stage() + 1
+    yield work
+    for number in range(first, newest_stage()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            work.read += stage.inputRecords()
+            work.shuffled += stage.shuffleWriteRecords()
+
+
 def stored_rows(data_dir: str, table: str) -> Rows:
     """The rows of one of the tables in a folder."""
     return _plain(pq.read_table(f"{data_dir}/{table}.parquet"))

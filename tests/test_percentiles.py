@@ -1,7 +1,5 @@
 """Percentiles and other estimates, held against sorting and counting in Python."""
 
-import re
-from bisect import bisect_left, bisect_right
 from collections import Counter
 from fractions import Fraction
 from math import ceil
@@ -11,16 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailgauge.catalog import ESTIMATES, named_queries, sql_definition
-from tailgauge.operators import summary
+from tailgauge.operators.mergeable import count, merged, of_rows
 from tailgauge.operators.quantiles import exact_quantiles
-from tailgauge.operators.summary import Percentile, summarize
+from tailgauge.operators.summary import Percentile, parts_of, summarize_each, values_of
 from tailgauge.sources.tables import read_valid_requests
 from tailgauge.users.load import heavy_users
 from tests.support import (
     assert_same_rows,
     frame,
     grouped,
-    plan_of,
     request,
     rows_of,
     sql_rows,
@@ -56,63 +53,50 @@ def test_exact_quantiles_hold_for_any_distribution(spark):
     }
 
 
-@pytest.mark.parametrize("partitions", [1, 7, 64])
-def test_sketches_stay_within_one_rank_in_ten_thousand(spark, large_tables, partitions):
+@pytest.mark.parametrize("partitions", [1, 64])
+def test_every_grouping_has_the_ranks_of_its_sorted_values(spark, large_tables, partitions):
     requests = read_valid_requests(spark, large_tables).repartition(partitions)
-    measures = {name: Percentile("latency_ms", p) for name, p in FRACTIONS.items()}
-    groups = grouped(valid_rows(large_tables), "is_success")
-
-    for row in rows_of(summarize(requests, ["is_success"], measures, exact=False)):
-        values = sorted(member["latency_ms"] for member in groups[row["is_success"]])
-        slack = ceil(len(values) / 10_000)
-        for name, p in FRACTIONS.items():
-            first, last = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
-            assert first <= last
-            assert first - slack <= rank(p, len(values)) <= last + slack
-
-
-def test_sketches_for_streams_stay_small_and_accurate_through_many_merges(spark):
-    count = 4_000_000
-    shuffled = spark.range(count, numPartitions=100).select(
-        (F.col("id") * 2_654_435_761 % count + 1).alias("rank")
+    latency = {name: Percentile("latency_ms", p) for name, p in FRACTIONS.items()}
+    relevance = {"median": Percentile("relevance_score", 0.5)}
+    groupings = {("is_success",): latency | relevance, ("region",): relevance, (): latency}
+    rows = valid_rows(large_tables)
+
+    for keys, summary in summarize_each(requests, groupings).items():
+        expected = []
+        for name, members in (grouped(rows, *keys) if keys else {None: rows}).items():
+            picks = {
+                measure: sorted(r[p.column] for r in members)[rank(p.fraction, len(members)) - 1]
+                for measure, p in groupings[keys].items()
+            }
+            expected.append(dict.fromkeys(keys, name) | picks)
+        assert_same_rows(rows_of(summary), expected)
+
+
+def test_a_key_of_one_grouping_may_be_measured_in_another(spark):
+    log = frame(spark, [request(status_code=code, latency_ms=None) for code in (200, 200, 404)])
+    is_ok = F.col("status_code") == 200
+    measures = {"ok": count("ok", is_ok), "p50": Percentile("latency_ms", 0.5)}
+
+    found = summarize_each(log, {("region",): measures, ("status_code",): {"rows": count()}})
+
+    assert [sorted(tuples_of(rows)) for rows in found.values()] == [
+        [("north", 2, None)],
+        [(200, 2), (404, 1)],
+    ]
+
+
+def test_sketches_for_streams_stay_accurate_through_many_merges(spark):
+    size = 4_000_000
+    shuffled = spark.range(size, numPartitions=100).select(
+        (F.col("id") * 2_654_435_761 % size + 1).alias("rank"), F.spark_partition_id().alias("task")
     )
     fractions = [share / 100 for share in range(5, 100, 5)]
+    measures = {str(n): Percentile("rank", p).sketched() for n, p in enumerate(fractions)}
 
-    [found] = shuffled.agg(*(Percentile("rank", p).from_kll() for p in fractions)).collect()
+    lanes = shuffled.groupBy(F.col("task") % 10).agg(*of_rows(parts_of(measures)))
+    [found] = lanes.agg(*merged(parts_of(measures))).select(*values_of(measures)).collect()
 
-    assert list(found) == pytest.approx([rank(p, count) for p in fractions], abs=count / 10_000)
-
-
-def test_only_a_few_tasks_sketch_an_input_of_many_partitions(spark):
-    rows = spark.range(1000, numPartitions=500)
-
-    sketched = summarize(rows, [], {"median": Percentile("id", 0.5)})
-
-    assert re.search(r"Coalesce\n.*\nArguments: 16\n", plan_of(sketched))
-    assert tuples_of(sketched) == [(499,)]
-
-
-def test_large_inputs_are_summarised_without_sketches(spark, small_tables, monkeypatch):
-    requests = read_valid_requests(spark, small_tables)
-    measures = {"p95": Percentile("latency_ms", 0.95), "rows": F.count("*")}
-
-    sketched = summarize(requests, ["region"], measures)
-    monkeypatch.setattr(summary, "SKETCH_INPUT_LIMIT_BYTES", 1000)
-    counted = summarize(requests, ["region"], measures)
-
-    assert "percentile_approx" in plan_of(sketched)
-    assert "percentile_approx" not in plan_of(counted)
-    assert_same_rows(rows_of(counted), rows_of(sketched))
-
-
-@pytest.mark.parametrize("name", ["arrival_lag", "daily_report_backfill", "hourly_metrics_refresh"])
-def test_queries_hold_on_the_path_that_large_inputs_take(spark, awkward_tables, monkeypatch, name):
-    monkeypatch.setattr(summary, "SKETCH_INPUT_LIMIT_BYTES", 0)
-    query = named_queries()[name]
-
-    assert_same_rows(
-        rows_of(query(spark, awkward_tables)), sql_rows(awkward_tables, sql_definition(query))
-    )
+    assert list(found) == pytest.approx([rank(p, size) for p in fractions], abs=size / 10_000)
 
 
 @pytest.mark.parametrize(

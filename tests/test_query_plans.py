@@ -6,20 +6,31 @@ import pytest
 
 from tailgauge.catalog import named_queries, sql_definition
 from tailgauge.operators import joins
-from tests.support import after, assert_same_rows, plan_of, request, rows_of, sql_rows, write_file
+from tailgauge.quality import delivery
+from tests.support import (
+    after,
+    assert_same_rows,
+    measured,
+    plan_of,
+    request,
+    rows_of,
+    sql_rows,
+    write_file,
+    write_tables,
+)
 
 QUERIES = named_queries()
+DENSE_ROWS = 60_000
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_tables):
-    plan = plan_of(QUERIES["per_service_latency"](spark, small_tables))
+    plan = plan_of(QUERIES["failure_rates_by_service"](spark, small_tables))
 
     [schema] = re.findall("ReadSchema: (.*)", plan)
     [filters] = re.findall("PushedFilters: (.*)", plan)
     read = re.findall(r"(\w+):", schema)
-    assert read == ["service_name", "latency_ms", "status_code", "relevance_score"]
+    assert read == ["service_name", "latency_ms", "status_code", "is_success", "relevance_score"]
     assert "GreaterThan(latency_ms,0.0)" in filters and "IsNotNull(status_code)" in filters
-    assert plan.count("partial_percentile_approx") == 1
 
 
 @pytest.mark.parametrize(
@@ -29,11 +40,9 @@ def test_filters_and_columns_reach_the_scan(spark, small_tables):
         ("success_flag", 0),
         ("failure_keeping_sample", 0),
         ("beta_score", 0),
-        ("overall_latency", 1),
         ("quality_audit", 1),
         ("distinct_profile", 1),
         ("top_failing_services", 1),
-        ("hourly_metrics", 2),
         ("rolling_service_metrics", 2),
         ("relevance_drift", 2),
         ("user_sessions", 2),
@@ -52,11 +61,77 @@ def test_a_stand_in_log_is_made_without_shuffling_its_rows(spark, small_tables):
     plan = plan_of(QUERIES["synthetic_table"](spark, small_tables))
 
     assert len(re.findall(r"\) BroadcastHashJoin\n", plan)) == 4
-    assert not re.search("SortMergeJoin|Window", plan)
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan)
+    assert all("_choice" in window for window in re.findall("windowspecdefinition.*", plan))
+
+
+@pytest.fixture(scope="module")
+def dense_tables(tmp_path_factory) -> str:
+    """Far more requests than groups, as in any large log, and a change to every hundredth."""
+    requests = [
+        request(
+            request_id=str(n) if n % 3 else None,
+            timestamp=after(milliseconds=100 * n),
+            latency_ms=1.01 ** (n % 500),
+            relevance_score=n % 199 / 200,
+            user_id=f"user_{n % 50}",
+        )
+        for n in range(DENSE_ROWS)
+    ]
+    changes = [
+        row | {"change_id": n, "changed_at": row["timestamp"], "is_deleted": False}
+        for n, row in enumerate(requests[1::100])
+    ]
+    line = {"received_at": after(), "payload": '{"timestamp": "2025-02-03T00:00:00Z"}'}
+    folder = tmp_path_factory.mktemp("dense")
+    return write_tables(folder, requests=requests, request_changes=changes, request_lines=[line])
+
+
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
 
+@pytest.mark.parametrize(
+    "name, scans, shuffles",
+    [
+        ("overall_latency", 2, 0),
+        ("hourly_metrics", 2, 0),
+        ("all_metrics", 2, 0),
+        ("service_flow", 1, 1),
+    ],
+)
+def test_how_often_the_log_is_read_and_shuffled(spark, dense_tables, name, scans, shuffles):
+    with measured(spark) as work:
+        QUERIES[name](spark, dense_tables).collect()
 
-def test_lines_are_parsed_once(spark, small_tables):
-    assert plan_of(QUERIES["arrival_lag"](spark, small_tables)).count("from_json") == 1
+    assert work.read / DENSE_ROWS == pytest.approx(scans, abs=0.2)
+    assert work.shuffled / DENSE_ROWS == pytest.approx(shuffles, abs=0.2)
+
+
+@pytest.mark.parametrize(
+    "name, instalments", [("merge_request_changes", 1), ("hourly_metrics_refresh", 2)]
+)
+def test_an_instalment_shuffles_the_log_once(without_broadcasts, dense_tables, name, instalments):
+    """Only the changed ids are too many to broadcast; a few buckets per hour always fit."""
+    joins.BROADCAST_LIMIT_BYTES = 2000
+
+    with measured(without_broadcasts) as work:
+        QUERIES[name](without_broadcasts, dense_tables)
+
+    assert work.shuffled / DENSE_ROWS == pytest.approx(instalments, abs=0.3)
+
+
+def test_lines_are_parsed_before_their_lags_are_scanned(spark, dense_tables, monkeypatch):
+    plans = []
+    monkeypatch.setattr(delivery, "summarize", lambda lags, *_: plans.append(plan_of(lags)))
+
+    QUERIES["arrival_lag"](spark, dense_tables)
+
+    assert ["from_json" in plan for plan in plans] == [False]
 
 
 @pytest.mark.parametrize(
@@ -66,16 +141,15 @@ def test_lines_are_parsed_once(spark, small_tables):
         "slowest_requests",
         "failure_episodes",
         "merge_request_changes",
+        "hourly_metrics_refresh",
+        "correction_impact",
+        "hourly_metrics",
         "retry_chains",
         "service_region_cube",
     ],
 )
-def test_results_hold_when_nothing_may_be_broadcast(spark, awkward_tables, monkeypatch, name):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-
-    result = QUERIES[name](session, awkward_tables)
+def test_results_hold_when_nothing_may_be_broadcast(without_broadcasts, awkward_tables, name):
+    result = QUERIES[name](without_broadcasts, awkward_tables)
 
     assert "Broadcast" not in plan_of(result)
     assert_same_rows(rows_of(result), sql_rows(awkward_tables, sql_definition(QUERIES[name])))

@@ -75,24 +75,21 @@ def known(spark):
     return frame(spark, [row | {"is_success": row["status_code"] < 400} for row in rows])
 
 
-@pytest.mark.parametrize("exact", [False, True])
 @pytest.mark.parametrize("report", KNOWN_RESULTS, ids=lambda report: report.name)
-def test_report_has_the_known_rows_in_order(known, report, exact):
-    assert tuples_of(report.of(known, exact)) == KNOWN_RESULTS[report]
+def test_report_has_the_known_rows_in_order(known, report):
+    assert tuples_of(report.of(known)) == KNOWN_RESULTS[report]
 
 
-@pytest.mark.parametrize("exact", [False, True])
-def test_bundle_gives_the_same_reports(known, exact):
-    reports = bundle.build_reports(known, exact=exact)
+def test_bundle_gives_the_same_reports(known):
+    reports = bundle.build_reports(known)
 
     assert {report: tuples_of(rows) for report, rows in reports.items()} == {
         report: KNOWN_RESULTS[report] for report in bundle.BUNDLE
     }
 
 
-@pytest.mark.parametrize("exact", [False, True])
-def test_bundle_of_an_empty_log_has_only_the_two_totals(spark, exact):
-    stacked = bundle.stack_reports(bundle.build_reports(frame(spark, []), exact=exact))
+def test_bundle_of_an_empty_log_has_only_the_two_totals(spark):
+    stacked = bundle.stack_reports(bundle.build_reports(frame(spark, [])))
 
     assert tuples_of(stacked, "report", "row_count", "p50_latency_ms") == [
         ("valid_record_count", 0, None),

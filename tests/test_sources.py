@@ -138,7 +138,8 @@ def test_instalments_hold_every_row_once(spark, awkward_tables):
 def test_a_replay_delivers_every_row_in_several_batches(spark, small_tables, tmp_path):
     sizes = []
 
-    writer = replay_table(spark, small_tables, "requests").writeStream.trigger(availableNow=True)
+    stream = replay_table(spark, small_tables, "requests", copy=True)
+    writer = stream.writeStream.trigger(availableNow=True)
     writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
 

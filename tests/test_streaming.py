@@ -1,8 +1,10 @@
 """Live tables reach the batch answer whatever the order of arrival, and wherever they stop."""
 
+import json
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tailgauge.catalog import sql_definition
 from tailgauge.plans.queries import ingest_request_lines
@@ -11,11 +13,13 @@ from tailgauge.sources.tables import read_table
 from tailgauge.streaming import queries
 from tailgauge.streaming.feeds import BreachFeed, LineFeed, ProxyOverhead
 from tailgauge.streaming.health import EndpointHealth
+from tailgauge.streaming.live import ForeignCheckpointError
 from tailgauge.streaming.metrics import ClosedHours, FailureAlerts, LiveHourlyMetrics
 from tests.support import (
     after,
     assert_same_rows,
     failure,
+    measured,
     request,
     rows_of,
     sql_rows,
@@ -126,13 +130,77 @@ def test_small_state_takes_few_partitions_and_leaves_the_session_as_it_was(spark
     landing = Landing(session, tmp_path, "requests")
     landing.deliver([request()])
 
-    job = LiveHourlyMetrics(session, str(tmp_path / "live")).start(*landing.streams())
+    alerts = FailureAlerts(session, str(tmp_path / "live"))
+    job = alerts.start(*landing.streams(), state_partitions=3)
     job.awaitTermination()
 
-    assert job.lastProgress.stateOperators[0].numShufflePartitions == 16
+    assert job.lastProgress.stateOperators[0].numShufflePartitions == 3
     assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
+def test_a_lost_or_swapped_checkpoint_is_refused_instead_of_dropping_batches(spark, tmp_path):
+    landing, health = Landing(spark, tmp_path, "requests"), EndpointHealth(spark, tmp_path / "live")
+    description = tmp_path / "live" / "checkpoint" / "metadata"
+    landing.deliver([request()])
+    health.catch_up(*landing.streams())
+    landing.deliver([request()])
+
+    description.unlink()
+    description.with_name(".metadata.crc").unlink(missing_ok=True)
+    with pytest.raises(ForeignCheckpointError):
+        health.catch_up(*landing.streams())
+
+    description.write_text(json.dumps({"id": "00000000-0000-4000-8000-000000000000"}))
+    with pytest.raises(StreamingQueryException, match="under another checkpoint"):
+        health.catch_up(*landing.streams())
+
+
+def hour_of_calls(hour: int) -> dict[str, list[dict]]:
+    """Twenty calls in the middle of an hour, as each table would have them."""
+    moment, ids = after(hours=hour, minutes=30), [f"{hour}-{number}" for number in range(20)]
+    requests = [request(request_id=name, timestamp=moment) for name in ids]
+    entry = {"entry_id": 1, "started_ms": int(1000 * moment.timestamp()), "duration_us": "12000"}
+    return {
+        "requests": requests,
+        "request_lines": [
+            {"line_id": 1, "payload": json.dumps(row | {"timestamp": moment.isoformat()})}
+            for row in requests
+        ],
+        "proxy_log": [entry | {"request_ref": name} for name in ids],
+    }
+
+
+@pytest.mark.parametrize(
+    "kind, tables", [(LineFeed, ["request_lines"]), (ProxyOverhead, ["proxy_log", "requests"])]
+)
+def test_a_batch_reads_no_more_after_fifty_hours_than_after_five(spark, tmp_path, kind, tables):
+    landing, live = Landing(spark, tmp_path, *tables), kind(spark, str(tmp_path / "live"))
+
+    def rows_read(hours) -> int:
+        landing.deliver(*([row for h in hours for row in hour_of_calls(h)[t]] for t in tables))
+        with measured(spark) as work:
+            live.catch_up(*landing.streams())
+        return work.read
+
+    _, early, _, late = map(rows_read, (range(5), [5], range(7, 52), [6]))
+
+    assert 0 < late <= early
+    assert live.read().count() == 52 * 20
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_own_endpoints(spark, tmp_path):
+    landing, health = Landing(spark, tmp_path, "requests"), EndpointHealth(spark, tmp_path / "live")
+    tables = (health.status, health.open_failures)
+    landing.deliver([failure(endpoint=f"/{number}") for number in range(200)])
+    health.catch_up(*landing.streams())
+    before = [set(table.live_folders()) for table in tables]
+
+    landing.deliver([failure(endpoint="/7")])
+
+    assert health.catch_up(*landing.streams()).count() == 200
+    assert [len(old - set(table.live_folders())) for old, table in zip(before, tables)] == [1, 1]
+
+
 def test_an_alert_is_withdrawn_when_late_successes_disprove_it(spark, tmp_path):
     landing = Landing(spark, tmp_path, "requests")
     alerts = FailureAlerts(spark, str(tmp_path / "a"))
