@@ -24,20 +24,10 @@ _LATENCY_PERCENTILES = ("p50_latency_ms", "p95_latency_ms", "p99_latency_ms")
 
 # The columns that a query estimates, and in which it may thus differ from its SQL definition.
 ESTIMATES = {
-    "overall_latency": _LATENCY_PERCENTILES,
-    "per_service_latency": _LATENCY_PERCENTILES,
-    "per_region_latency": _LATENCY_PERCENTILES,
-    "relevance_by_service": ("median_relevance",),
-    "hourly_metrics": ("p95_latency_ms",),
-    "first_hours": ("p95_latency_ms",),
-    "region_metrics": ("p95_latency_ms", "p99_latency_ms"),
-    "service_region_cube": ("p95_latency_ms", "p99_latency_ms"),
     "rolling_service_metrics": ("p95_latency_ms",),
-    "arrival_lag": ("p50_lag_s", "p99_lag_s"),
-    "hourly_metrics_refresh": ("p95_latency_ms",),
-    "daily_report_backfill": _LATENCY_PERCENTILES,
     "distinct_users_rollup": ("distinct_users",),
     "latency_summary_rollup": _LATENCY_PERCENTILES,
+    "expire_request_log": ("p95_latency_ms",),
     "stream_hourly_metrics": ("p95_latency_ms",),
 }
 

@@ -14,8 +14,10 @@ from tailgauge.functions.validity import is_valid
 from tailgauge.periods import WEEK_END
 from tailgauge.plans import reporting
 from tailgauge.plans.backfill import DailyReports
+from tailgauge.plans.consolidation import consolidate
 from tailgauge.plans.corrections import HourlyReport, RequestStore
 from tailgauge.plans.ingest import LineStore, quarantine_invalid
+from tailgauge.plans.retention import ExpiringLog
 from tailgauge.plans.summaries import latency_summaries, user_summaries
 from tailgauge.reports.standard import Report
 from tailgauge.sources.published import current_run
@@ -37,6 +39,8 @@ _LIVE_TABLES = {
     "proxy-overhead": (ProxyOverhead, ["proxy_log", "requests"], []),
 }
 
+_LOG_SOURCES = ("requests", "request_lines", "request_changes", "proxy_log")
+
 
 class UsageError(Exception):
     """The arguments are well-formed, but ask for something that cannot be done."""
@@ -76,7 +80,7 @@ def _show_dashboard(reports: dict[Report, DataFrame]) -> None:
 def _report(options: Namespace) -> None:
     """Validate a request log and publish the standard reports."""
     requests = _read(options, "requests")
-    _show_dashboard(reporting.publish_reports(requests, options.output, options.exact))
+    _show_dashboard(reporting.publish_reports(requests, options.output))
 
 
 def _load_test(options: Namespace) -> None:
@@ -118,6 +122,23 @@ def _correct(options: Namespace) -> None:
     HourlyReport(_spark(), f"{options.output}/hourly", log).refresh()
 
 
+def _consolidate(options: Namespace) -> None:
+    """Publish one row per request from the log, raw lines, changes and the proxy's log."""
+    consolidate(*(_read(options, table) for table in _LOG_SOURCES), options.output)
+    print(f"published in {current_run(_spark(), options.output)}")
+
+
+def _expire(options: Namespace) -> None:
+    """Replace a stored log's days before a date by summaries, and list the folders to erase."""
+    log = ExpiringLog(_spark(), options.output)
+    if options.requests:
+        log.create(_read(options, "requests"))
+    elif not log.requests.version():
+        raise UsageError("the first run needs --requests, the log to start from")
+    log.expire(options.before)
+    print(*log.expired_folders(), sep="\n")
+
+
 def _backfill(options: Namespace) -> None:
     """Build the daily per-service reports that are not complete yet."""
     built = DailyReports(_spark(), options.output).backfill(
@@ -144,7 +165,8 @@ def _stream(options: Namespace) -> None:
         watch_folder(_spark(), getattr(options, table), table, options.files_per_batch)
         for table in streamed
     ]
-    live.start(*streams, every=options.every).awaitTermination()
+    job = live.start(*streams, every=options.every, state_partitions=options.state_partitions)
+    job.awaitTermination()
 
 
 def _query(options: Namespace) -> None:
@@ -195,14 +217,18 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--end", type=datetime.fromisoformat, default=WEEK_END, metavar="TIME")
         return sub
 
-    report = add_job("report", _report, "requests")
-    report.add_argument("--exact", action="store_true", default=None, help="exact percentiles")
+    add_job("report", _report, "requests")
     add_seeded_job("load-test", _load_test)
     add_seeded_job("generate", _generate).add_argument("--hours", type=int, default=168)
     add_job("validate", _validate, "requests")
     add_job("ingest", _ingest, "request_lines")
     correct = add_job("correct", _correct, "request_changes")
     correct.add_argument("--requests", metavar="PATH", help="the log to start from")
+    add_job("consolidate", _consolidate, *_LOG_SOURCES)
+
+    expire = add_job("expire", _expire)
+    expire.add_argument("--before", type=date.fromisoformat, required=True, metavar="DATE")
+    expire.add_argument("--requests", metavar="PATH", help="the log to start from")
 
     backfill = add_job("backfill", _backfill, "requests")
     backfill.add_argument("--first-day", type=date.fromisoformat)
@@ -218,6 +244,7 @@ def _parser() -> ArgumentParser:
         stream.add_argument(_flag(table), metavar="PATH")
     stream.add_argument("--every", help='such as "1 minute"; without it, stop when caught up')
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument("--state-partitions", type=int, help="by default, as many as shuffles have")
 
     query = add("query", _query)
     query.add_argument("name")

@@ -14,5 +14,8 @@ CHANGE_MOMENT = datetime(2025, 2, 7, tzinfo=timezone.utc)
 # Models learn from the requests before this moment and score the others.
 TRAINING_END = datetime(2025, 2, 8, tzinfo=timezone.utc)
 
+# Retention is enforced twice, and raw rows from before these moments expire.
+EXPIRY_CUTOFFS = tuple(datetime(2025, 2, day, tzinfo=timezone.utc) for day in (5, 7))
+
 # Start of the day whose traffic is forecast.
 FORECAST_START = datetime(2025, 2, 9, tzinfo=timezone.utc)

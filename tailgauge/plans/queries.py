@@ -5,7 +5,16 @@ Each works in a new scratch folder and returns what it stored there.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailgauge.plans import backfill, corrections, ingest, reporting, summaries
+from tailgauge.periods import EXPIRY_CUTOFFS
+from tailgauge.plans import (
+    backfill,
+    consolidation,
+    corrections,
+    ingest,
+    reporting,
+    retention,
+    summaries,
+)
 from tailgauge.reports.bundle import stack_reports
 from tailgauge.sources.files import scratch_folder
 from tailgauge.sources.replay import instalments
@@ -59,6 +68,22 @@ def hourly_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read()
 
 
+def consolidate_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per request from the log, raw lines, changes and the proxy, with its source."""
+    names = ("requests", "request_lines", "request_changes", "proxy_log")
+    sources = (read_table(spark, data_dir, name) for name in names)
+    return consolidation.consolidate(*sources, scratch_folder(spark, "consolidated"))
+
+
+def expire_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's figures over all history, after old days have given way to summaries."""
+    log = retention.ExpiringLog(spark, scratch_folder(spark, "expiring"))
+    log.create(read_requests(spark, data_dir))
+    for cutoff in EXPIRY_CUTOFFS:
+        log.expire(cutoff.date())
+    return log.report()
+
+
 def daily_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-service reports of every day of the log, as a backfill wrote them."""
     reports = backfill.DailyReports(spark, scratch_folder(spark, "daily"))

@@ -21,16 +21,22 @@ _PUBLISHED = "_PUBLISHED"
 
 
 def publish(
-    spark: SparkSession, output: str, tables: Mapping[str, DataFrame]
+    spark: SparkSession,
+    output: str,
+    tables: Mapping[str, DataFrame],
+    laid_out_by: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Write tables under their names in place of the earlier output; return them as written."""
+    """Write tables under their names in place of the earlier output; return them as written.
+
+    ``laid_out_by`` names, for some of the tables, the column that divides them into folders.
+    """
     folder = Folder(spark, output)
     last = max((int(name.removeprefix("run-")) for name in folder.glob(_ANY_RUN)), default=0)
     run = f"run-{last + 1:06d}"
 
     def write(name: str) -> DataFrame:
         location = folder.path(f"{run}/{name}")
-        tables[name].write.parquet(location)
+        tables[name].write.parquet(location, partitionBy=(laid_out_by or {}).get(name))
         return spark.read.schema(tables[name].schema).parquet(location)
 
     written = dict(zip(tables, side_by_side(spark, write, list(tables))))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tailgauge.sources.tables import read_requests, read_valid_requests
-from tailgauge.users import flow, journeys, load
+from tailgauge.users import flow, journeys, load, paths
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,11 @@ def service_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.service_flow(read_valid_requests(spark, data_dir))
 
 
+def frequent_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of services that many visits pass through, and how often they work."""
+    return paths.frequent_journeys(read_valid_requests(spark, data_dir))
+
+
 def failure_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visits each service's failures cut short."""
     return flow.failure_abandonment(read_valid_requests(spark, data_dir))

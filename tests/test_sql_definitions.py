@@ -9,11 +9,12 @@ QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if sql_definition(query)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 
-# How far the estimates from histograms and from distinct-count sketches may be off. Percentile
-# sketches are exact on groups as small as these; test_percentiles.py has larger ones.
+# How far the estimates from histograms and from distinct-count sketches may be off. A stream's
+# percentile sketches are exact on groups as small as these; test_percentiles.py has larger ones.
 TOLERANCES = {
     "rolling_service_metrics": 0.01,
     "latency_summary_rollup": 0.01,
+    "expire_request_log": 0.01,
     "distinct_users_rollup": 0.05,
 }
 
