@@ -111,8 +111,8 @@ def uuid(key: Column | str, seed: int, salt: str = "uuid") -> Column:
 
 
 def to_decimals(draw: Column, decimals: int) -> Column:
-    """A continuous draw at the nearest multiple of ``10^-decimals``.
+    """A continuous draw at the nearest multiple of ``10^-decimals``, with halves going up.
 
-    Such a draw has no ties to break, which spares the slow decimal arithmetic of ``round``.
+    Such a draw has no ties that matter, which spares the slow decimal arithmetic of ``round``.
     """
-    return F.rint(draw * 10**decimals) / 10**decimals
+    return F.floor(draw * 10**decimals + 0.5) / 10**decimals

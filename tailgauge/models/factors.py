@@ -1,19 +1,20 @@
 """How much of latency is due to the service, the region and the time of day."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailgauge.functions.clock import hour_of_day
 from tailgauge.functions.measures import row_count, sums
 from tailgauge.functions.validity import present
+from tailgauge.operators.joins import fits_broadcast, join_groups
 from tailgauge.operators.lineage import materialize
 
 _FACTORS = ["service", "region", "hour"]
 
-# The regression holds one coefficient per level in memory and sends them to every executor.
-MAX_LEVELS = 2_000_000
+# The penalty keeps every eigenvalue at 1 or more, so no effect is further off than the residual.
+_TOLERANCE = 1e-5
 
 
 def latency_factor_effects(requests: DataFrame) -> DataFrame:
@@ -23,8 +24,8 @@ def latency_factor_effects(requests: DataFrame) -> DataFrame:
     minimise the squared errors of all requests plus their own squares, which makes them unique
     and keeps those of rare names modest.
 
-    Requests that agree in all three factors are one weighted observation, so the regression is
-    as large as the number of such cells. The penalty is one further observation of 0 per level.
+    The normal equations need only the number of requests that each two levels share. They are
+    solved where they lie, with one row per level, so the log may have any number of names.
     """
     cells = materialize(
         requests.where(present("service_name", "region", "timestamp"))
@@ -32,27 +33,47 @@ def latency_factor_effects(requests: DataFrame) -> DataFrame:
         .agg(row_count().alias("request_count"), F.sum(F.log("latency_ms")).alias("total"))
         .withColumn("hour", F.col("hour").cast("string"))
     )
+    names = [F.struct(F.lit(f).alias("factor"), F.col(f).alias("factor_value")) for f in _FACTORS]
+    overall = cells.agg(F.sum("total") / F.sum("request_count")).scalar()
     levels = materialize(
-        cells.unpivot(["request_count"], _FACTORS, "factor", "factor_value")
-        .groupBy("factor", "factor_value")
-        .agg(*sums("request_count"))
-        .withColumn("terms", F.array(F.concat_ws("=", "factor", "factor_value")))
+        cells.withColumn("residual", F.col("total") - overall * F.col("request_count"))
+        .withColumn("level", F.explode(F.array(*names)))
+        .groupBy("level")
+        .agg(*sums("request_count", "residual"))
     )
-    terms = sorted(row.terms[0] for row in levels.select("terms").take(MAX_LEVELS + 1))
-    if len(terms) > MAX_LEVELS:
-        raise ValueError(f"the log names more than {MAX_LEVELS:,} services and regions")
-    if not terms:
-        return levels.drop("terms").withColumn("effect", F.lit(0.0))
-
-    overall = cells.agg(F.sum("total") / F.sum("request_count")).scalar()
-    observations = cells.select(
-        F.array(*(F.concat_ws("=", F.lit(factor), factor) for factor in _FACTORS)).alias("terms"),
-        (F.col("total") / F.col("request_count") - overall).alias("label"),
-        F.col("request_count").alias("weight"),
-    ).unionByName(levels.select("terms", F.lit(0.0).alias("label"), F.lit(1).alias("weight")))
-    encoder = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
-    regression = LinearRegression(
-        weightCol="weight", predictionCol="effect", fitIntercept=False, maxIter=1000, tol=1e-15
+    pairs = [F.struct(a.alias("level"), b.alias("other")) for a, b in permutations(names, 2)]
+    overlaps = materialize(
+        cells.select("request_count", F.inline(F.array(*pairs)))
+        .groupBy("level", "other")
+        .agg(F.sum("request_count").alias("shared"))
     )
-    model = regression.fit(encoder.transform(materialize(observations)))
-    return model.transform(encoder.transform(levels)).drop("terms", "features")
+    return _solve(levels, overlaps).select("level.*", "request_count", "effect")
+
+
+def _solve(levels: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Add ``effect`` by conjugate gradients, scaled by the diagonal. A step collects five sums."""
+    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+    diagonal = F.col("request_count") + 1
+    sent = F.broadcast if fits_broadcast(levels) else lambda table: table
+    state = levels.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
+    carried = [name for name in state.columns if name != "level"]
+    while True:
+        directions = sent(state.select(F.col("level").alias("other"), "direction"))
+        pulls = join_groups(overlaps, directions, ["other"])
+        pulls = pulls.select("level", (F.col("shared") * direction).alias("image"))
+        state = materialize(
+            state.withColumn("image", diagonal * direction)
+            .unionByName(pulls, allowMissingColumns=True)
+            .groupBy("level")
+            .agg(*sums(*carried, "image"))
+        )
+        scaled = (residual * residual, residual * image, image * image)
+        products = [residual * residual, direction * image, *(p / diagonal for p in scaled)]
+        error, curvature, before, mixed, bend = state.agg(*map(F.sum, products)).first()
+        if error is None or error <= _TOLERANCE**2:
+            return state
+        step = before / curvature
+        kept = (before - 2 * step * mixed + step**2 * bend) / before
+        state = state.withColumns(
+            {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
+        ).withColumn("direction", residual / diagonal + kept * direction)

@@ -25,13 +25,15 @@ class Variety:
     """What marks a position in a path as a parameter.
 
     A value is rare if it occurs once, or in less than ``rare_share`` of its service's requests.
-    A position with ``min_rare_values`` of those is a parameter. A value that is not rare and has
-    ``word_share`` of the position's requests stays a fixed word even there, like ``/users/me``.
+    A position with ``min_rare_values`` of those is a parameter if they carry ``rare_traffic`` of
+    its requests. A value that is not rare and has ``word_share`` of them stays a fixed word even
+    there, like ``/users/me``. Rare values with less traffic are stray calls: they alone are folded.
     """
 
     min_rare_values: int = 4
     rare_share: float = 0.002
     word_share: float = 0.1
+    rare_traffic: float = 0.3
 
 
 def learn_templates(requests: DataFrame, variety: Variety = Variety()) -> DataFrame:
@@ -101,16 +103,19 @@ def _generalise(paths: DataFrame, family: Column, variety: Variety) -> DataFrame
 
 
 def _parameter_places(segments: DataFrame, variety: Variety) -> DataFrame:
-    """The places that hold a parameter, each with the few ``words`` that stay fixed there."""
+    """The places that hold a parameter, each with the ``words`` that stay fixed there."""
     count = F.col("request_count")
     is_rare = (count == 1) | (count < variety.rare_share * F.col("service_requests"))
     values = segments.groupBy("place", "service_requests", "segment").agg(*sums("request_count"))
     # At most 1 / rare_share values of a place are not rare, which bounds the list.
     common = F.collect_list(F.when(~is_rare, F.struct("segment", "request_count")))
-    words = F.filter("common", lambda value: value.request_count >= variety.word_share * count)
+    rare = [F.count_if(is_rare).alias("rare"), F.sum(F.when(is_rare, count)).alias("rare_requests")]
+    are_strays = F.col("rare_requests") < variety.rare_traffic * count
+    least = F.when(are_strays, 0).otherwise(variety.word_share * count)
+    words = F.filter("common", lambda value: value.request_count >= least)
     return as_lookup(
         values.groupBy("place")
-        .agg(F.count_if(is_rare).alias("rare"), *sums("request_count"), common.alias("common"))
+        .agg(*rare, *sums("request_count"), common.alias("common"))
         .where(F.col("rare") >= variety.min_rare_values)
         .select("place", words["segment"].alias("words"))
     )

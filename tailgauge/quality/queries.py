@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailgauge.quality import audit, delivery, names, restatement, validation
 from tailgauge.sources.mapping import proxy_mapping, to_request_log
-from tailgauge.sources.tables import read_requests, read_table
+from tailgauge.sources.tables import read_name_lists, read_requests, read_table
 
 
 def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +65,9 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlisted_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged services and regions that no catalogue lists, and what they were meant to be."""
-    return names.unlisted_names(read_requests(spark, data_dir), _catalogues(spark, data_dir))
+    return names.unlisted_names(read_requests(spark, data_dir), read_name_lists(spark, data_dir))
 
 
 def repair_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request, with misspelt services and regions put right."""
-    return names.repair_names(read_requests(spark, data_dir), _catalogues(spark, data_dir))
-
-
-def _catalogues(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {
-        "service_name": read_table(spark, data_dir, "service_profiles"),
-        "region": read_table(spark, data_dir, "deploy_regions"),
-    }
+    return names.repair_names(read_requests(spark, data_dir), read_name_lists(spark, data_dir))

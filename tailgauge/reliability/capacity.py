@@ -44,9 +44,12 @@ def failover_headroom(requests: DataFrame, slot: timedelta = QUARTER_HOUR) -> Da
     Peaks are requests per ``slot``. A region is trusted with what it has been seen to carry, so
     ``surviving_peak`` adds up the peaks of the others. An ``overload_factor`` above 1 says how far
     beyond that they would be pushed; it is null for a service that has no other region.
+
+    A blank name is no service or region. Put misspelt ones right with ``repair_names`` first.
     """
+    is_named = (F.trim("service_name") != "") & (F.trim("region") != "")
     loads = (
-        requests.where(present("service_name", "region", "timestamp"))
+        requests.where(is_named & present("timestamp"))
         .groupBy("service_name", "region", slot_number("timestamp", slot).alias("slot"))
         .agg(row_count().alias("load"))
         .withColumn("service_load", F.sum("load").over(Window.partitionBy("service_name", "slot")))

@@ -5,12 +5,29 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailgauge.functions.clock import MINUTE, QUARTER_HOUR, at, floor_time, shifted
-from tailgauge.functions.measures import percentage, row_count, traffic_counts
+from tailgauge.functions.clock import (
+    DAY,
+    MINUTE,
+    QUARTER_HOUR,
+    at,
+    floor_time,
+    shifted,
+    slot_number,
+)
+from tailgauge.functions.measures import percentage, sums, traffic_counts
 from tailgauge.functions.validity import is_failure, present
 from tailgauge.operators.joins import as_lookup
+from tailgauge.operators.lineage import materialize
+from tailgauge.operators.running import up_to_row
 from tailgauge.operators.runs import find_gaps, label_runs
 
+# The log is recording in a slot that has this share of its mean volume; wrong clocks give less.
+# A recording is a run of such slots without a longer pause than this.
+_RECORDING_SHARE = 0.1
+_LONGEST_PAUSE = DAY
+
+_STRETCH = "struct<start: bigint, length: bigint, is_down: boolean>"
+
 
 def fails_heavily(min_failures: int, min_share: float) -> Column:
     """Whether ``failed_requests`` are many, both in number and as a share of ``request_count``."""
@@ -58,21 +75,36 @@ def availability(
     slot: timedelta = QUARTER_HOUR,
     min_failures: int = 3,
     min_share: float = 0.25,
+    min_missing: int = 50,
 ) -> DataFrame:
-    """Each service's share of time without heavy failure, and how often and how long it was down.
+    """Each service's share of time that it was up, and how often and how long it was down.
 
-    Only slots with traffic count as observed. An outage is one of the ``failure_episodes``.
+    A service is down in its ``failure_episodes``, and in any silence during which it would have had
+    ``min_missing`` requests at its mean rate. Other gaps, as those of quiet services, count as up.
+    A service is observed from its first request to the end of the recording.
     """
-    slots = (
+    slots = materialize(
         requests.where(present("service_name", "timestamp"))
         .groupBy("service_name", floor_time("timestamp", slot).alias("slot_start"))
         .agg(*traffic_counts())
-        .withColumn("is_down", fails_heavily(max(min_failures, 1), min_share))
+        .withColumn("slot", slot_number("slot_start", slot))
     )
+    silence, recording = F.col("silence"), Window.partitionBy("service_name", "recorded_until")
+    missing = silence * F.sum("request_count").over(recording) / F.sum(silence + 1).over(recording)
+    stretches = F.array(
+        F.struct("slot", F.lit(1), fails_heavily(max(min_failures, 1), min_share)).cast(_STRETCH),
+        F.struct(F.col("slot") + 1, silence, F.col("missing") >= min_missing).cast(_STRETCH),
+    )
+    # Stretches of one kind that follow one another have the same amount of other time before them.
+    so_far = F.sum("length").over(up_to_row(["service_name", "is_down"], "start"))
     runs = (
-        label_runs(slots, ["service_name", "is_down"], "slot_start", "slot_start", slot)
-        .groupBy("service_name", "is_down", "run_start")
-        .agg((row_count() * (slot / MINUTE)).alias("minutes"))
+        _with_silence(slots)
+        .withColumn("missing", missing)
+        .select("service_name", F.inline(stretches))
+        .where(F.col("length") > 0)
+        .withColumn("run", F.col("start") + F.col("length") - so_far)
+        .groupBy("service_name", "is_down", "run")
+        .agg((F.sum("length") * (slot / MINUTE)).alias("minutes"))
     )
     outage = F.when(F.col("is_down"), F.col("minutes"))
     up_minutes = F.sum("minutes") - F.zeroifnull(F.sum(outage))
@@ -86,6 +118,23 @@ def availability(
     )
 
 
+def _with_silence(slots: DataFrame) -> DataFrame:
+    """Add ``silence``: how many slots of the recording pass before the service's next request."""
+    volumes = slots.groupBy("slot", "slot_start").agg(*sums("request_count"))
+    usual = volumes.agg(F.avg("request_count")).scalar()
+    recorded = volumes.where(F.col("request_count") >= _RECORDING_SHARE * usual)
+    ends = label_runs(recorded, [], "slot_start", "slot_start", _LONGEST_PAUSE).select(
+        "slot", (F.max("slot").over(Window.partitionBy("run_start")) + 1).alias("end")
+    )
+    calendar = volumes.join(ends, "slot", "left").select(
+        "slot", F.max("end").over(up_to_row([], "slot")).alias("recorded_until")
+    )
+    following = F.lead("slot").over(Window.partitionBy("service_name").orderBy("slot"))
+    until = F.when(present("recorded_until"), F.least(following, "recorded_until"))
+    silence = F.greatest(until - F.col("slot") - 1, F.lit(0))
+    return slots.join(calendar, "slot").withColumn("silence", silence)
+
+
 def silent_periods(
     requests: DataFrame,
     services: DataFrame,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailgauge.functions.clock import WEEK
 from tailgauge.periods import BASELINE_END, CHANGE_MOMENT, WEEK_END
+from tailgauge.quality.names import repair_names
 from tailgauge.reliability import (
     capacity,
     changes,
@@ -15,7 +16,7 @@ from tailgauge.reliability import (
     root_causes,
     targets,
 )
-from tailgauge.sources.tables import read_requests, read_table, read_valid_requests
+from tailgauge.sources.tables import read_name_lists, read_requests, read_table, read_valid_requests
 
 
 def sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +89,5 @@ def latency_under_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_failover_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each service and region, how far its loss would overload the other regions."""
-    return capacity.failover_headroom(read_requests(spark, data_dir))
+    requests = repair_names(read_requests(spark, data_dir), read_name_lists(spark, data_dir))
+    return capacity.failover_headroom(requests)

@@ -2,30 +2,32 @@
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, count
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailgauge.functions.buckets import log_bucket
-from tailgauge.functions.clock import HOUR, shifted, utc_hour
+from tailgauge.functions.clock import HOUR, shifted, utc_day, utc_hour
 from tailgauge.functions.measures import row_count, sums
 from tailgauge.functions.text import path_of, route_of
 from tailgauge.functions.validity import is_failure, present
+from tailgauge.operators.components import label_components
 from tailgauge.operators.grains import at_grains
 from tailgauge.operators.joins import as_lookup, join_groups
 from tailgauge.operators.lineage import materialize
 from tailgauge.operators.quantiles import histogram_quantiles
 from tailgauge.operators.ranking import top_rows
+from tailgauge.operators.running import running_totals
 from tailgauge.operators.runs import label_runs
 
 _SYMPTOMS = ["failures", "latency"]
 _PLACE = ["service_name", "route", "region"]
 _DIMENSIONS = [*_PLACE, "user_id"]
-_SPIKE = ["symptom", "started_at", "ended_at"]
+_SPIKE = ["spike_no", "symptom", "started_at", "ended_at"]
+_CELL = ["hour", "symptom", "service_name", "region"]
 _COUNTS = ["request_count", "bad_requests", "expected_bad"]
-_WATCHED = {"service": ["service_name"], "region": ["region"], "both": ["service_name", "region"]}
 
 # A place's usual rate leans on its service's rate as if on this many further requests.
 _PRIOR_REQUESTS = 100
@@ -37,46 +39,52 @@ class Sensitivity:
 
     They must be ``min_lift`` times as many as expected, and the log-likelihood ratio against the
     usual rate must reach ``min_evidence``; chance alone gives 12 about once in a million tries.
-    A cause must also account for ``min_share`` of its spike's excess.
+    Retries make one caller's bad requests come in bursts, so a caller is named only with
+    ``min_caller_share`` of a spike's excess.
     """
 
     min_lift: float = 2.5
     min_evidence: float = 12.0
-    min_share: float = 0.05
+    min_caller_share: float = 0.05
 
 
-def root_causes(
-    requests: DataFrame, causes_per_spike: int = 3, sensitivity: Sensitivity = Sensitivity()
-) -> DataFrame:
+def root_causes(requests: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
     """Find spikes, and for each the few combinations of service, route, region and user behind it.
 
     A request is bad if it failed (symptom ``failures``) or was slower than its service's P95
     (``latency``). It is expected to be so as often as is usual for its service, route and region.
-    A spike is a run of hours in which bad requests stand out in a service, a region or both.
+    A spike is a run of hours in which bad requests stand out in a service or a region, together
+    with the runs that share those bad requests. Unrelated incidents are separate spikes even if
+    they overlap in time. Spikes are numbered in order of their start.
 
     Causes are picked greedily: the combination with the most evidence comes first, its requests
-    are set aside, and the search repeats. So no two causes claim the same request.
-    ``dimensions`` names the columns that a cause fixes; the others are null and mean "any".
-    ``explained_share`` is the cause's part of the excess that all the spike's causes account for.
+    are set aside, and the search repeats until nothing stands out. So no two causes claim the same
+    request. ``dimensions`` names the columns that a cause fixes; the others are null and mean "any
+    in the spike". ``explained_share`` is the cause's part of the spike's whole excess.
     """
     rows = _with_symptoms(requests.where(present("timestamp")))
     hourly = materialize(_hourly_counts(rows))
     usual_rates = as_lookup(_usual_rates(hourly))
-    spike_hours = as_lookup(_spike_hours(_with_expectation(hourly, usual_rates), sensitivity))
+    spikes = as_lookup(_spikes(_with_expectation(hourly, usual_rates), sensitivity))
 
-    cells = _spike_cells(rows, spike_hours, sensitivity)
-    unexplained = materialize(
+    cells = _spike_cells(rows, spikes, sensitivity)
+    unexplained = (
         _with_expectation(cells, usual_rates)
         .groupBy(*_SPIKE, "spike_excess", *_DIMENSIONS, "is_suspect")
         .agg(*sums(*_COUNTS))
     )
     causes = []
-    for place in range(1, causes_per_spike + 1):
+    for place in count(1):
+        unexplained = materialize(unexplained)
         best = materialize(_best_cause(unexplained, sensitivity))
         causes.append(best.withColumn("place", F.lit(place)))
+        if best.isEmpty():
+            break
         unexplained = _outside(unexplained, best)
 
-    share = _excess() / F.sum(_excess()).over(Window.partitionBy(*_SPIKE))
+    # The rest of a spike may have done better than usual, which is not held against its causes.
+    whole = F.greatest("spike_excess", F.sum(_excess()).over(Window.partitionBy(*_SPIKE)))
+    share = _excess() / whole
     return reduce(DataFrame.unionByName, causes).select(
         *_SPIKE,
         "place",
@@ -108,7 +116,7 @@ def _hourly_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _spike_cells(rows: DataFrame, spike_hours: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+def _spike_cells(rows: DataFrame, spikes: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """Requests and bad requests per spike, place and user. Routes may come repeatedly.
 
     Only a user with enough bad requests to be a cause ``is_suspect``. All others are pooled, so
@@ -116,14 +124,12 @@ def _spike_cells(rows: DataFrame, spike_hours: DataFrame, sensitivity: Sensitivi
     """
     spike = [*_SPIKE, "spike_excess"]
     details = ["service_name", "endpoint", "region", "user_id", "hour"]
-    in_spikes = rows.unpivot(details, _SYMPTOMS, "symptom", "is_bad").join(
-        spike_hours, ["symptom", "hour"]
-    )
+    in_spikes = join_groups(rows.unpivot(details, _SYMPTOMS, "symptom", "is_bad"), spikes, _CELL)
     suspects = (
         in_spikes.where("is_bad")
         .groupBy(*spike, "user_id")
         .count()
-        .where(F.col("count") >= sensitivity.min_share * F.col("spike_excess"))
+        .where(F.col("count") >= sensitivity.min_caller_share * F.col("spike_excess"))
         .select(*_SPIKE, "user_id", F.lit(True).alias("is_suspect"))
     )
     return (
@@ -159,58 +165,91 @@ def _excess() -> Column:
     return F.col("bad_requests") - F.col("expected_bad")
 
 
-def _standing_out(counts: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """The slices with clearly more bad requests than expected, with the binomial ``evidence``."""
+def _evidence(requests: Column, bad: Column, expected: Column) -> Column:
+    """The binomial log-likelihood ratio of the observed rate against the expected one."""
+
+    def term(seen: Column, due: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / due)).otherwise(0.0)
+
+    return term(bad, expected) + term(requests - bad, requests - expected)
+
 
-    def term(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+def _stands_out(sensitivity: Sensitivity, *pooled_by: str) -> Column:
+    """Whether a row, or all rows that share some keys, has clearly too many bad requests."""
+    pool = Window.partitionBy(*pooled_by)
+    requests, bad, expected = (F.sum(c).over(pool) if pooled_by else F.col(c) for c in _COUNTS)
+    is_evident = _evidence(requests, bad, expected) >= sensitivity.min_evidence
+    return (bad >= sensitivity.min_lift * expected) & is_evident
 
-    requests, bad, expected = map(F.col, _COUNTS)
-    evidence = term(bad, expected) + term(requests - bad, requests - expected)
-    return counts.withColumn("evidence", evidence).where(
-        (bad >= sensitivity.min_lift * expected) & (F.col("evidence") >= sensitivity.min_evidence)
+
+def _spikes(hourly: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The cells of hour, symptom, service and region that belong to a spike, with its figures."""
+    linked = label_components(_edges(hourly, sensitivity), "one_end", "other_end")
+    spikes = linked.groupBy("component").agg(
+        F.min(F.struct(*_CELL)).alias("first_cell"),
+        F.min("hour").alias("started_at"),
+        shifted(F.max("hour"), HOUR).alias("ended_at"),
+        F.sum(_excess()).alias("spike_excess"),
+        F.lit(1).alias("spikes"),
+    )
+    numbered = running_totals(spikes, [], ["first_cell"], utc_day("started_at"), ["spikes"])
+    return linked.join(numbered, "component").select(
+        *_CELL, F.col("running_spikes").alias("spike_no"), "started_at", "ended_at", "spike_excess"
     )
 
 
-def _spike_hours(hourly: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """The hours that belong to a spike, with its bounds and the excess of its widest slices."""
-    slices = (
-        at_grains(hourly, _WATCHED)
-        .groupBy("symptom", "hour", "grain", "service_name", "region")
+def _edges(hourly: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """Each cell of a slice that stands out, as an edge between runs of hours.
+
+    A cell lies in the run of its service or in that of its region. It joins the two if both stand
+    out and it has too many bad requests itself.
+    """
+    in_service = _stands_out(sensitivity, "hour", "symptom", "service_name")
+    in_service |= _stands_out(sensitivity)
+    in_region = _stands_out(sensitivity, "hour", "symptom", "region")
+    cells = materialize(
+        hourly.groupBy(*_CELL)
         .agg(*sums(*_COUNTS))
+        .withColumns({"in_service_name": in_service, "in_region": in_region})
+        .where("in_service_name OR in_region")
+        .withColumn("cell", F.monotonically_increasing_id())
     )
-    hours = (
-        _standing_out(slices, sensitivity)
-        .groupBy("symptom", "hour")
-        .agg(F.max(_excess()).alias("excess"))
-    )
-    spike = Window.partitionBy("symptom", "run_start")
-    return label_runs(hours, ["symptom"], "hour", "hour", HOUR).select(
-        "symptom",
-        "hour",
-        F.col("run_start").alias("started_at"),
-        shifted(F.max("hour").over(spike), HOUR).alias("ended_at"),
-        F.sum("excess").over(spike).alias("spike_excess"),
+    for key in ("service_name", "region"):
+        run = ["symptom", key, f"in_{key}"]
+        run_id = F.min("cell").over(Window.partitionBy(*run, "run_start"))
+        cells = label_runs(cells, run, "hour", "hour", HOUR)
+        cells = cells.withColumn(f"{key}_run", F.when(F.col(f"in_{key}"), run_id))
+    service_run, region_run = F.col("service_name_run"), -1 - F.col("region_run")
+    home = F.coalesce(service_run, region_run)
+    is_raised = F.col("bad_requests") >= sensitivity.min_lift * F.col("expected_bad")
+    return cells.select(
+        *_CELL,
+        *_COUNTS,
+        home.alias("one_end"),
+        F.coalesce(F.when(is_raised, region_run), home).alias("other_end"),
     )
 
 
 def _best_cause(cells: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """Each spike's combination with the most evidence, the simplest among equals."""
-    grains = {
-        ",".join(fixed): fixed
-        for size in range(1, len(_DIMENSIONS) + 1)
-        for fixed in combinations(_DIMENSIONS, size)
-    }
+    """Each spike's combination with the most evidence.
+
+    Among equals, it names no route or user in vain, but does name its service and region, since the
+    spike may cover no others.
+    """
+    sizes = range(len(_DIMENSIONS), 0, -1)
+    choices = (fixed for size in sizes for fixed in combinations(_DIMENSIONS, size))
+    preferred = sorted(choices, key=lambda fixed: len({"route", "user_id"} & set(fixed)))
+    grains = {",".join(fixed): fixed for fixed in preferred}
     slices = (
         at_grains(cells, grains)
         .where(F.col("is_suspect") | ~F.col("grain").contains("user_id"))
         .groupBy(*_SPIKE, "spike_excess", F.col("grain").alias("dimensions"), *_DIMENSIONS)
         .agg(*sums(*_COUNTS))
-        .where(_excess() >= sensitivity.min_share * F.col("spike_excess"))
+        .where(_stands_out(sensitivity))
+        .withColumn("evidence", _evidence(*map(F.col, _COUNTS)))
     )
-    simplicity = F.size(F.split("dimensions", ","))
-    order = [F.round("evidence", 3).desc(), simplicity, "dimensions", *_DIMENSIONS]
-    return top_rows(_standing_out(slices, sensitivity), order, 1, _SPIKE)
+    preference = F.array_position(F.lit(list(grains)), F.col("dimensions"))
+    return top_rows(slices, [F.round("evidence", 3).desc(), preference, *_DIMENSIONS], 1, _SPIKE)
 
 
 def _outside(cells: DataFrame, causes: DataFrame) -> DataFrame:

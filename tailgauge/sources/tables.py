@@ -26,6 +26,14 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "requests")
 
 
+def read_name_lists(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """For the service and the region column, the catalogue that lists its proper names."""
+    return {
+        "service_name": read_table(spark, data_dir, "service_profiles"),
+        "region": read_table(spark, data_dir, "deploy_regions"),
+    }
+
+
 def read_valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that are fit for reporting."""
     return read_requests(spark, data_dir).where(is_valid())

@@ -6,7 +6,7 @@ Spark broadcasts one if its size allows and shuffles otherwise.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailgauge.functions import draws
@@ -62,24 +62,19 @@ def _stretches(
 ) -> DataFrame:
     """Each ``_choice`` with the ``_start`` and ``_end`` of its stretch, in sorted order."""
     size = F.lit(1.0) if weight is None else F.col(weight)
-    entries = F.sort_array(F.collect_set(F.struct(F.col(value).alias("value"), size.alias("size"))))
-    edges = F.aggregate(
-        "entries.size",
-        F.array(F.lit(0.0)),
-        lambda edges, size: F.array_append(edges, F.element_at(edges, -1) + size),
-    )
+    in_order = Window.partitionBy(*within).orderBy("_choice", "size")
 
-    def edge(index: Column) -> Column:
-        return F.col("edges")[index] / F.element_at("edges", -1)
+    def total_through(last: int) -> Column:
+        rows = in_order.rowsBetween(Window.unboundedPreceding, last)
+        return F.zeroifnull(F.sum("size").over(rows))
 
+    whole = total_through(Window.unboundedFollowing)
     return (
         catalogue.where((size > 0) & is_finite(size))
-        .groupBy(*within)
-        .agg(entries.alias("entries"))
-        .withColumn("edges", edges)
-        .select(*within, "edges", F.posexplode("entries.value").alias("index", "_choice"))
-        .withColumns({"_start": edge(F.col("index")), "_end": edge(F.col("index") + 1)})
-        .drop("edges", "index")
+        .select(*within, F.col(value).alias("_choice"), size.alias("size"))
+        .distinct()
+        .withColumns({"_start": total_through(-1) / whole, "_end": total_through(0) / whole})
+        .drop("size")
     )
 
 

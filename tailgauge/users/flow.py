@@ -53,26 +53,36 @@ def failure_abandonment(requests: DataFrame, max_gap: timedelta = 30 * MINUTE) -
 def _steps(requests: DataFrame, max_gap: timedelta) -> DataFrame:
     """Every step with its ``next_service`` and the ``wait_s`` before that.
 
-    A user's steps are sorted one block of ``max_gap`` at a time. The step after a block's last can
-    only be one of the next block's first, which are lent to it.
+    The log is shuffled once, by user and block of ``max_gap``, for both grouping and sorting. The
+    step after a block's last can only be the next block's first, so just those two meet again.
     """
-    rows = requests.where(present("user_id", "service_name", "timestamp")).withColumn(
-        "block", slot_number("timestamp", max_gap)
-    )
-    own = rows.groupBy("user_id", "block", "service_name", "timestamp").agg(
-        F.bool_or(is_failure()).alias("after_failure")
+    timeline = Window.partitionBy("user_id", "block").orderBy("timestamp", "service_name")
+    steps = (
+        requests.where(present("user_id", "service_name", "timestamp"))
+        .withColumn("block", slot_number("timestamp", max_gap))
+        .repartition("user_id", "block")
+        .groupBy("user_id", "block", "service_name", "timestamp")
+        .agg(F.bool_or(is_failure()).alias("after_failure"))
+        .withColumn("step", F.struct("timestamp", "service_name", "after_failure"))
+        .withColumn("next", F.lead("step").over(timeline))
+        .withColumn("is_first", F.row_number().over(timeline) == 1)
     )
-    lent = rows.groupBy("user_id", (F.col("block") - 1).alias("block"), "service_name").agg(
-        F.min("timestamp").alias("timestamp")
+    block, border = F.col("block"), F.col("border")
+    borders = F.array(F.when(F.col("is_first"), block - 1), F.when(~present("next"), block))
+    across = (
+        steps.withColumn("border", F.explode(F.array_compact(borders)))
+        .groupBy("user_id", "border")
+        .agg(
+            F.max(F.when(border == block, F.col("step"))).alias("step"),
+            F.max(F.when(border < block, F.col("step"))).alias("next"),
+        )
+        .where(present("step"))
     )
-    timeline = Window.partitionBy("user_id", "block").orderBy("timestamp", "service_name")
-    wait = micros_between("timestamp", "next_at")
+    pairs = steps.where(present("next")).select("step", "next").union(across.select("step", "next"))
+    wait = micros_between("step.timestamp", "next.timestamp")
     follows = wait <= micros(max_gap)
-    return (
-        own.unionByName(lent, allowMissingColumns=True)
-        .withColumn("next_at", F.lead("timestamp").over(timeline))
-        .withColumn("next_service", F.lead("service_name").over(timeline))
-        .where(present("after_failure"))
-        .withColumn("next_service", F.when(follows, F.col("next_service")))
-        .withColumn("wait_s", F.when(follows, wait / micros(SECOND)))
+    return pairs.select(
+        "step.*",
+        F.when(follows, F.col("next.service_name")).alias("next_service"),
+        F.when(follows, wait / micros(SECOND)).alias("wait_s"),
     )

@@ -3,6 +3,7 @@
 from random import Random
 from uuid import UUID
 
+import pytest
 from pyspark.sql import functions as F
 
 from tailgauge.functions.text import route_of
@@ -71,6 +72,65 @@ def test_planted_incidents_are_traced_to_their_causes(spark):
     assert tuples_of(causes, "request_count", "bad_requests")[-1] == (300, 300)
 
 
+def test_unrelated_outages_in_a_row_are_spikes_of_their_own(spark):
+    requests = [
+        request(
+            timestamp=after(minutes=minute),
+            service_name=f"service-{n}",
+            region=f"region-{n}",
+            user_id=f"user_{minute % 60}",
+            is_success=minute // 120 != 10 + n,
+        )
+        for minute in range(3 * 24 * 60)
+        for n in range(5)
+    ]
+
+    causes = root_causes(frame(spark, requests))
+
+    assert sorted(tuples_of(causes, "spike_no", "started_at", "ended_at", "service_name")) == [
+        (n + 1, after(hours=20 + 2 * n), after(hours=22 + 2 * n), f"service-{n}") for n in range(5)
+    ]
+
+
+def test_a_spike_has_as_many_causes_as_the_evidence_shows(spark):
+    """Five of twelve routes fail outright for an hour, and the others once each."""
+    requests = [
+        request(
+            timestamp=after(hours=hour),
+            endpoint=f"/route-{chr(97 + route)}",
+            user_id=f"user_{call}_{route}",
+            is_success=hour != 30 or not (route < 5 or call == 0),
+        )
+        for hour in range(48)
+        for route in range(12)
+        for call in range(10)
+    ]
+    requests += [
+        request(timestamp=after(hours=hour), user_id=f"user_{call}", is_success=call >= 30)
+        for hour in range(48)
+        for call in range(600)
+    ]
+
+    causes = rows_of(root_causes(frame(spark, requests)))
+
+    assert sorted(cause["route"] for cause in causes) == [f"/route-{letter}" for letter in "abcde"]
+    assert sum(cause["explained_share"] for cause in causes) == pytest.approx(0.89, abs=0.02)
+
+
+@pytest.mark.parametrize("strays", [4, 400])
+def test_stray_paths_do_not_swallow_the_routes(spark, strays):
+    random = Random(11)
+    words = ["".join(random.choices("abcdefgh", k=9)) for _ in range(12 + strays)]
+    requests = [request(endpoint=f"/{word}") for word in words[:12] * 500 + words[12:]]
+
+    report = template_report(frame(spark, requests))
+
+    assert dict(tuples_of(report, "route_template", "request_count")) == {
+        "/{param}": strays,
+        **{f"/{word}": 500 for word in words[:12]},
+    }
+
+
 def test_templates_fold_any_kind_of_id_and_keep_the_words(spark):
     random = Random(10)
 

@@ -7,12 +7,14 @@ from math import sqrt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tailgauge.functions import draws
 from tailgauge.functions.clock import HOUR
 from tailgauge.periods import WEEK_END, WEEK_START
 from tailgauge.schema import REQUEST
 from tailgauge.synthetic import queries
+from tailgauge.synthetic.catalogues import draw_from
 from tailgauge.synthetic.traffic import STATUS_PERCENTAGES, TrafficPlan, generate_requests
 from tests.support import (
     assert_share,
@@ -169,3 +171,12 @@ def test_fidelity_matches_comparing_the_sorted_latencies(spark, awkward_tables):
             real, stand_in = (np.searchsorted(s, points, "right") / len(s) for s in samples)
             expected[2:] = max(real - stand_in), max(stand_in - real)
         assert figures == pytest.approx(expected)
+
+
+def test_a_catalogue_may_have_a_hundred_thousand_values(spark):
+    catalogue = spark.range(100_000).toDF("value")
+    rows, chance = spark.range(0, 100_000, 997), (F.col("id") + 0.5) / 100_000
+
+    drawn = draw_from(rows, catalogue, "value", chance, "pick")
+
+    assert sorted(tuples_of(drawn)) == [(n, n) for n in range(0, 100_000, 997)]
