@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailgauge.llm import mixing, pieces, queries
-from tailgauge.llm.columns import spare_name
+from tailgauge.llm.columns import or_empty, spare_name
 from tailgauge.llm.jaccard_join import keep_one_per_class
 from tailgauge.llm.secrets import mask_secrets
 from tailgauge.llm.toxicity import drop_toxic
@@ -36,11 +36,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and count ``n_chars`` anew where there were any. Every row stays."""
-    original = spare_name(docs, "original")
-    masked = mask_secrets(docs.withColumn(original, F.col("text")))
-    length = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", length).drop(original)
+    """Mask credentials, and adjust ``n_chars`` to match. Every row stays, and so do nulls."""
+    before, length = spare_name(docs, "original"), F.length(or_empty("text"))
+    masked = mask_secrets(docs.withColumn(before, length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length - F.col(before)).drop(before)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,6 +49,8 @@ def nearest_neighbours(
     found = materialize(_search(vectors, queries, k, hashing or _tune(vectors, queries, k)))
     served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     short = materialize(queries.join(served, "vec_id", "anti"))
+    if short.isEmpty():
+        return found
     complete = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "anti")
     return complete.unionByName(_search(vectors, short, k, None))
 
