@@ -10,7 +10,7 @@ from tailgauge.functions.text import route_of
 from tailgauge.models.templates import learn_templates, template_report
 from tailgauge.reliability.root_causes import root_causes
 from tailgauge.sources.tables import read_valid_requests
-from tests.support import after, frame, request, rows_of, tuples_of
+from tests.support import after, frame, grouped, request, rows_of, tuples_of
 
 CAUSE = ("dimensions", "service_name", "route", "region", "user_id")
 
@@ -117,6 +117,14 @@ def test_a_spike_has_as_many_causes_as_the_evidence_shows(spark):
     assert sum(cause["explained_share"] for cause in causes) == pytest.approx(0.89, abs=0.02)
 
 
+def test_the_fourth_service_of_a_recorded_incident_is_named_too(spark, large_tables):
+    causes = rows_of(root_causes(read_valid_requests(spark, large_tables)))
+
+    assert "wish-locker" in {cause["service_name"] for cause in causes}
+    for spike in grouped(causes, "spike_no").values():
+        assert 0 < sum(cause["explained_share"] for cause in spike) <= 1 + 1e-9
+
+
 @pytest.mark.parametrize("strays", [4, 400])
 def test_stray_paths_do_not_swallow_the_routes(spark, strays):
     random = Random(11)
