@@ -61,9 +61,9 @@ def exact_quantiles(
 def exact_quantiles_at_grains(
     rows: DataFrame, grains: Grains, column: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """``exact_quantiles`` for each named ``grain``, at the cost of the finest one alone.
+    """``exact_quantiles`` for each named ``grain``, all in the same two scans.
 
-    Only the histogram, and the few values that some grain needs, are repeated per grain.
+    Only the histogram, and the values in buckets that some group needs, are repeated per grain.
     """
     keys = grain_keys(grains)
     values = _bucketed(rows, keys, column)
@@ -83,17 +83,19 @@ def quantiles_from_counts(
     each such bucket. ``only`` can limit the work to some grains and keys.
     """
     keys = grain_keys(grains)
-    groups, cell = ["grain", *keys], [*keys, "_bucket"]
-    cells = at_grains(finest.withColumn("_finest", F.struct(*cell)), grains)
-    cells = cells if only is None else cells.where(only)
+    groups = ["grain", *keys]
+
+    def per_grain(rows: DataFrame) -> DataFrame:
+        return at_grains(rows, grains).where(F.lit(True) if only is None else only)
+
     if len(grains) == 1:
-        targets = _buckets_holding(cells.drop("_finest"), groups, fractions)
+        targets = _buckets_holding(per_grain(finest), groups, fractions)
     else:
-        histogram = cells.groupBy("grain", *cell).agg(*sums("_size"))
+        histogram = per_grain(finest).groupBy(*groups, "_bucket").agg(*sums("_size"))
         targets = _buckets_holding(histogram, groups, fractions)
-        needed = join_groups(cells, targets, ["grain", *cell], "left_semi").select("_finest.*")
-        values = join_groups(values, as_lookup(needed), cell, "left_semi")
-    return _count_through(at_grains(values, grains), targets, groups, fractions)
+        # All doubles fall in fewer than 94,000 buckets, so these can always be broadcast.
+        values = values.join(F.broadcast(targets.select("_bucket").distinct()), "_bucket", "semi")
+    return _count_through(per_grain(values), targets, groups, fractions)
 
 
 def _picks(

@@ -1,13 +1,13 @@
 """Grouped summaries that mix ordinary aggregates with exact percentiles.
 
 The method is the same at every size and takes at most two scans, however many groupings there are.
-The first sums the rows into cells, by all keys and by logarithmic bucket of each ranked column. The
-ordinary measures and the histograms of every grouping are rolled up from those cells. The second
-reads only the values in the buckets that hold a wanted rank.
+The first sums the rows into cells, by the keys and by the logarithmic bucket of a ranked column.
+The ordinary measures and the histograms are rolled up from those cells, also for coarser groupings.
+The second reads only the values in the buckets that hold a wanted rank.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,39 +87,36 @@ def _grain(keys: Keys) -> str:
     return f"({','.join(keys)})"
 
 
+@dataclass
+class _Layer:
+    """Cells by some keys and the bucket of a column, if any, and the grains that draw on them."""
+
+    keys: Sequence[str]
+    column: str | None
+    ranked_by: list[str] = field(default_factory=list)
+    summed_by: list[str] = field(default_factory=list)
+
+
 def _together(rows: DataFrame, groupings: Mapping[Keys, Measures]) -> DataFrame:
     """All groupings in one table, told apart by ``grain``."""
     measures = {name: m for wanted in groupings.values() for name, m in wanted.items()}
-    parts, percentiles = parts_of(measures), _percentiles(measures)
+    parts = parts_of(measures) | {"_size": Part(F.count(F.lit(1)))}
+    percentiles = _percentiles(measures)
     # Keys are blanked where a grain leaves them out, so they are copies: a measure may read one.
     grains = {_grain(keys): [f"_key_{key}" for key in keys] for keys in groupings}
     keys = {key: key.removeprefix("_key_") for key in grain_keys(grains)}
-    ranking = {_grain(by): _ranked_columns(wanted) for by, wanted in groupings.items()}
-    layers, sources = _plan_layers(grains, ranking)
+    layers = _plan_layers(grains, {_grain(k): _ranked_columns(m) for k, m in groupings.items()})
 
-    values = _in_layers(rows.withColumns({k: F.col(v) for k, v in keys.items()}), layers, measures)
-    parts["_size"] = Part(F.count(F.lit(1)))
+    values = _in_layers(rows, keys, layers)
     cells = materialize(values.groupBy("_layer", *keys, "_bucket").agg(*of_rows(parts)))
-    pieces = at_grains(cells, grains).where(_draws_on(sources, layers))
+    pieces = at_grains(cells, grains).where(_draws_on([layer.summed_by for layer in layers]))
     if () in groupings:
         # A grouping without keys has its row even if there are no cells.
         blank = rows.sparkSession.range(1, numPartitions=1).select(F.lit(_grain(())).alias("grain"))
         pieces = pieces.unionByName(blank, allowMissingColumns=True)
     if percentiles:
-        ranked_grains = {grain: ["_layer", *own] for grain, own in grains.items() if ranking[grain]}
-        cell = [*grain_keys(ranked_grains), "_bucket"]
-        ranked = quantiles_from_counts(
-            values.select(*cell, "_value"),
-            cells.where(F.col("_bucket").isNotNull()).select(*cell, "_size"),
-            ranked_grains,
-            {name: percentile.fraction for name, percentile in percentiles.items()},
-            _draws_on(ranking, layers),
-        )
-        picks = {
-            name: F.when(F.col("_layer") == list(layers).index(p.column), p.rounded(F.col(name)))
-            for name, p in percentiles.items()
-        }
-        pieces = pieces.unionByName(ranked.withColumns(picks), allowMissingColumns=True)
+        ranked = _ranked(values, cells, grains, layers, percentiles)
+        pieces = pieces.unionByName(ranked, allowMissingColumns=True)
     return (
         pieces.groupBy("grain", *keys)
         .agg(*merged(parts), *(F.max(name).alias(name) for name in percentiles))
@@ -128,44 +125,61 @@ def _together(rows: DataFrame, groupings: Mapping[Keys, Measures]) -> DataFrame:
     )
 
 
-def _plan_layers(grains: Grains, ranking: Grains) -> tuple[Grains, Grains]:
-    """The layers of cells with their keys, and the layer from which each grain is rolled up.
+def _plan_layers(grains: Grains, ranked_columns: Mapping[str, Sequence[str]]) -> list[_Layer]:
+    """Finer grains get layers of their own, from which coarser ones are rolled up."""
+    layers = []
+
+    def serving(keys: Sequence[str], column: str | None) -> _Layer:
+        for layer in layers:
+            if set(keys) <= set(layer.keys) and column in (None, layer.column):
+                return layer
+        layers.append(_Layer(keys, column))
+        return layers[-1]
 
-    Each ranked column has a layer, with the keys of all grains that rank it. A grain that fits none
-    of these has a layer of its own.
-    """
-    columns = dict.fromkeys(column for ranked in ranking.values() for column in ranked)
-    layers = {c: grain_keys({g: grains[g] for g in grains if c in ranking[g]}) for c in columns}
-    sources = {}
     for grain, keys in sorted(grains.items(), key=lambda item: -len(item[1])):
-        fitting = [layer for layer, held in layers.items() if set(keys) <= set(held)]
-        source = min(fitting, key=lambda layer: len(layers[layer]), default=grain)
-        layers.setdefault(source, keys)
-        sources[grain] = [source]
-    return layers, sources
-
-
-def _in_layers(rows: DataFrame, layers: Grains, measures: Measures) -> DataFrame:
-    """Each row once per numbered ``_layer``, with the ``_value`` ranked there and its bucket."""
-    layer = F.col("_layer")
-    value = F.lit(None).cast("double")
-    for column in _ranked_columns(measures):
-        value = F.when(layer == list(layers).index(column), F.col(column)).otherwise(value)
-    blanked = {}
-    for key in grain_keys(layers):
-        users = [number for number, held in enumerate(layers.values()) if key in held]
-        blanked[key] = F.when(layer.isin(users), F.col(key))
-    return (
-        rows.withColumn("_layer", F.explode(F.lit(list(range(len(layers))))))
-        .withColumns(blanked | {"_value": value})
-        .withColumn("_bucket", signed_bucket("_value"))
+        for column in ranked_columns[grain]:
+            serving(keys, column).ranked_by.append(grain)
+        serving(keys, None).summed_by.append(grain)
+    return layers
+
+
+def _in_layers(rows: DataFrame, keys: Mapping[str, str], layers: list[_Layer]) -> DataFrame:
+    """Each row once per numbered ``_layer``, with its keys, ``_value`` and ``_bucket`` there."""
+
+    def seat(number: int, layer: _Layer) -> Column:
+        value = (F.col(layer.column) if layer.column else F.lit(None)).cast("double")
+        own = (F.when(F.lit(key in layer.keys), F.col(keys[key])).alias(key) for key in keys)
+        ranked = (value.alias("_value"), signed_bucket(value).alias("_bucket"))
+        return F.struct(F.lit(number).alias("_layer"), *own, *ranked)
+
+    return rows.select("*", F.inline(F.array(*(seat(*entry) for entry in enumerate(layers)))))
+
+
+def _ranked(
+    values: DataFrame,
+    cells: DataFrame,
+    grains: Grains,
+    layers: list[_Layer],
+    percentiles: Mapping[str, Percentile],
+) -> DataFrame:
+    """One row per group and ranked column, in which that column's percentiles are filled."""
+    ranking = {grain: ["_layer", *grains[grain]] for layer in layers for grain in layer.ranked_by}
+    cell = [*grain_keys(ranking), "_bucket"]
+    ranked = quantiles_from_counts(
+        values.select(*cell, "_value"),
+        cells.where(F.col("_bucket").isNotNull()).select(*cell, "_size"),
+        ranking,
+        {name: percentile.fraction for name, percentile in percentiles.items()},
+        _draws_on([layer.ranked_by for layer in layers]),
     )
+    column = F.lit([layer.column for layer in layers])[F.col("_layer")]
+    picks = {n: F.when(column == p.column, p.rounded(F.col(n))) for n, p in percentiles.items()}
+    return ranked.withColumns(picks)
 
 
-def _draws_on(chosen: Grains, layers: Grains) -> Column:
-    """Whether a row's layer is one of those chosen for its grain."""
+def _draws_on(grains_by_layer: list[list[str]]) -> Column:
+    """Whether a row's grain is among those listed for its layer."""
     wanted = F.lit(False)
-    for number, layer in enumerate(layers):
-        users = [grain for grain, names in chosen.items() if layer in names]
-        wanted |= (F.col("_layer") == number) & F.col("grain").isin(users)
+    for number, grains in enumerate(grains_by_layer):
+        wanted |= (F.col("_layer") == number) & F.col("grain").isin(grains)
     return wanted

@@ -46,7 +46,7 @@ def test_journeys_of_any_length_are_counted_once_per_visit(spark):
         for journey in permutations("abcd", size)
     ]
 
-    found = set(tuples_of(frequent_journeys(frame(spark, log), min_visits=20)))
+    found = set(tuples_of(frequent_journeys(frame(spark, log))))
 
-    assert found == {row for row in counted if row[2] >= 20}
+    assert found == {row for row in counted if row[2] >= 10}
     assert {row[1] for row in found} == {2, 3, 4} and len(found) < len(counted)

@@ -115,9 +115,11 @@ def test_how_often_the_log_is_read_and_shuffled(spark, dense_tables, name, scans
 @pytest.mark.parametrize(
     "name, instalments", [("merge_request_changes", 1), ("hourly_metrics_refresh", 2)]
 )
-def test_an_instalment_shuffles_the_log_once(without_broadcasts, dense_tables, name, instalments):
+def test_an_instalment_shuffles_the_log_once(
+    without_broadcasts, monkeypatch, dense_tables, name, instalments
+):
     """Only the changed ids are too many to broadcast; a few buckets per hour always fit."""
-    joins.BROADCAST_LIMIT_BYTES = 2000
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 2000)
 
     with measured(without_broadcasts) as work:
         QUERIES[name](without_broadcasts, dense_tables)
