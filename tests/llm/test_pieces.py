@@ -78,7 +78,7 @@ def test_missing_and_impossible_ids_decode_to_defined_text(spark, path, library)
     assert tuples_of(pieces.decode(rows, path), "decoded") == [("",), (library.decode([0] * 3),)]
 
 
-def test_the_corpus_has_the_library_s_checksums(spark, small_tables, library):
+def test_the_corpus_is_encoded_as_the_library_encodes_it(spark, small_tables, library):
     def checksum(text: str) -> str:
         return sha256(text.encode()).hexdigest()
 
