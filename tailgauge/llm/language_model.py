@@ -79,9 +79,10 @@ def score_texts(docs: DataFrame, trains: Column, model: PitmanYor = PitmanYor())
     for exchange in range(1, model.exchanges + 1):
         replies, totals = pooled(reseated(replies, exchange), exchange)
     partial_scores = shards.cogroup(by_shard(replies)).applyInArrow(
-        lambda own, heard: Shard(model, layout, own).score(heard), restaurants.PARTIAL_SCORE
+        lambda own, heard: Shard(model, layout, own).score(heard), restaurants.PARTIAL_SCORES
     )
-    return _by_document(rows, partial_scores, totals)
+    scores = by_shard(partial_scores).applyInArrow(restaurants.add_up, restaurants.SCORE)
+    return _by_row(rows, scores, totals)
 
 
 def _lay_out(rows: DataFrame) -> Layout:
@@ -97,12 +98,7 @@ def _lay_out(rows: DataFrame) -> Layout:
     return Layout(shards, pd.Index(busy.to_numpy()))
 
 
-def _by_document(rows: DataFrame, partial_scores: DataFrame, totals: Column) -> DataFrame:
-    """Equal rows share a key, and their number is that of the key's end tokens."""
-    figures = ("tokens", "known", "log_counts", "score")
-    scores = partial_scores.groupBy("key").agg(
-        *((F.sum(name) / F.sum("copies")).alias(name) for name in figures)
-    )
+def _by_row(rows: DataFrame, scores: DataFrame, totals: Column) -> DataFrame:
     scored = join_groups(rows.drop("text"), scores, ["key"]).withColumn("totals", totals)
     train_tokens, vocabulary = F.element_at("totals", 1), F.element_at("totals", -1)
     base_score = F.col("log_counts") - F.col("tokens") * F.log10(train_tokens + vocabulary + 1)

@@ -34,7 +34,11 @@ _WORD, _CONTEXT, _BIGRAM = "w", "c", "b"
 PARCEL = "shard int, contexts binary, words binary, runs binary"
 REPORT = "shard int, sender int, keys binary, counts binary, seating binary"
 REPLY = "shard int, sender int, counts binary, seating binary, totals array<long>"
-PARTIAL_SCORE = "key long, copies int, tokens int, known int, log_counts double, score double"
+PARTIAL_SCORES = "shard int, sums binary"
+SCORE = "key long, tokens double, known double, log_counts double, score double"
+
+# Logarithms travel as whole multiples of this, which take fewer bytes than doubles.
+_LOG_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -220,19 +224,17 @@ class Shard:
             totals = context_customers[self._contexts], context_tables[self._contexts]
             probability += self._model.predict(customers, tables, *totals, parent[self._words])
 
-        def by_run(values: np.ndarray, kind: type) -> np.ndarray:
-            starts = offsets_of(self._run_lengths)[:-1]
-            return np.add.reduceat(values[self._cells], starts, dtype=kind)
-
-        sums = {
-            "key": self._run_keys,
-            "copies": by_run(self._words == self._end, np.int32),
-            "tokens": self._run_lengths.astype(np.int32),
-            "known": by_run((word_counts > 0)[self._words], np.int32),
-            "log_counts": by_run(np.log10(word_counts + 1)[self._words], float),
-            "score": by_run(np.log10(probability / self._model.chains), float),
-        }
-        return pa.table(sums).filter(self._run_keys != 0)
+        keys, documents = np.unique(self._run_keys, return_inverse=True)
+        starts = offsets_of(self._run_lengths)[:-1]
+        by_cell = (
+            self._words == self._end,
+            (word_counts == 0)[self._words],
+            np.log10(word_counts + 1)[self._words] / _LOG_UNIT,
+            -np.log10(probability / self._model.chains) / _LOG_UNIT,
+        )
+        by_run = (np.add.reduceat(values[self._cells], starts) for values in by_cell)
+        sums = [_sums(documents, values, len(keys)) for values in (self._run_lengths, *by_run)]
+        return _partial_scores(self._layout, np.stack([keys, *sums])[:, keys != 0])
 
     def _report(self, seating: np.ndarray) -> pa.Table:
         """The customers and each chain's tables of every shared key, for the shard that pools it.
@@ -289,6 +291,28 @@ class Shard:
         return by_cell, by_context
 
 
+def _partial_scores(layout: Layout, sums: np.ndarray) -> pa.Table:
+    """One row for each shard that adds up some of these documents, whose keys are the first row."""
+    shards = layout.shard_of(sums[0].copy())
+    order = np.argsort(shards, kind="stable")
+    return pa.table(
+        {
+            "shard": pa.array(np.unique(shards), pa.int32()),
+            "sums": pa.array(pack_numbers(sums[:, order], runs_of(shards[order])), pa.binary()),
+        }
+    )
+
+
+def add_up(partial_scores: pa.Table) -> pa.Table:
+    """Each document's figures. Equal rows share a key, and are as many as its end tokens."""
+    keys, *parts = unpack_numbers(partial_scores["sums"], 6)
+    keys, documents = np.unique(keys, return_inverse=True)
+    tokens, copies, unknown, log_counts, loss = (np.bincount(documents, part) for part in parts)
+    figures = (tokens, tokens - unknown, log_counts * _LOG_UNIT, 0 - loss * _LOG_UNIT)
+    names = ["key", "tokens", "known", "log_counts", "score"]
+    return pa.table([keys, *(figure / copies for figure in figures)], names)
+
+
 def pool(model: PitmanYor, layout: Layout, exchange: int, reports: pa.Table) -> pa.Table:
     """Add up the reports on one shard's keys, seat its words in the parent, and answer each report.
 
@@ -340,7 +364,7 @@ def _bigram_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _sums(groups: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(groups, counts, size).astype(np.int64)
+    return np.rint(np.bincount(groups, counts, size)).astype(np.int64)
 
 
 def _differences(counts: np.ndarray) -> np.ndarray:
