@@ -15,6 +15,7 @@ one shard are spread over all, and their counts are pooled as well.
 from functools import partial
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ from tailgauge.operators.lineage import materialize
 _SHARD_BYTES = 16 * 2**20
 _MIN_SHARDS = 8
 
+# With more shards than this, a task works through several in turn.
+_MAX_TASKS = 2**15
+
 # A text counts as at least so many bytes for its end token and its entries in the parcels.
 _TEXT_BYTES = 16
 
@@ -55,36 +59,46 @@ def score_texts(docs: DataFrame, trains: Column, model: PitmanYor = PitmanYor())
     rows = rows.withColumn("key", F.xxhash64("doc_id", "trains", "text").bitwiseOR(-(2**63)))
     layout = _lay_out(rows)
 
-    def by_shard(messages: DataFrame) -> GroupedData:
-        return messages.repartitionById(layout.shards, "shard").groupBy("shard")
+    def sent(messages: DataFrame) -> DataFrame:
+        return messages.repartitionById(min(layout.shards, _MAX_TASKS), "shard")
 
-    def pooled(reports: DataFrame, exchange: int) -> tuple[DataFrame, Column]:
-        replies = by_shard(reports).applyInArrow(
-            lambda group: restaurants.pool(model, layout, exchange, group), restaurants.REPLY
-        )
-        sums = (F.sum(F.get("totals", place)) for place in range(2 * model.chains + 2))
-        totals = replies.agg(F.array(*sums)).scalar()
-        return replies.withColumn("totals", totals), totals
+    def pooled(reports: DataFrame, exchange: int) -> tuple[GroupedData, Column]:
+        def pool(group: pa.Table) -> pa.Table:
+            return restaurants.pool(model, layout, exchange, group)
+
+        replies = sent(sent(reports).groupBy("shard").applyInArrow(pool, restaurants.REPLY))
+        totals = _totals(replies, model)
+        return replies.withColumn("totals", totals).groupBy("shard"), totals
 
-    def reseated(replies: DataFrame, exchange: int) -> DataFrame:
-        return shards.cogroup(by_shard(replies)).applyInArrow(
+    def reseated(replies: GroupedData, exchange: int) -> DataFrame:
+        return shards.cogroup(replies).applyInArrow(
             lambda own, heard: Shard(model, layout, own).reseat(heard, exchange), restaurants.REPORT
         )
 
     # All steps are one plan, in which every use of the shards reads the same shuffle.
     deal = partial(restaurants.deal, layout)
-    shards = by_shard(rows.drop("doc_id").mapInArrow(deal, restaurants.PARCEL))
+    shards = sent(rows.drop("doc_id").mapInArrow(deal, restaurants.PARCEL)).groupBy("shard")
     reports = shards.applyInArrow(lambda own: Shard(model, layout, own).seat(), restaurants.REPORT)
     replies, totals = pooled(reports, 0)
     for exchange in range(1, model.exchanges + 1):
         replies, totals = pooled(reseated(replies, exchange), exchange)
-    partial_scores = shards.cogroup(by_shard(replies)).applyInArrow(
+    sums = shards.cogroup(replies).applyInArrow(
         lambda own, heard: Shard(model, layout, own).score(heard), restaurants.PARTIAL_SCORES
     )
-    scores = by_shard(partial_scores).applyInArrow(restaurants.add_up, restaurants.SCORE)
+    scores = sent(sums).groupBy("shard").applyInArrow(restaurants.add_up, restaurants.SCORE)
     return _by_row(rows, scores, totals)
 
 
+def _totals(replies: DataFrame, model: PitmanYor) -> Column:
+    """The parent restaurant's totals, summed over all replies."""
+    # With a plain projection, Spark would pool the reports again for a narrower shuffle.
+    shares = replies.mapInArrow(
+        lambda batches: (batch.select(["subtotals"]) for batch in batches), "subtotals array<long>"
+    )
+    sums = (F.sum(F.get("subtotals", place)) for place in range(2 * model.chains + 2))
+    return shares.agg(F.array(*sums)).scalar()
+
+
 def _lay_out(rows: DataFrame) -> Layout:
     """Size the shards and find what is busy: at most ``2 / _BUSY_SHARE`` hashes per shard."""
     size = rows.agg(F.sum(F.octet_length("text") + _TEXT_BYTES)).first()[0] or 0

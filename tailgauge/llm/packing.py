@@ -18,28 +18,32 @@ def pack_words(words: pa.Array, parts: list[slice]) -> list[bytes]:
 
 
 def unpack_words(cells: pa.ChunkedArray) -> pa.DictionaryArray:
-    """The words of all cells in order, with a sorted dictionary."""
-    parts = [pc.split_pattern(pa.array([data], pa.string()), "\n").values for data in _open(cells)]
-    coded = pa.chunked_array(parts, pa.string()).dictionary_encode()
-    distinct = coded.chunk(0).dictionary
-    order = pc.sort_indices(distinct).cast(pa.int32())
-    codes = pa.concat_arrays([chunk.indices for chunk in coded.chunks])
-    return pa.DictionaryArray.from_arrays(
-        pc.inverse_permutation(order).take(codes), distinct.take(order)
-    )
+    """The words of all cells, in order."""
+    lines = pa.array([b"\n".join(_open(cells))], pa.string())
+    return pc.split_pattern(lines, "\n").values.dictionary_encode()
 
 
 def pack_numbers(numbers: np.ndarray, parts: list[slice]) -> list[bytes]:
-    """One cell for each stretch of a matrix's columns. Like bytes are stored together."""
+    """One cell for each stretch of a matrix's columns.
+
+    A cell holds how many of the eight bytes of its numbers are in use, and then those, with all
+    lowest bytes first.
+    """
     compress = zstandard.ZstdCompressor(level=1).compress
-    blocks = (np.ascontiguousarray(numbers[:, part], "<i8") for part in parts)
-    return [compress(block.view(np.uint8).reshape(-1, 8).T.tobytes()) for block in blocks]
+    numbers = np.ascontiguousarray(numbers, "<i8")
+    width = (int(numbers.view("<u8").max(initial=1)).bit_length() + 7) // 8
+    planes = numbers[..., None].view(np.uint8)[..., :width].transpose(2, 0, 1).copy()
+    return [compress(bytes([width]) + planes[..., part].tobytes()) for part in parts]
 
 
 def unpack_numbers(cells: pa.ChunkedArray, rows: int) -> np.ndarray:
     """The matrices of all cells, side by side."""
-    planes = (np.frombuffer(data, np.uint8).reshape(8, -1) for data in _open(cells))
-    return np.hstack([plane.T.copy().view("<i8").reshape(rows, -1) for plane in planes])
+
+    def matrix(data: bytes) -> np.ndarray:
+        planes = np.frombuffer(data, np.uint8)[1:].reshape(data[0], rows, -1)
+        return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
+
+    return np.hstack([matrix(data) for data in _open(cells)])
 
 
 def _open(cells: pa.ChunkedArray) -> Iterator[bytes]:

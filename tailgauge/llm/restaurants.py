@@ -5,7 +5,8 @@ that word's dish. Every table there is in turn a customer of the parent restaura
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,7 @@ _WORD, _CONTEXT, _BIGRAM = "w", "c", "b"
 
 PARCEL = "shard int, contexts binary, words binary, runs binary"
 REPORT = "shard int, sender int, keys binary, counts binary, seating binary"
-REPLY = "shard int, sender int, counts binary, seating binary, totals array<long>"
+REPLY = "shard int, sender int, counts binary, seating binary, subtotals array<long>"
 PARTIAL_SCORES = "shard int, sums binary"
 SCORE = "key long, tokens double, known double, log_counts double, score double"
 
@@ -68,10 +69,13 @@ class PitmanYor:
 
 @dataclass(frozen=True)
 class Layout:
-    """The number of shards, and the hashes of the contexts and bigrams too busy for one of them."""
+    """The number of shards, and the hashes of the contexts and bigrams too busy for one of them.
+
+    The context of a busy bigram must be busy too, as it is when both are judged by their counts.
+    """
 
     shards: int
-    busy: pd.Index = field(default_factory=lambda: pd.Index([], np.int64))
+    busy: pd.Index
 
     def is_busy(self, hashes: np.ndarray) -> np.ndarray:
         """Which of these contexts or bigrams are spread over the shards."""
@@ -152,6 +156,22 @@ def _parcels(
     )
 
 
+class _Tokens(NamedTuple):
+    """Tokens as ``codes`` of the ``distinct`` ones, which are sorted and have ``hashes``."""
+
+    distinct: pa.Array
+    hashes: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, cells: pa.ChunkedArray) -> "_Tokens":
+        tokens = unpack_words(cells)
+        order = pc.sort_indices(tokens.dictionary).cast(pa.int64())
+        distinct = tokens.dictionary.take(order)
+        codes = pc.inverse_permutation(order).take(tokens.indices).to_numpy()
+        return cls(distinct, hash_strings(distinct), codes)
+
+
 class Shard:
     """The restaurants of one shard, as cells: the distinct pairs of a context and a word.
 
@@ -160,36 +180,35 @@ class Shard:
 
     def __init__(self, model: PitmanYor, layout: Layout, parcels: pa.Table):
         self._model, self._layout, self._number = model, layout, parcels["shard"][0].as_py()
-        contexts, words = unpack_words(parcels["contexts"]), unpack_words(parcels["words"])
+        contexts, words = _Tokens.of(parcels["contexts"]), _Tokens.of(parcels["words"])
         self._run_keys, brought, self._run_lengths = unpack_numbers(parcels["runs"], 3)
-        self._n_contexts, self._n_words = len(contexts.dictionary), len(words.dictionary)
-        pairs = contexts.indices.to_numpy().astype(np.int64) << 32 | words.indices.to_numpy()
+        self._n_contexts, self._n_words = len(contexts.distinct), len(words.distinct)
+        pairs = contexts.codes << 32 | words.codes
         pairs, cells = np.unique(pairs, return_inverse=True)
         self._cells = cells.astype(np.int32)
         self._contexts, self._words = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
         self._customers = _sums(self._cells, np.repeat(brought, self._run_lengths), len(pairs))
         # A cell with one customer has one table; only these have a choice.
         self._movable = np.flatnonzero(self._customers > 1)
-        self._end = pc.index(words.dictionary, _EDGE).as_py()
-        self._list_shared(contexts.dictionary, words.dictionary)
+        self._end = pc.index(words.distinct, _EDGE).as_py()
+        self._list_shared(contexts, words)
 
-    def _list_shared(self, contexts: pa.Array, words: pa.Array) -> None:
+    def _list_shared(self, contexts: _Tokens, words: _Tokens) -> None:
         """Name what other shards count too: all words, and the busy contexts and bigrams."""
-        hashes = hash_strings(contexts)
-        self._busy_contexts = np.flatnonzero(self._layout.is_busy(hashes))
-        hashes = _bigram_hashes(hashes[self._contexts], hash_strings(words)[self._words])
-        self._busy_cells = busy = np.flatnonzero(self._layout.is_busy(hashes))
+        cell_hashes = _bigram_hashes(contexts.hashes[self._contexts], words.hashes[self._words])
+        self._busy_contexts = np.flatnonzero(self._layout.is_busy(contexts.hashes))
+        self._busy_cells = busy = np.flatnonzero(self._layout.is_busy(cell_hashes))
+        firsts = contexts.distinct.take(self._contexts[busy])
         join = pc.binary_join_element_wise
         self._keys = pa.concat_arrays(
             [
-                join(_WORD, words, ""),
-                join(_CONTEXT, contexts.take(self._busy_contexts), ""),
-                join(
-                    _BIGRAM, contexts.take(self._contexts[busy]), words.take(self._words[busy]), " "
-                ),
+                join(_WORD, words.distinct, ""),
+                join(_CONTEXT, contexts.distinct.take(self._busy_contexts), ""),
+                join(_BIGRAM, firsts, words.distinct.take(self._words[busy]), " "),
             ]
         )
-        self._poolers = self._layout.shard_of(hash_strings(self._keys))
+        hashes = [words.hashes, contexts.hashes[self._busy_contexts], cell_hashes[busy]]
+        self._poolers = self._layout.shard_of(np.concatenate(hashes))
         self._mailing_order = np.argsort(self._poolers, kind="stable")
 
     def seat(self) -> pa.Table:
@@ -316,7 +335,7 @@ def add_up(partial_scores: pa.Table) -> pa.Table:
 def pool(model: PitmanYor, layout: Layout, exchange: int, reports: pa.Table) -> pa.Table:
     """Add up the reports on one shard's keys, seat its words in the parent, and answer each report.
 
-    The first answer carries the ``totals`` of these words' counts, and how many have customers.
+    The first answer has the ``subtotals`` of these words' counts, and how many have customers.
     """
     number, reports = reports["shard"][0].as_py(), reports.sort_by("sender")
     keys = unpack_words(reports["keys"])
@@ -334,7 +353,7 @@ def pool(model: PitmanYor, layout: Layout, exchange: int, reports: pa.Table) ->
         tables[known] = _seat_parent(model, customers[known], 1 / layout.shards, random)
 
     sums = np.vstack([sums, parent_tables])
-    totals = [*sums[:, known].sum(axis=1).tolist(), len(known)]
+    subtotals = [*sums[:, known].sum(axis=1).tolist(), len(known)]
     parts = [slice(start, end) for start, end in zip(ends, ends[1:])]
     return pa.table(
         {
@@ -342,7 +361,7 @@ def pool(model: PitmanYor, layout: Layout, exchange: int, reports: pa.Table) ->
             "sender": reports["shard"],
             "counts": pack_numbers(_differences(sums)[:, codes], parts),
             "seating": reports["seating"],
-            "totals": pa.array([totals] + [None] * (len(reports) - 1), pa.list_(pa.int64())),
+            "subtotals": pa.array([subtotals] + [None] * (len(reports) - 1)),
         }
     )
 
