@@ -17,7 +17,8 @@ from tailgauge.llm.columns import bind, named, or_empty, running, spare_name, wi
 from tailgauge.llm.trigrams import EVERYTHING, candidates, postings, trigram_query
 from tailgauge.operators.joins import as_lookup
 
-_SPANS = "array<struct<start: bigint, rule: int, end: bigint, kind: string>>"
+_MATCHES = "array<array<struct<gap: int, size: int, is_secret: boolean>>>"
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=8,
     ),
@@ -89,13 +91,14 @@ def scan_secrets(
         if str(number) in indexed:
             is_candidate = F.array_contains(F.col(hit)["names"], str(number)).eqNullSafe(True)
             matches = is_candidate & matches
-        return F.when(matches, _spans(F.col(text), number, rule)).otherwise(F.array())
+        return F.when(matches, _matches(F.col(text), rule))
 
-    spans = F.flatten(F.array(F.array().cast(_SPANS), *(verified(*e) for e in enumerate(rules))))
+    by_rule = F.array(*(verified(number, rule) for number, rule in enumerate(rules))).cast(_MATCHES)
+    kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
     ordered = F.transform(
-        F.sort_array(spans),
-        lambda span: F.struct(*(span[field].alias(field) for field in ("kind", "start", "end"))),
-    )
+        F.sort_array(F.flatten(F.transform(by_rule, _spans))),
+        lambda span: F.struct(kinds[span["rule"]], span["start"], span["end"]),
+    ).cast(_SPANS)
     joined = docs.join(lookup, key == F.col(hit)["key"], "left")
     return with_fields(joined, F.struct(ordered.alias(output))).drop(hit)
 
@@ -127,21 +130,24 @@ def mask_secrets(
     )
 
 
-def _spans(text: Column, number: int, rule: Rule) -> Column:
-    """A rule's spans. Matches and the gaps before them add up to where each match ends."""
+def _matches(text: Column, rule: Rule) -> Column:
+    """For each match: the length of the gap before it, its own, and whether it is long enough."""
     pattern = F.lit(rule.pattern)
-    parts = F.arrays_zip(
-        F.split(text, rule.pattern),
-        F.regexp_extract_all(text, pattern, 0),
-        F.regexp_extract_all(text, pattern, rule.group),
-    ).cast("array<struct<gap: string, match: string, secret: string>>")
+    groups = F.regexp_extract_all(text, pattern, rule.group)
+    return F.arrays_zip(
+        F.transform(F.split(text, rule.pattern), lambda gap: F.length(gap)),
+        F.transform(F.regexp_extract_all(text, pattern, 0), lambda match: F.length(match)),
+        F.transform(groups, lambda group: F.length(group) >= rule.min_length),
+    )
+
 
-    def span(part: Column, end: Column) -> Column:
-        fields = (end - F.length(part["match"]), F.lit(number), end, F.lit(rule.kind))
-        return F.when(F.length(part["secret"]) >= rule.min_length, F.struct(*fields))
+def _spans(matches: Column, rule: Column) -> Column:
+    """A numbered rule's spans. Matches and the gaps before them add up to where each one ends."""
 
-    def located(parts: Column) -> Column:
-        steps = F.transform(parts, lambda part: F.length(part["gap"]) + F.length(part["match"]))
-        return F.filter(F.zip_with(parts, running(steps, add), span), lambda s: s.isNotNull())
+    def span(match: Column, end: Column) -> Column:
+        start = (end - match["size"]).alias("start")
+        return F.when(match["is_secret"], F.struct(start, rule.alias("rule"), end.alias("end")))
 
-    return bind(parts, located).cast(_SPANS)
+    ends = running(F.transform(matches, lambda match: match["gap"] + match["size"]), add)
+    spans = F.filter(F.zip_with(matches, ends, span), lambda found: found.isNotNull())
+    return F.when(matches.isNotNull(), spans).otherwise(F.array())

@@ -8,7 +8,6 @@ import re
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 from operator import and_, or_
 from re import _parser as syntax
 
@@ -63,12 +62,16 @@ def postings(
 ) -> DataFrame:
     """The inverted index: a row (``trigram``, ``key``) for each distinct trigram of each text.
 
-    An index for known queries is far smaller with ``only`` their trigrams.
+    An index for a few known queries is far cheaper with ``only`` their trigrams.
     """
-    wanted = r"\p{ASCII}{3}" if only is None else _prefix_tree(sorted(only))
-    found = F.regexp_extract_all(or_empty(text), F.lit(f"(?i)(?=({wanted}))"), 1)
-    distinct = F.array_distinct(F.transform(F.array_distinct(found), lambda hit: F.lower(hit)))
-    keyed = docs.select(key.alias("key"), distinct.alias("trigrams"))
+    folded = F.col("folded")
+    if only is None:
+        distinct = F.array_distinct(F.regexp_extract_all(folded, F.lit(r"(?=(\p{ASCII}{3}))"), 1))
+    else:
+        distinct = F.filter(F.lit(sorted(only)).cast("array<string>"), lambda t: folded.contains(t))
+    lowered = F.lower(or_empty(text)).alias("folded")
+    keyed = docs.select(key.alias("key"), F.inline(F.array(F.struct(lowered))))
+    keyed = keyed.select("key", distinct.alias("trigrams"))
     # A plain explode would have Spark search each text a second time, to skip empty arrays early.
     listed = keyed.select(F.explode_outer("trigrams").alias("trigram"), "key")
     return listed.where(F.col("trigram").isNotNull())
@@ -87,17 +90,6 @@ def candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     return present.select("key", satisfied.alias("names")).where(F.size("names") > 0)
 
 
-def _prefix_tree(strings: list[str]) -> str:
-    """A pattern for sorted strings of one length that reads each shared prefix once."""
-    if strings == [""]:
-        return ""
-    branches = [
-        rf"\x{ord(first):02x}" + _prefix_tree([string[1:] for string in group])
-        for first, group in groupby(strings, lambda string: string[0])
-    ]
-    return f"(?:{'|'.join(branches) or '(?!)'})"
-
-
 # What is known of a part of a pattern: all strings that it can match, or only what they contain.
 Knowledge = set[str] | Query
 
