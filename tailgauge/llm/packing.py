@@ -7,20 +7,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from tailgauge.llm.batches import raw_bytes
+from tailgauge.llm.batches import cut_bytes, raw_bytes
 
 
 def pack_words(words: pa.Array, parts: list[slice]) -> list[bytes]:
     """One cell for each stretch of words. No word may hold a line break."""
     data, offsets = raw_bytes(pc.binary_replace_slice(words, 0, 0, "\n"))
     compress = zstandard.ZstdCompressor(level=1).compress
-    return [compress(data[offsets[part.start] + 1 : offsets[part.stop]]) for part in parts]
+    return [compress(data[offsets[part.start] : offsets[part.stop]]) for part in parts]
 
 
 def unpack_words(cells: pa.ChunkedArray) -> pa.DictionaryArray:
     """The words of all cells, in order."""
-    lines = pa.array([b"\n".join(_open(cells))], pa.string())
-    return pc.split_pattern(lines, "\n").values.dictionary_encode()
+    data = np.frombuffer(b"".join([*_open(cells), b"\n"]), np.uint8)
+    lines = cut_bytes(data, np.flatnonzero(data == ord("\n")), pa.large_string())
+    coded = lines.dictionary_encode()
+    distinct = pc.binary_replace_slice(coded.dictionary, 0, 1, "").cast(pa.string())
+    return pa.DictionaryArray.from_arrays(coded.indices, distinct)
 
 
 def pack_numbers(numbers: np.ndarray, parts: list[slice]) -> list[bytes]:

@@ -183,10 +183,8 @@ class Shard:
         contexts, words = _Tokens.of(parcels["contexts"]), _Tokens.of(parcels["words"])
         self._run_keys, brought, self._run_lengths = unpack_numbers(parcels["runs"], 3)
         self._n_contexts, self._n_words = len(contexts.distinct), len(words.distinct)
-        pairs = contexts.codes << 32 | words.codes
-        pairs, cells = np.unique(pairs, return_inverse=True)
-        self._cells = cells.astype(np.int32)
-        self._contexts, self._words = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        pairs, self._cells = _numbered(contexts.codes * self._n_words + words.codes)
+        self._contexts, self._words = (n.astype(np.int32) for n in divmod(pairs, self._n_words))
         self._customers = _sums(self._cells, np.repeat(brought, self._run_lengths), len(pairs))
         # A cell with one customer has one table; only these have a choice.
         self._movable = np.flatnonzero(self._customers > 1)
@@ -195,9 +193,14 @@ class Shard:
 
     def _list_shared(self, contexts: _Tokens, words: _Tokens) -> None:
         """Name what other shards count too: all words, and the busy contexts and bigrams."""
-        cell_hashes = _bigram_hashes(contexts.hashes[self._contexts], words.hashes[self._words])
-        self._busy_contexts = np.flatnonzero(self._layout.is_busy(contexts.hashes))
-        self._busy_cells = busy = np.flatnonzero(self._layout.is_busy(cell_hashes))
+        is_busy = self._layout.is_busy(contexts.hashes)
+        self._busy_contexts = np.flatnonzero(is_busy)
+        split = np.flatnonzero(is_busy[self._contexts])
+        bigrams = _bigram_hashes(
+            contexts.hashes[self._contexts[split]], words.hashes[self._words[split]]
+        )
+        is_busy = self._layout.is_busy(bigrams)
+        self._busy_cells = busy = split[is_busy]
         firsts = contexts.distinct.take(self._contexts[busy])
         join = pc.binary_join_element_wise
         self._keys = pa.concat_arrays(
@@ -207,7 +210,7 @@ class Shard:
                 join(_BIGRAM, firsts, words.distinct.take(self._words[busy]), " "),
             ]
         )
-        hashes = [words.hashes, contexts.hashes[self._busy_contexts], cell_hashes[busy]]
+        hashes = [words.hashes, contexts.hashes[self._busy_contexts], bigrams[is_busy]]
         self._poolers = self._layout.shard_of(np.concatenate(hashes))
         self._mailing_order = np.argsort(self._poolers, kind="stable")
 
@@ -261,12 +264,14 @@ class Shard:
         The seating itself goes along once, to be handed back with the replies.
         """
 
-        def by_key(counts: np.ndarray) -> np.ndarray:
-            contexts = _sums(self._contexts, counts, self._n_contexts)[self._busy_contexts]
-            words = _sums(self._words, counts, self._n_words)
-            return np.concatenate([words, contexts, counts[self._busy_cells]])[self._mailing_order]
+        def by_key(cells: np.ndarray | slice, counts: np.ndarray) -> np.ndarray:
+            words = _sums(self._words[cells], counts[cells], self._n_words)
+            contexts = _sums(self._contexts[cells], counts[cells], self._n_contexts)
+            return np.concatenate([words, contexts[self._busy_contexts], counts[self._busy_cells]])
 
-        counts = np.stack([by_key(self._customers), *(by_key(self._tables(s)) for s in seating)])
+        customers = by_key(slice(None), self._customers)
+        sharing = (by_key(self._movable, self._customers - self._tables(s)) for s in seating)
+        counts = np.stack([customers, *(customers - n for n in sharing)])[:, self._mailing_order]
         poolers = self._poolers[self._mailing_order]
         parts = runs_of(poolers)
         return pa.table(
@@ -382,6 +387,20 @@ def _bigram_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return scramble(contexts * np.uint64(3) + words)
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the number of each value among them."""
+    bits = len(values).bit_length()
+    if values.max() >> (63 - bits):
+        return np.unique(values, return_inverse=True)
+    # Sorting the values with their places in the low bits is several times faster than an argsort.
+    tagged = np.sort(values << bits | np.arange(len(values)))
+    ordered = tagged >> bits
+    is_new = np.append(True, ordered[1:] != ordered[:-1])
+    numbers = np.empty(len(values), np.int32)
+    numbers[tagged & (2**bits - 1)] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], numbers
+
+
 def _sums(groups: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return np.rint(np.bincount(groups, counts, size)).astype(np.int64)
 

@@ -7,6 +7,8 @@ in the parent has t tables with odds ``S(c, t) * (d * x * p) ** t``, where S are
 Stirling numbers. So a sweep reseats all dishes of all restaurants at once.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 from tailgauge.llm.batches import runs_of
@@ -14,7 +16,7 @@ from tailgauge.llm.batches import runs_of
 # Up to so many customers the Stirling numbers are tabulated. For more, the tables are drawn with
 # the mean and variance that the saddle point of their generating function gives.
 _TABULATED = 64
-_BISECTIONS = 40
+_BISECTIONS = 26
 
 
 def first_tables(customers: np.ndarray, discount: float) -> np.ndarray:
@@ -31,17 +33,21 @@ class Dishes:
         small = np.flatnonzero((customers > 1) & (customers <= _TABULATED))
         small = small[np.argsort(customers[small], kind="stable")]
         self._alike = [small[run] for run in runs_of(customers[small])]
-        self._log_stirling = _log_stirling(discount)
+        self._log_stirling = _log_stirling(discount).astype(np.float32)
 
     def draw_tables(self, rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Each dish's number of tables, given its rate ``x * p``."""
         tables = np.minimum(self._customers, 1)
         for dishes in self._alike:
             size = self._customers[dishes[0]]
-            odds = np.multiply.outer(np.arange(size), np.log(self._discount * rates[dishes]))
+            log_rates = np.log(self._discount * rates[dishes])
+            odds = np.multiply.outer(np.arange(size), log_rates, dtype=np.float32)
             odds += self._log_stirling[size, 1 : size + 1, None]
-            odds = np.cumsum(np.exp(odds - odds.max(axis=0)), axis=0)
-            tables[dishes] += (odds < random.random(len(dishes)) * odds[-1]).sum(axis=0)
+            odds -= odds.max(axis=0)
+            np.exp(odds, out=odds)
+            for fewer, more in pairwise(odds):
+                more += fewer
+            tables[dishes] += (odds < random.random(len(dishes), np.float32) * odds[-1]).sum(axis=0)
         tables[self._crowded] += self._further_tables(rates[self._crowded], random)
         return tables
 
