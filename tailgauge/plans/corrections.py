@@ -71,7 +71,9 @@ class RequestStore:
         versions = () if version is None else range(version, self.table.version())
         notes = [self.table.note(earlier + 1) for earlier in versions]
         hours, days = ({item for note in notes for item in note[key]} for key in ("hours", "days"))
-        stored = _visible(self.table.read(None if version is None else days))
+        # A row beneath the table can leave a day that no commit has touched since.
+        knows_days = version is not None and self.beneath is None
+        stored = _visible(self.table.read(days if knows_days else None))
         rows = stored.where(is_valid()).select(*columns)
         with self._valid_originals(columns) as originals:
             rows = rows.union(originals.where(~present("changed_in")).select(*columns))

@@ -209,6 +209,17 @@ def test_corrections_rewrite_only_what_they_touch(spark, tmp_path, copied):
     assert log.table.live_folders(["2025-02-07"]) == other_day
 
 
+def test_an_hour_that_an_original_leaves_keeps_its_earlier_corrections(spark, tmp_path):
+    log = RequestStore(spark, str(tmp_path / "log"), over=frame(spark, [request()]))
+    report = HourlyReport(spark, str(tmp_path / "report"), log)
+
+    for instalment in (change(1, request_id="late"), change(2, True, request_id="r")):
+        log.apply(frame(spark, [instalment], "request_changes"))
+        report.refresh()
+
+    assert tuples_of(report.read(), "hour", "request_count") == [(after(), 1)]
+
+
 def test_withdrawing_an_unknown_request_leaves_the_report_as_it_is(spark, tmp_path):
     log = RequestStore(spark, str(tmp_path / "log"), over=frame(spark, [request()]))
     report = HourlyReport(spark, str(tmp_path / "report"), log)
