@@ -115,8 +115,8 @@ def _probes_to_find(hashing: Hashing, cases: list[tuple[np.ndarray, np.ndarray]]
 def _search(vectors: DataFrame, queries: DataFrame, k: int, hashing: Hashing | None) -> DataFrame:
     """Let every block of queries meet every block of vectors, and merge the blocks' best."""
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    vector_blocks = _blocks(vectors)
-    query_blocks = max(_blocks(queries), cores // vector_blocks)
+    query_blocks = _blocks(queries)
+    vector_blocks = max(_blocks(vectors), cores // query_blocks)
 
     def dealt(rows: DataFrame, own: int, others: int, is_query: bool) -> DataFrame:
         mine, other = F.pmod(F.xxhash64("vec_id"), own), F.col("other").cast("long")
