@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tailgauge.functions.buckets import DEFAULT_RESOLUTION, signed_bucket
 from tailgauge.functions.measures import nearest_rank, row_count, sums
 from tailgauge.operators.grains import Grains, at_grains, grain_keys
-from tailgauge.operators.joins import as_lookup, join_groups
+from tailgauge.operators.joins import fits_broadcast, join_groups
 from tailgauge.operators.lineage import materialize
 from tailgauge.operators.running import running_totals, up_to_row
 
@@ -93,8 +93,7 @@ def quantiles_from_counts(
     else:
         histogram = per_grain(finest).groupBy(*groups, "_bucket").agg(*sums("_size"))
         targets = _buckets_holding(histogram, groups, fractions)
-        # All doubles fall in fewer than 94,000 buckets, so these can always be broadcast.
-        values = values.join(F.broadcast(targets.select("_bucket").distinct()), "_bucket", "semi")
+        values = _in_wanted_buckets(values, targets)
     return _count_through(per_grain(values), targets, groups, fractions)
 
 
@@ -130,13 +129,22 @@ def _buckets_holding(
     )
     ranks = F.array(*(nearest_rank(F.col("value_count"), p) for p in fractions.values()))
     wanted = F.exists(ranks, lambda rank: (rank - F.col("_below")).between(1, F.col("_size")))
-    return as_lookup(buckets.where(wanted).drop("_size"))
+    return materialize(buckets.where(wanted).drop("_size"))
+
+
+def _in_wanted_buckets(values: DataFrame, targets: DataFrame) -> DataFrame:
+    """All doubles fall in fewer than 94,000 buckets, so the wanted ones can always be broadcast."""
+    return values.join(F.broadcast(targets.select("_bucket").distinct()), "_bucket", "semi")
 
 
 def _count_through(
     values: DataFrame, targets: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
     """Find each wanted rank among the distinct values of its target bucket."""
+    if fits_broadcast(targets):
+        targets = F.broadcast(targets)
+    else:
+        values = _in_wanted_buckets(values, targets)
     distinct = materialize(
         join_groups(values, targets, [*keys, "_bucket"])
         .groupBy(*targets.columns, "_value")
