@@ -1,9 +1,10 @@
 """Document fingerprints as Merkle trees over paragraphs and sections.
 
-The leaves are the SHA-256 digests of a text's paragraphs, which are its lines. A section's digest
-covers its paragraphs and the root covers the sections, so two roots are equal exactly if the texts
-are. A section ends at a blank line, or after one paragraph in eight as chosen by its own digest.
-Texts without blank lines thus have sections too, and an insertion leaves the others as they were.
+A text's paragraphs are its lines. The SHA-256 digest of a paragraph covers those of its sentences,
+that of a section covers its paragraphs and the root covers the sections, so two roots are equal
+exactly if the texts are. A section ends at a blank line, or after one paragraph in eight as chosen
+by its own digest. Texts without blank lines thus have sections too, and an insertion leaves the
+others as they were. The sentences tell how much is left of a paragraph that was edited.
 
 Trees can be stored and compared without their texts. Each row is handled on its own, with no
 shuffle, so repeated rows stay and an empty table stays empty.
@@ -22,6 +23,9 @@ from tailgauge.llm.columns import bind, or_empty, with_fields
 # The first hex digits of the digests that close a section.
 _CLOSING_DIGITS = ("0", "1")
 
+# The space after closing punctuation.
+_SENTENCE_GAP = r"\x20(?<=[.!?]\x20)"
+
 _EDIT_FIELDS = ("start", "end", "new_start", "new_end")
 
 
@@ -31,19 +35,13 @@ def fingerprint(docs: DataFrame, text: str = "text", output: str = "tree") -> Da
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """A struct of ``root`` and ``sections`` (digest, paragraphs (digest, size)).
+    """A struct of ``root`` and ``sections`` (digest, paragraphs (digest, size, sentences)).
 
-    A paragraph's size is its code points plus one for the line break. A null text has the tree of
-    the empty text, which is one empty paragraph.
+    Sentences have a digest and a size too. A size counts code points, with one more for the space
+    or line break that follows. A null text has the tree of the empty text: one empty paragraph.
     """
-    leaves = F.transform(
-        F.split(or_empty(text), "\n"),
-        lambda line: F.struct(
-            _digest("paragraph", line).alias("digest"), (F.length(line) + 1).alias("size")
-        ),
-    )
     sections = F.transform(
-        bind(leaves, _grouped),
+        bind(F.transform(F.split(or_empty(text), "\n"), _paragraph), _grouped),
         lambda run: F.struct(_parent("section", run).alias("digest"), run.alias("paragraphs")),
     )
     return bind(
@@ -52,12 +50,12 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two texts' characters that lie in paragraphs they have in common, from 0 to 1.
+    """The share of two texts' characters that lie in sentences they have in common, from 0 to 1.
 
-    Equal roots give 1 without a look at the branches. A paragraph that is repeated counts as often
+    Equal roots give 1 without a look at the branches. A sentence that is repeated counts as often
     as both texts have it, and order plays no part. A null tree gives null.
     """
-    ours, theirs = _paragraphs(tree), _paragraphs(other)
+    ours, theirs = _sentences(tree), _sentences(other)
     owed = F.transform(theirs, lambda leaf: leaf.withField("size", -leaf["size"]))
 
     def state(digest: Column, balance: Column, unmatched: Column, total: Column) -> Column:
@@ -100,7 +98,7 @@ def locate_edits(rows: DataFrame, tree: str, new_tree: str) -> DataFrame:
 
 
 def _digest(level: str, content: Column) -> Column:
-    """The level is hashed along, so that no paragraph can pass for a section or a text."""
+    """The level is hashed along, so that no node can pass for one of another level."""
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
@@ -108,24 +106,39 @@ def _parent(level: str, children: Column) -> Column:
     return _digest(level, F.array_join(children["digest"], ""))
 
 
-def _grouped(leaves: Column) -> Column:
+def _size(text: Column) -> Column:
+    return (F.length(text) + 1).alias("size")
+
+
+def _paragraph(line: Column) -> Column:
+    def leaf(sentence: Column) -> Column:
+        return F.struct(_digest("sentence", sentence).alias("digest"), _size(sentence))
+
+    def node(leaves: Column) -> Column:
+        digest = _parent("paragraph", leaves).alias("digest")
+        return F.struct(digest, _size(line), leaves.alias("sentences"))
+
+    return bind(F.transform(F.split(line, _SENTENCE_GAP), leaf), node)
+
+
+def _grouped(paragraphs: Column) -> Column:
     def closes(count: Column) -> Column:
-        leaf = F.get(leaves, count - 1)
-        is_chosen = F.substring(leaf["digest"], 1, 1).isin(*_CLOSING_DIGITS)
-        return (count == F.size(leaves)) | (leaf["size"] == 1) | is_chosen
+        last = F.get(paragraphs, count - 1)
+        is_chosen = F.substring(last["digest"], 1, 1).isin(*_CLOSING_DIGITS)
+        return (count == F.size(paragraphs)) | (last["size"] == 1) | is_chosen
 
     def cut(ends: Column) -> Column:
         def section(end: Column, number: Column) -> Column:
             start = F.zeroifnull(F.get(ends, number - 1))
-            return F.slice(leaves, start + 1, end - start)
+            return F.slice(paragraphs, start + 1, end - start)
 
         return F.transform(ends, section)
 
-    return bind(F.filter(F.sequence(F.lit(1), F.size(leaves)), closes), cut)
+    return bind(F.filter(F.sequence(F.lit(1), F.size(paragraphs)), closes), cut)
 
 
-def _paragraphs(tree: Column) -> Column:
-    return F.flatten(tree["sections"]["paragraphs"])
+def _sentences(tree: Column) -> Column:
+    return F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
 
 
 def _edits(old: dict, new: dict) -> Iterator[tuple[int, int, int, int]]:

@@ -1,5 +1,6 @@
 """Merkle fingerprints: equal roots for equal texts, and branches that lead to the edits."""
 
+import re
 from collections import Counter
 from hashlib import sha256
 from itertools import product
@@ -13,13 +14,17 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, with_
 from tests.support import plan_of, tuples_of
 
 
+def sentences_of(text: str) -> list[str]:
+    return re.split(r"\n|(?<=[.!?]) ", text)
+
+
 def root_by_hand(text: str) -> str:
     def digest(level: str, content: str) -> str:
         return sha256(f"{level}:{content}".encode()).hexdigest()
 
     sections = [""]
     for line in text.split("\n"):
-        leaf = digest("paragraph", line)
+        leaf = digest("paragraph", "".join(digest("sentence", s) for s in sentences_of(line)))
         sections[-1] += leaf
         if not line or leaf[0] in "01":
             sections.append("")
@@ -38,6 +43,7 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
     random = Random(1)
     long = "\n".join(prose(random, 10) for _ in range(20_000))
     texts = [*ODD_TEXTS, "a\nb", "a\n\nb", "a\nb\n", "b\na", "ab", long, long + "."]
+    texts += ["a. b", "a.\nb", "a.  b", "a.b", "a. ", "a.", long.replace("\n", ". ")]
 
     roots = [tree["root"] for tree in by_id(fingerprint(numbered(spark, texts)), "tree")]
 
@@ -46,13 +52,13 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
 
 
 def test_edits_turn_one_text_into_the_other_and_likeness_counts_what_stays(spark):
-    texts = [*ODD_TEXTS, "a\nb\na\n😀", "a\na\nb", "b\na\n\n😀\n"]
+    texts = [*ODD_TEXTS, "a\nb\na\n😀", "a\na\nb", "b\na\n\n😀\n", "a. b! a", "b! 😀? \na."]
     pairs = list(product(texts, texts))
 
     for (old, new), (near, changes) in zip(pairs, compare(spark, pairs)):
         old, new = (old or "") + "\n", (new or "") + "\n"
-        common = Counter(old.split("\n")[:-1]) & Counter(new.split("\n")[:-1])
-        shared = sum(len(line) + 1 for line in common.elements())
+        common = Counter(sentences_of(old)[:-1]) & Counter(sentences_of(new)[:-1])
+        shared = sum(len(sentence) + 1 for sentence in common.elements())
         assert near == pytest.approx(2 * shared / (len(old) + len(new)))
         assert bool(changes) == (old != new)
         for edit in reversed(changes):
@@ -73,6 +79,13 @@ def test_an_insertion_and_a_change_are_located_to_the_paragraph(spark):
     ]
 
 
+def test_a_text_of_one_paragraph_resembles_its_revision(spark):
+    [(near, changes)] = compare(spark, [("One. Two! Six? Ten.", "One. Two! Six? End.")])
+
+    assert near == 0.75
+    assert [tuple(edit.values()) for edit in changes] == [(0, 20, 0, 20)]
+
+
 def test_null_trees_compare_to_null(spark):
     tree = merkle_tree(F.lit("a"))
     trees = spark.range(1).select(tree.alias("old"), F.when(F.col("id") > 0, tree).alias("new"))
