@@ -12,10 +12,13 @@ The method is that of Christiani, Pagh and Sivertsen, "Scalable and robust set s
 
 Pairs never leave a task. A tile gives each set's number of links and one set it is connected with,
 so the rows that flow on follow the number of sets even where a group has millions of links.
+
+Counting the links of a group takes a look at each of its pairs. Finding the classes alone does not:
+most of a crowded bucket is connected through a few central sets, and only the rest meets everyone.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -42,9 +45,15 @@ _DENSE = 0.9
 _TILE_SETS = 512
 _TILE_SHINGLES = 2**19
 
+# Through how many central sets a bucket of several tiles is connected before it is searched.
+_HUBS = 16
+
 # The share of the allowed misses that the sketches may cause; the paths may cause the rest.
 _SKETCH_MISSES = 0.01
 
+# From the seats of tiles to the links found in them.
+_TileSearch = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -101,14 +110,19 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     empty texts to each other. Rows with null or repeated ids are documents like any other, other
     columns are ignored, and an empty table gives no rows.
     """
-    return _classify(docs, settings).select("doc_id", "class_id", "class_size", "n_links")
+    classified = _classify(docs, settings, _all_links)
+    return classified.select("doc_id", "class_id", "class_size", "n_links")
 
 
 def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The rows of ``docs``, unchanged, but only one of each class: the one with the least id."""
+    """The rows of ``docs``, unchanged, but only one of each class: the one with the least id.
+
+    The classes are those of ``similarity_classes``, odd rows included, but their links are not
+    counted. That spares the pairs within a large group of near copies.
+    """
     name = spare_name(docs, "verdict")
     verdict = F.col(name)
-    grouped = _classify(docs, settings).where(F.col("class_size") > 1)
+    grouped = _classify(docs, settings, _connecting_links).where(F.col("class_size") > 1)
     lookup = as_lookup(grouped.select(F.struct("row", "class", "leads").alias(name)).distinct())
     judged = docs.join(lookup, _row_key() == verdict["row"], "left")
     # A leading row may itself be repeated.
@@ -126,7 +140,9 @@ def _row_key() -> Column:
     )
 
 
-def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _classify(
+    docs: DataFrame, settings: JoinSettings, find_links: Callable[..., DataFrame]
+) -> DataFrame:
     sketch = map_texts(
         "text",
         lambda: partial(_sketch, settings),
@@ -140,14 +156,9 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         .agg(F.min("row").alias("first_row"), F.count("*").alias("copies"), *shared)
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    seats = _seat_in_tiles(_final_buckets(sets, settings), sets)
-    suspects = materialize(_by_tile(seats, partial(_screen, settings), seats.drop("sketch").schema))
-    links = _by_tile(
-        suspects.join(_texts_of(suspects, sets, docs), "set_id"),
-        partial(_verify, settings),
-        "set_id long, links long, anchor long",
-    )
-    members = materialize(_connect(links, sets))
+    search = partial(_search_tiles, sets=sets, docs=docs, settings=settings)
+    links = find_links(_final_buckets(sets, settings), sets, search)
+    members = materialize(_connect(links, sets).drop("set_id"))
     classes = members.groupBy("class").agg(
         F.min("first_row").alias("leader"), F.sum("copies").alias("class_size")
     )
@@ -201,21 +212,105 @@ def _children(settings: JoinSettings) -> Column:
     return F.array_compact(F.array(*children))
 
 
+def _all_links(buckets: DataFrame, sets: DataFrame, search: _TileSearch) -> DataFrame:
+    """Compare every pair that shares a bucket."""
+    return search(_seat_in_tiles(_deal(buckets), sets))
+
+
+def _connecting_links(buckets: DataFrame, sets: DataFrame, search: _TileSearch) -> DataFrame:
+    """Enough of the links to connect the same classes: only connected pairs go uncompared."""
+    is_crowded = _parts(F.col("size"), F.col("shingles")) > 1
+    crowded = buckets.where(is_crowded)
+    if crowded.isEmpty():
+        return _all_links(buckets, sets, search)
+    spokes = materialize(search(_seat_with_hubs(crowded, sets)))
+    classes = _connect(spokes, sets).select("set_id", "class")
+    dealt = _deal_around_cores(materialize(crowded.join(classes, "set_id")))
+    dealt = dealt.unionByName(_deal(buckets.where(~is_crowded)))
+    return spokes.unionByName(search(_seat_in_tiles(dealt, sets)))
+
+
+def _parts(size: Column, shingles: Column) -> Column:
+    """Into how many parts so many sets must be dealt for each to fit one side of a tile."""
+    return F.least(F.ceil(F.greatest(size / _TILE_SETS, shingles / _TILE_SHINGLES)), size)
+
+
+def _lot(lots: Column) -> Column:
+    return F.pmod(F.xxhash64("set_id"), lots)
+
+
+def _deal(buckets: DataFrame) -> DataFrame:
+    """Give each set its ``part`` of each bucket, which ``meets`` all parts."""
+    parts = _parts(F.col("size"), F.col("shingles"))
+    part = _lot(parts).alias("part")
+    return buckets.select("set_id", "size", "bucket", part, parts.alias("meets"))
+
+
+def _deal_around_cores(buckets: DataFrame) -> DataFrame:
+    """Like ``_deal``, but a bucket's largest ``class`` comes last and meets only the rest."""
+    largest = F.max(F.struct("size", "shingles", "class")).alias("core")
+    cores = (
+        buckets.groupBy("bucket", "class")
+        .agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
+        .groupBy("bucket")
+        .agg(largest)
+    )
+    core = F.col("core")
+    inner = _parts(core["size"], core["shingles"])
+    outer = _parts(F.col("size") - core["size"], F.col("shingles") - core["shingles"])
+    is_inside = F.col("class") == core["class"]
+    return join_groups(buckets, cores, ["bucket"]).select(
+        "set_id",
+        "size",
+        "bucket",
+        F.when(is_inside, outer + _lot(inner)).otherwise(_lot(outer)).alias("part"),
+        F.when(is_inside, outer).otherwise(outer + inner).alias("meets"),
+    )
+
+
+def _seat_with_hubs(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """Seat each set once, opposite the hubs of its largest bucket.
+
+    The hubs are the sets with the most company over all their buckets, as those resemble most
+    others. Each is seated in its own largest bucket too, which ties the buckets of a group together.
+    """
+    buckets = buckets.withColumn("parts", _parts(F.col("size"), F.col("shingles")))
+    homes = buckets.groupBy("set_id").agg(
+        F.sum("size").alias("company"), F.max(F.struct("size", "bucket", "parts")).alias("home")
+    )
+    lanes = F.least(F.lit(_HUBS), F.floor(F.col("size") / F.col("parts")))
+    hubs = (
+        buckets.join(homes, "set_id")
+        .groupBy("bucket", "parts", _lot(lanes))
+        .agg(F.max(F.struct("company", "set_id"))["set_id"].alias("set_id"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    )
+
+    def seated(rows: DataFrame, tile: Column, is_hub: bool) -> DataFrame:
+        sides = (F.lit(is_hub).alias("is_left"), F.lit(not is_hub).alias("is_right"))
+        earlier = F.array().cast("array<bigint>").alias("earlier")
+        return rows.select(tile.alias("tile"), "set_id", *sides, earlier)
+
+    return (
+        seated(hubs, F.xxhash64("bucket", "part"), is_hub=True)
+        .union(seated(homes, F.xxhash64("home.bucket", _lot(F.col("home.parts"))), is_hub=False))
+        .join(sets.select("set_id", "sketch"), "set_id")
+    )
+
+
 def _seat_in_tiles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
-    """Deal each bucket's sets into parts, and seat each set where its part meets any part.
+    """Seat each set wherever its ``part`` of a bucket faces one of the first ``meets`` parts.
 
     ``earlier`` lists the buckets of the set that go before this one, larger buckets first.
     """
-    wanted = F.greatest(F.col("size") / _TILE_SETS, F.col("shingles") / _TILE_SHINGLES)
-    parts = F.least(F.ceil(wanted), "size").alias("parts")
-    ranked = F.sort_array(F.collect_list(F.struct("size", "bucket", parts)), asc=False)
-    own, other = F.pmod(F.xxhash64("set_id"), "current.parts"), F.col("other")
+    ranked = F.sort_array(F.collect_list(F.struct("size", "bucket", "part", "meets")), asc=False)
+    own, other, meets = F.col("current.part"), F.col("other"), F.col("current.meets")
     return (
         buckets.groupBy("set_id")
         .agg(ranked.alias("ranked"))
         .join(sets.select("set_id", "sketch"), "set_id")
         .select("*", F.posexplode("ranked").alias("place", "current"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("current.parts") - 1)))
+        .withColumn("other", F.explode(F.when(meets > 0, F.sequence(F.lit(0), meets - 1))))
         .select(
             F.xxhash64("current.bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
             "set_id",
@@ -227,6 +322,18 @@ def _seat_in_tiles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _search_tiles(
+    seats: DataFrame, sets: DataFrame, docs: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """Compare the sets that face each other, by their sketches and then by their texts."""
+    suspects = materialize(_by_tile(seats, partial(_screen, settings), seats.drop("sketch").schema))
+    return _by_tile(
+        suspects.join(_texts_of(suspects, sets, docs), "set_id"),
+        partial(_verify, settings),
+        "set_id long, links long, anchor long",
+    )
+
+
 def _texts_of(suspects: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """One text of each set that is to be compared exactly, and its number of ``copies``."""
     wanted = sets.join(suspects, "set_id", "semi")
@@ -250,6 +357,7 @@ def _connect(links: DataFrame, sets: DataFrame) -> DataFrame:
     components = labelled.select(F.explode("ends").alias("anchor"), "component").distinct()
     placed = join_groups(linked, components, ["anchor"], "left")
     return sets.join(placed, "set_id", "left").select(
+        "set_id",
         "digest",
         "first_row",
         "copies",

@@ -48,21 +48,57 @@ def variants(random: Random, length: int, count: int, most_changes: int) -> list
     return found
 
 
-def test_groups_chains_and_shared_passages_across_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_TILE_SETS", 40)
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+def groups_chains_and_shared_passages() -> list:
     random = Random(1)
     strip, passage = invented_words(random, 600), prose(random, 70)
     texts = [*variants(random, 120, 200, 3), *ODD_TEXTS, *ODD_TEXTS]
     texts += [" ".join(strip[start : start + 100]) for start in range(0, 500, 8)]
     texts += [f"{passage} {prose(random, random.randint(5, 60))}" for _ in range(150)]
     random.shuffle(texts)
+    return texts
+
+
+def test_groups_chains_and_shared_passages_across_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TILE_SETS", 40)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    texts = groups_chains_and_shared_passages()
 
     found = similarity_classes(numbered(spark, texts), JoinSettings(bucket_size=10))
 
     assert sorted(tuples_of(found)) == classes_by_hand(texts)
 
 
+def test_sets_that_no_hub_reaches_still_find_their_classes(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TILE_SETS", 20)
+    monkeypatch.setattr(jaccard_join, "_HUBS", 1)
+    random = Random(5)
+    strip = invented_words(random, 200)
+    texts = groups_chains_and_shared_passages()
+    texts += [" ".join(strip[start : start + 100]) for start in range(100)]
+
+    kept = keep_one_per_class(numbered(spark, texts))
+
+    leaders = {(name,) for _, name, _, _ in classes_by_hand(texts)}
+    assert sorted(tuples_of(kept, "doc_id")) == sorted(leaders)
+
+
+def test_thinning_a_group_of_near_copies_takes_work_in_proportion_to_it(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TILE_SETS", 40)
+    monkeypatch.setattr(jaccard_join, "_HUBS", 2)
+    search_tiles, seated = jaccard_join._search_tiles, []
+
+    def counting(seats, **tables):
+        seated.append(seats.count())
+        return search_tiles(seats, **tables)
+
+    monkeypatch.setattr(jaccard_join, "_search_tiles", counting)
+    original = prose(Random(6), 150)
+    texts = [f"{original} {number}" for number in range(2000)]
+
+    assert tuples_of(keep_one_per_class(numbered(spark, texts)), "doc_id") == [(0,)]
+    assert sum(seated) < 3 * len(texts)
+
+
 def test_pairs_right_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     random, texts = Random(2), []
     for shorter in [84, 83] * 150:
