@@ -15,9 +15,12 @@ from tailgauge.llm.columns import or_empty
 
 # So much text is worked on at once, besides one text of any length.
 SLICE_BYTES = 4 * 2**20
+# Work that sums nothing across texts gains little from large slices, whose arrays take some forty
+# times the room of the text.
+_MAPPED_BYTES = 2**20
 
 # What a task may spend on remembering results by word, and roughly what an entry costs.
-_MEMO_BYTES = 96 * 2**20
+_MEMO_BYTES = 48 * 2**20
 _ENTRY_BYTES = 130
 _CHARACTER_BYTES = 4
 
@@ -48,8 +51,10 @@ def map_texts(text: Column | str, start: Callable[[], TextFunction], result_type
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()
         for texts in batches:
-            for rows in slices(texts):
+            for rows in slices(texts, _MAPPED_BYTES):
                 yield compute(texts[rows])
+        # The worker outlives the task, and Arrow would keep the freed memory from the next one.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)(readable(text))
 
