@@ -1,6 +1,11 @@
-"""Partitioning for steps whose work is large although their input is small."""
+"""Partitioning for steps whose work or memory is large although their shuffled input is small."""
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
+
+# A task groups and sorts this many narrow rows in a few hundred megabytes.
+TASK_ROWS = 500_000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -10,3 +15,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     input that is about to be multiplied or fitted at length.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """Enough partitions to hold about ``TASK_ROWS`` rows at most, and to keep all cores busy.
+
+    The session's number does not follow the data, and adaptive execution goes by compressed bytes,
+    which are a small fraction of what narrow rows take in hash tables and sorts.
+    """
+    return max(spark.sparkContext.defaultParallelism, ceil(row_count / TASK_ROWS))

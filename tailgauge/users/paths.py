@@ -4,16 +4,20 @@ from datetime import timedelta
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailgauge.functions.clock import MINUTE, slot_number
+from tailgauge.functions.clock import MINUTE, SECOND, shifted, slot_number
 from tailgauge.functions.measures import row_count
 from tailgauge.functions.validity import is_failure, present
-from tailgauge.operators.joins import broadcast_if_small, join_groups
+from tailgauge.operators.joins import broadcast_if_small
 from tailgauge.operators.lineage import materialize
+from tailgauge.operators.partitions import partitions_for
 from tailgauge.operators.runs import label_runs
 
+# A visit with more calls than this is long, and is dealt out over lanes of about this size.
+LANE_CALLS = 1000
+
 
 def frequent_journeys(
     requests: DataFrame,
@@ -28,25 +32,40 @@ def frequent_journeys(
 
     Journeys grow one service at a time, and only the frequent ones grow further. For each, a visit
     remembers just the earliest moment at which it completed it, and the earliest at which it did so
-    cleanly. So the requests of a visit, which may last all week, are never gathered in one place.
+    cleanly. So the requests of a long visit, which may last all week, are never gathered in one
+    place. The number of tasks follows the number of rows, so that their memory does not.
     """
-    calls, visits = _calls_by_visit(requests, max_gap)
-    needed = max(min_visits, ceil(visits * min_percent / 100))
-    reached = calls.groupBy("visit", F.array("service_name").alias("journey")).agg(
-        F.min("at").alias("done_at"), F.min("clean_at").alias("clean_done_at")
+    spark = requests.sparkSession
+    rows = requests.where(present("user_id", "service_name", "timestamp"))
+    call_count = rows.count()
+    tasks = partitions_for(spark, call_count)
+    calls, visits = _calls_by_visit(rows, max_gap, tasks)
+    needed = max(min_visits, ceil(visits.count() * min_percent / 100))
+    short_times = materialize(_call_times(calls.where(~_is_long()).repartition(tasks, "visit")))
+    long_calls = materialize(calls.where(_is_long()))
+    outset = shifted("run_start", -SECOND)
+    reached = visits.select(
+        "visit",
+        "lanes",
+        F.array().cast("array<string>").alias("journey"),
+        outset.alias("done_at"),
+        outset.alias("clean_done_at"),
     )
     levels = []
     while True:
-        reached = materialize(reached)
+        times = short_times.union(_call_times(_first_calls(long_calls, reached, tasks)))
+        reached = materialize(_extended(reached, times, tasks))
         frequent = materialize(
             reached.groupBy("journey")
             .agg(row_count().alias("visit_count"), F.count("clean_done_at").alias("clean_visits"))
             .where(F.col("visit_count") >= needed)
         )
         levels.append(frequent)
-        if frequent.isEmpty():
+        [(followed,)] = frequent.agg(F.sum("visit_count")).collect()
+        if not followed:
             break
-        reached = _extended(reached.join(broadcast_if_small(frequent), "journey", "semi"), calls)
+        reached = reached.join(broadcast_if_small(frequent), "journey", "semi")
+        tasks = partitions_for(spark, max(call_count, followed))
     return (
         reduce(DataFrame.union, levels)
         .where(F.size("journey") > 1)
@@ -59,53 +78,97 @@ def frequent_journeys(
     )
 
 
-def _calls_by_visit(requests: DataFrame, max_gap: timedelta) -> tuple[DataFrame, int]:
-    """The requests with a number for their ``visit``, and how many visits there are."""
-    rows = requests.where(present("user_id", "service_name", "timestamp")).withColumn(
-        "slot", slot_number("timestamp", max_gap)
-    )
-    slots = rows.groupBy("user_id", "slot").agg(
-        F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
+def _is_long() -> Column:
+    return F.col("lanes") > 1
+
+
+def _calls_by_visit(rows: DataFrame, max_gap: timedelta, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """The requests, each in one ``lane`` of its numbered ``visit``, and the visits themselves."""
+    slot = ["user_id", "slot"]
+    rows = rows.withColumn("slot", slot_number("timestamp", max_gap)).repartition(tasks, *slot)
+    slots = rows.groupBy(*slot).agg(
+        F.min("timestamp").alias("first_at"),
+        F.max("timestamp").alias("last_at"),
+        row_count().alias("calls"),
     )
     visits = materialize(
-        label_runs(slots, ["user_id"], "first_at", "last_at", max_gap)
+        label_runs(slots.repartition(tasks, "user_id"), ["user_id"], "first_at", "last_at", max_gap)
         .groupBy("user_id", "run_start")
-        .agg(F.sequence(F.min("slot"), F.max("slot")).alias("slots"))
+        .agg(
+            F.sequence(F.min("slot"), F.max("slot")).alias("slots"),
+            F.ceil(F.sum("calls") / LANE_CALLS).alias("lanes"),
+        )
         .withColumn("visit", F.monotonically_increasing_id())
     )
-    placed = visits.select("user_id", F.explode("slots").alias("slot"), "visit")
-    calls = rows.join(placed, ["user_id", "slot"]).select(
+    placed = visits.select("user_id", F.explode("slots").alias("slot"), "visit", "lanes")
+    # A hash join holds only the slots, however many requests one of them has.
+    calls = rows.join(placed.repartition(tasks, *slot).hint("shuffle_hash"), slot).select(
         "visit",
+        "lanes",
+        (F.monotonically_increasing_id() % F.col("lanes")).alias("lane"),
         "service_name",
         F.col("timestamp").alias("at"),
         F.when(~is_failure(), F.col("timestamp")).alias("clean_at"),
     )
-    return materialize(calls), visits.count()
+    return materialize(calls), visits
 
 
-def _extended(reached: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each visit's journeys with one more service.
+def _first_calls(long_calls: DataFrame, reached: DataFrame, tasks: int) -> DataFrame:
+    """The calls of long visits that can be the next of a journey.
 
     Between two moments at which a visit completes a journey, only the first call to each service
-    can matter. The calls are cut down to those before they meet the journeys.
+    can matter. Each lane finds its own first calls, and only those meet.
     """
-    moments = reached.groupBy("visit").agg(
-        F.array_union(F.collect_set("done_at"), F.collect_set("clean_done_at")).alias("moments")
+    moments = (
+        reached.where(_is_long())
+        .repartition(tasks, "visit")
+        .groupBy("visit", "lanes")
+        .agg(
+            F.array_union(F.collect_set("done_at"), F.collect_set("clean_done_at")).alias("moments")
+        )
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        .drop("lanes")
     )
-    firsts = (
-        join_groups(calls, moments, ["visit"])
+    lane = ["visit", "lane"]
+    earliest = [F.min(name).alias(name) for name in ("at", "clean_at")]
+    return (
+        long_calls.repartition(tasks, *lane)
+        .join(moments.repartition(tasks, *lane).hint("merge"), lane)
         .withColumn("interval", F.size(F.filter("moments", lambda moment: moment < F.col("at"))))
-        .where(F.col("interval") > 0)
+        .groupBy(*lane, "service_name", "interval")
+        .agg(*earliest)
+        .repartition(tasks, "visit", "service_name")
         .groupBy("visit", "service_name", "interval")
-        .agg(F.min("at").alias("at"), F.min("clean_at").alias("clean_at"))
+        .agg(*earliest)
     )
-    service, clean_at = F.col("service_name"), F.col("clean_at")
+
+
+def _call_times(calls: DataFrame) -> DataFrame:
+    """The ``times`` at which each visit called each service; ``clean_times`` without failure."""
+    return calls.groupBy("visit", "service_name").agg(
+        F.collect_set("at").alias("times"), F.collect_set("clean_at").alias("clean_times")
+    )
+
+
+def _extended(reached: DataFrame, times: DataFrame, tasks: int) -> DataFrame:
+    """Each visit's journeys with one more service.
+
+    A journey meets each service in just one row, so the many longer journeys need no grouping.
+    """
+
+    def first_after(instants: str, moment: str) -> Column:
+        return F.array_min(F.filter(instants, lambda at: at > F.col(moment))).alias(moment)
+
+    service = F.col("service_name")
     return (
-        reached.join(firsts, "visit")
-        .where((F.col("at") > F.col("done_at")) & ~F.array_contains("journey", service))
-        .groupBy("visit", F.array_append("journey", service).alias("journey"))
-        .agg(
-            F.min("at").alias("done_at"),
-            F.min(F.when(clean_at > F.col("clean_done_at"), clean_at)).alias("clean_done_at"),
+        reached.repartition(tasks, "visit")
+        .join(times.repartition(tasks, "visit").hint("merge"), "visit")
+        .where((F.array_max("times") > F.col("done_at")) & ~F.array_contains("journey", service))
+        .select(
+            "visit",
+            "lanes",
+            F.array_append("journey", service).alias("journey"),
+            first_after("times", "done_at"),
+            first_after("clean_times", "clean_done_at"),
         )
     )

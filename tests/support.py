@@ -98,10 +98,14 @@ def plan_of(result: DataFrame) -> str:
 
 @dataclass
 class Work:
-    """The rows that a block's jobs read from files or caches, and wrote to shuffles."""
+    """The rows that a block's jobs read from files or caches, and wrote to shuffles.
+
+    ``largest_task`` is the most rows that one task received from shuffles.
+    """
 
     read: int = 0
     shuffled: int = 0
+    largest_task: int = 0
 
 
 @contextmanager
@@ -114,6 +118,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         context.listenerBus().waitUntilEmpty()
         return context.statusStore().jobsList(None).head().stageIds().head()
 
+    maximum = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
+    maximum[0] = 1.0
     first = newest_stage() + 1
     yield work
     for number in range(first, newest_stage()):
@@ -121,6 +127,10 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             stage = context.statusStore().lastStageAttempt(number)
             work.read += stage.inputRecords()
             work.shuffled += stage.shuffleWriteRecords()
+            tasks = context.statusStore().taskSummary(number, stage.attemptId(), maximum)
+            if tasks.isDefined():
+                received = tasks.get().shuffleReadMetrics().readRecords().head()
+                work.largest_task = max(work.largest_task, int(received))
 
 
 def stored_rows(data_dir: str, table: str) -> Rows:

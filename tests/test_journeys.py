@@ -1,11 +1,13 @@
 """Frequent journeys, against trying every sequence on every visit."""
 
-from itertools import pairwise, permutations
+from itertools import combinations, pairwise, permutations
 from random import Random
 
 from tailgauge.functions.clock import MINUTE
+from tailgauge.operators import partitions
+from tailgauge.users import paths
 from tailgauge.users.paths import frequent_journeys
-from tests.support import after, frame, grouped, request, tuples_of
+from tests.support import after, frame, grouped, measured, request, tuples_of
 
 
 def follows(visit: list[dict], journey: tuple) -> bool:
@@ -50,3 +52,52 @@ def test_journeys_of_any_length_are_counted_once_per_visit(spark):
 
     assert found == {row for row in counted if row[2] >= 10}
     assert {row[1] for row in found} == {2, 3, 4} and len(found) < len(counted)
+
+
+def test_visits_dealt_over_lanes_follow_the_same_journeys(spark, monkeypatch):
+    monkeypatch.setattr(paths, "LANE_CALLS", 5)
+    random = Random(2)
+    visits = [
+        [
+            request(
+                user_id=f"user_{size}",
+                timestamp=after(minutes=20 + random.randrange(20)),
+                service_name=random.choice("aaabbc"),
+                is_success=random.choice([True, None, False, False]),
+            )
+            for _ in range(size)
+        ]
+        for size in range(1, 50)
+    ]
+    clean = [[row for row in visit if row["is_success"] is not False] for visit in visits]
+
+    found = frequent_journeys(frame(spark, (row for visit in visits for row in visit)))
+
+    assert sorted(tuples_of(found)) == sorted(
+        (" > ".join(journey), size, followers(visits, journey), followers(clean, journey))
+        for size in (2, 3)
+        for journey in permutations("abc", size)
+    )
+
+
+def test_tasks_stay_small_with_many_visits_and_a_very_long_one(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "TASK_ROWS", 1000)
+    log = [
+        request(user_id=f"user_{user}", timestamp=after(minutes=step), service_name=service)
+        for user in range(4000)
+        for step, service in enumerate("abc")
+    ]
+    log += [
+        request(user_id="bot", timestamp=after(minutes=step), service_name="abc"[step // 2000])
+        for step in range(6000)
+    ]
+
+    with measured(spark) as work:
+        found = tuples_of(frequent_journeys(frame(spark, log)))
+
+    assert sorted(found) == sorted(
+        (" > ".join(journey), size, 4001, 4001)
+        for size in (2, 3)
+        for journey in combinations("abc", size)
+    )
+    assert 0 < work.largest_task < 2500
