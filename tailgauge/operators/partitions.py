@@ -1,12 +1,17 @@
 """Partitioning for steps whose work or memory is large although their shuffled input is small."""
 
 from math import ceil
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
 # A task groups and sorts this many narrow rows in a few hundred megabytes.
 TASK_ROWS = 500_000
 
+# About what a request takes in a well compressed file, and how many files are asked for their size.
+_STORED_ROW_BYTES = 25
+_SIZED_FILES = 100
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by the keys into the session's full number of partitions, and keep it that way.
@@ -24,3 +29,21 @@ def partitions_for(spark: SparkSession, row_count: int) -> int:
     which are a small fraction of what narrow rows take in hash tables and sorts.
     """
     return max(spark.sparkContext.defaultParallelism, ceil(row_count / TASK_ROWS))
+
+
+def partitions_for_files(rows: DataFrame) -> int:
+    """``partitions_for`` without a scan: the rows are estimated from the size of their files.
+
+    Rows that come from no files get the session's number of partitions.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if not files:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+
+    def size(uri: str) -> int:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        return path.getFileSystem(settings).getFileStatus(path).getLen()
+
+    mean_size = fmean(map(size, files[:: ceil(len(files) / _SIZED_FILES)]))
+    return partitions_for(spark, ceil(len(files) * mean_size / _STORED_ROW_BYTES))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tailgauge.functions.clock import MINUTE, SECOND, micros, micros_between, slot_number
 from tailgauge.functions.measures import percentage, row_count
 from tailgauge.functions.validity import is_failure, present
+from tailgauge.operators.partitions import partitions_for_files
 
 
 def service_flow(requests: DataFrame, max_gap: timedelta = 30 * MINUTE) -> DataFrame:
@@ -55,12 +56,14 @@ def _steps(requests: DataFrame, max_gap: timedelta) -> DataFrame:
 
     The log is shuffled once, by user and block of ``max_gap``, for both grouping and sorting. The
     step after a block's last can only be the next block's first, so just those two meet again.
+    Both shuffles take their number of partitions from the size of the log.
     """
+    tasks = partitions_for_files(requests)
     timeline = Window.partitionBy("user_id", "block").orderBy("timestamp", "service_name")
     steps = (
         requests.where(present("user_id", "service_name", "timestamp"))
         .withColumn("block", slot_number("timestamp", max_gap))
-        .repartition("user_id", "block")
+        .repartition(tasks, "user_id", "block")
         .groupBy("user_id", "block", "service_name", "timestamp")
         .agg(F.bool_or(is_failure()).alias("after_failure"))
         .withColumn("step", F.struct("timestamp", "service_name", "after_failure"))
@@ -71,6 +74,7 @@ def _steps(requests: DataFrame, max_gap: timedelta) -> DataFrame:
     borders = F.array(F.when(F.col("is_first"), block - 1), F.when(~present("next"), block))
     across = (
         steps.withColumn("border", F.explode(F.array_compact(borders)))
+        .repartition(tasks, "user_id", "border")
         .groupBy("user_id", "border")
         .agg(
             F.max(F.when(border == block, F.col("step"))).alias("step"),

@@ -1,11 +1,12 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from hashlib import sha256
 
 import pytest
 
 from tailgauge.catalog import named_queries, sql_definition
-from tailgauge.operators import joins
+from tailgauge.operators import joins, partitions
 from tailgauge.quality import delivery
 from tests.support import (
     after,
@@ -112,6 +113,29 @@ def test_how_often_the_log_is_read_and_shuffled(spark, dense_tables, name, scans
     assert work.shuffled / DENSE_ROWS == pytest.approx(shuffles, abs=0.2)
 
 
+def test_more_steps_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    name = "failure_abandonment"
+    monkeypatch.setattr(partitions, "TASK_ROWS", 1000)
+    for size in (8_000, 24_000):
+        requests = [
+            request(
+                request_id=sha256(str(n).encode()).hexdigest()[:36],
+                timestamp=after(seconds=n),
+                service_name=f"service_{n % 7}",
+                is_success=n % 11 > 0,
+                user_id=f"user_{n % 1000}",
+            )
+            for n in range(size)
+        ]
+        tables = write_tables(tmp_path / f"{size} rows", requests=requests)
+
+        with measured(spark) as work:
+            found = rows_of(QUERIES[name](spark, tables))
+
+        assert_same_rows(found, sql_rows(tables, sql_definition(QUERIES[name])))
+        assert 0 < work.largest_task < 1500
+
+
 @pytest.mark.parametrize(
     "name, instalments", [("merge_request_changes", 1), ("hourly_metrics_refresh", 2)]
 )
