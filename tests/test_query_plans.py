@@ -16,6 +16,7 @@ from tests.support import (
     request,
     rows_of,
     sql_rows,
+    tuples_of,
     write_file,
     write_tables,
 )
@@ -136,6 +137,29 @@ def test_more_steps_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch
         assert 0 < work.largest_task < 1500
 
 
+def test_the_moves_of_a_busy_caller_are_found_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "TASK_ROWS", 1000)
+    requests = [
+        request(
+            request_id=sha256(str(n).encode()).hexdigest()[:36],
+            timestamp=after(minutes=n),
+            service_name="pay" if n % 2 else "maps",
+        )
+        for n in range(24_000)
+    ]
+    tables = write_tables(tmp_path, requests=requests)
+
+    with measured(spark) as work:
+        found = tuples_of(QUERIES["service_flow"](spark, tables))
+
+    assert set(found) == {
+        ("maps", False, "pay", 12_000, 60, 1),
+        ("pay", False, "maps", 11_999, 60, 11_999 / 12_000),
+        ("pay", False, None, 1, None, 1 / 12_000),
+    }
+    assert 0 < work.largest_task < 1500
+
+
 @pytest.mark.parametrize(
     "name, instalments", [("merge_request_changes", 1), ("hourly_metrics_refresh", 2)]
 )
