@@ -1,16 +1,19 @@
 """Partitioning for steps whose work or memory is large although their shuffled input is small."""
 
+import re
 from math import ceil
-from statistics import fmean
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 # A task groups and sorts this many narrow rows in a few hundred megabytes.
 TASK_ROWS = 500_000
 
-# About what a request takes in a well compressed file, and how many files are asked for their size.
-_STORED_ROW_BYTES = 25
-_SIZED_FILES = 100
+# With these settings, Spark answers a count of Parquet files from their footers.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -32,18 +35,23 @@ def partitions_for(spark: SparkSession, row_count: int) -> int:
 
 
 def partitions_for_files(rows: DataFrame) -> int:
-    """``partitions_for`` without a scan: the rows are estimated from the size of their files.
+    """``partitions_for`` all rows of the Parquet files behind a frame, which takes no scan.
 
-    Rows that come from no files get the session's number of partitions.
+    The size of the files is no guide, as a row may take one byte or hundreds. Rows that come from
+    anywhere else are counted in a pass of their own.
     """
     spark, files = rows.sparkSession, rows.inputFiles()
-    if not files:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
-
-    def size(uri: str) -> int:
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
-        return path.getFileSystem(settings).getFileStatus(path).getLen()
-
-    mean_size = fmean(map(size, files[:: ceil(len(files) / _SIZED_FILES)]))
-    return partitions_for(spark, ceil(len(files) * mean_size / _STORED_ROW_BYTES))
+    if files and all(file.endswith(".parquet") for file in files):
+        return partitions_for(spark, _stored_row_count(spark, files))
+    return partitions_for(spark, rows.count())
+
+
+def _stored_row_count(spark: SparkSession, uris: list[str]) -> int:
+    """The rows in Parquet files. A copy of the session counts, so the caller's stays as it is."""
+    session = spark.newSession()
+    settings = spark.conf.getAll | _COUNT_FROM_FOOTERS
+    for key, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    # The reader takes patterns, not URIs. Any schema will do, as no column is read.
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    return session.read.schema("unread int").parquet(*patterns).count()

@@ -8,9 +8,11 @@ import pytest
 from tailgauge.catalog import named_queries, sql_definition
 from tailgauge.operators import joins, partitions
 from tailgauge.quality import delivery
+from tailgauge.users.flow import service_flow
 from tests.support import (
     after,
     assert_same_rows,
+    frame,
     measured,
     plan_of,
     request,
@@ -160,6 +162,60 @@ def test_the_moves_of_a_busy_caller_are_found_in_small_tasks(spark, tmp_path, mo
     assert 0 < work.largest_task < 1500
 
 
+@pytest.fixture(scope="module")
+def regular_requests() -> list[dict]:
+    """A thousand callers who call once a minute, which compresses to almost nothing."""
+    return [
+        request(
+            timestamp=after(minutes=n // 1000),
+            service_name=f"service_{n % 3}",
+            is_success=n % 11 > 0,
+            user_id=f"user_{n % 1000}",
+        )
+        for n in range(DENSE_ROWS)
+    ]
+
+
+@pytest.mark.parametrize("name", ["service_flow", "failure_abandonment"])
+def test_tasks_stay_small_however_well_the_log_compresses(
+    spark, tmp_path, monkeypatch, regular_requests, name
+):
+    monkeypatch.setattr(partitions, "TASK_ROWS", 1000)
+    tables = write_tables(tmp_path, requests=regular_requests)
+
+    with measured(spark) as work:
+        found = rows_of(QUERIES[name](spark, tables))
+
+    assert_same_rows(found, sql_rows(tables, sql_definition(QUERIES[name])))
+    assert 0 < work.largest_task < 2000
+
+
+def test_tasks_stay_small_for_a_log_that_comes_from_no_files(spark, monkeypatch, regular_requests):
+    monkeypatch.setattr(partitions, "TASK_ROWS", 1000)
+    requests = frame(spark, regular_requests)
+
+    with measured(spark) as work:
+        found = rows_of(service_flow(requests))
+
+    assert sum(row["step_count"] for row in found) == DENSE_ROWS
+    assert 0 < work.largest_task < 2000
+
+
+@pytest.mark.parametrize("size", [0, 5000])
+def test_stored_rows_are_counted_exactly_without_a_scan(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(partitions, "TASK_ROWS", 1)
+    spark.range(size, numPartitions=3).write.parquet(str(tmp_path / "logs [a] {b} 5%+é"))
+    stored = spark.read.parquet(str(tmp_path / "logs*"))
+    settings = spark.conf.getAll
+
+    with measured(spark) as work:
+        tasks = partitions.partitions_for_files(stored)
+
+    assert tasks == max(size, spark.sparkContext.defaultParallelism)
+    assert work.read <= 3
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize(
     "name, instalments", [("merge_request_changes", 1), ("hourly_metrics_refresh", 2)]
 )
